@@ -26,29 +26,21 @@ def rate_totals(used_cycles: DataFrame) -> DataFrame:
 def historical_rates(totals: DataFrame, settings: Settings) -> DataFrame:
     """Per plan size with closed cycles: their mean rate, next to that of all closed cycles."""
     closed = _closed(totals, settings)
-    overall = closed.where(_HAS_RATE).agg(_mean_rate("sum(rate_sum)", "sum(cycles)"))
-    return (
-        closed.groupBy(F.col("hours_purchased").alias("plan_size"))
-        .agg(
-            F.sum("cycles").alias("closed_cycles"),
-            _mean_rate("sum(rate_sum)", "sum(cycles)").alias("avg_breakage_rate"),
-        )
-        .withColumn("overall_avg_breakage_rate", overall.scalar())
-    )
+    return _plan_rates(closed).withColumn("overall_avg_breakage_rate", _overall_rate(closed))
 
 
-def with_rates(cycles: DataFrame, rates: DataFrame) -> DataFrame:
+def with_rates(cycles: DataFrame, totals: DataFrame, settings: Settings) -> DataFrame:
     """Add the rate of each cycle's plan size and the overall rate.
 
-    Pass rates that were written out. The source does not bound the number of plan sizes, so there
+    Pass totals that were written out. The source does not bound the number of plan sizes, so there
     is no broadcast hint: Spark decides from the size of the files, and shuffles beyond its limit.
     """
-    by_plan = rates.selectExpr(
+    closed = _closed(totals, settings)
+    by_plan = _plan_rates(closed).selectExpr(
         "plan_size AS hours_purchased", "avg_breakage_rate AS historical_avg_breakage_rate"
     )
-    overall = rates.agg(F.max("overall_avg_breakage_rate")).scalar()
     with_plan_rate = cycles.join(by_plan, "hours_purchased", "left")
-    return with_plan_rate.withColumn("overall_avg_breakage_rate", overall)
+    return with_plan_rate.withColumn("overall_avg_breakage_rate", _overall_rate(closed))
 
 
 def point_in_time_rates(totals: DataFrame, settings: Settings) -> DataFrame:
@@ -82,6 +74,17 @@ def _closed(totals: DataFrame, settings: Settings) -> DataFrame:
     return closed.withColumn("rate_sum", F.expr(_RATE_SUM))
 
 
+def _plan_rates(closed: DataFrame) -> DataFrame:
+    return closed.groupBy(F.expr("hours_purchased AS plan_size")).agg(
+        F.expr("sum(cycles) AS closed_cycles"),
+        _mean_rate("sum(rate_sum)", "sum(cycles)").alias("avg_breakage_rate"),
+    )
+
+
+def _overall_rate(closed: DataFrame) -> Column:
+    return closed.where(_HAS_RATE).agg(_mean_rate("sum(rate_sum)", "sum(cycles)")).scalar()
+
+
 def _mean_rate(rate_sum: str, cycles: str) -> Column:
     # Rates such as 1/3 are cut off at 22 places. Dropping the last four restores a mean that is
     # exactly half-way, so that it rounds up.

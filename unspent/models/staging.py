@@ -40,6 +40,8 @@ REQUIREMENTS = {
 # Only rows loaded from CSV files have a source_line.
 DELIVERY_COLUMNS = ("load_date", "source_line")
 
+PAYMENT_CONTENT = ("student_id", "payment_ts", "hours_purchased", "price_per_hour_usd")
+
 _CLEAN_ATTRIBUTES = [f"lower(trim({name})) AS {name}" for name in STUDENT_ATTRIBUTES]
 
 
@@ -52,14 +54,15 @@ def stage_students(raw: DataFrame) -> DataFrame:
 
 def stage_payments(raw: DataFrame) -> DataFrame:
     """Usable payments, with their date and value. Odd plan sizes are left for the checks."""
-    return _usable(raw, "raw_payments").select(
+    usable = _usable(raw, "raw_payments").withColumnRenamed("hours", "hours_purchased")
+    return _with_date_and_value(usable).selectExpr(
         "payment_id",
         "student_id",
         "payment_ts",
-        F.expr("date(payment_ts) AS payment_date"),
-        F.expr("hours AS hours_purchased"),
+        "payment_date",
+        "hours_purchased",
         "price_per_hour_usd",
-        two_places("hours * price_per_hour_usd").alias("total_plan_value_usd"),
+        "total_plan_value_usd",
         *_delivery(raw),
     )
 
@@ -92,9 +95,9 @@ def unique_students(staged: DataFrame) -> DataFrame:
 
 def unique_payments(staged: DataFrame) -> DataFrame:
     """One row per payment: the first delivered, so that a resend never changes reported money."""
-    ties = ["student_id", "payment_ts", "hours_purchased", "price_per_hour_usd"]
-    order = [F.asc_nulls_last(name) for name in (*_delivery(staged), *ties)]
-    return first_per_group(staged, ["payment_id"], order)
+    order = [F.asc_nulls_last(name) for name in (*_delivery(staged), *PAYMENT_CONTENT)]
+    # Deriving date and value again afterwards keeps them out of the shuffle.
+    return _with_date_and_value(first_per_group(staged, ["payment_id"], order))
 
 
 def latest_updates(staged: DataFrame) -> DataFrame:
@@ -106,5 +109,14 @@ def _usable(raw: DataFrame, table: str) -> DataFrame:
     return raw.where(" AND ".join(REQUIREMENTS[table].values()))
 
 
+def _with_date_and_value(payments: DataFrame) -> DataFrame:
+    return payments.withColumns(
+        {
+            "payment_date": F.expr("date(payment_ts)"),
+            "total_plan_value_usd": two_places("hours_purchased * price_per_hour_usd"),
+        }
+    )
+
+
 def _delivery(rows: DataFrame) -> list[str]:
     return [name for name in DELIVERY_COLUMNS if name in rows.columns]

@@ -43,6 +43,8 @@ PAYMENT_UPDATES = [
     "last_booking_date",
 ]
 
+_CYCLES_PER_TASK = 250_000
+
 
 def update_facts(
     models: Models,
@@ -101,8 +103,7 @@ def fact_base(
             remembered = totals.read().where(F.col("cycle_start") < since)
             current = current.unionByName(remembered.drop("run_date"))
         totals.overwrite(current.withColumn("run_date", F.lit(settings.as_of)).hint("rebalance"))
-        with temporary(rates.historical_rates(totals.read(), settings)) as by_plan:
-            yield rates.with_rates(cycles, by_plan)
+        yield rates.with_rates(cycles, totals.read(), settings)
 
 
 def lookback_start(table: Table, settings: Settings) -> date:
@@ -128,8 +129,14 @@ def merge_payments(
 
 
 def by_start_date(base: DataFrame) -> DataFrame:
-    """Group cycles by date before they are expanded, so that the snapshots need no shuffle."""
-    return base.repartitionByRange("cycle_start", "payment_id")
+    """Spread cycles evenly in order of date, so that the snapshots made from them need no shuffle.
+
+    The number of tasks is given because Spark would choose it by the size of the cycles, which is
+    a small fraction of what they expand to.
+    """
+    cores = base.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, base.count() // _CYCLES_PER_TASK)
+    return base.repartitionByRange(tasks, "cycle_start", "payment_id")
 
 
 def _store_payments(

@@ -31,7 +31,7 @@ def expire_snapshots(models: Models, warehouse: Warehouse) -> None:
     Whole partitions leave the table unread; only the one that straddles the cut-off is rewritten.
     """
     table = warehouse.table(DAILY_FACT)
-    first_kept = models.settings.days_ago(models.settings.retention_days)
+    first_kept = models.settings.retention_start
     last_expired = first_kept - timedelta(days=1)
     if table.read_between(date.min, last_expired).isEmpty():
         return
@@ -81,12 +81,14 @@ def rebuild_as_reported(models: Models, warehouse: Warehouse) -> None:
             settings,
             usage.running_hundredths(settings, counts_from="known_on").alias("known"),
         )
-        cycles = base.join(known, STUDENT_DAY, "left").withColumn(
+        as_known = base.join(known, STUDENT_DAY, "left").withColumn(
             "hundredths_by_day", usage.or_nothing_booked("known", settings)
         )
-        days = facts.cycle_days(by_start_date(cycles), settings).where("load_date <= snapshot_date")
-        rows = facts.daily_fact(days, settings).withColumn("run_date", F.col("snapshot_date"))
-        warehouse.table(DAILY_FACT).overwrite(rows, clustered=True)
+        with temporary(as_known.drop("known")) as cycles:
+            days = facts.cycle_days(by_start_date(cycles), settings)
+            rows = facts.daily_fact(days.where("load_date <= snapshot_date"), settings)
+            reported = rows.withColumn("run_date", F.col("snapshot_date"))
+            warehouse.table(DAILY_FACT).overwrite(reported, clustered=True)
 
 
 def restate_snapshots(models: Models, warehouse: Warehouse, since: date = date.min) -> DataFrame:
@@ -128,3 +130,8 @@ def restate_snapshots(models: Models, warehouse: Warehouse, since: date = date.m
         "stored_hours",
         "hours_booked_so_far AS restated_hours",
     )
+
+
+def restate_retained_snapshots(models: Models, warehouse: Warehouse) -> DataFrame:
+    """:func:`restate_snapshots` for the dates within retention, which is safe after an expiry."""
+    return restate_snapshots(models, warehouse, models.settings.retention_start)

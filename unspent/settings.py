@@ -54,6 +54,11 @@ class Settings:
         """The first date of the daily reports."""
         return self.days_ago(self.report_days)
 
+    @property
+    def retention_start(self) -> date:
+        """The first date whose snapshots survive an expiry."""
+        return self.days_ago(self.retention_days)
+
     def first_start_covering(self, day: date) -> date:
         """The start of the oldest cycle that still includes ``day``."""
         return date.fromordinal(max(day.toordinal() - self.last_day, 1))

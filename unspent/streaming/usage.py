@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from unspent.functions.breakage import HAS_HOURS, IS_CLOSED, unbooked_usd
 from unspent.functions.numbers import from_hundredths, total
 from unspent.models.cycles import STUDENT_DAY, cycle_dates
-from unspent.models.staging import stage_lessons, stage_payments, unique_payments
+from unspent.models.staging import PAYMENT_CONTENT, stage_lessons, stage_payments, unique_payments
 from unspent.models.usage import cycle_usage, lesson_days, over_cycle, with_usage
 from unspent.operators.merge import merge
 from unspent.settings import Settings
@@ -18,9 +18,6 @@ from unspent.sources.table import Table
 from unspent.sources.warehouse import Warehouse
 from unspent.streaming.batches import StreamingJob, date_span
 
-# These depend on an as-of date, which a table that is kept live does not have.
-_PROGRESS_COLUMNS = ("cycle_status", "days_elapsed", "days_remaining")
-
 
 def count_bookings(
     raw_lessons: DataFrame, students: DataFrame, warehouse: Warehouse
@@ -122,8 +119,8 @@ def track_cycle_usage(
     Lessons are kept as daily sums in a ledger, so they count whether they come before or after
     their payment. A batch recomputes only the payments it delivers and the cycles it books into.
     """
-    payments, lessons = stage_payments(raw_payments), stage_lessons(raw_lessons)
-    usage_columns = ["hours_booked_so_far", "lessons_count", "hours_remaining"]
+    version = ["payment_id", *PAYMENT_CONTENT, "load_date"]
+    usage = ["cycle_start", "cycle_end", "hours_booked_so_far", "lessons_count", "hours_remaining"]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table = warehouse.table("live_cycle_usage")
@@ -132,8 +129,7 @@ def track_cycle_usage(
         new_days = lesson_days(new_lessons).withColumn("batch_id", F.expr(f"{batch_id}L"))
         ledger.append(new_days, batch_id=batch_id)
 
-        new_payments = batch.where("payment_id IS NOT NULL").select(*payments.columns)
-        versions = cycle_dates(new_payments, settings).drop(*_PROGRESS_COLUMNS)
+        versions = batch.where("payment_id IS NOT NULL").select(*version)
         if table.exists:
             first, last = date_span(new_lessons, "booking_date")
             nearby = table.read_between(settings.first_start_covering(first), last)
@@ -141,15 +137,15 @@ def track_cycle_usage(
             booked_into = over_cycle(nearby, booked, settings, F.count("*"))
             resent = table.read().join(versions.select("payment_id").distinct(), "payment_id")
             stored = resent.unionByName(nearby.join(booked_into, STUDENT_DAY, "left_semi"))
-            versions = versions.unionByName(stored.drop(*usage_columns))
+            versions = versions.unionByName(stored.select(*version))
 
-        with temporary(unique_payments(versions)) as changed:
+        with temporary(cycle_dates(unique_payments(versions), settings)) as changed:
             first, last = date_span(changed, "cycle_end")
             days = ledger.read_between(settings.first_start_covering(first), last)
             used = with_usage(changed, cycle_usage(changed, days, settings), settings)
-            rows = used.select(*changed.columns, *usage_columns)
-            merge(table, rows, ["payment_id"], batch_id=batch_id)
+            merge(table, used.select(*version, *usage), ["payment_id"], batch_id=batch_id)
 
+    payments, lessons = stage_payments(raw_payments), stage_lessons(raw_lessons)
     both = payments.unionByName(lessons, allowMissingColumns=True)
     return StreamingJob("track_cycle_usage", warehouse, both, apply_batch)
 
