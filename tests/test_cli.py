@@ -1,6 +1,6 @@
 """The command line, from CSV files to a published dashboard. The files are made up."""
 
-from tests.support import lesson, payment, rows_of, write_rows
+from tests.support import lesson, payment, rows_of, student, write_rows, write_tables
 from unspent.cli import main
 from unspent.plans.publish import read_dashboard
 
@@ -9,17 +9,19 @@ def test_build_refresh_and_publish(spark, warehouse, tmp_path, capsys):
     exports = tmp_path / "exports"
     exports.mkdir()
     (exports / "students.csv").write_text("7,2026-01-01 09:00:00,US,Paid,relocator,english\n")
-    (exports / "payments.csv").write_text("1,7,2026-01-05 10:00:00,8,10\n")
+    (exports / "payments.csv").write_text(
+        "1,7,2025-12-08 10:00:00,4,5\n2,7,2026-01-05 10:00:00,8,10\n"
+    )
     (exports / "lessons.csv").write_text("1,7,2026-01-06 10:00:00,6\n")
     stored = ["--warehouse", warehouse.path]
 
     assert main(["build", "--csv", str(exports), *stored, "--as-of", "2026-01-31"]) == 0
     assert capsys.readouterr().out == "56 checks: 0 failed, 0 warned\n"
-    assert rows_of(warehouse.read("fct_payments"), "cycle_status") == [("open",)]
+    assert rows_of(warehouse.read("fct_payments"), "cycle_status") == [("closed",), ("open",)]
 
     assert main(["refresh", *stored, "--as-of", "2026-02-01"]) == 0
     assert main(["run", "publish-dashboard", *stored, "--as-of", "2026-02-01"]) == 0
-    assert rows_of(read_dashboard(warehouse)["headline"]) == [(20, 20, 0, 1, 0, 25, 12, 32)]
+    assert rows_of(read_dashboard(warehouse)["headline"]) == [(40, 40, 0, 2, 0, 40, 12, 52)]
 
     assert main(["check", *stored, "--layers", "cycles", "--as-of", "2026-01-04"]) == 1
     assert "FAIL payment_cycles.days_elapsed non_negative: 1" in capsys.readouterr().out
@@ -28,6 +30,20 @@ def test_build_refresh_and_publish(spark, warehouse, tmp_path, capsys):
     assert "/fct_payments/data/" in capsys.readouterr().out
 
 
+def test_a_build_without_closed_cycles_fails_for_lack_of_a_first_day_estimate(
+    spark, warehouse, tmp_path, capsys
+):
+    raw = write_tables(tmp_path, raw_payments=[payment(1, 7, -3)], raw_students=[student(7)])
+
+    assert main(["build", "--raw", raw, "--warehouse", warehouse.path]) == 1
+
+    assert capsys.readouterr().out.splitlines() == [
+        "FAIL fct_breakage_daily.breakage_usd not_null: 1",
+        "56 checks: 1 failed, 0 warned",
+    ]
+    assert warehouse.read("fct_breakage_daily").count() == 4
+
+
 def test_query_and_stream_read_raw_parquet(spark, warehouse, tmp_path):
     write_rows(tmp_path / "raw_payments.parquet" / "1", "raw_payments", [payment(1, 7, -40, 4)])
     write_rows(tmp_path / "raw_lessons.parquet" / "1", "raw_lessons", [lesson(1, 7, -11, "5")])

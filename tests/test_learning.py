@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, lesson, payment, run_sql, write_tables
 from unspent import Models
 from unspent.learning import breakage_forecast, burn_patterns, renewal_risk
@@ -100,8 +101,8 @@ def test_burn_patterns_fit_better_than_the_busiest_week(spark, data_dir, cycles)
     assert scatter(found.pattern) < 0.95 * scatter(shares.idxmax(axis=1))
 
 
-def test_features_do_not_change_when_later_rows_are_removed(spark, awkward_dir):
-    everything = Models.read(spark, awkward_dir)
+def test_features_do_not_change_when_later_rows_are_removed(spark, tmp_path):
+    everything = Models.read(spark, write_tables(tmp_path, **awkward_tables(seed=2, students=90)))
     cutoff = date(2026, 2, 20)
     times = {"raw_payments": "payment_ts", "raw_lessons": "booking_ts"}
     early = Models(lambda table: everything.raw(table).where(F.to_date(times[table]) <= cutoff))

@@ -18,7 +18,7 @@ from unspent.plans.facts import (
     fact_base,
     with_run_dates,
 )
-from unspent.sources.scratch import materialise
+from unspent.sources.scratch import materialise, temporary
 from unspent.sources.table import Table
 from unspent.sources.warehouse import Warehouse
 
