@@ -1,11 +1,12 @@
 """The general operators against brute force."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import accumulate, groupby
 from random import Random
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
@@ -15,37 +16,65 @@ from unspent.operators.markov import discounted_values
 from unspent.operators.ordered import fold_days, following, previous, scan_in_order, total_before
 from unspent.operators.series import fill_days, fill_months
 
+POINTS = "key int, day date"
+RANGES = "key int, since date, until date"
+WITHIN = RangeJoin("key", "day", "since", "until")
+
 
 @pytest.fixture
 def frame(spark):
     return lambda rows, schema: spark.createDataFrame(pd.DataFrame(rows, dtype=object), schema)
 
 
-@pytest.mark.parametrize("block_days", [1, 7, 1000])
-def test_a_range_join_counts_each_point_once_per_range(frame, block_days):
-    random = Random(block_days)
+def some_day(random: Random) -> date:
+    """A date near the start of 1970, where day numbers change sign."""
+    return date(1970, 1, 1) + timedelta(days=random.randint(-120, 120))
 
-    def some_day() -> date:
-        # Day numbers change sign at the start of 1970.
-        return date(1970, 1, 1) + timedelta(days=random.randint(-30, 30))
 
-    points = [(random.randint(1, 3), some_day()) for _ in range(200)]
-    ranges = [(random.randint(1, 4), *sorted([some_day(), some_day()])) for _ in range(40)] * 2
+@pytest.mark.parametrize("longest_days", [1, 7, 1000])
+def test_a_range_join_counts_each_point_once_per_range(frame, longest_days):
+    random = Random(longest_days)
+    points = [(random.randint(1, 3), some_day(random)) for _ in range(900)]
+    starts = [(random.randint(1, 4), some_day(random)) for _ in range(300)]
+    ranges = [(key, on, on + timedelta(random.randrange(longest_days))) for key, on in starts] * 2
     counts = {r: sum(key == r[0] and r[1] <= on <= r[2] for key, on in points) for r in ranges}
 
-    found = RangeJoin("key", "day", "since", "until", block_days).aggregate(
-        frame(ranges, "key int, since date, until date"),
-        frame(points, "key int, day date"),
-        F.count("*"),
+    found = WITHIN.aggregate(
+        frame(ranges, RANGES), frame(points, POINTS), F.count("*"), longest_days=longest_days
     )
 
     assert_same_rows(found.collect(), [(*r, count) for r, count in counts.items() if count])
 
 
+def test_a_range_join_fails_on_a_range_it_could_miscount(frame):
+    week = frame([(1, date(2026, 1, 1), date(2026, 1, 7))], RANGES)
+    points = frame([(1, date(2026, 1, 7))], POINTS)
+
+    with pytest.raises(PySparkException, match="longer than 6 days"):
+        WITHIN.aggregate(week, points, F.count("*"), longest_days=6).collect()
+
+
+@pytest.mark.parametrize("block_days", [1, 7, 1000])
+def test_a_point_finds_the_one_range_it_falls_in(frame, block_days):
+    random = Random(block_days)
+    points = [(random.randint(1, 2), some_day(random)) for _ in range(300)]
+    edges = sorted({some_day(random) for _ in range(30)})
+    ranges = [(1, since, until) for since, until in zip(edges[::2], edges[1::2])]
+
+    def span(key: int, on: date) -> tuple:
+        return next((r[1:] for r in ranges if r[0] == key and r[1] <= on <= r[2]), (None, None))
+
+    found = WITHIN.look_up(frame(points, POINTS), frame(ranges, RANGES), block_days=block_days)
+
+    assert_same_rows(found.collect(), [(*point, *span(*point)) for point in points])
+
+
 def test_scans_agree_with_walking_each_key_in_order(frame):
     random = Random(0)
+    # These times cross midnight, and the hour that the tests' time zone skips in spring.
+    times = [datetime(2025, 9, 27, 20) + timedelta(minutes=25 * step) for step in range(25)]
     rows = [
-        (random.choice([1, 1, 1, 2, 3]), random.randint(1, 25), n, random.choice([None, None, n]))
+        (random.choice([1, 1, 1, 2, 3]), random.choice(times), n, random.choice([None, None, n]))
         for n in range(150)
     ]
     expected = []
@@ -57,9 +86,9 @@ def test_scans_agree_with_walking_each_key_in_order(frame):
             expected.append((*row, sum(earlier), earlier[-1] if earlier else None, next_id))
 
     found = scan_in_order(
-        frame(rows, "key int, day int, id int, value int"),
+        frame(rows, "key int, at timestamp_ntz, id int, value int"),
         "key",
-        "day",
+        "at",
         ["id"],
         total=total_before(F.col("value")),
         last_value=previous(F.col("value")),
@@ -90,7 +119,9 @@ def test_a_salted_lookup_is_a_plain_left_join(frame):
     rows = frame([(1, 1), (1, 1), (1, 2), (2, 1), (None, 1)], "key int, salt int")
     names = frame([(1, "one"), (3, "three")], "key int, name string")
 
-    assert rows_of(look_up(rows, names, "key", "salt")) == rows_of(rows.join(names, "key", "left"))
+    found = look_up(rows, names, "key", ["salt"])
+
+    assert rows_of(found) == rows_of(rows.join(names, "key", "left"))
 
 
 def test_gaps_in_series_are_filled_with_zeros(frame):

@@ -1,33 +1,37 @@
 """The formulas for usage, breakage and revenue, shared by both facts and every report.
 
 They read a cycle as it stands on some day from the columns ``cycle_status``, ``days_elapsed``,
-``hours_purchased``, ``hours_booked_so_far`` and ``price_per_hour_usd``. ``greatest`` and ``least``
-skip nulls, so a plan of unknown size has no hours left and earns commission on all it books.
+``hours_purchased``, ``price_per_hour_usd`` and ``hundredths``, the time booked so far. ``greatest``
+and ``least`` skip nulls, so a plan of unknown size has no hours left and earns commission on all it
+books.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from unspent.functions.numbers import four_places, two_places
+from unspent.functions.numbers import four_places, from_hundredths, quotient, two_places
 from unspent.settings import Settings
 
 IS_CLOSED = "cycle_status = 'closed'"
 IS_OPEN = "cycle_status = 'open'"
 HAS_HOURS = "hours_purchased > 0"
 
+_PLAN = "hours_purchased * 100"
+
 
 def booking_state() -> dict[str, Column]:
-    """How much of the plan is left."""
+    """How much of the plan is booked and how much is left."""
     return {
-        "hours_remaining": two_places("greatest(hours_purchased - hours_booked_so_far, 0)"),
-        "is_fully_booked": F.expr("(hours_booked_so_far >= hours_purchased) IS TRUE"),
-        "is_overbooked": F.expr("(hours_booked_so_far > hours_purchased) IS TRUE"),
+        "hours_booked_so_far": from_hundredths("hundredths"),
+        "hours_remaining": from_hundredths(f"greatest({_PLAN} - hundredths, 0)"),
+        "is_fully_booked": F.expr(f"(hundredths >= {_PLAN}) IS TRUE"),
+        "is_overbooked": F.expr(f"(hundredths > {_PLAN}) IS TRUE"),
     }
 
 
 def burn_rate() -> Column:
     """The hours booked per elapsed day; null on day 0."""
-    return four_places("try_divide(hours_booked_so_far, days_elapsed)")
+    return four_places(quotient("hundredths", "days_elapsed"))
 
 
 def unbooked_usd(booked_hours: str = "hours_booked_so_far") -> Column:
@@ -38,10 +42,9 @@ def unbooked_usd(booked_hours: str = "hours_booked_so_far") -> Column:
 def projected_breakage(settings: Settings, *, from_rounded_burn_rate: bool = False) -> str:
     """SQL for the hours left at the end if booking keeps its pace so far. Undefined on day 0."""
     if from_rounded_burn_rate:
-        projected_use = f"daily_burn_rate * {settings.cycle_days}"
-    else:
-        projected_use = f"try_divide(hours_booked_so_far * {settings.cycle_days}, days_elapsed)"
-    return f"greatest(hours_purchased - {projected_use}, 0)"
+        return f"greatest(hours_purchased - daily_burn_rate * {settings.cycle_days}, 0)"
+    shortfall = f"{_PLAN} * days_elapsed - hundredths * {settings.cycle_days}"
+    return f"greatest({quotient(shortfall, 'days_elapsed')}, 0)"
 
 
 def breakage_estimate(settings: Settings, *, from_rounded_burn_rate: bool) -> dict[str, Column]:
@@ -100,8 +103,7 @@ def actual_and_estimated() -> dict[str, Column]:
 
 
 def _commission_hours(settings: Settings) -> str:
-    paid_hours = "CAST(least(hours_booked_so_far, hours_purchased) AS DECIMAL(18, 2))"
-    return f"{paid_hours} * {settings.commission_rate:f}"
+    return f"least(hundredths, {_PLAN}) * {settings.commission_rate / 100:f}"
 
 
 def _revenue(settings: Settings) -> str:

@@ -42,4 +42,12 @@ def to_hundredths(value: str) -> Column:
 
 def from_hundredths(value: str) -> Column:
     """The inverse of :func:`to_hundredths`."""
-    return two_places(f"CAST({value} AS DECIMAL(18, 0)) * 0.01")
+    return two_places(f"({value}) * 0.01")
+
+
+def quotient(hundredths: str, divisor: str) -> str:
+    """SQL for hundredths over a whole number, ready for :func:`four_places`; null if that is 0.
+
+    Integers divide many times faster than decimals, and rounding looks only at the fifth place.
+    """
+    return f"IF({divisor} = 0, NULL, (({hundredths}) * 1000 DIV {divisor}) * 0.00001)"

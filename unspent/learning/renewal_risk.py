@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unspent.functions.breakage import HAS_HOURS, IS_CLOSED
-from unspent.models.cycles import STUDENT_DAY
+from unspent.models.cycles import STUDENT_HOUR
 from unspent.settings import Settings
 from unspent.sources.scratch import materialise
 
@@ -29,14 +29,14 @@ def features(cycles: DataFrame, all_cycles: DataFrame, settings: Settings) -> Da
 
     on_time = paid_within(-settings.cycle_days, -settings.cycle_days)
     rhythm = {
-        "is_first": F.row_number().over(by_date) == 1,
+        "is_first": F.rank().over(by_date) == 1,
         "is_on_time": on_time,
         "is_top_up": paid_within(-settings.cycle_days, -1) & ~on_time,
     }
-    days = all_cycles.select(*STUDENT_DAY).distinct().withColumns(rhythm)
+    hours = all_cycles.select(*STUDENT_HOUR).distinct().withColumns(rhythm)
     return materialise(
         cycles.where(f"{IS_CLOSED} AND {HAS_HOURS}")
-        .join(days, STUDENT_DAY)
+        .join(hours, STUDENT_HOUR, "left")
         .selectExpr(
             "payment_id",
             "cycle_start",

@@ -1,17 +1,19 @@
 """Cycles: the days for which each payment is valid, and its place among the student's payments.
 
-Whatever depends on a student's other payments is worked out on one row per student and payment
-date, and joined back on both. A shared account with a huge number of payments is thereby spread
-over the calendar instead of landing in one task.
+Whatever depends on a student's other payments is worked out on one row per student and hour of
+payment, and joined back on both. A shared account with a huge number of payments is thereby spread
+over thousands of tasks instead of landing in one, and all such joins share a single shuffle.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from unspent.operators.lookup import look_up
 from unspent.operators.ordered import Scan, earlier_rows, scan_in_order
 from unspent.settings import Settings
 
 STUDENT_DAY = ["student_id", "cycle_start"]
+STUDENT_HOUR = [*STUDENT_DAY, "payment_hour"]
 PAYMENT_ORDER = ["payment_ts", "payment_id"]
 
 PAYMENT_CYCLE_COLUMNS = """
@@ -37,28 +39,34 @@ def cycle_dates(payments: DataFrame, settings: Settings) -> DataFrame:
         f"least({age}, {last_day}) AS days_elapsed",
         f"greatest({last_day} - {age}, 0) AS days_remaining",
         "trunc(cycle_start, 'month') AS payment_cohort",
+        "hour(payment_ts) AS payment_hour",
     )
 
 
+def with_student(cycles: DataFrame, students: DataFrame) -> DataFrame:
+    """Add the columns of a table with one row per student. Unknown students get nulls."""
+    return look_up(cycles, students, "student_id", salt=["cycle_start", "payment_hour"])
+
+
 def with_history(cycles: DataFrame, students: DataFrame | None = None) -> DataFrame:
     """Add ``cycle_number``, ``student_type`` and, if given, the columns of the student.
 
     All payments on a student's first payment date are ``new``. Unknown students get nulls.
     """
-    earlier_days = earlier_rows(Window.partitionBy("student_id").orderBy("cycle_start"))
-    days = (
-        cycles.groupBy(*STUDENT_DAY)
-        .count()
-        .select(*STUDENT_DAY, F.sum("count").over(earlier_days).alias("_earlier"))
-    )
+    by_hour = Window.partitionBy("student_id").orderBy("cycle_start", "payment_hour")
+    before = {
+        "_earlier": F.sum("count").over(earlier_rows(by_hour)),
+        "_first_date": F.min("cycle_start").over(earlier_rows(by_hour)),
+    }
+    hours = cycles.groupBy(*STUDENT_HOUR).count().withColumns(before).drop("count")
     if students is not None:
-        days = days.join(students, "student_id", "left")
-    place_in_day = F.row_number().over(Window.partitionBy(*STUDENT_DAY).orderBy(*PAYMENT_ORDER))
+        hours = hours.join(students, "student_id", "left")
+    place_in_hour = F.row_number().over(Window.partitionBy(*STUDENT_HOUR).orderBy(*PAYMENT_ORDER))
     history = {
-        "cycle_number": (F.zeroifnull("_earlier") + place_in_day).cast("int"),
-        "student_type": F.expr("IF(_earlier IS NULL, 'new', 'returning')"),
+        "cycle_number": (F.zeroifnull("_earlier") + place_in_hour).cast("int"),
+        "student_type": F.expr("IF(_first_date < cycle_start, 'returning', 'new')"),
     }
-    return cycles.join(days, STUDENT_DAY, "left").withColumns(history).drop("_earlier")
+    return cycles.join(hours, STUDENT_HOUR, "left").withColumns(history).drop(*before)
 
 
 def with_renewal(cycles: DataFrame, candidates: DataFrame, settings: Settings) -> DataFrame:
@@ -72,19 +80,19 @@ def with_renewal(cycles: DataFrame, candidates: DataFrame, settings: Settings) -
         .orderBy(F.unix_date("cycle_start"))
         .rangeBetween(settings.cycle_days, deadline)
     )
-    days = (
-        candidates.groupBy(*STUDENT_DAY)
+    hours = (
+        candidates.groupBy(*STUDENT_HOUR)
         .agg(F.min(F.struct(*PAYMENT_ORDER, "hours_purchased")).alias("_renewal"))
-        .withColumn("_renewal", F.first("_renewal").over(time_to_renew))
+        .withColumn("_renewal", F.min("_renewal").over(time_to_renew))
     )
     is_known = f"date_add(cycle_start, {deadline}) <= DATE '{settings.as_of}'"
     renewal = {
         "renewed": F.expr(f"CASE WHEN {is_known} THEN _renewal IS NOT NULL END"),
         "renewal_hours": F.col("_renewal.hours_purchased"),
     }
-    return cycles.join(days, STUDENT_DAY, "left").withColumns(renewal).drop("_renewal")
+    return cycles.join(hours, STUDENT_HOUR, "left").withColumns(renewal).drop("_renewal")
 
 
 def along_payments(cycles: DataFrame, **scans: Scan) -> DataFrame:
     """Add columns that look at the student's earlier or later payments."""
-    return scan_in_order(cycles, *STUDENT_DAY, PAYMENT_ORDER, **scans)
+    return scan_in_order(cycles, "student_id", "payment_ts", ["payment_id"], **scans)

@@ -67,7 +67,7 @@ def cycle_days(used_cycles: DataFrame, settings: Settings, since: date = date.mi
         "cycle_status": F.expr(f"IF(_day = {settings.last_day}, 'closed', 'open')"),
         "days_elapsed": F.expr("_day"),
         "days_remaining": F.expr(f"{settings.last_day} - _day"),
-        "hours_booked_so_far": from_hundredths("hundredths_by_day[_day]"),
+        "hundredths": F.expr("hundredths_by_day[_day]"),
         "hours_booked_today": from_hundredths(
             "hundredths_by_day[_day] - coalesce(get(hundredths_by_day, _day - 1), 0)"
         ),

@@ -127,4 +127,4 @@ class Models:
     def _rated(self, used: DataFrame) -> DataFrame:
         """Add rates. They come from the same rows, so lessons are matched once and written out."""
         used = materialise(used.drop("lessons_count", "last_booking_date", "payment_ts"))
-        return rates.with_rates(used, materialise(rates.rate_totals(used)), self.settings)
+        return rates.with_rates(used, rates.rate_totals(used), self.settings)

@@ -7,13 +7,12 @@ from unspent.functions.numbers import two_places
 from unspent.models.cycles import PAYMENT_ORDER
 from unspent.operators.date_ranges import RangeJoin
 
-# Lessons enter this join one by one, so short blocks are used to spread a busy account widely.
-_IN_STRETCH = RangeJoin("student_id", "booking_date", "first_date", "last_date", block_days=7)
+_IN_STRETCH = RangeJoin("student_id", "booking_date", "first_date", "last_date")
 
 
 def lesson_fact(lessons: DataFrame, cycles: DataFrame) -> DataFrame:
     """One row per lesson, valued at the price of the latest payment whose cycle covers it."""
-    return _IN_STRETCH.look_up(lessons, _covered_stretches(cycles)).select(
+    return _IN_STRETCH.look_up(lessons, _covered_stretches(cycles), block_days=7).select(
         "lesson_id",
         "student_id",
         "booking_date",

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.numbers import four_places, total
+from unspent.operators.lookup import look_up
 from unspent.operators.series import along_calendar
 from unspent.settings import Settings
 
+_PLAN_RATE = "historical_avg_breakage_rate"
+_OVERALL_RATE = "overall_avg_breakage_rate"
 _HAS_RATE = "hours_purchased != 0"
 _RATE_SUM = "try_divide(CAST(unused_hours AS DECIMAL(38, 22)), hours_purchased)"
 
@@ -26,21 +29,38 @@ def rate_totals(used_cycles: DataFrame) -> DataFrame:
 def historical_rates(totals: DataFrame, settings: Settings) -> DataFrame:
     """Per plan size with closed cycles: their mean rate, next to that of all closed cycles."""
     closed = _closed(totals, settings)
-    return _plan_rates(closed).withColumn("overall_avg_breakage_rate", _overall_rate(closed))
+    overall = closed.where(_HAS_RATE).agg(_mean_rate()).scalar()
+    return (
+        closed.groupBy(F.expr("hours_purchased AS plan_size"))
+        .agg(F.expr("sum(cycles) AS closed_cycles"), _mean_rate().alias("avg_breakage_rate"))
+        .withColumn(_OVERALL_RATE, overall)
+    )
 
 
-def with_rates(cycles: DataFrame, totals: DataFrame, settings: Settings) -> DataFrame:
+def with_rates(
+    cycles: DataFrame, totals: DataFrame, settings: Settings, inline_up_to: int = 1000
+) -> DataFrame:
     """Add the rate of each cycle's plan size and the overall rate.
 
-    Pass totals that were written out. The source does not bound the number of plan sizes, so there
-    is no broadcast hint: Spark decides from the size of the files, and shuffles beyond its limit.
+    There are normally a handful of sizes, whose rates go into the plan as a constant. The source
+    does not enforce that, so more than ``inline_up_to`` are looked up by a salted join instead.
     """
-    closed = _closed(totals, settings)
-    by_plan = _plan_rates(closed).selectExpr(
-        "plan_size AS hours_purchased", "avg_breakage_rate AS historical_avg_breakage_rate"
+    rates = (
+        _closed(totals, settings)
+        .where(_HAS_RATE)
+        .rollup("hours_purchased")
+        .agg(F.expr("sum(cycles) AS cycles"), _mean_rate().alias(_PLAN_RATE))
     )
-    with_plan_rate = cycles.join(by_plan, "hours_purchased", "left")
-    return with_plan_rate.withColumn("overall_avg_breakage_rate", _overall_rate(closed))
+    # The overall rate comes first, then the common sizes, which a map thus finds soonest.
+    commonest = rates.orderBy(F.desc("cycles"), "hours_purchased").take(inline_up_to + 2)
+    by_size = {size: rate for size, _, rate in commonest}
+    cycles = cycles.withColumn(_OVERALL_RATE, four_places(by_size.pop(None, "NULL")))
+    if len(by_size) > inline_up_to:
+        salt = ["cycle_start", "payment_hour"]
+        return look_up(cycles, rates.drop("cycles"), "hours_purchased", salt)
+    entries = ", ".join(f"{size}L, {rate}" for size, rate in by_size.items())
+    plan_rate = f"try_element_at(map({entries}), hours_purchased)" if by_size else "NULL"
+    return cycles.withColumn(_PLAN_RATE, four_places(plan_rate))
 
 
 def point_in_time_rates(totals: DataFrame, settings: Settings) -> DataFrame:
@@ -55,7 +75,7 @@ def point_in_time_rates(totals: DataFrame, settings: Settings) -> DataFrame:
     all_sizes = closed.groupBy("cycle_end").agg(
         F.sum("rate_sum").alias("rate_sum"), F.sum("cycles").alias("cycles")
     )
-    overall = to_date(all_sizes, "overall_avg_breakage_rate", []).drop("rate_sum", "cycles")
+    overall = to_date(all_sizes, _OVERALL_RATE, []).drop("rate_sum", "cycles")
     return (
         to_date(closed, "avg_breakage_rate", ["hours_purchased"])
         .join(overall, "cycle_end")
@@ -64,7 +84,7 @@ def point_in_time_rates(totals: DataFrame, settings: Settings) -> DataFrame:
             "hours_purchased AS plan_size",
             "cycles AS cycles_to_date",
             "avg_breakage_rate",
-            "overall_avg_breakage_rate",
+            _OVERALL_RATE,
         )
     )
 
@@ -74,18 +94,7 @@ def _closed(totals: DataFrame, settings: Settings) -> DataFrame:
     return closed.withColumn("rate_sum", F.expr(_RATE_SUM))
 
 
-def _plan_rates(closed: DataFrame) -> DataFrame:
-    return closed.groupBy(F.expr("hours_purchased AS plan_size")).agg(
-        F.expr("sum(cycles) AS closed_cycles"),
-        _mean_rate("sum(rate_sum)", "sum(cycles)").alias("avg_breakage_rate"),
-    )
-
-
-def _overall_rate(closed: DataFrame) -> Column:
-    return closed.where(_HAS_RATE).agg(_mean_rate("sum(rate_sum)", "sum(cycles)")).scalar()
-
-
-def _mean_rate(rate_sum: str, cycles: str) -> Column:
+def _mean_rate(rate_sum: str = "sum(rate_sum)", cycles: str = "sum(cycles)") -> Column:
     # Rates such as 1/3 are cut off at 22 places. Dropping the last four restores a mean that is
     # exactly half-way, so that it rounds up.
     return four_places(f"round({rate_sum} / {cycles}, 18)")

@@ -12,8 +12,6 @@ from unspent.sources.scratch import materialise
 # The least number of payments for each lifecycle stage.
 LIFECYCLE_STAGES = {"never_paid": 0, "single_cycle": 1, "early_lifecycle": 2, "established": 4}
 
-_BEFORE_ALL_DATES = -(2**31)
-
 
 def student_dimension(students: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per student, with cohorts and lifecycle. Without payments their columns are null."""
@@ -57,8 +55,7 @@ def attribute_history(students: DataFrame, updates: DataFrame) -> DataFrame:
     versions = scan_in_order(
         materialise(_real_changes(students, updates)),
         "student_id",
-        "day",
-        ["valid_from"],
+        "valid_from",
         earlier_versions=total_before(F.lit(1)),
         next_version=following(F.struct("valid_from")),
     )
@@ -76,16 +73,12 @@ def _real_changes(students: DataFrame, updates: DataFrame) -> DataFrame:
     """Registrations, and the edits of registered students that differ from the state before."""
     attributes = F.struct(*STUDENT_ATTRIBUTES).alias("attributes")
     edits = first_per_group(updates, ["student_id", "updated_ts"], [F.desc("update_id")])
-    states = (
-        edits.select("student_id", attributes, F.col("updated_ts").alias("valid_from"))
-        .unionByName(students.select("student_id", attributes), allowMissingColumns=True)
-        .withColumn("day", F.expr(f"coalesce(unix_date(date(valid_from)), {_BEFORE_ALL_DATES})"))
-    )
+    edited = edits.select("student_id", attributes, F.col("updated_ts").alias("valid_from"))
+    states = edited.unionByName(students.select("student_id", attributes), allowMissingColumns=True)
     compared = scan_in_order(
         states,
         "student_id",
-        "day",
-        ["valid_from"],
+        "valid_from",
         replaced=previous(F.col("attributes")),
         registrations=total_before(F.expr("IF(valid_from IS NULL, 1, 0)")),
     )

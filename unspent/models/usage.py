@@ -1,21 +1,25 @@
 """Matching lessons to cycles.
 
-A lesson names no payment: it counts in every cycle of its student that contains its date. Both
-sides are first reduced to one row per student and date, so a cycle meets at most one row for each
-of its days, however many lessons and plans a shared account has.
+A lesson names no payment: it counts in every cycle of its student that contains its date. Lessons
+are first reduced to one row per student and date, and payments to one per student and hour, so the
+calendar bounds what a student adds to the join, however many lessons and plans they have.
 
 Hours are carried as integer hundredths until a model publishes them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.breakage import booking_state
-from unspent.functions.numbers import from_hundredths, to_hundredths
-from unspent.models.cycles import STUDENT_DAY
+from unspent.functions.numbers import to_hundredths
+from unspent.models.cycles import STUDENT_DAY, STUDENT_HOUR
 from unspent.operators.date_ranges import RangeJoin
 from unspent.settings import Settings
 
+_IN_CYCLE = RangeJoin("student_id", "booking_date", "cycle_start", "cycle_end")
+
 
 def lesson_days(lessons: DataFrame, *also_by: Column | str) -> DataFrame:
     """The number of ``lessons`` and their ``hundredths`` of an hour per student and date."""
@@ -25,11 +29,16 @@ def lesson_days(lessons: DataFrame, *also_by: Column | str) -> DataFrame:
 
 
 def over_cycle(
-    cycles: DataFrame, days: DataFrame, settings: Settings, *measures: Column
+    cycles: DataFrame,
+    days: DataFrame,
+    settings: Settings,
+    *measures: Column,
+    per: Sequence[str] = tuple(STUDENT_DAY),
 ) -> DataFrame:
-    """Aggregate lesson days per ``student_id`` and ``cycle_start``; no lessons give no row."""
-    join = RangeJoin("student_id", "booking_date", "cycle_start", "cycle_end", settings.cycle_days)
-    return join.aggregate(cycles, days, *measures).drop("cycle_end")
+    """Aggregate the lesson days in each cycle of a student; no lessons give no row."""
+    ranges = cycles.select(*per, "cycle_end")
+    booked = _IN_CYCLE.aggregate(ranges, days, *measures, longest_days=settings.cycle_days)
+    return booked.drop("cycle_end")
 
 
 def running_hundredths(settings: Settings, counts_from: str = "booking_date") -> Column:
@@ -56,6 +65,7 @@ def cycle_usage(cycles: DataFrame, days: DataFrame, settings: Settings) -> DataF
         F.expr("sum(lessons) AS lessons_count"),
         F.expr("max(booking_date) AS last_booking_date"),
         running_hundredths(settings).alias("hundredths_by_day"),
+        per=STUDENT_HOUR,
     )
 
 
@@ -64,7 +74,6 @@ def with_usage(cycles: DataFrame, usage: DataFrame, settings: Settings) -> DataF
     booked = {
         "hundredths": F.zeroifnull("hundredths"),
         "hundredths_by_day": or_nothing_booked("hundredths_by_day", settings),
-        "hours_booked_so_far": from_hundredths("coalesce(hundredths, 0)"),
         "lessons_count": F.zeroifnull("lessons_count"),
     }
-    return cycles.join(usage, STUDENT_DAY, "left").withColumns(booked).withColumns(booking_state())
+    return cycles.join(usage, STUDENT_HOUR, "left").withColumns(booked).withColumns(booking_state())

@@ -2,7 +2,7 @@
 
 Joining on the key alone and filtering by date would pair every range of a key with every one of
 its rows. Here the calendar is cut into blocks and the block is part of the join key, so a row only
-meets the ranges near it, and a busy key is spread over as many tasks as it has blocks.
+meets the ranges near it, and the work grows in step with the length of the history.
 """
 
 from dataclasses import dataclass
@@ -10,38 +10,64 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# With blocks of eight ranges, one point in eight is shuffled a second time for the block before.
+_RANGES_PER_BLOCK = 8
+
 
 @dataclass(frozen=True)
 class RangeJoin:
-    """Matches a point's ``day`` to the ranges of its ``key`` that run from ``first`` to ``last``.
-
-    Both ends are included. Ranges may have any length; about ``block_days`` is the most efficient.
-    """
+    """Matches a point's ``day`` to the ranges of its ``key`` from ``first`` through ``last``."""
 
     key: str
     day: str
     first: str
     last: str
-    block_days: int
-
-    def aggregate(self, ranges: DataFrame, points: DataFrame, *measures: Column) -> DataFrame:
-        """One row per distinct range that holds points, with measures over those points."""
-        distinct = ranges.select(self.key, self.first, self.last).distinct()
-        pairs = self._join(points, distinct, "inner")
-        return pairs.groupBy(self.key, self.first, self.last).agg(*measures)
-
-    def look_up(self, points: DataFrame, ranges: DataFrame) -> DataFrame:
-        """Every point with the range it falls in, or nulls. A key's ranges must not overlap."""
-        return self._join(points, ranges, "left")
-
-    def _join(self, points: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
-        blocks = F.expr(f"explode(sequence({self._block(self.first)}, {self._block(self.last)}))")
-        pieces = ranges.withColumnRenamed(self.key, "_key").withColumn("_block", blocks)
-        matches = F.expr(
-            f"{self.key} = _key AND {self._block(self.day)} = _block"
-            f" AND {self.day} >= {self.first} AND {self.day} <= {self.last}"
+
+    def aggregate(
+        self, ranges: DataFrame, points: DataFrame, *measures: Column, longest_days: int
+    ) -> DataFrame:
+        """Each distinct row of ``ranges`` that holds points, with measures over those points.
+
+        A range belongs to the block it starts in, so all its points meet in one task and are
+        aggregated without another shuffle. Reduce the points to a few per key and day first.
+        A range of more than ``longest_days`` fails the job.
+        """
+        block_days = _RANGES_PER_BLOCK * longest_days
+        own_block = F.expr(
+            f"IF(datediff({self.last}, {self.first}) >= {longest_days},"
+            f" raise_error('a range is longer than {longest_days} days'),"
+            f" {_block(self.first, block_days)})"
+        )
+        reached = _blocks(f"date_sub({self.day}, {longest_days - 1})", self.day, block_days)
+        return (
+            points.withColumn("_block", reached)
+            .join(ranges.distinct().withColumn("_block", own_block), [self.key, "_block"])
+            .where(self._contains)
+            .groupBy(*ranges.columns, "_block")
+            .agg(*measures)
+            .drop("_block")
+        )
+
+    def look_up(self, points: DataFrame, ranges: DataFrame, *, block_days: int) -> DataFrame:
+        """Every point with the range it falls in, or nulls. A key's ranges must not overlap.
+
+        A range is copied to each block it touches. Short blocks spread a busy key's points widely.
+        """
+        pieces = ranges.withColumnRenamed(self.key, "_key").withColumn(
+            "_block", _blocks(self.first, self.last, block_days)
         )
-        return points.join(pieces, matches, how).drop("_key", "_block")
+        same_block = f"{self.key} = _key AND {_block(self.day, block_days)} = _block"
+        matches = F.expr(f"{same_block} AND {self._contains}")
+        return points.join(pieces, matches, "left").drop("_key", "_block")
+
+    @property
+    def _contains(self) -> str:
+        return f"{self.day} >= {self.first} AND {self.day} <= {self.last}"
+
+
+def _block(day: str, block_days: int) -> str:
+    return f"unix_date({day}) DIV {block_days}"
+
 
-    def _block(self, day: str) -> str:
-        return f"unix_date({day}) DIV {self.block_days}"
+def _blocks(first: str, last: str, block_days: int) -> Column:
+    return F.expr(f"explode(sequence({_block(first, block_days)}, {_block(last, block_days)}))")

@@ -1,14 +1,16 @@
 """Dimension lookups that split a busy key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 
-def look_up(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a dimension that has one row per ``key``, salted by the column ``spread_by``.
+def look_up(rows: DataFrame, dimension: DataFrame, key: str, salt: Sequence[str]) -> DataFrame:
+    """Left-join a dimension that has one row per ``key``, spreading each key by ``salt``.
 
     Adaptive execution cannot split a skewed join whose other side was just grouped by the join
     key, as a deduplicated dimension is. So each dimension row is copied once for every value of
-    ``spread_by`` that its key occurs with. That column must not be null.
+    the ``salt`` columns that its key occurs with. Those columns must not be null.
     """
-    copies = rows.select(key, spread_by).distinct().join(dimension, key)
-    return rows.join(copies, [key, spread_by], "left")
+    copies = rows.select(key, *salt).distinct().join(dimension, key)
+    return rows.join(copies, [key, *salt], "left")

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.sources.scratch import temporary
 from unspent.sources.table import Table
 
 
@@ -48,15 +47,15 @@ def merge(
     """Apply :func:`upsert` to a table in one commit, creating the table if need be.
 
     A join on the keys alone finds the partitions that hold a match, and only those are rewritten.
+    The keys of ``source`` are read more than once, so write a costly source out first.
 
     Args:
         matches_since: The caller's guarantee that no stored row dated earlier can match.
         batch_id: The micro-batch that the commit is recorded under.
     """
-    with temporary(source) as rows:
-        touched = _matched_partitions(table, rows, list(keys), matches_since)
-        merged = upsert(table.read(touched), rows, keys, update) if touched else rows
-        table.replace(touched, merged, batch_id=batch_id)
+    touched = _matched_partitions(table, source, list(keys), matches_since)
+    merged = upsert(table.read(touched), source, keys, update) if touched else source
+    table.replace(touched, merged, batch_id=batch_id)
 
 
 def _matched_partitions(

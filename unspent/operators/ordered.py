@@ -1,8 +1,8 @@
 """Running totals and neighbours along a key's rows, without sorting a whole key in one task.
 
 A window partitioned by the key alone sends all of a busy key's rows to one task. Here rows are
-ordered within (key, day) only. What lies on other days comes from a window over one summary row
-per day, which the calendar bounds.
+ordered within (key, hour) only. What lies in other hours comes from a window over one summary row
+per hour, which the calendar bounds.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+_BEFORE_ALL_HOURS = -(2**31)
+
 
 def earlier_rows(window: WindowSpec) -> WindowSpec:
     """The frame of all rows before the current one."""
@@ -19,13 +21,13 @@ def earlier_rows(window: WindowSpec) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function that can be evaluated within days and across days separately.
+    """A window function that can be evaluated within hours and across hours separately.
 
     Attributes:
         value: What is scanned.
-        summarise: Aggregates a day's values, given their positions.
-        look: The window function, applied both to rows and to daily summaries.
-        combine: Joins the result within the day to the result over the other days.
+        summarise: Aggregates an hour's values, given their positions.
+        look: The window function, applied both to rows and to hourly summaries.
+        combine: Joins the result within the hour to the result over the other hours.
     """
 
     value: Column
@@ -59,26 +61,29 @@ def following(value: Column) -> Scan:
 
 
 def scan_in_order(
-    rows: DataFrame, key: str, day: str, order: Sequence[str], **scans: Scan
+    rows: DataFrame, key: str, time: str, ties: Sequence[str] = (), **scans: Scan
 ) -> DataFrame:
-    """Add one column per scan, taking each key's rows by ``day`` and then by ``order``.
+    """Add one column per scan, taking each key's rows by ``time`` and then by ``ties``.
 
-    ``key`` and ``day`` must not be null.
+    Nulls sort first; ``key`` must not be null.
     """
-    within_day = Window.partitionBy(key, day).orderBy(*order)
-    across_days = Window.partitionBy(key).orderBy(day)
-    position = F.struct(*order)
-    days = rows.groupBy(key, day).agg(
+    hour = f"coalesce(unix_date(date({time})) * 24 + hour({time}), {_BEFORE_ALL_HOURS})"
+    rows = rows.withColumn("_hour", F.expr(hour))
+    within_hour = Window.partitionBy(key, "_hour").orderBy(time, *ties)
+    across_hours = Window.partitionBy(key).orderBy("_hour")
+    position = F.struct(time, *ties)
+    hours = rows.groupBy(key, "_hour").agg(
         *[scan.summarise(scan.value, position).alias(f"_{name}") for name, scan in scans.items()]
     )
-    other_days = days.withColumns(
-        {f"_{name}": scan.look(F.col(f"_{name}"), across_days) for name, scan in scans.items()}
+    other_hours = hours.withColumns(
+        {f"_{name}": scan.look(F.col(f"_{name}"), across_hours) for name, scan in scans.items()}
     )
     results = {
-        name: scan.combine(scan.look(scan.value, within_day), F.col(f"_{name}"))
+        name: scan.combine(scan.look(scan.value, within_hour), F.col(f"_{name}"))
         for name, scan in scans.items()
     }
-    return rows.join(other_days, [key, day]).withColumns(results).drop(*[f"_{n}" for n in scans])
+    helpers = ["_hour", *[f"_{name}" for name in scans]]
+    return rows.join(other_hours, [key, "_hour"], "left").withColumns(results).drop(*helpers)
 
 
 def fold_days(

@@ -65,7 +65,7 @@ def update_facts(
     starts, writers = [], []
     if PAYMENT_FACT in names:
         table = warehouse.table(PAYMENT_FACT)
-        since = date.min if rebuild else lookback_start(table, settings)
+        since = settings.lookback_start if table.exists and not rebuild else date.min
         starts.append(since)
         writers.append(partial(_store_payments, table, settings, since, payment_updates))
     if DAILY_FACT in names:
@@ -106,11 +106,6 @@ def fact_base(
         yield rates.with_rates(cycles, totals.read(), settings)
 
 
-def lookback_start(table: Table, settings: Settings) -> date:
-    """The earliest payment date that a run writes to a table: any, if it is the first run."""
-    return settings.lookback_start if table.exists else date.min
-
-
 def with_run_dates(rows: DataFrame, settings: Settings) -> DataFrame:
     """Add the runs that inserted and last wrote a row, as they are for a new one."""
     return rows.withColumns(dict.fromkeys(["first_run", "last_run"], F.lit(settings.as_of)))

@@ -1,5 +1,8 @@
 """The views, and the tables besides the two facts."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +12,12 @@ from unspent.models.lessons import lesson_fact
 from unspent.models.staging import DELIVERY_COLUMNS
 from unspent.models.students import attribute_history, current_attributes
 from unspent.operators.merge import merge
-from unspent.plans.facts import lookback_start, merge_payments
+from unspent.plans.facts import merge_payments
 from unspent.reports.dashboard import daily_summary
+from unspent.settings import Settings
 from unspent.sources.raw import STUDENT_ATTRIBUTES
+from unspent.sources.scratch import temporary
+from unspent.sources.table import Table
 from unspent.sources.warehouse import Warehouse
 
 VIEWS = ("stg_students", "stg_payments", "stg_lessons", "payment_cycles")
@@ -48,8 +54,7 @@ def write_daily_summary(models: Models, warehouse: Warehouse) -> None:
 def merge_payment_cycles(models: Models, warehouse: Warehouse) -> None:
     """Keep ``payment_cycles`` as a table. Recent rows are replaced, numbered over all history."""
     table = warehouse.table("payment_cycles")
-    since = lookback_start(table, models.settings)
-    merge_payments(table, models.payment_cycles, models.settings, since, PAYMENT_CYCLE_COLUMNS)
+    _merge_recent(table, models.payment_cycles, models.settings, PAYMENT_CYCLE_COLUMNS)
 
 
 def merge_payment_attributes(models: Models, warehouse: Warehouse) -> None:
@@ -68,9 +73,7 @@ def merge_payment_attributes(models: Models, warehouse: Warehouse) -> None:
         "total_payments",
         "lifecycle_stage",
     )
-    table = warehouse.table("payment_attributes")
-    since = lookback_start(table, models.settings)
-    merge_payments(table, rows, models.settings, since, ["cycle_status"])
+    _merge_recent(warehouse.table("payment_attributes"), rows, models.settings, ["cycle_status"])
 
 
 def merge_changed_students(models: Models, warehouse: Warehouse) -> None:
@@ -91,4 +94,17 @@ def merge_changed_students(models: Models, warehouse: Warehouse) -> None:
         .withColumn("rewrites", F.expr("coalesce(rewrites + 1, 0)"))
         .drop("stored")
     )
-    merge(table, changed, ["student_id"], [*STUDENT_ATTRIBUTES, "changed_run", "rewrites"])
+    with temporary(changed) as rows:
+        merge(table, rows, ["student_id"], [*STUDENT_ATTRIBUTES, "changed_run", "rewrites"])
+
+
+def _merge_recent(
+    table: Table, cycles: DataFrame, settings: Settings, update: Collection[str]
+) -> None:
+    """Store all cycles on a first run; after that, merge those of the look-back window."""
+    if not table.exists:
+        merge_payments(table, cycles, settings, date.min, update)
+        return
+    since = settings.lookback_start
+    with temporary(cycles.where(F.col("cycle_start") >= since)) as recent:
+        merge_payments(table, recent, settings, since, update)

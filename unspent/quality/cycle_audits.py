@@ -29,19 +29,22 @@ def overbooked_payments(used_cycles: DataFrame, lessons: DataFrame) -> DataFrame
             "hours_booked_so_far",
             "price_per_hour_usd",
             "date_add(cycle_start, day) AS booking_date",
-            "hours_purchased * 100 - coalesce(get(hundredths_by_day, day - 1), 0) AS room",
+            "hours_purchased * 100 - coalesce(get(hundredths_by_day, day - 1), 0) AS room_that_day",
         )
     )
     day = ["student_id", "booking_date"]
-    candidates = lessons.join(overbooked, day, "left_semi").withColumn(
+    limits = overbooked.select(*day, "room_that_day").distinct()
+    candidates = lessons.join(limits, day, "left_semi").withColumn(
         "minute", F.expr("hour(booking_ts) * 60 + minute(booking_ts)")
     )
-    with_minute = _first_to_exceed(overbooked, candidates, day, ["minute"])
+    with_minute = _first_to_exceed(
+        limits.withColumn("room", F.col("room_that_day")), candidates, day, ["minute"]
+    )
     with_lesson = _first_to_exceed(
         with_minute, candidates, [*day, "minute"], ["booking_ts", "lesson_id"]
     )
     excess = "hours_booked_so_far - hours_purchased"
-    return with_lesson.select(
+    return overbooked.join(with_lesson, [*day, "room_that_day"], "left").select(
         "payment_id",
         "student_id",
         "hours_purchased",
@@ -54,11 +57,11 @@ def overbooked_payments(used_cycles: DataFrame, lessons: DataFrame) -> DataFrame
 
 
 def _first_to_exceed(
-    payments: DataFrame, lessons: DataFrame, within: list[str], steps: list[str]
+    limits: DataFrame, lessons: DataFrame, within: list[str], steps: list[str]
 ) -> DataFrame:
-    """Add the first step at which the hours in a group exceed each payment's ``room``.
+    """Add the first step at which the hours in a group exceed each limit's ``room``.
 
-    Steps and payments are sorted together by the hours that precede them, and a payment takes the
+    Steps and limits are sorted together by the hours that precede them, and a limit takes the
     step just before it. ``room`` is reduced to what is left when that step begins.
     """
     in_order = earlier_rows(Window.partitionBy(*within).orderBy(*steps))
@@ -70,11 +73,11 @@ def _first_to_exceed(
     )
     by_room = earlier_rows(Window.partitionBy(*within).orderBy("room", F.isnull("step")))
     return (
-        payments.unionByName(beginnings, allowMissingColumns=True)
+        limits.unionByName(beginnings, allowMissingColumns=True)
         .withColumn("found", F.last("step", ignorenulls=True).over(by_room))
         .where("step IS NULL")
         .withColumn("room", F.expr("room - found.room"))
-        .select(*payments.columns, *[f"found.{name}" for name in steps])
+        .select(*limits.columns, *[f"found.{name}" for name in steps])
     )
 
 
@@ -98,9 +101,14 @@ def overlapping_cycles(cycles: DataFrame, lesson_days: DataFrame, settings: Sett
                AND price_per_hour_usd = earlier.price_per_hour_usd AS is_double_charge""",
         )
     )
-    join = RangeJoin("student_id", "booking_date", "shared_from", "shared_to", settings.cycle_days)
-    shared = join.aggregate(overlaps, lesson_days, F.expr("sum(hundredths) AS hundredths"))
-    return overlaps.join(shared, ["student_id", "shared_from", "shared_to"], "left").select(
+    span = ["student_id", "shared_from", "shared_to"]
+    shared = RangeJoin("student_id", "booking_date", "shared_from", "shared_to").aggregate(
+        overlaps.select(*span),
+        lesson_days,
+        F.expr("sum(hundredths) AS hundredths"),
+        longest_days=settings.cycle_days,
+    )
+    return overlaps.join(shared, span, "left").select(
         "payment_id",
         "student_id",
         "previous_payment_id",

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unspent.functions.breakage import HAS_HOURS
 from unspent.models import usage
-from unspent.models.cycles import with_history, with_renewal
+from unspent.models.cycles import with_history, with_renewal, with_student
 from unspent.models.graph import Models
-from unspent.operators.lookup import look_up
 from unspent.reports import (
     approximate,
     booking,
@@ -130,7 +129,7 @@ def booking_nudge_list(
 ) -> DataFrame:
     """Per persona, the 100 cycles with the most money at risk and a week left to book."""
     models = Models.read(spark, data_dir, settings)
-    cycles = look_up(models.cycles, models.students, "student_id", spread_by="cycle_start")
+    cycles = with_student(models.cycles, models.students)
     running = models.used(cycles, settings.first_start_covering(settings.as_of))
     return booking.nudge_list(running, settings)
 

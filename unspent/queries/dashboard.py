@@ -4,9 +4,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unspent.models.cycles import with_history
+from unspent.models.cycles import with_history, with_student
 from unspent.models.graph import Models
-from unspent.operators.lookup import look_up
 from unspent.plans.build import write_marts
 from unspent.plans.publish import publish_dashboard, read_dashboard
 from unspent.reports import dashboard
@@ -70,7 +69,7 @@ def report_by_persona(
 ) -> DataFrame:
     """The breakage rate of each persona."""
     models = Models.read(spark, data_dir, settings)
-    cycles = look_up(models.cycles, models.students, "student_id", spread_by="cycle_start")
+    cycles = with_student(models.cycles, models.students)
     return dashboard.by_segment(models.settled(cycles), "persona")
 
 

@@ -23,7 +23,7 @@ def accuracy(valued_days: DataFrame, settings: Settings) -> DataFrame:
     error = F.col("breakage_usd") - unbooked_usd("finally_booked")
     return (
         valued_days.where(f"{IS_OPEN} AND {HAS_HOURS} AND cycle_end <= DATE '{settings.as_of}'")
-        .withColumn("finally_booked", from_hundredths("hundredths"))
+        .withColumn("finally_booked", from_hundredths(f"hundredths_by_day[{settings.last_day}]"))
         .withColumn("error", error.cast("double"))
         .groupBy("days_elapsed", F.col("estimation_method").alias("method"))
         .agg(

@@ -43,16 +43,12 @@ def by_segment_when_paid(settled: DataFrame, students: DataFrame, updates: DataF
     edits = first_per_group(updates, ["student_id", "updated_ts"], [F.desc("update_id")]).select(
         "student_id", F.col("updated_ts").alias("at"), segment.alias("segment")
     )
+    last_edit = previous(F.col("segment"))
     # An edit has no payment id, which puts it before the payments of the same instant.
-    timeline = (
-        settled.selectExpr("student_id", "payment_ts AS at", "payment_id", "breakage_usd")
-        .unionByName(edits, allowMissingColumns=True)
-        .withColumn("day", F.expr("date(at)"))
-    )
+    payments = settled.selectExpr("student_id", "payment_ts AS at", "payment_id", "breakage_usd")
+    timeline = payments.unionByName(edits, allowMissingColumns=True)
     per_student = (
-        scan_in_order(
-            timeline, "student_id", "day", ["at", "payment_id"], edited=previous(F.col("segment"))
-        )
+        scan_in_order(timeline, "student_id", "at", ["payment_id"], edited=last_edit)
         .where("payment_id IS NOT NULL")
         .groupBy("student_id", "edited")
         .agg(F.expr("count(*) AS closed_cycles"), total("breakage_usd").alias("breakage_usd"))

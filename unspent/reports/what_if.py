@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.breakage import HAS_HOURS, IS_CLOSED
 from unspent.functions.numbers import from_hundredths, two_places
-from unspent.models.cycles import PAYMENT_ORDER, STUDENT_DAY
+from unspent.models.cycles import PAYMENT_ORDER, STUDENT_DAY, STUDENT_HOUR
 from unspent.operators.ordered import earlier_rows, fold_days
 from unspent.settings import Settings
 from unspent.sources.scratch import materialise
@@ -24,7 +24,7 @@ def allocate_oldest_first(cycles: DataFrame, lesson_days: DataFrame) -> DataFram
     """
     plans = materialise(
         cycles.where(HAS_HOURS).selectExpr(
-            *STUDENT_DAY,
+            *STUDENT_HOUR,
             *PAYMENT_ORDER,
             "cycle_end",
             "price_per_hour_usd",
@@ -35,13 +35,22 @@ def allocate_oldest_first(cycles: DataFrame, lesson_days: DataFrame) -> DataFram
     def stop_after(stopped_at: Column, pool: Column) -> Column:
         return F.least(F.greatest(stopped_at, pool["opens"]) + pool["capacity"], pool["closes"])
 
+    def less_older(group: list[str], order: list[str]) -> Column:
+        older = earlier_rows(Window.partitionBy(*group).orderBy(*order))
+        return F.col("left_over") - F.zeroifnull(F.sum("capacity").over(older))
+
     taken = fold_days(
         _pools(plans, lesson_days), *STUDENT_DAY, F.expr("0L"), stop_after
-    ).selectExpr(*STUDENT_DAY, "after - greatest(before, opens) AS taken")
-    same_date = earlier_rows(Window.partitionBy(*STUDENT_DAY).orderBy(*PAYMENT_ORDER))
+    ).selectExpr(*STUDENT_DAY, "after - greatest(before, opens) AS left_over")
+    per_hour = (
+        plans.groupBy(*STUDENT_HOUR)
+        .agg(F.sum("capacity").alias("capacity"))
+        .join(taken, STUDENT_DAY)
+        .select(*STUDENT_HOUR, less_older(STUDENT_DAY, ["payment_hour"]).alias("left_over"))
+    )
     return (
-        plans.join(taken, STUDENT_DAY)
-        .withColumn("left_over", F.col("taken") - F.zeroifnull(F.sum("capacity").over(same_date)))
+        plans.join(per_hour, STUDENT_HOUR)
+        .withColumn("left_over", less_older(STUDENT_HOUR, PAYMENT_ORDER))
         .withColumn("allocated", F.expr("least(greatest(left_over, 0), capacity)"))
         .withColumn("allocated_hours", from_hundredths("allocated"))
         .withColumn("unused_hours", from_hundredths("capacity - allocated"))

@@ -32,8 +32,8 @@ class Settings:
             raise ValueError("cycle_days and renewal_days must be at least 1")
         if min(self.lookback_days or 0, self.report_days, self.retention_days) < 0:
             raise ValueError("lookback_days, report_days and retention_days must not be negative")
-        if not 0 <= self.commission_rate <= 1:
-            raise ValueError("commission_rate must lie between 0 and 1")
+        if not isinstance(self.commission_rate, Decimal) or not 0 <= self.commission_rate <= 1:
+            raise ValueError("commission_rate must be a Decimal between 0 and 1")
 
     def days_ago(self, days: int) -> date:
         """The date that many days before the as-of date."""

@@ -82,7 +82,8 @@ def upsert_students(raw_updates: DataFrame, warehouse: Warehouse) -> StreamingJo
         stored = table.read().selectExpr("student_id", f"{version} AS applied")
         compared = edits.join(stored, "student_id", "left")
         newer = compared.where(f"applied IS NULL OR {version} > applied").drop("applied")
-        merge(table, newer, ["student_id"], batch_id=batch_id)
+        with temporary(newer) as rows:
+            merge(table, rows, ["student_id"], batch_id=batch_id)
 
     updates = stage_student_updates(raw_updates)
     return StreamingJob("upsert_students", warehouse, updates, apply_batch)
