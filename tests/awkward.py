@@ -3,9 +3,10 @@
 All of it, the damaged CSV lines included, is made up for the tests.
 """
 
+from datetime import date
 from random import Random
 
-from tests.support import lesson, payment, student, update
+from tests.support import TODAY, lesson, payment, student, update
 from unspent.sources.raw import COLUMNS
 
 SHARED_ACCOUNT = 1
@@ -15,6 +16,8 @@ _PLAN_SIZES = [4, 4, 4, 6, 8, 8, 20, 3, 1, 0, -4, None]
 _PRICES = ["10", "12.49", "0.01", "17.55", "33.33", "499.99", "8.05", "22.5", "0", "-1", None]
 _LENGTHS = ["0.5", "0.5", "1", "1", "1.5", "2", "0.83", "0.01", "0.25", "12", "0", "-1", None]
 _TIMES_OF_DAY = [0, 0, 0.5, 0.5, 0.50001, 0.25, 0.99999]
+# Days from the as-of date to the first and last date there is, and to one with a mistyped year.
+_MISDATED = [(on - TODAY).days for on in (date.min, date(226, 4, 10), date.max)]
 _DELAYS = [0, 0, 0, 0, 0, 0, 1, 2, 3, 30, 80, -5]
 
 
@@ -76,6 +79,15 @@ def awkward_tables(seed: int, students: int = 40) -> dict[str, list[tuple]]:
     return tables | {"csv_lines": _exported(tables, random)}
 
 
+def misdated_tables(seed: int) -> dict[str, list[tuple]]:
+    """:func:`awkward_tables`, and rows from the last deliveries whose dates are centuries off."""
+    tables = awkward_tables(seed, students=10)
+    for n, on in enumerate(_MISDATED):
+        tables["raw_payments"].append(payment(10_000 + n, SHARED_ACCOUNT, on, loaded=-n))
+        tables["raw_lessons"].append(lesson(10_000 + n, SHARED_ACCOUNT, on, loaded=-n))
+    return tables
+
+
 def _exported(tables: dict[str, list[tuple]], random: Random) -> list[tuple]:
     def field(value) -> str:
         text = "" if value is None else str(value)

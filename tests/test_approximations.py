@@ -101,7 +101,8 @@ def test_the_audit_sample_is_representative(spark, data_dir):
         for row in chosen:
             figures = plan, row["hours_booked_so_far"], row["breakage_hours"]
             assert drawn[row["payment_id"]][1:] == (*figures, len(rows) / len(chosen))
-        for measure in (lambda r: float(r["breakage_hours"]), lambda r: r["cycle_start"].toordinal()):
+        measures = lambda r: float(r["breakage_hours"]), lambda r: r["cycle_start"].toordinal()
+        for measure in measures:
             error = abs(mean(map(measure, chosen)) - mean(map(measure, rows)))
             assert error <= pstdev(map(measure, rows)) / 2
 

@@ -1,5 +1,7 @@
 """The command line, from CSV files to a published dashboard. The files are made up."""
 
+import pytest
+
 from tests.support import lesson, payment, rows_of, student, write_rows, write_tables
 from unspent.cli import main
 from unspent.plans.publish import read_dashboard
@@ -26,6 +28,11 @@ def test_build_refresh_and_publish(spark, warehouse, tmp_path, capsys):
     assert main(["check", *stored, "--layers", "cycles", "--as-of", "2026-01-04"]) == 1
     assert "FAIL payment_cycles.days_elapsed non_negative: 1" in capsys.readouterr().out
 
+    revenue = "SELECT sum(total_revenue_usd) FROM fct_payments JOIN stg_students USING (student_id)"
+    assert main(["sql", revenue, *stored]) == 0
+    assert "|52.00" in capsys.readouterr().out
+
+    assert main(["compact", *stored]) == 0
     assert main(["obsolete", *stored]) == 0
     assert "/fct_payments/data/" in capsys.readouterr().out
 
@@ -54,3 +61,18 @@ def test_query_and_stream_read_raw_parquet(spark, warehouse, tmp_path):
 
     assert rows_of(spark.read.parquet(output), "hours_booked_so_far") == [(5,)]
     assert rows_of(warehouse.read("overbooking_alerts"), "hours_at_alert") == [(5,)]
+
+
+@pytest.mark.parametrize(
+    ("command", "line"),
+    [
+        ("run", "write-lesson-fact\n    Replace fct_lessons."),
+        ("stream", "lessons\n    Keep live_lessons"),
+        ("query", "report_by_persona\n    The breakage rate of each persona."),
+    ],
+)
+def test_help_says_what_each_choice_does(capsys, command, line):
+    with pytest.raises(SystemExit):
+        main([command, "--help"])
+
+    assert line in capsys.readouterr().out

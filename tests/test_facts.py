@@ -62,7 +62,9 @@ def test_each_estimation_method_applies_in_its_turn(models_of):
         [lesson(n, n, starts[n][0], hours) for n, hours in booked.items()],
     )
 
-    assert rows_of(models.valued_payments(), "payment_id", "estimation_method", "breakage_hours") == [
+    valued = models.valued_payments()
+
+    assert rows_of(valued, "payment_id", "estimation_method", "breakage_hours") == [
         (1, "actual", 2),
         (2, "actual", 3),
         (3, "burn_rate_projection", 1),
@@ -77,7 +79,9 @@ def test_each_estimation_method_applies_in_its_turn(models_of):
 def test_without_history_there_is_no_estimate_on_the_first_day(models_of):
     valued = models_of([payment(1, 1, 0)]).valued_payments()
 
-    assert rows_of(valued, "breakage_usd", "commission_usd", "total_revenue_usd") == [(None, 0, None)]
+    amounts = rows_of(valued, "breakage_usd", "commission_usd", "total_revenue_usd")
+
+    assert amounts == [(None, 0, None)]
 
 
 def test_snapshots_project_the_rounded_burn_rate_and_ignore_future_lessons(models_of):
@@ -105,6 +109,22 @@ def test_a_mean_rate_exactly_half_way_rounds_up(models_of):
     assert set(rows_of(found, "overall_avg_breakage_rate")) == {(D("0.2563"),)}
 
 
+@pytest.mark.parametrize("inline_up_to", [0, 2, 3], ids=["none", "one too few", "just enough"])
+def test_rates_are_the_same_whether_inlined_or_joined(models_of, inline_up_to):
+    closed = {1: 4, 2: 8, 3: -4, 4: 0, 5: None}
+    models = models_of(
+        [payment(n, n, -40, hours) for n, hours in closed.items()] + [payment(6, 6, 0, 20)],
+        [lesson(1, 1, -40), lesson(2, 2, -40, "5")],
+    )
+
+    rated = rates.with_rates(models.cycles, models.rate_totals(), models.settings, inline_up_to)
+
+    assert rows_of(rated, "payment_id", "historical_avg_breakage_rate") == list(
+        enumerate([D("0.75"), D("0.375"), 0, None, None, None], start=1)
+    )
+    assert set(rows_of(rated, "overall_avg_breakage_rate")) == {(D("0.375"),)}
+
+
 def test_repeated_ids_resolve_to_the_first_payment_and_the_last_profile(spark, models_of):
     models = models_of(
         payments=[

@@ -151,6 +151,25 @@ def test_restating_gives_the_hours_of_a_full_build_and_touches_nothing_else(mark
     assert maintenance.restate_snapshots(market, warehouse).isEmpty()
 
 
+def test_restating_payments_heals_usage_and_flags_but_not_the_student(market, warehouse):
+    for run in (-1, 0):
+        update_facts(market.on(day(run)), warehouse, [PAYMENT_FACT])
+
+    recent = maintenance.restate_payments(market, warehouse, since=day(-50))
+    older = maintenance.restate_payments(market, warehouse)
+
+    revenue = "payment_id", "stored_revenue_usd", "restated_revenue_usd"
+    assert (rows_of(recent, *revenue), rows_of(older, *revenue)) == ([(3, 16, 16)], [(2, 80, 48)])
+    stored = warehouse.read(PAYMENT_FACT).where("student_id = 7")
+    assert rows_of(stored, "payment_id", "last_run", "breakage_usd", "is_overbooked") == [
+        (1, day(-1), 0, False),
+        (2, day(0), 40, False),
+        (3, day(0), 0, True),
+    ]
+    assert set(rows_of(stored, "persona")) == {("old",)}
+    assert maintenance.restate_payments(market, warehouse).isEmpty()
+
+
 def test_clustering_sorts_every_file_and_commits_only_a_complete_table(
     spark, awkward_dir, warehouse, monkeypatch
 ):
@@ -163,7 +182,11 @@ def test_clustering_sorts_every_file_and_commits_only_a_complete_table(
         assert starts == sorted(starts) and starts[0].month == starts[-1].month
 
     write = Table._write_files
-    monkeypatch.setattr(Table, "_write_files", lambda t, rows, *rest: write(t, rows.offset(1), *rest))
+
+    def lose_a_row(table, rows, *options):
+        return write(table, rows.offset(1), *options)
+
+    monkeypatch.setattr(Table, "_write_files", lose_a_row)
     with pytest.raises(RuntimeError, match="lost or doubled"):
         maintenance.write_clustered(table, table.read())
     assert set(warehouse.read(PAYMENT_FACT).inputFiles()) == set(files)

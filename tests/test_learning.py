@@ -69,10 +69,11 @@ def test_the_forecast_beats_the_projection_and_the_usual_rate(spark, data_dir, c
 def test_renewal_risk_beats_the_overall_renewal_rate(spark, data_dir, cycles):
     starts = cycles.groupby("student_id").cycle_start.agg(list)
     plans = cycles[(cycles.hours_purchased > 0) & (cycles.cycle_status == "closed")]
-    renewed = plans.apply(
-        lambda plan: any(28 <= (on - plan.cycle_start).days <= 34 for on in starts[plan.student_id]),
-        axis=1,
-    ).astype(float)
+
+    def is_renewed(plan) -> bool:
+        return any(28 <= (on - plan.cycle_start).days <= 34 for on in starts[plan.student_id])
+
+    renewed = plans.apply(is_renewed, axis=1).astype(float)
     known_on = plans.cycle_start + pd.Timedelta(days=34)
     usual_rate = renewed[known_on < FIRST_SCORED].mean()
     actual = renewed.where(known_on <= DEFAULTS.as_of)[plans.cycle_start >= FIRST_SCORED]

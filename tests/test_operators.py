@@ -130,8 +130,8 @@ def test_gaps_in_series_are_filled_with_zeros(frame):
     months = fill_months(series, "start", date(2026, 3, 17))
     days = fill_days(series, "start", date(2026, 1, 31), date(2026, 2, 2))
 
-    assert [(on.month, amount) for on, amount in rows_of(months)] == [(12, 5), (1, 0), (2, 7), (3, 0)]
-    assert [(on.day, amount) for on, amount in rows_of(days)] == [(31, 0), (1, 7), (2, 0)]
+    assert [(on.month, n) for on, n in rows_of(months)] == [(12, 5), (1, 0), (2, 7), (3, 0)]
+    assert [(on.day, n) for on, n in rows_of(days)] == [(31, 0), (1, 7), (2, 0)]
 
 
 @pytest.mark.parametrize("solve_directly_up_to", [3, 2], ids=["directly", "by iteration"])

@@ -19,8 +19,9 @@ JANUARY, FEBRUARY, MARCH = (date(2026, month, 15) for month in (1, 2, 3))
 @pytest.fixture
 def rows(spark):
     def build(*values):
-        listed = ", ".join(f"({key}, DATE '{on}', {amount}, '{note}')" for key, on, amount, note in values)
-        return spark.sql(f"SELECT * FROM VALUES {listed} AS t(id, day, amount, note)").replace("", None)
+        listed = ", ".join("({}, DATE '{}', {}, '{}')".format(*row) for row in values)
+        frame = spark.sql(f"SELECT * FROM VALUES {listed} AS t(id, day, amount, note)")
+        return frame.replace("", None)
 
     return build
 
@@ -104,6 +105,18 @@ def test_a_replayed_batch_is_not_appended_twice(table, reopen, rows):
     assert reopen().read().count() == 5
 
 
+def test_compaction_gathers_only_scattered_partitions_and_remembers_batches(table, reopen, rows):
+    for batch_id in range(3):
+        table.append(rows((4 + batch_id, MARCH, 0, "d")), batch_id=batch_id)
+    before, older_files = rows_of(table.read()), table.read_between(JANUARY, FEBRUARY).inputFiles()
+
+    table.compact(most_writes=2)
+
+    assert rows_of(reopen().read()) == before
+    assert len(set(reopen().read().inputFiles()) - set(older_files)) == 1
+    assert reopen().has_batch(2)
+
+
 def test_other_columns_need_a_full_overwrite(table):
     with pytest.raises(ValueError, match="columns"):
         table.append(table.read().drop("note"))

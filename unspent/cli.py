@@ -1,13 +1,12 @@
 """The command line. It exits with status 1 if a check of severity ``error`` finds something."""
 
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import UTC, date, datetime
 from decimal import Decimal
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from unspent import queries
 from unspent.models.graph import Models
@@ -16,15 +15,16 @@ from unspent.plans.checks import CheckReport
 from unspent.session import start_session
 from unspent.settings import DEFAULTS, Settings
 from unspent.sources import csv
-from unspent.sources.raw import stream_raw
-from unspent.sources.scratch import materialise
 from unspent.sources.warehouse import Warehouse
-from unspent.streaming import ingest, usage
+from unspent.streaming import ingest
+from unspent.streaming.batches import StreamingJob
+from unspent.streaming.jobs import Streams
 
 JOBS: dict[str, Callable[[Models, Warehouse], object]] = {
     "publish-dashboard": publish.publish_dashboard,
     "expire-snapshots": maintenance.expire_snapshots,
     "restate-snapshots": maintenance.restate_retained_snapshots,
+    "restate-payments": maintenance.restate_payments,
     "rebuild-clustered": maintenance.rebuild_clustered,
     "rebuild-as-reported": maintenance.rebuild_as_reported,
     "quarantine-rejects": load.quarantine_rejects,
@@ -35,7 +35,17 @@ JOBS: dict[str, Callable[[Models, Warehouse], object]] = {
     "merge-payment-attributes": tables.merge_payment_attributes,
     "merge-changed-students": tables.merge_changed_students,
 }
-STREAMS = ("lessons", "students", "bookings", "cycle-usage", "overbooking", "realised-breakage")
+STREAMS: dict[str, Callable[[Streams], StreamingJob]] = {
+    "lessons": Streams.lessons,
+    "students": Streams.students,
+    "bookings": Streams.bookings,
+    "cycle-usage": Streams.cycle_usage,
+    "overbooking": Streams.overbooking,
+    "realised-breakage": Streams.realised_breakage,
+}
+
+_RAW_HELP = "a folder of raw Parquet tables"
+_OPTIONAL_RAW_HELP = f"{_RAW_HELP}; by default those in the warehouse are read"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -78,35 +88,30 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in the raw folders."""
-    models, warehouse = _open(spark, args)
-    arriving = partial(stream_raw, spark, args.raw)
-    match args.stream:
-        case "lessons":
-            job = ingest.ingest_lessons(arriving("raw_lessons"), warehouse)
-        case "students":
-            job = ingest.upsert_students(arriving("raw_student_updates"), warehouse)
-        case "bookings":
-            students = materialise(models.students)
-            job = usage.count_bookings(arriving("raw_lessons"), students, warehouse)
-        case "cycle-usage":
-            both = arriving("raw_payments"), arriving("raw_lessons")
-            job = usage.track_cycle_usage(*both, warehouse, models.settings)
-        case "overbooking":
-            inputs = arriving("raw_lessons"), materialise(models.cycles)
-            job = usage.alert_overbooking(*inputs, warehouse, models.settings)
-        case _:
-            inputs = arriving("raw_lessons"), materialise(models.cycles)
-            job = usage.track_realised_breakage(*inputs, warehouse, models.settings)
-    job.start(args.every).awaitTermination()
+    streams = Streams(args.raw, Warehouse(spark, args.warehouse), _settings(args))
+    STREAMS[args.stream](streams).start(args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Show a ready-made query's first rows, or write all of them to a new folder."""
-    rows = queries.by_name()[args.query](spark, args.raw, _settings(args))
-    if args.output:
-        rows.write.parquet(args.output)
-    else:
-        rows.show()
+    """Run a ready-made query on raw tables."""
+    _deliver(queries.by_name()[args.query](spark, args.raw, _settings(args)), args)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run Spark SQL on the views and the stored tables, which go by their names."""
+    models, warehouse = _open(spark, args)
+    if args.raw or warehouse.table("raw_payments").exists:
+        for name in tables.VIEWS:
+            tables.create_view(models, name)
+    warehouse.create_views()
+    _deliver(spark.sql(args.statement), args)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the partitions that many appends have left in small files."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for name in warehouse.table_names():
+        warehouse.table(name).compact()
 
 
 def _obsolete(spark: SparkSession, args: Namespace) -> None:
@@ -128,45 +133,76 @@ def _open(spark: SparkSession, args: Namespace) -> tuple[Models, Warehouse]:
     return Models(warehouse.read, _settings(args)), warehouse
 
 
+def _deliver(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(truncate=False)
+
+
 def _parser() -> ArgumentParser:
-    settings = ArgumentParser(add_help=False)
-    types = {"as_of": date.fromisoformat, "commission_rate": Decimal}
-    for name, default in vars(DEFAULTS).items():
-        flag = f"--{name.replace('_', '-')}"
-        settings.add_argument(flag, type=types.get(name, int), default=default)
-    stored = ArgumentParser(add_help=False)
-    stored.add_argument("--warehouse", required=True, help="the folder of the stored tables")
-    layered = ArgumentParser(add_help=False)
-    layered.add_argument("--layers", nargs="+", choices=build.LAYERS, default=build.ALL_LAYERS)
-    live = ArgumentParser(add_help=False)
-    live.add_argument("--every", help="keep running, with a batch every e.g. '5 minutes'")
-    raw_help = "a folder of raw Parquet tables"
-    optional_raw_help = f"{raw_help}; by default those in the warehouse are read"
+    settings = _settings_parser()
+    stored = _option("--warehouse", required=True, help="the folder of the stored tables")
+    raw = _option("--raw", required=True, help=_RAW_HELP)
+    any_raw = _option("--raw", help=_OPTIONAL_RAW_HELP)
+    layered = _option("--layers", nargs="+", choices=build.LAYERS, default=build.ALL_LAYERS)
+    live = _option("--every", help="keep running, with a batch every e.g. '5 minutes'")
+    output = _option("--output", help="write all rows to this new folder instead of showing some")
 
     parser = ArgumentParser(prog="unspent", description="Breakage analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
     def command(function: Callable, *parents: ArgumentParser) -> ArgumentParser:
-        name = function.__name__.lstrip("_")
-        subparser = commands.add_parser(name, help=function.__doc__, parents=parents)
+        subparser = commands.add_parser(
+            function.__name__.lstrip("_"),
+            help=_summary(function),
+            description=_summary(function),
+            parents=parents,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=function)
         return subparser
 
     source = command(_build, stored, layered, settings).add_mutually_exclusive_group()
     source.add_argument("--csv", help="a folder of CSV exports to load first")
-    source.add_argument("--raw", help=optional_raw_help)
-    command(_check, stored, layered, settings).add_argument("--raw", help=optional_raw_help)
-    command(_refresh, stored, settings).add_argument("--raw", help=optional_raw_help)
-    run = command(_run, stored, settings)
-    run.add_argument("job", choices=JOBS)
-    run.add_argument("--raw", help=optional_raw_help)
+    source.add_argument("--raw", help=_OPTIONAL_RAW_HELP)
+    command(_check, stored, any_raw, layered, settings)
+    command(_refresh, stored, any_raw, settings)
+    _choose(command(_run, stored, any_raw, settings), "job", JOBS)
     command(_land, stored, live).add_argument("--csv", required=True, help="the landing folder")
-    stream = command(_stream, stored, live, settings)
-    stream.add_argument("stream", choices=STREAMS)
-    stream.add_argument("--raw", required=True, help=raw_help)
-    query = command(_query, settings)
-    query.add_argument("query", choices=queries.by_name(), metavar="QUERY")
-    query.add_argument("--raw", required=True, help=raw_help)
-    query.add_argument("--output", help="a folder for the result, as Parquet")
+    _choose(command(_stream, stored, raw, live, settings), "stream", STREAMS)
+    _choose(command(_query, raw, output, settings), "query", queries.by_name())
+    command(_sql, stored, any_raw, output, settings).add_argument("statement")
+    command(_compact, stored)
     command(_obsolete, stored)
     return parser
+
+
+def _settings_parser() -> ArgumentParser:
+    def day(text: str) -> date:
+        return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+
+    parser = ArgumentParser(add_help=False)
+    group = parser.add_argument_group("settings")
+    types = {"as_of": day, "commission_rate": Decimal}
+    for name, default in vars(DEFAULTS).items():
+        flag, kind = f"--{name.replace('_', '-')}", types.get(name, int)
+        group.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+    return parser
+
+
+def _option(flag: str, **definition) -> ArgumentParser:
+    """An option that several commands share."""
+    parser = ArgumentParser(add_help=False)
+    parser.add_argument(flag, **definition)
+    return parser
+
+
+def _choose(parser: ArgumentParser, argument: str, choices: Mapping[str, Callable]) -> None:
+    """Add an argument that names a function, and list what each does in the help."""
+    parser.add_argument(argument, choices=choices, metavar=argument.upper(), help="see below")
+    parser.epilog = "\n".join(f"{name}\n    {_summary(job)}" for name, job in choices.items())
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0].replace("``", "")

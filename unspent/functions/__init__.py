@@ -1 +1 @@
-"""Column expressions: exact arithmetic and the formulas for breakage and revenue."""
+"""Column expressions: exact arithmetic, dates, and the formulas for breakage and revenue."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from unspent.operators.lookup import look_up
-from unspent.operators.ordered import Scan, earlier_rows, scan_in_order
+from unspent.operators.ordered import Scan, all_rows, earlier_rows, scan_in_order
 from unspent.settings import Settings
 
 STUDENT_DAY = ["student_id", "cycle_start"]
@@ -49,24 +49,27 @@ def with_student(cycles: DataFrame, students: DataFrame) -> DataFrame:
 
 
 def with_history(cycles: DataFrame, students: DataFrame | None = None) -> DataFrame:
-    """Add ``cycle_number``, ``student_type`` and, if given, the columns of the student.
+    """Add each payment's place among its student's and, if given, the columns of the student.
 
+    These are ``cycle_number``, ``student_type``, ``first_payment_date`` and ``total_payments``.
     All payments on a student's first payment date are ``new``. Unknown students get nulls.
     """
     by_hour = Window.partitionBy("student_id").orderBy("cycle_start", "payment_hour")
-    before = {
-        "_earlier": F.sum("count").over(earlier_rows(by_hour)),
-        "_first_date": F.min("cycle_start").over(earlier_rows(by_hour)),
-    }
-    hours = cycles.groupBy(*STUDENT_HOUR).count().withColumns(before).drop("count")
+    per_hour = cycles.groupBy(*STUDENT_HOUR).count()
+    hours = per_hour.select(
+        *STUDENT_HOUR,
+        F.sum("count").over(earlier_rows(by_hour)).alias("_earlier"),
+        F.sum("count").over(all_rows(by_hour)).alias("total_payments"),
+        F.min("cycle_start").over(all_rows(by_hour)).alias("first_payment_date"),
+    )
     if students is not None:
         hours = hours.join(students, "student_id", "left")
     place_in_hour = F.row_number().over(Window.partitionBy(*STUDENT_HOUR).orderBy(*PAYMENT_ORDER))
     history = {
         "cycle_number": (F.zeroifnull("_earlier") + place_in_hour).cast("int"),
-        "student_type": F.expr("IF(_first_date < cycle_start, 'returning', 'new')"),
+        "student_type": F.expr("IF(cycle_start = first_payment_date, 'new', 'returning')"),
     }
-    return cycles.join(hours, STUDENT_HOUR, "left").withColumns(history).drop(*before)
+    return cycles.join(hours, STUDENT_HOUR, "left").withColumns(history).drop("_earlier")
 
 
 def with_renewal(cycles: DataFrame, candidates: DataFrame, settings: Settings) -> DataFrame:

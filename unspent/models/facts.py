@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions import breakage
+from unspent.functions.dates import on_or_after
 from unspent.functions.numbers import four_places, from_hundredths
 from unspent.settings import Settings
 
@@ -60,7 +61,7 @@ def cycle_days(used_cycles: DataFrame, settings: Settings, since: date = date.mi
     started = used_cycles.where(F.col("cycle_start") <= settings.as_of)
     first_day = "0"
     if since > date.min:
-        started = started.where(F.col("cycle_end") >= since).where(F.lit(since <= settings.as_of))
+        started = started.where(f"{on_or_after('cycle_end', since)} AND {since <= settings.as_of}")
         first_day = f"greatest(datediff(DATE '{since}', cycle_start), 0)"
     on_that_day = {
         "snapshot_date": F.expr("date_add(cycle_start, _day)"),

@@ -8,9 +8,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unspent.functions.dates import on_or_after
 from unspent.models import facts, rates, staging, usage
 from unspent.models.cycles import PAYMENT_CYCLE_COLUMNS, cycle_dates, with_history
-from unspent.models.students import student_dimension
+from unspent.models.students import lifecycle, student_dimension
 from unspent.settings import DEFAULTS, Settings
 from unspent.sources.raw import read_raw
 from unspent.sources.scratch import materialise
@@ -85,11 +86,15 @@ class Models:
         """One row per student, with cohorts and lifecycle stage."""
         return student_dimension(self.students, self.payments)
 
+    @cached_property
+    def profiled_cycles(self) -> DataFrame:
+        """The cycles, numbered and with all that :attr:`dim_students` says of their student."""
+        return with_history(self.cycles, self.students.drop("join_ts")).withColumns(lifecycle())
+
     @cached_property
     def payment_cycles(self) -> DataFrame:
-        """The cycles, numbered and with their student's attributes."""
-        students = self.students.withColumn("join_cohort", F.trunc("join_date", "month"))
-        return with_history(self.cycles, students).selectExpr(*PAYMENT_CYCLE_COLUMNS)
+        """The published columns of :attr:`profiled_cycles`, which both facts are built on."""
+        return self.profiled_cycles.selectExpr(*PAYMENT_CYCLE_COLUMNS)
 
     def used(self, cycles: DataFrame, since: date = date.min) -> DataFrame:
         """Add usage to some of these models' cycles.
@@ -100,9 +105,9 @@ class Models:
         # Repeated payments can only add unused dates, so matching need not wait for their removal.
         windows, days = cycle_dates(self.stg_payments, self.settings), self.lesson_days
         if since > date.min:
-            recent = F.col("cycle_start") >= since
+            recent = on_or_after("cycle_start", since)
             cycles, windows = cycles.where(recent), windows.where(recent)
-            days = days.where(F.col("booking_date") >= since)
+            days = days.where(on_or_after("booking_date", since))
         booked = usage.cycle_usage(windows, days, self.settings)
         return usage.with_usage(cycles, booked, self.settings)
 
@@ -126,5 +131,6 @@ class Models:
 
     def _rated(self, used: DataFrame) -> DataFrame:
         """Add rates. They come from the same rows, so lessons are matched once and written out."""
-        used = materialise(used.drop("lessons_count", "last_booking_date", "payment_ts"))
+        unneeded = ["lessons_count", "last_booking_date", "payment_ts", *staging.DELIVERY_COLUMNS]
+        used = materialise(used.drop(*unneeded))
         return rates.with_rates(used, rates.rate_totals(used), self.settings)

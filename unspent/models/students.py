@@ -1,6 +1,6 @@
 """Students: the dimension, their current attributes, and the history of those attributes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.models.staging import latest_updates
@@ -13,27 +13,33 @@ from unspent.sources.scratch import materialise
 LIFECYCLE_STAGES = {"never_paid": 0, "single_cycle": 1, "early_lifecycle": 2, "established": 4}
 
 
-def student_dimension(students: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per student, with cohorts and lifecycle. Without payments their columns are null."""
-    paid = payments.groupBy("student_id").agg(
-        F.expr("min(payment_date) AS first_payment_date"), F.expr("count(*) AS total_payments")
-    )
+def lifecycle() -> dict[str, Column]:
+    """A student's cohorts and stage; all null for an unknown student, who has no ``join_date``.
+
+    Needs ``first_payment_date`` and ``total_payments``, which are null if the student never paid.
+    """
     stages = " ".join(
         f"WHEN coalesce(total_payments, 0) >= {least} THEN '{stage}'"
         for stage, least in reversed(LIFECYCLE_STAGES.items())
     )
-    return students.join(paid, "student_id", "left").selectExpr(
-        "student_id",
-        "join_ts",
-        "join_date",
-        *STUDENT_ATTRIBUTES,
-        "trunc(join_date, 'month') AS join_cohort",
-        "trunc(first_payment_date, 'month') AS first_payment_cohort",
-        "first_payment_date",
-        "total_payments",
-        "datediff(first_payment_date, join_date) AS days_to_first_payment",
-        f"CASE {stages} END AS lifecycle_stage",
+    columns = {
+        "join_cohort": "trunc(join_date, 'month')",
+        "first_payment_cohort": "trunc(first_payment_date, 'month')",
+        "first_payment_date": "first_payment_date",
+        "total_payments": "total_payments",
+        "days_to_first_payment": "datediff(first_payment_date, join_date)",
+        "lifecycle_stage": f"CASE {stages} END",
+    }
+    return {name: F.expr(f"IF(join_date IS NULL, NULL, {sql})") for name, sql in columns.items()}
+
+
+def student_dimension(students: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per student, with their :func:`lifecycle`."""
+    paid = payments.groupBy("student_id").agg(
+        F.expr("min(payment_date) AS first_payment_date"), F.expr("count(*) AS total_payments")
     )
+    derived = [column.alias(name) for name, column in lifecycle().items()]
+    return students.join(paid, "student_id", "left").select(*students.columns, *derived)
 
 
 def current_attributes(students: DataFrame, updates: DataFrame) -> DataFrame:

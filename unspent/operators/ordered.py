@@ -19,6 +19,11 @@ def earlier_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def all_rows(window: WindowSpec) -> WindowSpec:
+    """The frame of the whole partition. Unlike an unordered window, it shares the other's sort."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 @dataclass(frozen=True)
 class Scan:
     """A window function that can be evaluated within hours and across hours separately.

@@ -13,8 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unspent.functions.dates import on_or_after
 from unspent.models import facts, rates
-from unspent.models.cycles import with_history
 from unspent.models.graph import Models
 from unspent.operators.merge import merge
 from unspent.session import concurrently
@@ -43,7 +43,8 @@ PAYMENT_UPDATES = [
     "last_booking_date",
 ]
 
-_CYCLES_PER_TASK = 250_000
+# Their snapshots take about a gigabyte of memory while a task sorts them into partitions.
+_CYCLES_PER_TASK = 100_000
 
 
 def update_facts(
@@ -96,11 +97,11 @@ def fact_base(
     totals = warehouse.table("rate_totals")
     if since > date.min:
         since = min(since, _first_outdated_start(models, totals))
-    used = models.used(with_history(models.cycles, models.dim_students), since)
+    used = models.used(models.profiled_cycles, since).drop("payment_ts", "source_line")
     with temporary(used if by_day else used.drop("hundredths_by_day")) as cycles:
         current = rates.rate_totals(cycles)
         if since > date.min:
-            remembered = totals.read().where(F.col("cycle_start") < since)
+            remembered = totals.read().where(~F.expr(on_or_after("cycle_start", since)))
             current = current.unionByName(remembered.drop("run_date"))
         totals.overwrite(current.withColumn("run_date", F.lit(settings.as_of)).hint("rebalance"))
         yield rates.with_rates(cycles, totals.read(), settings)
@@ -119,7 +120,7 @@ def merge_payments(
     if since == date.min:
         table.overwrite(rows)
     else:
-        recent = rows.where(F.col("cycle_start") >= since)
+        recent = rows.where(on_or_after("cycle_start", since))
         merge(table, recent, ["payment_id"], [*update, "last_run"])
 
 

@@ -1,12 +1,14 @@
 """Loading CSV exports into the raw tables, and accounting for what staging then drops."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.models.graph import Models
 from unspent.quality.source_audits import staging_outcomes
+from unspent.session import concurrently
 from unspent.sources import csv
 from unspent.sources.scratch import temporary
 from unspent.sources.warehouse import Warehouse
@@ -19,9 +21,12 @@ def load_csv(warehouse: Warehouse, folder: str, dataset: str, load_date: date) -
     """
     lines = csv.read_lines(warehouse.spark, folder, dataset)
     with temporary(csv.parse_lines(lines, dataset)) as parsed:
-        warehouse.table(f"malformed_{dataset}").overwrite(csv.malformed_lines(parsed))
         rows = csv.loaded_rows(parsed, dataset, F.lit(load_date))
-        warehouse.table(f"raw_{dataset}").overwrite(rows)
+        concurrently(
+            warehouse.spark,
+            partial(warehouse.table(f"raw_{dataset}").overwrite, rows, clustered=True),
+            partial(warehouse.table(f"malformed_{dataset}").overwrite, csv.malformed_lines(parsed)),
+        )
 
 
 def quarantine_rejects(models: Models, warehouse: Warehouse) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Upkeep of the stored facts: expiry, layout, and repairs for rows that arrived late."""
+"""Upkeep of the stored tables: expiry, layout, and repairs for rows that arrived late."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from unspent.functions.dates import on_or_after
+from unspent.functions.numbers import from_hundredths, to_hundredths
 from unspent.models import facts, usage
 from unspent.models.cycles import STUDENT_DAY
 from unspent.models.graph import Models
@@ -12,6 +14,7 @@ from unspent.operators.merge import merge
 from unspent.plans.facts import (
     DAILY_FACT,
     PAYMENT_FACT,
+    PAYMENT_UPDATES,
     SNAPSHOT_KEY,
     SNAPSHOT_UPDATES,
     by_start_date,
@@ -106,11 +109,11 @@ def restate_snapshots(models: Models, warehouse: Warehouse, since: date = date.m
     settings = models.settings
     table = warehouse.table(DAILY_FACT)
     by_day = ", ".join(
-        f"max(IF(days_elapsed = {day}, hours_booked_so_far, NULL))"
-        for day in range(settings.cycle_days)
+        f"max(IF(days_elapsed = {day}, hundredths, NULL))" for day in range(settings.cycle_days)
     )
     stored = (
         table.read_between(since, settings.as_of)
+        .withColumn("hundredths", to_hundredths("hours_booked_so_far"))
         .groupBy("payment_id", "cycle_start")
         .agg(F.expr(f"array({by_day}) AS stored_by_day"))
     )
@@ -118,8 +121,8 @@ def restate_snapshots(models: Models, warehouse: Warehouse, since: date = date.m
         compared = base.join(stored, ["payment_id", "cycle_start"], "left")
         wrong = materialise(
             facts.cycle_days(compared, settings, since)
-            .withColumn("stored_hours", F.expr("stored_by_day[days_elapsed]"))
-            .where("stored_hours IS DISTINCT FROM hours_booked_so_far")
+            .where("stored_by_day[days_elapsed] IS DISTINCT FROM hundredths")
+            .withColumn("stored_hours", from_hundredths("stored_by_day[days_elapsed]"))
             .drop("stored_by_day", "hundredths_by_day")
         )
     repairs = facts.daily_fact(wrong, settings)
@@ -133,5 +136,42 @@ def restate_snapshots(models: Models, warehouse: Warehouse, since: date = date.m
 
 
 def restate_retained_snapshots(models: Models, warehouse: Warehouse) -> DataFrame:
-    """:func:`restate_snapshots` for the dates within retention, which is safe after an expiry."""
+    """Repair the snapshots within retention, so that expired dates do not come back."""
     return restate_snapshots(models, warehouse, models.settings.retention_start)
+
+
+def restate_payments(models: Models, warehouse: Warehouse, since: date = date.min) -> DataFrame:
+    """Repair the rows of the payment fact that the daily merges can no longer reach or never touch.
+
+    Those are payments that arrived, closed or got lessons beyond the look-back, and overbooked
+    flags that were frozen on insert. Student attributes and rates stay as they were inserted.
+
+    Args:
+        since: The earliest payment date to repair.
+
+    Returns:
+        One row per repair, with the revenue before and after.
+    """
+    settings = models.settings
+    table = warehouse.table(PAYMENT_FACT)
+    state = "struct(cycle_status, hours_booked_so_far, is_overbooked)"
+    stored = table.read_between(since, date.max).selectExpr(
+        "payment_id", f"{state} AS stored", "total_revenue_usd AS stored_revenue_usd"
+    )
+    with fact_base(models, warehouse, since, by_day=False) as base:
+        wrong = materialise(
+            facts.payment_fact(base.where(on_or_after("cycle_start", since)), settings)
+            .join(stored, "payment_id", "left")
+            .where(f"stored IS DISTINCT FROM {state}")
+        )
+    repairs = with_run_dates(wrong.drop("stored", "stored_revenue_usd"), settings)
+    merge(table, repairs, ["payment_id"], [*PAYMENT_UPDATES, "is_overbooked", "last_run"])
+    return wrong.selectExpr(
+        "payment_id",
+        "IF(stored IS NULL, 'insert', 'update') AS action",
+        "cycle_status",
+        "hours_booked_so_far",
+        "is_overbooked",
+        "stored_revenue_usd",
+        "total_revenue_usd AS restated_revenue_usd",
+    )

@@ -7,7 +7,7 @@ from unspent.functions.breakage import HAS_HOURS
 from unspent.functions.numbers import from_hundredths, to_hundredths, two_places
 from unspent.models.cycles import along_payments
 from unspent.operators.date_ranges import RangeJoin
-from unspent.operators.ordered import earlier_rows, previous
+from unspent.operators.ordered import all_rows, earlier_rows, previous
 from unspent.settings import Settings
 from unspent.sources.scratch import materialise
 
@@ -122,7 +122,7 @@ def uncovered_lessons(cycles: DataFrame, lesson_days: DataFrame) -> DataFrame:
     """The lessons that fall in no cycle, and so in neither fact, by month and cause."""
     starts = cycles.selectExpr("student_id", "cycle_start AS booking_date", "cycle_end").distinct()
     by_date = Window.partitionBy("student_id").orderBy("booking_date")
-    ever = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ever = all_rows(by_date)
     timeline = lesson_days.unionByName(starts, allowMissingColumns=True).withColumns(
         {"paid_until": F.max("cycle_end").over(by_date), "last_end": F.max("cycle_end").over(ever)}
     )

@@ -5,9 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.functions.numbers import from_hundredths
+from unspent.functions.breakage import IS_CLOSED
+from unspent.functions.numbers import from_hundredths, total
 from unspent.models.cycles import STUDENT_DAY
 from unspent.models.usage import lesson_days, over_cycle
+from unspent.operators.ordered import all_rows
+from unspent.operators.series import along_calendar
 from unspent.settings import Settings
 
 
@@ -66,3 +69,23 @@ def stale_after_outage(
         )
         .where("problem IS NOT NULL")
     )
+
+
+def lookback_coverage(cycles: DataFrame, lessons: DataFrame, settings: Settings) -> DataFrame:
+    """How long a look-back daily merges would have needed to get each closed cycle right.
+
+    A row is final once its cycle has ended and its payment and all its lessons have been
+    delivered. ``covered_share`` is the share of closed cycles for which ``lookback_days`` suffice.
+    """
+    closed = cycles.where(IS_CLOSED)
+    deliveries = lessons.groupBy("student_id", "booking_date").agg(F.expr("max(load_date) AS day"))
+    last_lesson = over_cycle(closed, deliveries, settings, F.expr("max(day) AS last_delivery"))
+    needed = "datediff(greatest(cycle_end, load_date, last_delivery), cycle_start)"
+    by_length = along_calendar("lookback_days")
+    covered = F.sum("cycles").over(by_length) / F.sum("cycles").over(all_rows(by_length))
+    return (
+        closed.join(last_lesson, STUDENT_DAY, "left")
+        .groupBy(F.expr(f"{needed} AS lookback_days"))
+        .agg(F.expr("count(*) AS cycles"), total("total_plan_value_usd").alias("plan_value_usd"))
+        .withColumn("covered_share", covered)
+    )

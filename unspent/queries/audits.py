@@ -56,6 +56,15 @@ def checks_reconciliation(
     return warehouse.read("reconciliations").drop("run_date")
 
 
+def checks_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Build every model and return all 56 checks, each with its severity and outcome."""
+    warehouse = Warehouse.scratch(spark)
+    build.build(Models.read(spark, data_dir, settings), warehouse)
+    return warehouse.read("check_results").select(
+        "model", "column_name", "check_name", "severity", "failures", "status"
+    )
+
+
 def staging_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quarantine the rows that staging drops, and account for every delivered row."""
     return quarantine_rejects(Models.read(spark, data_dir, settings), Warehouse.scratch(spark))
@@ -123,6 +132,14 @@ def stale_rows_after_outage(
     return fact_audits.stale_after_outage(models.cycles, models.stg_lessons, settings, last_run)
 
 
+def lookback_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The share of closed cycles that daily merges get right, for each length of look-back."""
+    models = Models.read(spark, data_dir, settings)
+    return fact_audits.lookback_coverage(models.cycles, models.stg_lessons, settings)
+
+
 def _schema_checks(layer: str, models: Models, warehouse: Warehouse) -> DataFrame:
     checker, names = Checker(models, warehouse), build.LAYERS[layer]
     stored = checker.store(names, checker.schema_checks(names))

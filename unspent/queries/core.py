@@ -117,6 +117,14 @@ def fct_payments(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     )
 
 
+def fct_payments_detail(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the payment fact and return every business column, student and rates included."""
+    rows = _built(PAYMENT_FACT, spark, data_dir, settings)
+    return rows.drop("updated_at", "first_run", "last_run")
+
+
 def rebuild_with_overrides(
     spark: SparkSession, data_dir: str, settings: Settings = _THIRTY_DAY_CYCLES
 ) -> DataFrame:
@@ -151,6 +159,13 @@ def fct_breakage_daily(
     )
 
 
+def fct_breakage_daily_detail(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write the daily fact and return every business column, segments and rates included."""
+    return _built(DAILY_FACT, spark, data_dir, settings).drop("updated_at", "run_date")
+
+
 def fct_lessons(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write and return the lesson fact."""
     warehouse = Warehouse.scratch(spark)

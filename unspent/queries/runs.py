@@ -19,6 +19,7 @@ from unspent.sources.warehouse import Warehouse
 # Schedules, as days before the as-of date.
 THREE_DAYS = (2, 1, 0)
 ONE_DAY_MISSED = (3, 2, 0)
+ONE_WEEK_MISSED = (7, 0)
 FORTNIGHTLY = (28, 14, 0)
 
 
@@ -142,6 +143,16 @@ def restate_late_snapshots(
     return maintenance.restate_snapshots(models, warehouse)
 
 
+def restate_stale_payments(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Repair the payment fact after a week without runs, and return the repairs."""
+    models = Models.read(spark, data_dir, settings)
+    job = partial(update_facts, names=[PAYMENT_FACT])
+    warehouse = run_schedule(job, spark, models, ONE_WEEK_MISSED)
+    return maintenance.restate_payments(models.on(settings.as_of), warehouse)
+
+
 def fct_payments_clustered(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,8 @@ versions AS (
 ),
 placed AS (
     SELECT payment_id, unused_usd,
-           last(segment ORDER BY updated_ts, update_id) FILTER (updated_ts <= payment_ts) AS paid_as,
+           last(segment ORDER BY updated_ts, update_id) FILTER (updated_ts <= payment_ts)
+               AS paid_as,
            last(segment ORDER BY updated_ts, update_id) AS latest
     FROM used LEFT JOIN versions USING (student_id)
     WHERE closed

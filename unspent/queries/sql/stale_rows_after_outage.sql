@@ -1,8 +1,4 @@
-WITH runs AS (
-    SELECT as_of, as_of AS loaded_by, 28 AS cycle_days
-    FROM unnest([DATE '2026-04-10', DATE '2026-04-17']) AS dates(as_of)
-),
-$models
+WITH $one_week_missed, $models
 SELECT truth.payment_id,
        CASE WHEN kept.payment_id IS NULL THEN 'missing'
             WHEN NOT kept.closed THEN 'stuck_open'

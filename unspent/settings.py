@@ -63,5 +63,9 @@ class Settings:
         """The start of the oldest cycle that still includes ``day``."""
         return date.fromordinal(max(day.toordinal() - self.last_day, 1))
 
+    def end_of_cycle(self, start: date) -> date:
+        """The last day of the cycle that begins on ``start``."""
+        return date.fromordinal(min(start.toordinal() + self.last_day, date.max.toordinal()))
+
 
 DEFAULTS = Settings()

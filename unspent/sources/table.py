@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from unspent.functions.dates import within
 from unspent.sources.files import Folder
 
 _PARTITION = "part"
@@ -55,6 +56,18 @@ class _Commit:
     writes_by_partition: dict[str, list[str]] = field(default_factory=dict)
     last_batch_id: int = -1
 
+    @classmethod
+    def latest(cls, table: Folder) -> "_Commit":
+        for group in reversed(table.names("commits")):
+            if names := table.names(f"commits/{group}"):
+                return cls(**json.loads(table.read_text(f"commits/{group}/{names[-1]}")))
+        return cls()
+
+    def save(self, table: Folder) -> None:
+        # Grouped by thousands, so that opening a table stays quick after years of micro-batches.
+        group, number = divmod(self.version, 1000)
+        table.create_text(f"commits/{group:09}/{number:03}.json", json.dumps(asdict(self)))
+
 
 class Table:
     """A stored table as of when it was opened, plus the writes made through this object.
@@ -70,9 +83,7 @@ class Table:
         self.path = path
         self.layout = layout
         self._folder = Folder(spark, path)
-        self._commit = _Commit()
-        if commits := self._folder.names("commits"):
-            self._commit = _Commit(**json.loads(self._folder.read_text(f"commits/{commits[-1]}")))
+        self._commit = _Commit.latest(self._folder)
 
     @property
     def exists(self) -> bool:
@@ -102,7 +113,7 @@ class Table:
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows of a :class:`ByDate` table within a date range; other partitions stay closed."""
         rows = self.read(self.partitions_between(first, last))
-        return rows.where(f"{self.layout.column} BETWEEN DATE '{first}' AND DATE '{last}'")
+        return rows.where(within(self.layout.column, first, last))
 
     def latest_date(self) -> date | None:
         """The greatest date in a :class:`ByDate` table; ``None`` if it is missing or empty."""
@@ -155,9 +166,15 @@ class Table:
             writes_by_partition=writes | {p: [*writes.get(p, []), write] for p in written},
             last_batch_id=self._commit.last_batch_id if batch_id is None else batch_id,
         )
-        self._folder.create_text(f"commits/{commit.version:012}.json", json.dumps(asdict(commit)))
+        commit.save(self._folder)
         self._commit = commit
 
+    def compact(self, most_writes: int = 8) -> None:
+        """Rewrite the partitions that appends have scattered over more than that many folders."""
+        writes = self._commit.writes_by_partition
+        if scattered := [name for name in writes if len(writes[name]) > most_writes]:
+            self.replace(scattered, self.read(scattered))
+
     def obsolete_folders(self) -> list[str]:
         """Folders of replaced, expired or unfinished writes; safe to delete while no job runs."""
         stored = {

@@ -10,11 +10,15 @@ from unspent.sources.table import UNPARTITIONED, ByDate, ByValue, Table
 
 _BY_CYCLE_START = ByDate("cycle_start", "month")
 _BY_BOOKING_DATE = ByDate("booking_date", "month")
+_BY_LOAD_DATE = ByDate("load_date", "month")
 _BY_RUN = ByDate("run_date", "day")
 _BY_STUDENT = ByValue("pmod(xxhash64(student_id), 16)")
 
 # Tables that are not listed are only ever appended to or replaced whole.
 _LAYOUTS = {
+    "raw_students": _BY_LOAD_DATE,
+    "raw_payments": _BY_LOAD_DATE,
+    "raw_lessons": _BY_LOAD_DATE,
     "fct_payments": _BY_CYCLE_START,
     "fct_breakage_daily": ByDate("snapshot_date", "week"),
     "fct_lessons": _BY_BOOKING_DATE,
@@ -58,3 +62,8 @@ class Warehouse:
     def table_names(self) -> list[str]:
         """The names of the tables that exist."""
         return [name for name in Folder(self.spark, self.path).names() if self.table(name).exists]
+
+    def create_views(self) -> None:
+        """Offer every table, as it is now, to SQL in this session under its name."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(name)

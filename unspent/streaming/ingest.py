@@ -36,7 +36,7 @@ def land_csv(lines: DataFrame, warehouse: Warehouse, load_date: date | None = No
             outputs["malformed_lines"] = csv.malformed_lines(parsed)
             outputs["load_log"] = parsed.groupBy("dataset", "source_line.file_name").agg(*counts)
             appends = [
-                partial(warehouse.table(name).append, rows, batch_id=batch_id)
+                partial(warehouse.table(name).append, rows, clustered=True, batch_id=batch_id)
                 for name, rows in outputs.items()
             ]
             concurrently(warehouse.spark, *appends)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.breakage import HAS_HOURS, IS_CLOSED, unbooked_usd
+from unspent.functions.dates import within
 from unspent.functions.numbers import from_hundredths, total
 from unspent.models.cycles import STUDENT_DAY, cycle_dates
 from unspent.models.staging import PAYMENT_CONTENT, stage_lessons, stage_payments, unique_payments
@@ -140,8 +141,8 @@ def track_cycle_usage(
             versions = versions.unionByName(stored.select(*version))
 
         with temporary(cycle_dates(unique_payments(versions), settings)) as changed:
-            first, last = date_span(changed, "cycle_end")
-            days = ledger.read_between(settings.first_start_covering(first), last)
+            first, last = date_span(changed, "cycle_start")
+            days = ledger.read_between(first, settings.end_of_cycle(last))
             used = with_usage(changed, cycle_usage(changed, days, settings), settings)
             merge(table, used.select(*version, *usage), ["payment_id"], batch_id=batch_id)
 
@@ -160,7 +161,7 @@ def _post_hours(
     """
     first, last = date_span(lessons, "booking_date")
     first = settings.first_start_covering(first)
-    nearby = cycles.where(f"cycle_start BETWEEN DATE '{first}' AND DATE '{last}'")
+    nearby = cycles.where(within("cycle_start", first, last))
     entries = over_cycle(
         nearby,
         lesson_days(lessons, "load_date"),
