@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import lesson, payment, rows_of, student
 from unspent.plans import build
 from unspent.quality import rules, schema_checks
+from unspent.quality.checks import count_failures
 from unspent.settings import DEFAULTS
 
 SOUND_PAYMENT = {
@@ -44,8 +45,10 @@ def test_each_business_rule_finds_its_fault(spark, fault, broken):
     all_rules = [rule for own in rules.business_rules(DEFAULTS).values() for rule in own]
 
     found = rules.find_violations(row, all_rules)
+    counted = count_failures(row, [rule.as_check() for rule in all_rules]).where("failures > 0")
 
     assert [name for (name,) in rows_of(found, "rule_name")] == broken
+    assert rows_of(counted, "check_name", "failures") == [(name, 1) for name in broken]
 
 
 def test_schema_checks_count_values_or_rows_and_let_nulls_pass(spark):
@@ -60,11 +63,16 @@ def test_schema_checks_count_values_or_rows_and_let_nulls_pass(spark):
         schema_checks.holds("hours", "in_range", "BETWEEN 4 AND 20"),
     ]
 
-    found = rows_of(schema_checks.count_failures(rows, checks), "check_name", "failures")
+    found = rows_of(count_failures(rows, checks), "check_name", "failures")
 
     assert dict(found) == {"unique": 1, "not_null": 2, "accepted_values": 2, "in_range": 3}
 
 
+def test_two_keys_cannot_share_a_pass(spark):
+    with pytest.raises(ValueError, match="only one check"):
+        count_failures(spark.range(1), [schema_checks.unique("id"), schema_checks.unique("id + 1")])
+
+
 def test_a_repeated_snapshot_is_found_on_any_date(spark):
     days = spark.range(2).selectExpr(
         "id", "explode(sequence(DATE '1969-09-01', DATE '1970-06-01')) AS day"
@@ -72,8 +80,8 @@ def test_a_repeated_snapshot_is_found_on_any_date(spark):
     repeats = days.where("id = 1 AND day(day) = 1")
     check = [schema_checks.unique_per_day("id", "day")]
 
-    assert schema_checks.count_failures(days, check).first().failures == 0
-    assert schema_checks.count_failures(days.union(repeats), check).first().failures == 10
+    assert count_failures(days, check).first().failures == 0
+    assert count_failures(days.union(repeats), check).first().failures == 10
 
 
 def test_failures_and_warnings_are_reported_apart_and_layers_check_alone(models_of, warehouse):
@@ -95,3 +103,10 @@ def test_failures_and_warnings_are_reported_apart_and_layers_check_alone(models_
     assert warehouse.read("check_results").count() == 18 + 28
     assert warehouse.read("fct_payments").count() == 1
     assert rows_of(warehouse.read("reconciliations"), "difference") == [(1,), (80,)]
+    assert rows_of(warehouse.read("rule_violations"), "rule_name") == [("no_overbooking",)]
+
+    corrected = models_of([payment(1, 7, -40)], [lesson(1, 7, -40, "8")], [student(7)])
+
+    assert str(build.build(corrected, warehouse, ["marts"])) == "28 checks: 0 failed, 0 warned"
+    assert warehouse.read("check_results").count() == 18 + 28
+    assert warehouse.read("rule_violations").isEmpty()

@@ -125,6 +125,13 @@ def test_rates_are_the_same_whether_inlined_or_joined(models_of, inline_up_to):
     assert set(rows_of(rated, "overall_avg_breakage_rate")) == {(D("0.375"),)}
 
 
+def test_thousands_of_plan_sizes_each_keep_their_rate(models_of):
+    closed = [payment(hours, hours, -40, hours) for hours in range(1, 2001)]
+    models = models_of([*closed, payment(0, 0, 0, 2000)], [lesson(1, 2000, -40, "500")])
+
+    assert rows_of(models.valued_payments().where("is_estimate"), "breakage_hours") == [(1500,)]
+
+
 def test_repeated_ids_resolve_to_the_first_payment_and_the_last_profile(spark, models_of):
     models = models_of(
         payments=[

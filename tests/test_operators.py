@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from unspent.operators.date_ranges import RangeJoin
-from unspent.operators.lookup import look_up
+from unspent.operators.lookup import broadcast_if_small, look_up
 from unspent.operators.markov import discounted_values
 from unspent.operators.ordered import fold_days, following, previous, scan_in_order, total_before
 from unspent.operators.series import fill_days, fill_months
@@ -124,6 +124,16 @@ def test_a_salted_lookup_is_a_plain_left_join(frame):
     assert rows_of(found) == rows_of(rows.join(names, "key", "left"))
 
 
+@pytest.mark.parametrize(("size", "is_broadcast"), [(0, True), (3, True), (4, False), (9, False)])
+def test_only_a_small_table_is_broadcast_and_none_is_cut(spark, capsys, size, is_broadcast):
+    table = broadcast_if_small(spark.range(size), most_rows=3)
+
+    table.explain("extended")
+
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
+    assert rows_of(table) == [(n,) for n in range(size)]
+
+
 def test_gaps_in_series_are_filled_with_zeros(frame):
     series = frame([(date(2025, 12, 1), 5), (date(2026, 2, 1), 7)], "start date, amount int")
 

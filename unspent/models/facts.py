@@ -14,6 +14,12 @@ from unspent.functions.dates import on_or_after
 from unspent.functions.numbers import four_places, from_hundredths
 from unspent.settings import Settings
 
+# The columns of a cycle from which all its measures follow.
+FORMULA_INPUTS = """
+    payment_id cycle_start cycle_end cycle_status days_elapsed days_remaining
+    hours_purchased price_per_hour_usd total_plan_value_usd hundredths
+""".split()
+
 # The published columns of the two fact tables, in order.
 PAYMENT_FACT_COLUMNS = """
     payment_id student_id cycle_start cycle_end cycle_status days_elapsed days_remaining

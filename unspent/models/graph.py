@@ -8,6 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unspent.functions.breakage import booking_state
 from unspent.functions.dates import on_or_after
 from unspent.models import facts, rates, staging, usage
 from unspent.models.cycles import PAYMENT_CYCLE_COLUMNS, cycle_dates, with_history
@@ -121,16 +122,16 @@ class Models:
 
     def valued_payments(self) -> DataFrame:
         """The measures of the payment fact, without student columns and without storing it."""
-        used = self.used(self.cycles).drop("hundredths_by_day")
-        return facts.value_payments(self._rated(used), self.settings)
+        return facts.value_payments(self._rated_cycles(), self.settings)
 
     def valued_days(self, since: date = date.min) -> DataFrame:
         """The measures of the daily fact, without student columns and without storing it."""
-        days = facts.cycle_days(self._rated(self.used(self.cycles)), self.settings, since)
-        return facts.value_days(days, self.settings)
-
-    def _rated(self, used: DataFrame) -> DataFrame:
-        """Add rates. They come from the same rows, so lessons are matched once and written out."""
-        unneeded = ["lessons_count", "last_booking_date", "payment_ts", *staging.DELIVERY_COLUMNS]
-        used = materialise(used.drop(*unneeded))
+        has_days = on_or_after("cycle_end", since)
+        cycles = self._rated_cycles(f"IF({has_days}, hundredths_by_day, NULL) AS hundredths_by_day")
+        return facts.value_days(facts.cycle_days(cycles, self.settings, since), self.settings)
+
+    def _rated_cycles(self, *also: str) -> DataFrame:
+        """What the formulas need. Rates come from the same rows, so these are written out once."""
+        used = materialise(self.used(self.cycles).selectExpr(*facts.FORMULA_INPUTS, *also))
+        used = used.withColumns(booking_state())
         return rates.with_rates(used, rates.rate_totals(used), self.settings)

@@ -17,6 +17,7 @@ _PLAN_RATE = "historical_avg_breakage_rate"
 _OVERALL_RATE = "overall_avg_breakage_rate"
 _HAS_RATE = "hours_purchased != 0"
 _RATE_SUM = "try_divide(CAST(unused_hours AS DECIMAL(38, 22)), hours_purchased)"
+_SALTS = 10_000
 
 
 def rate_totals(used_cycles: DataFrame) -> DataFrame:
@@ -56,8 +57,8 @@ def with_rates(
     by_size = {size: rate for size, _, rate in commonest}
     cycles = cycles.withColumn(_OVERALL_RATE, four_places(by_size.pop(None, "NULL")))
     if len(by_size) > inline_up_to:
-        salt = ["cycle_start", "payment_hour"]
-        return look_up(cycles, rates.drop("cycles"), "hours_purchased", salt)
+        salted = cycles.withColumn("_salt", F.pmod(F.xxhash64("payment_id"), _SALTS))
+        return look_up(salted, rates.drop("cycles"), "hours_purchased", ["_salt"]).drop("_salt")
     entries = ", ".join(f"{size}L, {rate}" for size, rate in by_size.items())
     plan_rate = f"try_element_at(map({entries}), hours_purchased)" if by_size else "NULL"
     return cycles.withColumn(_PLAN_RATE, four_places(plan_rate))

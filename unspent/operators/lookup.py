@@ -1,8 +1,11 @@
-"""Dimension lookups that split a busy key."""
+"""Lookups that do not gather a busy key in one task: by salting, or by a checked broadcast."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from unspent.sources.scratch import materialise
 
 
 def look_up(rows: DataFrame, dimension: DataFrame, key: str, salt: Sequence[str]) -> DataFrame:
@@ -14,3 +17,15 @@ def look_up(rows: DataFrame, dimension: DataFrame, key: str, salt: Sequence[str]
     """
     copies = rows.select(key, *salt).distinct().join(dimension, key)
     return rows.join(copies, [key, *salt], "left")
+
+
+def broadcast_if_small(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """Compute a table of a few fixed-width columns now, and mark it for broadcast if it is small.
+
+    A table of more than ``most_rows`` is written out instead. Joining it then takes a shuffle,
+    whose skewed partitions adaptive execution splits.
+    """
+    head = rows.limit(most_rows + 1).toArrow()
+    if head.num_rows > most_rows:
+        return materialise(rows)
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))

@@ -15,10 +15,12 @@ from unspent.models.graph import Models
 from unspent.plans.facts import PAYMENT_FACT
 from unspent.plans.tables import VIEWS
 from unspent.quality import rules
-from unspent.quality.schema_checks import SCHEMA_CHECKS, count_failures
-from unspent.session import concurrently
+from unspent.quality.checks import RECONCILIATION, RULE, SCHEMA, count_failures
+from unspent.quality.schema_checks import SCHEMA_CHECKS
 from unspent.sources.warehouse import Warehouse
 
+_STATUS = "IF(failures = 0, 'pass', IF(severity = 'warn', 'warn', 'fail')) AS status"
+
 
 @dataclass(frozen=True)
 class CheckReport:
@@ -53,58 +55,54 @@ class Checker:
     models: Models
     warehouse: Warehouse
 
-    def run(self, names: Collection[str] = tuple(SCHEMA_CHECKS)) -> CheckReport:
-        """Run and store every check on the named models."""
-        kinds = [lambda: self.schema_checks(names)]
-        if not rules.business_rules(self.models.settings).keys().isdisjoint(names):
-            kinds.append(lambda: self.business_rules(names))
-        if PAYMENT_FACT in names:
-            kinds.append(self.reconciliation)
-        stored = self.store(names, *concurrently(self.warehouse.spark, *kinds))
-        return CheckReport(sorted(stored.collect(), key=str))
-
-    def schema_checks(self, names: Collection[str]) -> DataFrame:
-        """The results of the column and key checks on the named models."""
-        return _union(
-            count_failures(self._rows(name), SCHEMA_CHECKS[name]).selectExpr(
-                f"'{name}' AS model", "*", "'error' AS severity"
-            )
-            for name in names
-        )
-
-    def business_rules(self, names: Collection[str]) -> DataFrame:
-        """Store the violations of the named models' rules, and return one result per rule."""
+    def run(
+        self, names: Collection[str], kinds: Collection[str] = (SCHEMA, RULE, RECONCILIATION)
+    ) -> CheckReport:
+        """Run and store the checks of some kinds on the named models."""
+        all_rules = rules.business_rules(self.models.settings)
+        results = []
+        for name in names:
+            checks = [*SCHEMA_CHECKS[name], *(rule.as_check() for rule in all_rules.get(name, []))]
+            if wanted := [check for check in checks if check.kind in kinds]:
+                counted = count_failures(self._rows(name), wanted)
+                results.append(counted.selectExpr(f"'{name}' AS model", "*"))
+        if RECONCILIATION in kinds and PAYMENT_FACT in names:
+            results.append(self._reconcile())
+        if not results:
+            return CheckReport([])
+
+        graded = _union(results).selectExpr("*", _STATUS)
+        scope = F.col("model").isin(*names) & F.col("kind").isin(*kinds)
+        stored = self._replace_today("check_results", graded, scope).collect()
+        if rule_results := [result for result in stored if result.kind == RULE]:
+            self._store_violations(rule_results)
+        return CheckReport(sorted(stored, key=str))
+
+    def _store_violations(self, results: list[Row]) -> None:
+        """List the payments behind the results of rules. Only models with any are read again."""
         all_rules = rules.business_rules(self.models.settings)
-        by_model = {name: all_rules[name] for name in names if name in all_rules}
+        checked = sorted({result.model for result in results})
+        broken = {result.model for result in results if result.failures}
         found = _union(
-            rules.find_violations(self._rows(name), own).withColumn("model", F.lit(name))
-            for name, own in by_model.items()
-        )
-        stored = self._replace_today("rule_violations", found, F.col("model").isin(*by_model))
-        return _union(
-            rules.count_violations(stored, own).selectExpr(
-                f"'{name}' AS model", "CAST(NULL AS STRING) AS column_name", "*"
-            )
-            for name, own in by_model.items()
+            rules.find_violations(self._rows(name), all_rules[name])
+            .where(F.lit(name in broken))
+            .withColumn("model", F.lit(name))
+            for name in checked
         )
+        self._replace_today("rule_violations", found, F.col("model").isin(checked))
 
-    def reconciliation(self) -> DataFrame:
+    def _reconcile(self) -> DataFrame:
         """Store the totals of staging and of the stored payment fact, and return the results."""
         totals = rules.reconcile(self.models.stg_payments, self._rows(PAYMENT_FACT))
         return self._replace_today("reconciliations", totals, F.lit(True)).selectExpr(
             f"'{PAYMENT_FACT}' AS model",
             "CAST(NULL AS STRING) AS column_name",
             "check_name",
-            "IF(status = 'pass', 0L, 1L) AS failures",
+            f"'{RECONCILIATION}' AS kind",
             "'error' AS severity",
+            "IF(status = 'pass', 0L, 1L) AS failures",
         )
 
-    def store(self, names: Collection[str], *results: DataFrame) -> DataFrame:
-        """Grade results and store them as today's for the named models."""
-        status = "IF(failures = 0, 'pass', IF(severity = 'warn', 'warn', 'fail'))"
-        graded = _union(results).withColumn("status", F.expr(status))
-        return self._replace_today("check_results", graded, F.col("model").isin(*names))
-
     def _rows(self, name: str) -> DataFrame:
         return getattr(self.models, name) if name in VIEWS else self.warehouse.read(name)
 

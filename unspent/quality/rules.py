@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.breakage import IS_CLOSED
 from unspent.functions.numbers import total, two_places
+from unspent.quality.checks import RULE, Check
 from unspent.settings import Settings
 
 
@@ -18,6 +19,11 @@ class Rule:
     broken_when: str
     severity: str = "error"
 
+    def as_check(self) -> Check:
+        """The check that counts the payments which break the rule."""
+        failures = f"count_if({self.broken_when})"
+        return Check("", self.name, failures, kind=RULE, severity=self.severity)
+
 
 def business_rules(settings: Settings) -> dict[str, list[Rule]]:
     """The rules by the model they apply to."""
@@ -62,16 +68,6 @@ def find_violations(rows: DataFrame, rules: list[Rule]) -> DataFrame:
     )
 
 
-def count_violations(violations: DataFrame, rules: list[Rule]) -> DataFrame:
-    """``check_name``, ``severity`` and ``failures`` for every rule, broken or not."""
-    counts = (
-        f"struct('{rule.name}' AS check_name, '{rule.severity}' AS severity,"
-        f" count_if(rule_name = '{rule.name}') AS failures)"
-        for rule in rules
-    )
-    return violations.selectExpr(f"inline(array({', '.join(counts)}))")
-
-
 def reconcile(staged_payments: DataFrame, fact: DataFrame) -> DataFrame:
     """Compare the number and value of payments in staging and in the payment fact.
 

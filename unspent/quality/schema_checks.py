@@ -1,12 +1,9 @@
-"""Checks on single columns and keys. All checks of a model share one pass over its rows."""
+"""Checks on single columns and keys."""
 
 from collections.abc import Iterable
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from unspent.models.students import LIFECYCLE_STAGES
+from unspent.quality.checks import Check
 
 # The values that the business knows.
 PLAN_SIZES = (4, 6, 8, 10, 12, 16, 20)
@@ -20,21 +17,6 @@ ESTIMATION_METHODS = (
 )
 
 
-@dataclass(frozen=True)
-class Check:
-    """A check on a model.
-
-    Attributes:
-        failures: A SQL aggregate that counts the failures within a group of rows.
-        groups: The SQL expressions that rows must be grouped by; one check per model may set them.
-    """
-
-    column_name: str
-    check_name: str
-    failures: str
-    groups: tuple[str, ...] = ()
-
-
 def holds(column: str, name: str, condition: str) -> Check:
     """Counts the rows for which ``<column> <condition>`` is false. Nulls pass."""
     return Check(column, name, f"count_if(NOT ({column} {condition}))")
@@ -108,17 +90,3 @@ SCHEMA_CHECKS = {
         accepted_values("estimation_method", ESTIMATION_METHODS),
     ],
 }
-
-
-def count_failures(rows: DataFrame, checks: list[Check]) -> DataFrame:
-    """``column_name``, ``check_name`` and ``failures`` for every check, also without any rows."""
-    groups = [F.expr(group) for check in checks for group in check.groups]
-    per_group = rows.groupBy(*groups).agg(
-        *[F.expr(f"{check.failures} AS failures_{n}") for n, check in enumerate(checks)]
-    )
-    results = (
-        f"struct('{check.column_name}' AS column_name, '{check.check_name}' AS check_name,"
-        f" coalesce(sum(failures_{n}), 0) AS failures)"
-        for n, check in enumerate(checks)
-    )
-    return per_group.selectExpr(f"inline(array({', '.join(results)}))")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from unspent.functions.breakage import HAS_HOURS
-from unspent.models import usage
 from unspent.models.cycles import with_history, with_renewal, with_student
 from unspent.models.graph import Models
 from unspent.reports import (
@@ -17,7 +16,6 @@ from unspent.reports import (
     what_if,
 )
 from unspent.settings import DEFAULTS, Settings
-from unspent.sources.scratch import materialise
 
 
 def monthly_recognised_revenue(
@@ -208,12 +206,5 @@ def approx_breakage_quantiles(
 def audit_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable, weighted sample of closed cycles per plan size, to check by hand."""
     models = Models.read(spark, data_dir, settings)
-    sample = materialise(approximate.stratified_sample(models.cycles))
-    days = usage.lesson_days(models.stg_lessons.join(sample, "student_id", "left_semi"))
-    return usage.with_usage(sample, usage.cycle_usage(sample, days, settings), settings).selectExpr(
-        "payment_id",
-        "hours_purchased",
-        "hours_booked_so_far AS hours_booked",
-        "hours_remaining AS breakage_hours",
-        "weight",
-    )
+    sample = approximate.stratified_sample(models.cycles)
+    return approximate.audit_sheet(sample, models.stg_lessons, settings)

@@ -10,6 +10,7 @@ from unspent.plans.checks import Checker
 from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, update_facts
 from unspent.plans.load import quarantine_rejects
 from unspent.quality import cycle_audits, fact_audits, source_audits
+from unspent.quality.checks import RECONCILIATION, RULE, SCHEMA
 from unspent.queries.runs import THREE_DAYS, run_schedule
 from unspent.settings import DEFAULTS, Settings
 from unspent.sources.warehouse import Warehouse
@@ -40,8 +41,7 @@ def checks_business_rules(
     """Build the payment fact, run and store the 8 business rules, and list each violation."""
     models, warehouse = Models.read(spark, data_dir, settings), Warehouse.scratch(spark)
     update_facts(models, warehouse, [PAYMENT_FACT])
-    checker, names = Checker(models, warehouse), ["payment_cycles", PAYMENT_FACT]
-    checker.store(names, checker.business_rules(names))
+    Checker(models, warehouse).run(["payment_cycles", PAYMENT_FACT], [RULE])
     return warehouse.read("rule_violations").select("rule_name", "payment_id", "severity")
 
 
@@ -51,8 +51,7 @@ def checks_reconciliation(
     """Compare staging with the payment fact after three daily merges, and store the outcome."""
     models = Models.read(spark, data_dir, settings)
     warehouse = run_schedule(partial(update_facts, names=[PAYMENT_FACT]), spark, models, THREE_DAYS)
-    checker = Checker(models.on(settings.as_of), warehouse)
-    checker.store([PAYMENT_FACT], checker.reconciliation())
+    Checker(models.on(settings.as_of), warehouse).run([PAYMENT_FACT], [RECONCILIATION])
     return warehouse.read("reconciliations").drop("run_date")
 
 
@@ -141,6 +140,6 @@ def lookback_coverage(
 
 
 def _schema_checks(layer: str, models: Models, warehouse: Warehouse) -> DataFrame:
-    checker, names = Checker(models, warehouse), build.LAYERS[layer]
-    stored = checker.store(names, checker.schema_checks(names))
+    Checker(models, warehouse).run(build.LAYERS[layer], [SCHEMA])
+    stored = warehouse.read("check_results")
     return stored.select("model", "column_name", "check_name", "failures", "status")

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.breakage import HAS_HOURS, IS_CLOSED
+from unspent.models.cycles import STUDENT_HOUR
+from unspent.models.usage import cycle_usage, lesson_days, with_usage
+from unspent.operators.lookup import broadcast_if_small
 from unspent.operators.ranking import top_per_group
 from unspent.operators.series import fill_days
 from unspent.settings import Settings
@@ -82,6 +85,21 @@ def stratified_sample(cycles: DataFrame, per_plan: int = 100, seed: int = 0) ->
     return drawn.join(weights, "hours_purchased")
 
 
+def audit_sheet(sample: DataFrame, lessons: DataFrame, settings: Settings) -> DataFrame:
+    """The hours of a :func:`stratified_sample`. Only its students' lessons are shuffled."""
+    drawn = broadcast_if_small(
+        sample.select("payment_id", *STUDENT_HOUR, "cycle_end", "hours_purchased", "weight")
+    )
+    days = lesson_days(lessons.join(drawn, "student_id", "left_semi"))
+    return with_usage(drawn, cycle_usage(drawn, days, settings), settings).selectExpr(
+        "payment_id",
+        "hours_purchased",
+        "hours_booked_so_far AS hours_booked",
+        "hours_remaining AS breakage_hours",
+        "weight",
+    )
+
+
 def _student_sketch() -> Column:
     return F.expr(f"theta_sketch_agg(student_id, {_SKETCH_BITS}) AS students")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.breakage import HAS_HOURS, IS_CLOSED, IS_OPEN, unbooked_usd
 from unspent.functions.numbers import four_places, from_hundredths
+from unspent.operators.lookup import broadcast_if_small
 from unspent.settings import Settings
 from unspent.sources.scratch import materialise
 
@@ -65,7 +66,7 @@ def intervals(used_cycles: DataFrame, settings: Settings) -> DataFrame:
     running = (
         cycles.where(f"{IS_OPEN} AND days_elapsed >= 0")
         .selectExpr("*", "days_elapsed AS day", "hundredths_by_day[days_elapsed] AS booked")
-        .join(materialise(spreads), ["plan", "day"], "left")
+        .join(broadcast_if_small(spreads), ["plan", "day"], "left")
     )
     figures = {"estimate_hours": estimate, "error_sd": "spread"}
     for name, sign in (("low_hours", "-"), ("high_hours", "+")):
@@ -99,7 +100,7 @@ def _with_mean_final(used_cycles: DataFrame) -> DataFrame:
         )
     )
     means = cycles.where(IS_CLOSED).groupBy("plan").agg(F.expr("avg(final) AS mean_final"))
-    return cycles.join(materialise(means), "plan", "left")
+    return cycles.join(broadcast_if_small(means), "plan", "left")
 
 
 def _past_days(cycles: DataFrame, settings: Settings) -> DataFrame:

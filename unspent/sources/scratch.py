@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
     return _local_folder().name
 

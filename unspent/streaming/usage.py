@@ -144,7 +144,8 @@ def track_cycle_usage(
             first, last = date_span(changed, "cycle_start")
             days = ledger.read_between(first, settings.end_of_cycle(last))
             used = with_usage(changed, cycle_usage(changed, days, settings), settings)
-            merge(table, used.select(*version, *usage), ["payment_id"], batch_id=batch_id)
+            with temporary(used.select(*version, *usage)) as rows:
+                merge(table, rows, ["payment_id"], batch_id=batch_id)
 
     payments, lessons = stage_payments(raw_payments), stage_lessons(raw_lessons)
     both = payments.unionByName(lessons, allowMissingColumns=True)
