@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.models.cycles import PAYMENT_CYCLE_COLUMNS, with_history
+from unspent.models.cycles import PAYMENT_CYCLE_COLUMNS
 from unspent.models.graph import Models
 from unspent.models.lessons import lesson_fact
 from unspent.models.staging import DELIVERY_COLUMNS
@@ -62,7 +62,7 @@ def merge_payment_attributes(models: Models, warehouse: Warehouse) -> None:
 
     ``fct_payments`` freezes the same columns; this table has them without matching any lessons.
     """
-    rows = with_history(models.cycles, models.dim_students).select(
+    rows = models.profiled_cycles.select(
         "payment_id",
         "student_id",
         "cycle_start",
