@@ -98,6 +98,19 @@ def test_a_stopped_daily_run_restarts_and_a_repeated_one_changes_nothing(
     assert {name: business_rows(warehouse, name) for name in once} == once
 
 
+@pytest.mark.parametrize(("last_run", "status"), [(-2, "closed"), (-3, "open")])
+def test_a_merge_warns_when_missed_runs_leave_a_cycle_open(
+    models_of, warehouse, caplog, last_run, status
+):
+    models = models_of([payment(1, 7, last_run - 26)])
+
+    for run in (last_run, 0):
+        update_facts(models.on(day(run)), warehouse, [PAYMENT_FACT])
+
+    assert rows_of(warehouse.read(PAYMENT_FACT), "cycle_status") == [(status,)]
+    assert ("stay open" in caplog.text) == (status == "open")
+
+
 def test_an_empty_snapshot_table_counts_as_a_first_run(models_of, warehouse):
     models = models_of([payment(1, 7, -50, loaded=0)])
 

@@ -62,7 +62,7 @@ def test_csv_files_are_loaded_once_each_and_feed_the_models(spark, warehouse, tm
 
     log = [(Path(name).name, *counts) for _, name, *counts in rows_of(ingest.load_log(warehouse))]
     assert log == [("lessons_1.csv", 2, 0, 0), ("payments_1.csv", 1, 1, 1)]
-    assert rows_of(warehouse.read("malformed_lines"), "line") == [("2,7,2026-01",)]
+    assert rows_of(warehouse.read("malformed_payments"), "line") == [("2,7,2026-01",)]
     models = Models(warehouse.read)
     assert rows_of(models.settled(models.cycles), "breakage_usd") == [(50,)]
 

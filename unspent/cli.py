@@ -1,5 +1,6 @@
 """The command line. It exits with status 1 if a check of severity ``error`` finds something."""
 
+import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
@@ -51,6 +52,8 @@ _OPTIONAL_RAW_HELP = f"{_RAW_HELP}; by default those in the warehouse are read"
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("unspent").setLevel(logging.INFO)
     outcome = args.command(SparkSession.getActiveSession() or start_session(), args)
     if isinstance(outcome, CheckReport):
         print(outcome)

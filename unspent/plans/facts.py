@@ -5,6 +5,7 @@ what changes as a cycle runs. ``fct_breakage_daily`` grows by the days after its
 its stored rows are never revised. Either step can be repeated, or stopped and started again.
 """
 
+import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -43,9 +44,13 @@ PAYMENT_UPDATES = [
     "last_booking_date",
 ]
 
+_RATE_TOTALS = "rate_totals"
+
 # Their snapshots take about a gigabyte of memory while a task sorts them into partitions.
 _CYCLES_PER_TASK = 100_000
 
+_log = logging.getLogger(__name__)
+
 
 def update_facts(
     models: Models,
@@ -67,6 +72,7 @@ def update_facts(
     if PAYMENT_FACT in names:
         table = warehouse.table(PAYMENT_FACT)
         since = settings.lookback_start if table.exists and not rebuild else date.min
+        _warn_if_runs_were_missed(warehouse, settings, since)
         starts.append(since)
         writers.append(partial(_store_payments, table, settings, since, payment_updates))
     if DAILY_FACT in names:
@@ -94,7 +100,7 @@ def fact_base(
         by_day: Include the day-by-day usage that snapshots need.
     """
     settings = models.settings
-    totals = warehouse.table("rate_totals")
+    totals = warehouse.table(_RATE_TOTALS)
     if since > date.min:
         since = min(since, _first_outdated_start(models, totals))
     used = models.used(models.profiled_cycles, since).drop("payment_ts", "source_line")
@@ -103,7 +109,7 @@ def fact_base(
         if since > date.min:
             remembered = totals.read().where(~F.expr(on_or_after("cycle_start", since)))
             current = current.unionByName(remembered.drop("run_date"))
-        totals.overwrite(current.withColumn("run_date", F.lit(settings.as_of)).hint("rebalance"))
+        totals.overwrite(current.withColumn("run_date", F.lit(settings.as_of)))
         yield rates.with_rates(cycles, totals.read(), settings)
 
 
@@ -135,6 +141,17 @@ def by_start_date(base: DataFrame) -> DataFrame:
     return base.repartitionByRange(tasks, "cycle_start", "payment_id")
 
 
+def _warn_if_runs_were_missed(warehouse: Warehouse, settings: Settings, since: date) -> None:
+    for last_run in map(date.fromisoformat, warehouse.table(_RATE_TOTALS).partitions):
+        if settings.first_start_covering(last_run + timedelta(days=1)) < since:
+            _log.warning(
+                "The look-back misses cycles that were still open in the run of %s."
+                " They stay open in %s until its payments are restated.",
+                last_run,
+                PAYMENT_FACT,
+            )
+
+
 def _store_payments(
     table: Table, settings: Settings, since: date, update: Collection[str], base: DataFrame
 ) -> None:

@@ -22,10 +22,11 @@ def load_csv(warehouse: Warehouse, folder: str, dataset: str, load_date: date) -
     lines = csv.read_lines(warehouse.spark, folder, dataset)
     with temporary(csv.parse_lines(lines, dataset)) as parsed:
         rows = csv.loaded_rows(parsed, dataset, F.lit(load_date))
+        malformed = csv.malformed_lines(parsed, dataset)
         concurrently(
             warehouse.spark,
             partial(warehouse.table(f"raw_{dataset}").overwrite, rows, clustered=True),
-            partial(warehouse.table(f"malformed_{dataset}").overwrite, csv.malformed_lines(parsed)),
+            partial(warehouse.table(f"malformed_{dataset}").overwrite, malformed),
         )
 
 

@@ -1,4 +1,4 @@
-"""How good the breakage estimates are, judged against cycles that have since closed.
+"""How good the breakage estimates are, measured against cycles that have since closed.
 
 Inputs are cycles with their usage. Only plans with a positive number of hours are studied.
 """

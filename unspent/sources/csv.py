@@ -77,9 +77,10 @@ def loaded_rows(parsed: DataFrame, dataset: str, load_date: Column) -> DataFrame
     return good.select(*COLUMNS[f"raw_{dataset}"], load_date.alias("load_date"), "source_line")
 
 
-def malformed_lines(parsed: DataFrame) -> DataFrame:
-    """The lines to set aside, as they were written and with where they came from."""
-    return parsed.where("outcome = 'malformed'").select("dataset", "source_line", "line")
+def malformed_lines(parsed: DataFrame, dataset: str) -> DataFrame:
+    """The lines of a dataset to set aside, as they were written and with where they came from."""
+    bad = parsed.where(f"dataset = '{dataset}' AND outcome = 'malformed'")
+    return bad.select("source_line", "line")
 
 
 def _lines(reader: DataFrameReader | DataStreamReader, folder: str, dataset: str) -> DataFrame:

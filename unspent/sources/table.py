@@ -6,6 +6,7 @@ replaces. So every write goes to a new folder under ``data``, and a small number
 """
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
@@ -20,6 +21,8 @@ from unspent.sources.files import Folder
 
 _PARTITION = "part"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ByDate:
@@ -168,6 +171,7 @@ class Table:
         )
         commit.save(self._folder)
         self._commit = commit
+        _log.info("%s: version %d, %d partitions written", self.path, commit.version, len(written))
 
     def compact(self, most_writes: int = 8) -> None:
         """Rewrite the partitions that appends have scattered over more than that many folders."""

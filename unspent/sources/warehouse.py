@@ -25,6 +25,7 @@ _LAYOUTS = {
     "payment_cycles": _BY_CYCLE_START,
     "payment_attributes": _BY_CYCLE_START,
     "dim_students_current": _BY_STUDENT,
+    "rate_totals": _BY_RUN,
     "check_results": _BY_RUN,
     "rule_violations": _BY_RUN,
     "reconciliations": _BY_RUN,

@@ -19,7 +19,7 @@ _OUTCOMES = ("loaded", "malformed", "skipped")
 
 
 def land_csv(lines: DataFrame, warehouse: Warehouse, load_date: date | None = None) -> StreamingJob:
-    """Append good CSV lines to the raw tables and the others to ``malformed_lines``, with a log.
+    """Append good CSV lines to the raw tables and the others to ``malformed_*``, with a log.
 
     Args:
         lines: A stream like that of :func:`unspent.sources.csv.stream_lines`.
@@ -32,9 +32,10 @@ def land_csv(lines: DataFrame, warehouse: Warehouse, load_date: date | None = No
         datasets = (csv.parse_lines(batch.where(f"dataset = '{d}'"), d) for d in csv.DATASETS)
         combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), datasets)
         with temporary(combined) as parsed:
-            outputs = {f"raw_{d}": csv.loaded_rows(parsed, d, delivered) for d in csv.DATASETS}
-            outputs["malformed_lines"] = csv.malformed_lines(parsed)
-            outputs["load_log"] = parsed.groupBy("dataset", "source_line.file_name").agg(*counts)
+            outputs = {"load_log": parsed.groupBy("dataset", "source_line.file_name").agg(*counts)}
+            for dataset in csv.DATASETS:
+                outputs[f"raw_{dataset}"] = csv.loaded_rows(parsed, dataset, delivered)
+                outputs[f"malformed_{dataset}"] = csv.malformed_lines(parsed, dataset)
             appends = [
                 partial(warehouse.table(name).append, rows, clustered=True, batch_id=batch_id)
                 for name, rows in outputs.items()
