@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import day, lesson, payment, rows_of, student, update
 from unspent import Models
-from unspent.plans import build, maintenance, publish, tables
+from unspent.plans import build, maintenance, publish, repairs, tables
 from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, PAYMENT_UPDATES, update_facts
 from unspent.sources.table import Table
 
@@ -139,7 +139,7 @@ def test_expiry_removes_old_dates_and_nothing_else(market, warehouse):
     files = set(warehouse.read(DAILY_FACT).inputFiles())
     maintenance.expire_snapshots(market, warehouse)
 
-    assert maintenance.restate_retained_snapshots(market, warehouse).isEmpty()
+    assert repairs.restate_retained_snapshots(market, warehouse).isEmpty()
     assert rows_of(warehouse.read(DAILY_FACT)) == kept
     assert set(recent_files) < files == set(warehouse.read(DAILY_FACT).inputFiles())
 
@@ -148,28 +148,28 @@ def test_restating_gives_the_hours_of_a_full_build_and_touches_nothing_else(mark
     update_facts(market.on(day(-1)), warehouse, [DAILY_FACT])
     before = rows_of(warehouse.read(DAILY_FACT))
 
-    repairs = {row[:2]: row[2] for row in rows_of(maintenance.restate_snapshots(market, warehouse))}
+    actions = {row[:2]: row[2] for row in rows_of(repairs.restate_snapshots(market, warehouse))}
 
-    assert repairs == {
+    assert actions == {
         **{(2, day(n)): "update" for n in range(-90, -72)},
         **{(3, day(n)): "update" for n in range(-3, 0)},
         (3, day(0)): "insert",
         (4, day(0)): "insert",
     }
     after = warehouse.read(DAILY_FACT)
-    assert {row for row in before if row[:2] not in repairs} < set(rows_of(after))
+    assert {row for row in before if row[:2] not in actions} < set(rows_of(after))
     measures = "payment_id", "snapshot_date", "hours_booked_so_far", "total_revenue_usd"
     rebuilt = market.valued_days().where("days_elapsed > 0")
     assert rows_of(after.where("days_elapsed > 0"), *measures) == rows_of(rebuilt, *measures)
-    assert maintenance.restate_snapshots(market, warehouse).isEmpty()
+    assert repairs.restate_snapshots(market, warehouse).isEmpty()
 
 
 def test_restating_payments_heals_usage_and_flags_but_not_the_student(market, warehouse):
     for run in (-1, 0):
         update_facts(market.on(day(run)), warehouse, [PAYMENT_FACT])
 
-    recent = maintenance.restate_payments(market, warehouse, since=day(-50))
-    older = maintenance.restate_payments(market, warehouse)
+    recent = repairs.restate_payments(market, warehouse, since=day(-50))
+    older = repairs.restate_payments(market, warehouse)
 
     revenue = "payment_id", "stored_revenue_usd", "restated_revenue_usd"
     assert (rows_of(recent, *revenue), rows_of(older, *revenue)) == ([(3, 16, 16)], [(2, 80, 48)])
@@ -180,7 +180,7 @@ def test_restating_payments_heals_usage_and_flags_but_not_the_student(market, wa
         (3, day(0), 0, True),
     ]
     assert set(rows_of(stored, "persona")) == {("old",)}
-    assert maintenance.restate_payments(market, warehouse).isEmpty()
+    assert repairs.restate_payments(market, warehouse).isEmpty()
 
 
 def test_clustering_sorts_every_file_and_commits_only_a_complete_table(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unspent import queries
 from unspent.models.graph import Models
-from unspent.plans import build, load, maintenance, publish, tables
+from unspent.plans import build, load, maintenance, publish, repairs, tables
 from unspent.plans.checks import CheckReport
 from unspent.session import start_session
 from unspent.settings import DEFAULTS, Settings
@@ -24,10 +24,10 @@ from unspent.streaming.jobs import Streams
 JOBS: dict[str, Callable[[Models, Warehouse], object]] = {
     "publish-dashboard": publish.publish_dashboard,
     "expire-snapshots": maintenance.expire_snapshots,
-    "restate-snapshots": maintenance.restate_retained_snapshots,
-    "restate-payments": maintenance.restate_payments,
+    "restate-snapshots": repairs.restate_retained_snapshots,
+    "restate-payments": repairs.restate_payments,
     "rebuild-clustered": maintenance.rebuild_clustered,
-    "rebuild-as-reported": maintenance.rebuild_as_reported,
+    "rebuild-as-reported": repairs.rebuild_as_reported,
     "quarantine-rejects": load.quarantine_rejects,
     "write-student-history": tables.write_student_history,
     "write-lesson-fact": tables.write_lesson_fact,

@@ -39,8 +39,10 @@ class RangeJoin:
             f" {_block(self.first, block_days)})"
         )
         reached = _blocks(f"date_sub({self.day}, {longest_days - 1})", self.day, block_days)
+        # Both sides grow with the data, and a broadcast would cost the aggregate a shuffle.
         return (
             points.withColumn("_block", reached)
+            .hint("merge")
             .join(ranges.distinct().withColumn("_block", own_block), [self.key, "_block"])
             .where(self._contains)
             .groupBy(*ranges.columns, "_block")

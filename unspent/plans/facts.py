@@ -46,7 +46,7 @@ PAYMENT_UPDATES = [
 
 _RATE_TOTALS = "rate_totals"
 
-# Their snapshots take about a gigabyte of memory while a task sorts them into partitions.
+# Their snapshots take about a gigabyte of memory if a task has to sort them into partitions.
 _CYCLES_PER_TASK = 100_000
 
 _log = logging.getLogger(__name__)

@@ -1,27 +1,13 @@
-"""Upkeep of the stored tables: expiry, layout, and repairs for rows that arrived late."""
+"""Upkeep of the stored facts that changes no figure: expiry and layout."""
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from unspent.functions.dates import on_or_after
-from unspent.functions.numbers import from_hundredths, to_hundredths
-from unspent.models import facts, usage
-from unspent.models.cycles import STUDENT_DAY
+from unspent.models import facts
 from unspent.models.graph import Models
-from unspent.operators.merge import merge
-from unspent.plans.facts import (
-    DAILY_FACT,
-    PAYMENT_FACT,
-    PAYMENT_UPDATES,
-    SNAPSHOT_KEY,
-    SNAPSHOT_UPDATES,
-    by_start_date,
-    fact_base,
-    with_run_dates,
-)
-from unspent.sources.scratch import materialise, temporary
+from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, fact_base, with_run_dates
 from unspent.sources.table import Table
 from unspent.sources.warehouse import Warehouse
 
@@ -67,111 +53,3 @@ def write_clustered(table: Table, payments: DataFrame) -> None:
 
     arranged = payments.repartitionByRange(*_CLUSTER_BY)
     table.overwrite(arranged, clustered=True, sort_by=_CLUSTER_BY, audit=confirm)
-
-
-def rebuild_as_reported(models: Models, warehouse: Warehouse) -> None:
-    """Rebuild the daily fact with the hours that a run on every single day would have stored.
-
-    A snapshot exists only if its payment had been delivered by that day, and counts only the
-    lessons delivered by then. Rates and student attributes are today's.
-    """
-    settings = models.settings
-    known_on = F.expr("greatest(booking_date, load_date) AS known_on")
-    with fact_base(models, warehouse, by_day=False) as base:
-        known = usage.over_cycle(
-            base,
-            usage.lesson_days(models.stg_lessons, known_on),
-            settings,
-            usage.running_hundredths(settings, counts_from="known_on").alias("known"),
-        )
-        as_known = base.join(known, STUDENT_DAY, "left").withColumn(
-            "hundredths_by_day", usage.or_nothing_booked("known", settings)
-        )
-        with temporary(as_known.drop("known")) as cycles:
-            days = facts.cycle_days(by_start_date(cycles), settings)
-            rows = facts.daily_fact(days.where("load_date <= snapshot_date"), settings)
-            reported = rows.withColumn("run_date", F.col("snapshot_date"))
-            warehouse.table(DAILY_FACT).overwrite(reported, clustered=True)
-
-
-def restate_snapshots(models: Models, warehouse: Warehouse, since: date = date.min) -> DataFrame:
-    """Repair the stored snapshots that late lessons or payments have left wrong or missing.
-
-    Stored hours are folded to one row per payment before they are compared, and only the days that
-    differ are valued and merged.
-
-    Args:
-        since: The first date to repair. After an expiry pass the cut-off, or old days come back.
-
-    Returns:
-        One row per repair, with the hours before and after.
-    """
-    settings = models.settings
-    table = warehouse.table(DAILY_FACT)
-    by_day = ", ".join(
-        f"max(IF(days_elapsed = {day}, hundredths, NULL))" for day in range(settings.cycle_days)
-    )
-    stored = (
-        table.read_between(since, settings.as_of)
-        .withColumn("hundredths", to_hundredths("hours_booked_so_far"))
-        .groupBy("payment_id", "cycle_start")
-        .agg(F.expr(f"array({by_day}) AS stored_by_day"))
-    )
-    with fact_base(models, warehouse, settings.first_start_covering(since), by_day=True) as base:
-        compared = base.join(stored, ["payment_id", "cycle_start"], "left")
-        wrong = materialise(
-            facts.cycle_days(compared, settings, since)
-            .where("stored_by_day[days_elapsed] IS DISTINCT FROM hundredths")
-            .withColumn("stored_hours", from_hundredths("stored_by_day[days_elapsed]"))
-            .drop("stored_by_day", "hundredths_by_day")
-        )
-    repairs = facts.daily_fact(wrong, settings)
-    merge(table, repairs, SNAPSHOT_KEY, SNAPSHOT_UPDATES, matches_since=since)
-    return wrong.selectExpr(
-        *SNAPSHOT_KEY,
-        "IF(stored_hours IS NULL, 'insert', 'update') AS action",
-        "stored_hours",
-        "hours_booked_so_far AS restated_hours",
-    )
-
-
-def restate_retained_snapshots(models: Models, warehouse: Warehouse) -> DataFrame:
-    """Repair the snapshots within retention, so that expired dates do not come back."""
-    return restate_snapshots(models, warehouse, models.settings.retention_start)
-
-
-def restate_payments(models: Models, warehouse: Warehouse, since: date = date.min) -> DataFrame:
-    """Repair the rows of the payment fact that the daily merges can no longer reach or never touch.
-
-    Those are payments that arrived, closed or got lessons beyond the look-back, and overbooked
-    flags that were frozen on insert. Student attributes and rates stay as they were inserted.
-
-    Args:
-        since: The earliest payment date to repair.
-
-    Returns:
-        One row per repair, with the revenue before and after.
-    """
-    settings = models.settings
-    table = warehouse.table(PAYMENT_FACT)
-    state = "struct(cycle_status, hours_booked_so_far, is_overbooked)"
-    stored = table.read_between(since, date.max).selectExpr(
-        "payment_id", f"{state} AS stored", "total_revenue_usd AS stored_revenue_usd"
-    )
-    with fact_base(models, warehouse, since, by_day=False) as base:
-        wrong = materialise(
-            facts.payment_fact(base.where(on_or_after("cycle_start", since)), settings)
-            .join(stored, "payment_id", "left")
-            .where(f"stored IS DISTINCT FROM {state}")
-        )
-    repairs = with_run_dates(wrong.drop("stored", "stored_revenue_usd"), settings)
-    merge(table, repairs, ["payment_id"], [*PAYMENT_UPDATES, "is_overbooked", "last_run"])
-    return wrong.selectExpr(
-        "payment_id",
-        "IF(stored IS NULL, 'insert', 'update') AS action",
-        "cycle_status",
-        "hours_booked_so_far",
-        "is_overbooked",
-        "stored_revenue_usd",
-        "total_revenue_usd AS restated_revenue_usd",
-    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from unspent.functions.numbers import total
 from unspent.models.graph import Models
-from unspent.plans import maintenance, tables
+from unspent.plans import maintenance, repairs, tables
 from unspent.plans.build import refresh
 from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, update_facts
 from unspent.settings import DEFAULTS, Settings
@@ -139,8 +139,8 @@ def restate_late_snapshots(
 ) -> DataFrame:
     """Repair the daily fact as daily runs would have left it, and return the repairs."""
     models, warehouse = Models.read(spark, data_dir, settings), Warehouse.scratch(spark)
-    maintenance.rebuild_as_reported(models, warehouse)
-    return maintenance.restate_snapshots(models, warehouse)
+    repairs.rebuild_as_reported(models, warehouse)
+    return repairs.restate_snapshots(models, warehouse)
 
 
 def restate_stale_payments(
@@ -150,7 +150,7 @@ def restate_stale_payments(
     models = Models.read(spark, data_dir, settings)
     job = partial(update_facts, names=[PAYMENT_FACT])
     warehouse = run_schedule(job, spark, models, ONE_WEEK_MISSED)
-    return maintenance.restate_payments(models.on(settings.as_of), warehouse)
+    return repairs.restate_payments(models.on(settings.as_of), warehouse)
 
 
 def fct_payments_clustered(

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 _CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A task writes snapshots to about five partitions, and need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Otherwise Spark logs a stack trace whenever CSV files are picked by a pattern.
     "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
     # Recording the Python call site of every expression makes plans several times slower to build.
