@@ -14,7 +14,7 @@ from unspent.queries.streams import stream_overbooking_alerts
 from unspent.settings import DEFAULTS
 from unspent.sources import csv
 from unspent.sources.raw import stream_raw
-from unspent.streaming import ingest, usage
+from unspent.streaming import ingest, monitors, usage
 from unspent.streaming.batches import StreamingJob
 
 
@@ -105,7 +105,7 @@ def test_a_plan_is_alerted_once_in_the_batch_that_exceeds_it(
     arriving, deliver, warehouse, models_of
 ):
     cycles = models_of([payment(1, 7, -20, 4), payment(2, 7, -15, 6)]).cycles
-    job = usage.alert_overbooking(arriving("raw_lessons"), cycles, warehouse, DEFAULTS)
+    job = monitors.alert_overbooking(arriving("raw_lessons"), cycles, warehouse, DEFAULTS)
 
     def alerts() -> list[tuple]:
         return rows_of(warehouse.read("overbooking_alerts"), "payment_id", "hours_at_alert")
@@ -129,7 +129,7 @@ def test_every_overbooked_plan_ends_up_with_one_alert(spark, awkward_dir):
 
 def test_a_late_lesson_corrects_realised_breakage(arriving, deliver, warehouse, models_of):
     cycles = models_of([payment(1, 7, -57), payment(2, 8, -57), payment(3, 7, -5)]).cycles
-    job = usage.track_realised_breakage(arriving("raw_lessons"), cycles, warehouse, DEFAULTS)
+    job = monitors.track_realised_breakage(arriving("raw_lessons"), cycles, warehouse, DEFAULTS)
 
     deliver(job, raw_lessons=[lesson(1, 7, -50, "2", loaded=-30)])
     assert rows_of(warehouse.read("live_realised_breakage")) == [(day(-30), 2, 140, 0)]

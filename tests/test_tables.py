@@ -66,6 +66,10 @@ def test_partitions_are_named_alike_when_writing_and_pruning(spark, period):
         assert layout.partition_of(on) == str(partition)
 
 
+def test_rows_lead_only_to_existing_partitions_of_their_own(table, rows):
+    assert table.partitions_for(rows((8, JANUARY, 0, "a"), (9, MARCH, 0, "b"))) == ["2026-01-01"]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(table, reopen):
     before = rows_of(table.read())
 

@@ -10,7 +10,7 @@ from unspent.sources.archive import read_archive
 from unspent.sources.raw import read_raw
 from unspent.sources.scratch import materialise
 from unspent.sources.warehouse import Warehouse
-from unspent.streaming import ingest, usage
+from unspent.streaming import ingest, monitors, usage
 from unspent.streaming.replay import by_hash, by_load_date, replay
 
 
@@ -79,7 +79,7 @@ def stream_overbooking_alerts(
     """One alert per plan, raised when arriving lessons first exceeded its hours."""
     models, warehouse = Models.read(spark, data_dir, settings), Warehouse.scratch(spark)
     cycles = materialise(models.cycles)
-    job = partial(usage.alert_overbooking, cycles=cycles, warehouse=warehouse, settings=settings)
+    job = partial(monitors.alert_overbooking, cycles=cycles, warehouse=warehouse, settings=settings)
     replay(job, [models.raw("raw_lessons")], _deliveries(settings))
     return warehouse.read("overbooking_alerts")
 
@@ -91,7 +91,7 @@ def stream_realised_breakage(
     models, warehouse = Models.read(spark, data_dir, settings), Warehouse.scratch(spark)
     cycles = materialise(models.cycles)
     job = partial(
-        usage.track_realised_breakage, cycles=cycles, warehouse=warehouse, settings=settings
+        monitors.track_realised_breakage, cycles=cycles, warehouse=warehouse, settings=settings
     )
     replay(job, [models.raw("raw_lessons")], _deliveries(settings))
     return warehouse.read("live_realised_breakage")

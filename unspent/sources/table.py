@@ -102,6 +102,14 @@ class Table:
         """The partitions of a :class:`ByDate` table that can hold the dates of a range."""
         return [p for p in self.partitions if self.layout.partition_of(first) <= p <= str(last)]
 
+    def partitions_for(self, rows: DataFrame) -> list[str]:
+        """The existing partitions into which some of the given rows would go."""
+        if not self.partitions:
+            return []
+        names = rows.selectExpr(f"{self.layout.partition} AS name").distinct()
+        wanted = {name for (name,) in names.selectExpr("CAST(name AS STRING)").collect()}
+        return [name for name in self.partitions if name in wanted]
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether a micro-batch was already committed, so that its replay must be skipped."""
         return batch_id <= self._commit.last_batch_id

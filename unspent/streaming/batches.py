@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from unspent.sources.table import Table
 from unspent.sources.warehouse import Warehouse
 
 
@@ -39,3 +41,11 @@ def date_span(rows: DataFrame, day: str) -> tuple[date, date]:
     """The first and last value of a date column; a range that holds no date if there is none."""
     first, last = rows.selectExpr(f"min({day})", f"max({day})").first()
     return first or date.max, last or date.min
+
+
+def add_to_totals(table: Table, changes: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Add a batch's amounts to a small table of totals."""
+    if table.exists:
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in changes.drop(*keys).dtypes]
+        changes = table.read().unionByName(changes).groupBy(*keys).agg(*sums)
+    table.overwrite(changes, batch_id=batch_id)

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.models.staging import latest_updates, stage_lessons, stage_student_updates
-from unspent.operators.merge import merge
 from unspent.session import concurrently
 from unspent.sources import csv
 from unspent.sources.raw import COLUMNS
 from unspent.sources.scratch import temporary
 from unspent.sources.warehouse import Warehouse
-from unspent.streaming.batches import StreamingJob, date_span
+from unspent.streaming.batches import StreamingJob
 
 _OUTCOMES = ("loaded", "malformed", "skipped")
 
@@ -61,9 +60,8 @@ def ingest_lessons(raw_lessons: DataFrame, warehouse: Warehouse) -> StreamingJob
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table = warehouse.table("live_lessons")
         new = batch.distinct()
-        if table.exists:
-            stored = table.read_between(*date_span(batch, "booking_date"))
-            new = new.join(stored, content, "left_anti")
+        if months := table.partitions_for(batch):
+            new = new.join(table.read(months), content, "left_anti")
         table.append(new, batch_id=batch_id)
 
     lessons = stage_lessons(raw_lessons).select(*content, "booking_date")
@@ -71,20 +69,16 @@ def ingest_lessons(raw_lessons: DataFrame, warehouse: Warehouse) -> StreamingJob
 
 
 def upsert_students(raw_updates: DataFrame, warehouse: Warehouse) -> StreamingJob:
-    """Keep each student's latest edit in ``live_students``; an older one never replaces it."""
-    version = "struct(updated_ts, update_id)"
+    """Keep each student's latest edit in ``live_students``; an older one never replaces it.
+
+    A batch's edits compete with the stored rows of their partitions, and the others stay closed.
+    """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table = warehouse.table("live_students")
-        edits = latest_updates(batch)
-        if not table.exists:
-            table.overwrite(edits, batch_id=batch_id)
-            return
-        stored = table.read().selectExpr("student_id", f"{version} AS applied")
-        compared = edits.join(stored, "student_id", "left")
-        newer = compared.where(f"applied IS NULL OR {version} > applied").drop("applied")
-        with temporary(newer) as rows:
-            merge(table, rows, ["student_id"], batch_id=batch_id)
+        touched = table.partitions_for(batch)
+        edits = batch.unionByName(table.read(touched)) if touched else batch
+        table.replace(touched, latest_updates(edits), batch_id=batch_id)
 
     updates = stage_student_updates(raw_updates)
     return StreamingJob("upsert_students", warehouse, updates, apply_batch)

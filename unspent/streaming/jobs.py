@@ -9,7 +9,7 @@ from unspent.settings import DEFAULTS, Settings
 from unspent.sources.raw import stream_raw
 from unspent.sources.scratch import materialise
 from unspent.sources.warehouse import Warehouse
-from unspent.streaming import ingest, usage
+from unspent.streaming import ingest, monitors, usage
 from unspent.streaming.batches import StreamingJob
 
 
@@ -42,12 +42,12 @@ class Streams:
     def overbooking(self) -> StreamingJob:
         """Append to ``overbooking_alerts`` when a plan goes over its hours."""
         lessons, cycles = self._arriving("raw_lessons"), materialise(self._fixed.cycles)
-        return usage.alert_overbooking(lessons, cycles, self.warehouse, self.settings)
+        return monitors.alert_overbooking(lessons, cycles, self.warehouse, self.settings)
 
     def realised_breakage(self) -> StreamingJob:
         """Keep ``live_realised_breakage``: the breakage per close date."""
         lessons, cycles = self._arriving("raw_lessons"), materialise(self._fixed.cycles)
-        return usage.track_realised_breakage(lessons, cycles, self.warehouse, self.settings)
+        return monitors.track_realised_breakage(lessons, cycles, self.warehouse, self.settings)
 
     @property
     def _fixed(self) -> Models:

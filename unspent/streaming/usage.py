@@ -1,14 +1,12 @@
-"""Streams that keep usage, alerts and realised breakage current as lessons arrive.
+"""Streams that keep usage current: per date and country, and per plan.
 
 Every batch is reduced to one row per student and date before it meets any other table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.functions.breakage import HAS_HOURS, IS_CLOSED, unbooked_usd
-from unspent.functions.dates import within
-from unspent.functions.numbers import from_hundredths, total
+from unspent.functions.numbers import from_hundredths
 from unspent.models.cycles import STUDENT_DAY, cycle_dates
 from unspent.models.staging import PAYMENT_CONTENT, stage_lessons, stage_payments, unique_payments
 from unspent.models.usage import cycle_usage, lesson_days, over_cycle, with_usage
@@ -17,7 +15,10 @@ from unspent.settings import Settings
 from unspent.sources.scratch import temporary
 from unspent.sources.table import Table
 from unspent.sources.warehouse import Warehouse
-from unspent.streaming.batches import StreamingJob, date_span
+from unspent.streaming.batches import StreamingJob, add_to_totals, date_span
+
+_PAYMENT = ["payment_id", *PAYMENT_CONTENT, "load_date"]
+_USAGE = ["cycle_start", "cycle_end", "hours_booked_so_far", "lessons_count", "hours_remaining"]
 
 
 def count_bookings(
@@ -41,77 +42,11 @@ def count_bookings(
                 F.expr("sum(IF(is_late, lessons, 0)) AS late_lessons"),
             )
         )
-        _add_to(table, totals, ["booking_date", "country_code"], batch_id)
+        add_to_totals(table, totals, ["booking_date", "country_code"], batch_id)
 
     return StreamingJob("count_bookings", warehouse, stage_lessons(raw_lessons), apply_batch)
 
 
-def alert_overbooking(
-    raw_lessons: DataFrame, cycles: DataFrame, warehouse: Warehouse, settings: Settings
-) -> StreamingJob:
-    """Append to ``overbooking_alerts`` in the batch that takes a plan over its hours.
-
-    Booked hours only grow, so exactly one batch does that.
-
-    Args:
-        cycles: A fixed table with one row per payment.
-    """
-    watched = cycles.where(HAS_HOURS)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger = warehouse.table("overbooking_alerts_ledger")
-        alerts = (
-            _post_hours(ledger, watched, batch, batch_id, settings)
-            .where("hours_before <= hours_purchased AND hours_after > hours_purchased")
-            .withColumnRenamed("hours_after", "hours_at_alert")
-            .select("payment_id", *STUDENT_DAY, "hours_purchased", "hours_at_alert")
-        )
-        warehouse.table("overbooking_alerts").append(alerts, batch_id=batch_id)
-
-    return StreamingJob("alert_overbooking", warehouse, stage_lessons(raw_lessons), apply_batch)
-
-
-def track_realised_breakage(
-    raw_lessons: DataFrame, cycles: DataFrame, warehouse: Warehouse, settings: Settings
-) -> StreamingJob:
-    """Keep the breakage of closed cycles per close date in ``live_realised_breakage``.
-
-    The table starts with every plan wholly unused, and each batch subtracts what its lessons use.
-    ``late_correction_usd`` is the part of that due to lessons delivered after the cycle closed.
-
-    Args:
-        cycles: A fixed table with one row per payment.
-    """
-    closed = cycles.where(IS_CLOSED)
-
-    def per_close_date(rows: DataFrame, cycle: int, realised: Column, on_time: Column) -> DataFrame:
-        return (
-            rows.withColumns({"realised": realised, "on_time": on_time})
-            .groupBy(F.col("cycle_end").alias("close_date"))
-            .agg(
-                F.expr(f"sum({cycle}) AS closed_cycles"),
-                total("realised").alias("realised_usd"),
-                total("realised - on_time").alias("late_correction_usd"),
-            )
-        )
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger = warehouse.table("live_realised_breakage_ledger")
-        changes = per_close_date(
-            _post_hours(ledger, closed, batch, batch_id, settings),
-            cycle=0,
-            realised=unbooked_usd("hours_after") - unbooked_usd("hours_before"),
-            on_time=unbooked_usd("on_time_after") - unbooked_usd("on_time_before"),
-        )
-        _add_to(warehouse.table("live_realised_breakage"), changes, ["close_date"], batch_id)
-
-    table = warehouse.table("live_realised_breakage")
-    if not table.exists:
-        unused = unbooked_usd("0")
-        table.overwrite(per_close_date(closed, cycle=1, realised=unused, on_time=unused))
-    return StreamingJob("track_realised", warehouse, stage_lessons(raw_lessons), apply_batch)
-
-
 def track_cycle_usage(
     raw_payments: DataFrame, raw_lessons: DataFrame, warehouse: Warehouse, settings: Settings
 ) -> StreamingJob:
@@ -120,71 +55,45 @@ def track_cycle_usage(
     Lessons are kept as daily sums in a ledger, so they count whether they come before or after
     their payment. A batch recomputes only the payments it delivers and the cycles it books into.
     """
-    version = ["payment_id", *PAYMENT_CONTENT, "load_date"]
-    usage = ["cycle_start", "cycle_end", "hours_booked_so_far", "lessons_count", "hours_remaining"]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table = warehouse.table("live_cycle_usage")
         ledger = warehouse.table("live_cycle_usage_ledger")
-        new_lessons = batch.where("lesson_id IS NOT NULL")
-        new_days = lesson_days(new_lessons).withColumn("batch_id", F.expr(f"{batch_id}L"))
-        ledger.append(new_days, batch_id=batch_id)
+        lessons = batch.where("lesson_id IS NOT NULL")
+        entries = lesson_days(lessons).withColumn("batch_id", F.expr(f"{batch_id}L"))
+        ledger.append(entries, batch_id=batch_id)
 
-        versions = batch.where("payment_id IS NOT NULL").select(*version)
+        versions = batch.where("payment_id IS NOT NULL").select(*_PAYMENT)
         if table.exists:
-            first, last = date_span(new_lessons, "booking_date")
-            nearby = table.read_between(settings.first_start_covering(first), last)
-            booked = ledger.read_between(first, last).where(f"batch_id = {batch_id}")
-            booked_into = over_cycle(nearby, booked, settings, F.count("*"))
             resent = table.read().join(versions.select("payment_id").distinct(), "payment_id")
-            stored = resent.unionByName(nearby.join(booked_into, STUDENT_DAY, "left_semi"))
-            versions = versions.unionByName(stored.select(*version))
-
-        with temporary(cycle_dates(unique_payments(versions), settings)) as changed:
-            first, last = date_span(changed, "cycle_start")
-            days = ledger.read_between(first, settings.end_of_cycle(last))
-            used = with_usage(changed, cycle_usage(changed, days, settings), settings)
-            with temporary(used.select(*version, *usage)) as rows:
-                merge(table, rows, ["payment_id"], batch_id=batch_id)
-
-    payments, lessons = stage_payments(raw_payments), stage_lessons(raw_lessons)
-    both = payments.unionByName(lessons, allowMissingColumns=True)
+            booked_into = _booked_into(table, ledger, lessons, batch_id, settings)
+            versions = versions.unionByName(resent.unionByName(booked_into).select(*_PAYMENT))
+
+        with (
+            temporary(cycle_dates(unique_payments(versions), settings)) as changed,
+            temporary(_with_ledger_usage(changed, ledger, settings)) as rows,
+        ):
+            merge(table, rows, ["payment_id"], batch_id=batch_id)
+
+    payments = stage_payments(raw_payments)
+    both = payments.unionByName(stage_lessons(raw_lessons), allowMissingColumns=True)
     return StreamingJob("track_cycle_usage", warehouse, both, apply_batch)
 
 
-def _post_hours(
-    ledger: Table, cycles: DataFrame, lessons: DataFrame, batch_id: int, settings: Settings
+def _booked_into(
+    cycles: Table, ledger: Table, lessons: DataFrame, batch_id: int, settings: Settings
 ) -> DataFrame:
-    """Add a batch's hours to a ledger; return the cycles it books into, with their totals.
-
-    ``hours_before`` and ``hours_after`` are without and with the batch. ``on_time_before`` and
-    ``on_time_after`` count only the lessons delivered by the end of the cycle.
-    """
+    """The stored cycles that contain one of a batch's lessons."""
     first, last = date_span(lessons, "booking_date")
-    first = settings.first_start_covering(first)
-    nearby = cycles.where(within("cycle_start", first, last))
-    entries = over_cycle(
-        nearby,
-        lesson_days(lessons, "load_date"),
-        settings,
-        F.expr("sum(hundredths) AS hours"),
-        F.expr("sum(IF(load_date <= cycle_end, hundredths, 0)) AS on_time"),
-        F.expr(f"{batch_id}L AS batch_id"),
-    )
-    ledger.append(entries, batch_id=batch_id)
-
-    totals = [
-        from_hundredths(f"sum(IF(batch_id <= {through}, {measure}, 0))").alias(f"{measure}_{when}")
-        for measure in ("hours", "on_time")
-        for when, through in (("before", batch_id - 1), ("after", batch_id))
-    ]
-    booked = ledger.read_between(first, last).groupBy(*STUDENT_DAY).agg(*totals)
-    return nearby.join(booked.where("hours_after > hours_before"), STUDENT_DAY)
-
-
-def _add_to(table: Table, changes: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Add a batch's amounts to a small table of totals."""
-    if table.exists:
-        sums = [F.sum(name).cast(kind).alias(name) for name, kind in changes.drop(*keys).dtypes]
-        changes = table.read().unionByName(changes).groupBy(*keys).agg(*sums)
-    table.overwrite(changes, batch_id=batch_id)
+    nearby = cycles.read_between(settings.first_start_covering(first), last)
+    new_days = ledger.read_between(first, last).where(f"batch_id = {batch_id}")
+    hit = over_cycle(nearby, new_days, settings, F.count("*"))
+    return nearby.join(hit, STUDENT_DAY, "left_semi")
+
+
+def _with_ledger_usage(cycles: DataFrame, ledger: Table, settings: Settings) -> DataFrame:
+    """The rows to store for some cycles, from all the lessons seen so far."""
+    first, last = date_span(cycles, "cycle_start")
+    days = ledger.read_between(first, settings.end_of_cycle(last))
+    used = with_usage(cycles, cycle_usage(cycles, days, settings), settings)
+    return used.select(*_PAYMENT, *_USAGE)
