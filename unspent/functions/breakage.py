@@ -103,7 +103,8 @@ def actual_and_estimated() -> dict[str, Column]:
 
 
 def _commission_hours(settings: Settings) -> str:
-    return f"least(hundredths, {_PLAN}) * {settings.commission_rate / 100:f}"
+    paid_hundredths = f"CAST(least(hundredths, {_PLAN}) AS DECIMAL(18, 0))"
+    return f"{paid_hundredths} * {settings.commission_rate / 100:f}"
 
 
 def _revenue(settings: Settings) -> str:

@@ -109,8 +109,12 @@ def fact_base(
         if since > date.min:
             remembered = totals.read().where(~F.expr(on_or_after("cycle_start", since)))
             current = current.unionByName(remembered.drop("run_date"))
-        totals.overwrite(current.withColumn("run_date", F.lit(settings.as_of)))
-        yield rates.with_rates(cycles, totals.read(), settings)
+        rated, _ = concurrently(
+            warehouse.spark,
+            partial(rates.with_rates, cycles, current, settings),
+            partial(totals.overwrite, current.withColumn("run_date", F.lit(settings.as_of))),
+        )
+        yield rated
 
 
 def with_run_dates(rows: DataFrame, settings: Settings) -> DataFrame:

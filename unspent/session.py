@@ -11,6 +11,8 @@ _CONFIG = {
     "spark.ui.enabled": "false",
     # A task writes snapshots to about five partitions, and need not sort them first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A run generates more than the default 100 classes, so each would be compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Otherwise Spark logs a stack trace whenever CSV files are picked by a pattern.
     "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
     # Recording the Python call site of every expression makes plans several times slower to build.
