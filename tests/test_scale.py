@@ -11,13 +11,18 @@ from tests.support import day, lesson, payment, student
 from unspent import Models
 from unspent.models import facts
 from unspent.models.cycles import with_renewal, with_student
+from unspent.models.lessons import lesson_fact
 from unspent.plans.facts import fact_base
 from unspent.reports.renewals import with_next_plan
 from unspent.reports.what_if import allocate_oldest_first
+from unspent.sources.scratch import materialise
 
 _AS_ON_LARGE_DATA = {
+    "spark.sql.files.minPartitionNum": "8",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
 
 
@@ -70,6 +75,21 @@ def test_no_task_gets_the_bulk_of_a_shared_account(one_busy_day, model):
     assert tasks.value_counts().max() <= 480 / 3
 
 
+def test_copies_of_one_lesson_are_spread_and_all_kept(spark, one_busy_day):
+    copies = spark.range(0, 80_000, numPartitions=8).selectExpr(
+        "1L AS lesson_id",
+        "7L AS student_id",
+        f"DATE '{day(-30)}' AS booking_date",
+        "1.00 AS hours_booked",
+    )
+
+    valued = lesson_fact(materialise(copies), one_busy_day.cycles)
+    rows = valued.select("payment_id", F.spark_partition_id().alias("task")).toPandas()
+
+    assert rows.payment_id.value_counts().to_dict() == {479: 80_000}
+    assert rows.task.value_counts().max() <= 80_000 / 4
+
+
 def test_lessons_are_pruned_and_filtered_as_they_are_read(one_busy_day, plan_of):
     used = one_busy_day.used(one_busy_day.cycles, since=day(-28))
 

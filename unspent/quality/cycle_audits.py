@@ -13,11 +13,7 @@ from unspent.sources.scratch import materialise
 
 
 def overbooked_payments(used_cycles: DataFrame, lessons: DataFrame) -> DataFrame:
-    """Payments with more hours booked than bought, and the lesson that went over the limit.
-
-    The lesson is found by narrowing down from the day to the minute to the lesson, so a cycle is
-    never paired with its lessons and only one student's single minute is ever sorted in one task.
-    """
+    """Payments with more hours booked than bought, and the lesson that went over the limit."""
     days_within_plan = "size(filter(hundredths_by_day, booked -> booked <= hours_purchased * 100))"
     overbooked = materialise(
         used_cycles.where(f"{HAS_HOURS} AND is_overbooked")
@@ -32,19 +28,9 @@ def overbooked_payments(used_cycles: DataFrame, lessons: DataFrame) -> DataFrame
             "hours_purchased * 100 - coalesce(get(hundredths_by_day, day - 1), 0) AS room_that_day",
         )
     )
-    day = ["student_id", "booking_date"]
-    limits = overbooked.select(*day, "room_that_day").distinct()
-    candidates = lessons.join(limits, day, "left_semi").withColumn(
-        "minute", F.expr("hour(booking_ts) * 60 + minute(booking_ts)")
-    )
-    with_minute = _first_to_exceed(
-        limits.withColumn("room", F.col("room_that_day")), candidates, day, ["minute"]
-    )
-    with_lesson = _first_to_exceed(
-        with_minute, candidates, [*day, "minute"], ["booking_ts", "lesson_id"]
-    )
+    limits = overbooked.select("student_id", "booking_date", "room_that_day").distinct()
     excess = "hours_booked_so_far - hours_purchased"
-    return overbooked.join(with_lesson, [*day, "room_that_day"], "left").select(
+    return overbooked.join(_crossing_lessons(limits, lessons), limits.columns, "left").select(
         "payment_id",
         "student_id",
         "hours_purchased",
@@ -56,6 +42,23 @@ def overbooked_payments(used_cycles: DataFrame, lessons: DataFrame) -> DataFrame
     )
 
 
+def _crossing_lessons(limits: DataFrame, lessons: DataFrame) -> DataFrame:
+    """Add the lesson with which a student's hours on a date first exceed ``room_that_day``.
+
+    The search narrows down to the minute and then to the lesson, so a limit is never paired with
+    its lessons and only one student's single minute is ever sorted in one task.
+    """
+    day, lesson = ["student_id", "booking_date"], ["booking_ts", "lesson_id"]
+    candidates = materialise(
+        lessons.groupBy(*day, *lesson)
+        .agg(F.sum(to_hundredths("hours_booked")).alias("hundredths"))
+        .join(limits, day, "left_semi")
+    ).withColumn("minute", F.expr("hour(booking_ts) * 60 + minute(booking_ts)"))
+    at_midnight = limits.withColumn("room", F.col("room_that_day"))
+    in_minute = _first_to_exceed(at_midnight, candidates, day, ["minute"])
+    return _first_to_exceed(in_minute, candidates, [*day, "minute"], lesson)
+
+
 def _first_to_exceed(
     limits: DataFrame, lessons: DataFrame, within: list[str], steps: list[str]
 ) -> DataFrame:
@@ -67,7 +70,7 @@ def _first_to_exceed(
     in_order = earlier_rows(Window.partitionBy(*within).orderBy(*steps))
     beginnings = (
         lessons.groupBy(*within, *steps)
-        .agg(F.sum(to_hundredths("hours_booked")).alias("hundredths"))
+        .agg(F.sum("hundredths").alias("hundredths"))
         .withColumn("room", F.zeroifnull(F.sum("hundredths").over(in_order)))
         .select(*within, "room", F.struct("room", *steps).alias("step"))
     )
