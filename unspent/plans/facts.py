@@ -141,8 +141,8 @@ def by_start_date(base: DataFrame) -> DataFrame:
     a small fraction of what they expand to.
     """
     cores = base.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, base.count() // _CYCLES_PER_TASK)
-    return base.repartitionByRange(tasks, "cycle_start", "payment_id")
+    waves = 1 + base.count() // (cores * _CYCLES_PER_TASK)
+    return base.repartitionByRange(waves * cores, "cycle_start", "payment_id")
 
 
 def _warn_if_runs_were_missed(warehouse: Warehouse, settings: Settings, since: date) -> None:
