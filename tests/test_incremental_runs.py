@@ -111,6 +111,11 @@ def test_a_merge_warns_when_missed_runs_leave_a_cycle_open(
     assert ("stay open" in caplog.text) == (status == "open")
 
 
+def test_a_misspelt_fact_is_refused_rather_than_skipped(market, warehouse):
+    with pytest.raises(ValueError, match="fct_daily"):
+        update_facts(market, warehouse, [PAYMENT_FACT, "fct_daily"])
+
+
 def test_an_empty_snapshot_table_counts_as_a_first_run(models_of, warehouse):
     models = models_of([payment(1, 7, -50, loaded=0)])
 

@@ -67,6 +67,8 @@ def update_facts(
         rebuild: Replace the tables instead of continuing them.
         payment_updates: The columns of ``fct_payments`` that a merge may change.
     """
+    if not names or not set(names) <= {PAYMENT_FACT, DAILY_FACT}:
+        raise ValueError(f"the facts are {PAYMENT_FACT} and {DAILY_FACT}, not {names}")
     settings = models.settings
     starts, writers = [], []
     if PAYMENT_FACT in names:
@@ -146,14 +148,18 @@ def by_start_date(base: DataFrame) -> DataFrame:
 
 
 def _warn_if_runs_were_missed(warehouse: Warehouse, settings: Settings, since: date) -> None:
-    for last_run in map(date.fromisoformat, warehouse.table(_RATE_TOTALS).partitions):
-        if settings.first_start_covering(last_run + timedelta(days=1)) < since:
-            _log.warning(
-                "The look-back misses cycles that were still open in the run of %s."
-                " They stay open in %s until its payments are restated.",
-                last_run,
-                PAYMENT_FACT,
-            )
+    # Each run replaces the rate totals with one partition that is named after its date.
+    runs = warehouse.table(_RATE_TOTALS).partitions
+    if not runs:
+        return
+    last_run = date.fromisoformat(runs[-1])
+    if settings.first_start_covering(last_run + timedelta(days=1)) < since:
+        _log.warning(
+            "The look-back misses cycles that were still open in the run of %s."
+            " They stay open in %s until its payments are restated.",
+            last_run,
+            PAYMENT_FACT,
+        )
 
 
 def _store_payments(
