@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import lesson, payment, rows_of, student, write_rows, write_tables
+from tests.support import lesson, payment, rows_of, student, update, write_rows, write_tables
 from unspent.cli import main
 from unspent.plans.publish import read_dashboard
 
@@ -63,6 +63,31 @@ def test_query_and_stream_read_raw_parquet(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read("overbooking_alerts"), "hours_at_alert") == [(5,)]
 
 
+@pytest.mark.parametrize(
+    ("stream", "table", "column", "value"),
+    [
+        ("lessons", "live_lessons", "hours_booked", 5),
+        ("students", "live_students", "country_code", "de"),
+        ("bookings", "live_daily_bookings", "country_code", "us"),
+        ("cycle-usage", "live_cycle_usage", "hours_remaining", 3),
+        ("realised-breakage", "live_realised_breakage", "realised_usd", 30),
+    ],
+)
+def test_each_stream_keeps_its_table(warehouse, tmp_path, stream, table, column, value):
+    delivered = {
+        "raw_students": student(7),
+        "raw_student_updates": update(1, 7, -5, country="DE"),
+        "raw_payments": payment(1, 7, -40),
+        "raw_lessons": lesson(1, 7, -30, "5"),
+    }
+    for name, row in delivered.items():
+        write_rows(tmp_path / f"{name}.parquet" / "1", name, [row])
+
+    assert main(["stream", stream, "--raw", str(tmp_path), "--warehouse", warehouse.path]) == 0
+
+    assert rows_of(warehouse.read(table), column) == [(value,)]
+
+
 @pytest.mark.parametrize(
     ("command", "line"),
     [
