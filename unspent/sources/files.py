@@ -30,12 +30,16 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small file that appears whole or not at all; never replace one."""
+    def create(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all, unless one of that name exists.
+
+        Only a file system whose rename refuses an existing target, such as HDFS, also stops one of
+        two processes that create the same name at the same instant.
+        """
         draft, final = self._child(f"_draft-{uuid4().hex}"), self._child(name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self._system.mkdirs(final.getParent())

@@ -69,14 +69,15 @@ class _Commit:
     def save(self, table: Folder) -> None:
         # Grouped by thousands, so that opening a table stays quick after years of micro-batches.
         group, number = divmod(self.version, 1000)
-        table.create_text(f"commits/{group:09}/{number:03}.json", json.dumps(asdict(self)))
+        table.create(f"commits/{group:09}/{number:03}.json", json.dumps(asdict(self)).encode())
 
 
 class Table:
     """A stored table as of when it was opened, plus the writes made through this object.
 
-    A table has one writer at a time: a write raises ``FileExistsError`` and changes nothing if
-    someone else has committed since.
+    Run one writer per table at a time. A write raises ``FileExistsError`` and changes nothing if
+    someone else has committed since, but that is no lock: on a local disk or an object store, of
+    two commits made at the same instant one can be lost.
     """
 
     def __init__(
