@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from unspent.llm import chat, packing
 from unspent.llm.byte_bpe import ByteBpe, read_ranks
+from unspent.llm.embedding_dedup import find_near_vectors
 from unspent.llm.exact_dedup import find_copies
+from unspent.llm.html_extraction import extract_main_text
+from unspent.llm.quality import THRESHOLD, QualityModel, is_held_out
+from unspent.llm.repeated_passages import remove_repeats
 from unspent.llm.secret_scan import find_secrets
+from unspent.llm.simhash import find_near_copies
 from unspent.llm.tasks import or_empty
 from unspent.llm.token_ids import tokenizer_path
 from unspent.llm.tokenising import token_ids
@@ -57,6 +62,29 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its group of near duplicates."""
+    groups = find_near_copies(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -72,6 +100,20 @@ def bpe_round_trip(
     )
 
 
+def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit the line classifier on the labels that are not held out."""
+    return QualityModel.fit(docs, labels.where(~is_held_out()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, read_table(spark, data_dir, "labels"))
+    return docs.select(
+        "doc_id", is_held_out().alias("held_out"), model.score("text").alias("score")
+    ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise documents and cut them into pieces that fit a sequence."""
     ids = token_ids("text", tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
@@ -110,3 +152,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*BASE_SECRETS)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near duplicates and its group."""
+    return find_near_vectors(read_table(spark, data_dir, "embeddings"))

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -20,6 +21,7 @@ from unspent.sources.scratch import shared_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _SLICE_SIZE = 1 << 21
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -40,6 +42,20 @@ def _ship_once(context: SparkContext, folder: str) -> None:
     context.addPyFile(f"{folder}/{name}")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as soon as it ends, not at some later collection.
+
+    For a series of steps that each store their result, and so never need an earlier shuffle again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def cuts(sizes: np.ndarray, limit: int = _SLICE_SIZE) -> Iterator[slice]:
     """Consecutive ranges whose sizes add up to ``limit`` at most, not counting their last item."""
     before = np.cumsum(sizes) - sizes
