@@ -49,7 +49,7 @@ def connected_components(
     renamed = _rename(_rename(links, "node", merged, "other"), "other", merged, "node")
     contracted = renamed.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     above = connected_components(contracted.distinct(), links_per_task, seed + 1)
-    return materialise(_rename(merged, "component", above, "node").unionByName(above))
+    return materialise(above.unionByName(_rename(merged, "component", above, "node")))
 
 
 def _rename(rows: DataFrame, column: str, components: DataFrame, spread_by: str) -> DataFrame:
