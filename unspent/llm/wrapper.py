@@ -7,7 +7,7 @@ with the bulk of the varying prose, are not mostly links, and are not declared t
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from unspent.llm.dom import CONTAINERS, HEADINGS, Block, Label, Node
@@ -90,7 +90,7 @@ class Wrapper:
         region = self._region(page)
         blocks = list(self._blocks(region))
         content = [block for slot, block in blocks if not slot.is_template(block.text)]
-        if self._slot_of[region].in_article and 2 * _chars(content) < _chars(b for _, b in blocks):
+        if region is not page and 2 * _chars(content) < _chars(block for _, block in blocks):
             # Most of the article is constant, so the pages are versions of one article.
             content = [block for _, block in blocks]
         if content and not any(slot.label.tag == "h1" for slot, _ in blocks):
@@ -122,7 +122,7 @@ class Wrapper:
             filled = [child for child in node.children if self._slot_of[child].prose]
             if not filled:
                 break
-            child = max(filled, key=lambda child: self._prose_per_page(child))
+            child = max(filled, key=self._prose_per_page)
             others = [other.label for other in filled if other is not child]
             if self._slot_of[child].holds_article:
                 share = _DECLARED_REGION_SHARE
@@ -184,5 +184,5 @@ def _outside_furniture(node: Node) -> Iterator[Node]:
             yield from _outside_furniture(child)
 
 
-def _chars(blocks: Iterator[Block] | list[Block]) -> int:
+def _chars(blocks: Iterable[Block]) -> int:
     return sum(len(block.text) for block in blocks)
