@@ -39,12 +39,17 @@ def unbooked_usd(booked_hours: str = "hours_booked_so_far") -> Column:
     return two_places(f"greatest(hours_purchased - ({booked_hours}), 0) * price_per_hour_usd")
 
 
+def commission_usd(settings: Settings, hundredths: str = "hundredths") -> Column:
+    """The commission on the booked ``hundredths`` of an hour, as far as the plan paid for them."""
+    return two_places(f"{_commission_hours(settings, hundredths)} * price_per_hour_usd")
+
+
 def projected_breakage(settings: Settings, *, from_rounded_burn_rate: bool = False) -> str:
     """SQL for the hours left at the end if booking keeps its pace so far. Undefined on day 0."""
     if from_rounded_burn_rate:
         return f"greatest(hours_purchased - daily_burn_rate * {settings.cycle_days}, 0)"
-    shortfall = f"{_PLAN} * days_elapsed - hundredths * {settings.cycle_days}"
-    return f"greatest({quotient(shortfall, 'days_elapsed')}, 0)"
+    projected = quotient(f"hundredths * {settings.cycle_days}", "days_elapsed", to_subtract=True)
+    return f"greatest(hours_purchased - {projected}, 0)"
 
 
 def breakage_estimate(settings: Settings, *, from_rounded_burn_rate: bool) -> dict[str, Column]:
@@ -88,7 +93,7 @@ def revenue(settings: Settings) -> dict[str, Column]:
     """
     return {
         "breakage_usd": two_places("breakage_hours * price_per_hour_usd"),
-        "commission_usd": two_places(f"{_commission_hours(settings)} * price_per_hour_usd"),
+        "commission_usd": commission_usd(settings),
         "total_revenue_usd": two_places(_revenue(settings)),
     }
 
@@ -102,8 +107,8 @@ def actual_and_estimated() -> dict[str, Column]:
     return columns
 
 
-def _commission_hours(settings: Settings) -> str:
-    paid_hundredths = f"CAST(least(hundredths, {_PLAN}) AS DECIMAL(18, 0))"
+def _commission_hours(settings: Settings, hundredths: str = "hundredths") -> str:
+    paid_hundredths = f"CAST(least({hundredths}, {_PLAN}) AS DECIMAL(18, 0))"
     return f"{paid_hundredths} * {settings.commission_rate / 100:f}"
 
 

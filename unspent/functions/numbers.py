@@ -45,9 +45,11 @@ def from_hundredths(value: str) -> Column:
     return two_places(f"({value}) * 0.01")
 
 
-def quotient(hundredths: str, divisor: str) -> str:
+def quotient(hundredths: str, divisor: str, *, to_subtract: bool = False) -> str:
     """SQL for hundredths over a whole number, ready for :func:`four_places`; null if that is 0.
 
     Integers divide many times faster than decimals, and rounding looks only at the fifth place.
+    A quotient that is ``to_subtract`` is rounded up there, so that the difference is cut off.
     """
-    return f"IF({divisor} = 0, NULL, (({hundredths}) * 1000 DIV {divisor}) * 0.00001)"
+    lift = f" + greatest({divisor} - 1, 0)" if to_subtract else ""
+    return f"IF({divisor} = 0, NULL, ((({hundredths}) * 1000{lift}) DIV {divisor}) * 0.00001)"

@@ -20,7 +20,6 @@ SHARES = ["week1_share", "week2_share", "week3_share", "week4_share"]
 Centres = list[tuple[float, ...]]
 
 _GRID = 1000
-_MOST_ITERATIONS = 20
 _SETTLED_WITHIN = 0.005
 
 
@@ -35,23 +34,23 @@ def weekly_shares(used_cycles: DataFrame, settings: Settings) -> DataFrame:
     return used_cycles.where(f"{IS_CLOSED} AND hundredths > 0").selectExpr("payment_id", *shares)
 
 
-def learn_centres(shares: DataFrame) -> Centres:
-    """Run Lloyd's algorithm on :func:`weekly_shares`.
+def learn_centres(shares: DataFrame, most_iterations: int = 300) -> Centres:
+    """Run Lloyd's algorithm on :func:`weekly_shares` until the centres settle, or else raise.
 
-    Cycles are first counted per cell of a fine grid. Each iteration then reads the cells instead
-    of the cycles, and sums integers, whose total does not depend on the order of addition.
+    Cycles are first counted per cell of a grid of thousandths. Each iteration then reads the cells
+    instead of the cycles, and sums integers, whose total does not depend on the order of addition.
     """
     cell = [F.expr(f"CAST(round({name} * {_GRID}) AS BIGINT) AS {name}") for name in SHARES]
     means = [F.expr(f"sum({name} * count) / sum({_GRID} * count)") for name in SHARES]
     centres = [tuple(float(week == busiest) for week in SHARES) for busiest in SHARES]
     with temporary(shares.groupBy(*cell).count()) as cells:
-        for _ in range(_MOST_ITERATIONS):
+        for _ in range(most_iterations):
             rows = cells.groupBy(_nearest(centres, _GRID)).agg(*means).collect()
             moved = {pattern: tuple(centre) for pattern, *centre in rows}
             before, centres = centres, [moved.get(*known) for known in enumerate(centres)]
             if max(map(dist, before, centres)) < _SETTLED_WITHIN:
-                break
-    return centres
+                return centres
+    raise RuntimeError(f"the booking patterns have not settled after {most_iterations} iterations")
 
 
 def label(shares: DataFrame, centres: Centres) -> DataFrame:

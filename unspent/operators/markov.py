@@ -1,21 +1,18 @@
 """The value of each state of a Markov chain that pays a reward at every step."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.sources.scratch import materialise
 
-_TOLERANCE = 1e-12
+_TOLERANCE = 1e-13
 
 
-def discounted_values(
-    rewards: DataFrame, transitions: DataFrame, discount: float, solve_directly_up_to: int = 300
-) -> DataFrame:
+def discounted_values(rewards: DataFrame, transitions: DataFrame, discount: float) -> DataFrame:
     """Solve ``value = reward + discount * sum(probability * value of next_state)``.
 
-    A small chain is solved exactly as a linear system; a larger one by iterating on the cluster.
+    The equation is substituted into itself, which doubles the number of steps it covers, until the
+    steps beyond carry no weight. A discount of 0.99 needs twelve rounds at most.
 
     Args:
         rewards: ``state`` (bigint) and ``reward``, one row per state.
@@ -28,35 +25,20 @@ def discounted_values(
     if not 0 <= discount < 1:
         raise ValueError("discount must be at least 0 and below 1")
     known = transitions.join(rewards.selectExpr("state AS next_state"), "next_state", "left_semi")
-    states = rewards.limit(solve_directly_up_to + 1).collect()
-    if len(states) > solve_directly_up_to:
-        return _iterate(materialise(rewards), materialise(known), discount)
-    return rewards.sparkSession.createDataFrame(_solve(sorted(states), known.collect(), discount))
-
-
-def _solve(states: list[Row], transitions: list[Row], discount: float) -> pa.Table:
-    index = {row.state: position for position, row in enumerate(states)}
-    system = np.eye(len(states))
-    for move in transitions:
-        system[index[move.state], index[move.next_state]] -= discount * move.probability
-    values = np.linalg.solve(system, np.array([row.reward for row in states], dtype=float))
-    return pa.table({"state": pa.array(list(index), pa.int64()), "value": values})
-
-
-def _iterate(rewards: DataFrame, transitions: DataFrame, discount: float) -> DataFrame:
-    """Add the expected reward of one more step at a time, until that no longer matters."""
-    values = rewards.selectExpr("state", "reward AS value", "reward AS step")
-    largest_step = F.expr("max(abs(step))")
-    negligible = values.agg(largest_step).first()[0] * _TOLERANCE
-    while values.agg(largest_step).first()[0] > negligible:
-        steps = (
-            transitions.join(values.selectExpr("state AS next_state", "step"), "next_state")
-            .groupBy("state")
-            .agg((F.expr("sum(probability * step)") * discount).alias("next_step"))
+    moves = known.select("state", "next_state", (F.col("probability") * discount).alias("weight"))
+    # The term without a next state is the constant of a state's equation.
+    terms = materialise(moves.union(rewards.selectExpr("state", "NULL", "reward")))
+
+    weight_left = F.expr("coalesce(sum(weight), 0)")
+    while (moves := terms.where("next_state IS NOT NULL")).agg(weight_left).first()[0] > _TOLERANCE:
+        substituted = (
+            moves.toDF("state", "via", "share")
+            .join(terms.toDF("via", "next_state", "weight"), "via")
+            .selectExpr("state", "next_state", "share * weight AS weight")
         )
-        values = materialise(
-            values.join(steps, "state", "left").selectExpr(
-                "state", "value + coalesce(next_step, 0) AS value", "coalesce(next_step, 0) AS step"
-            )
+        terms = materialise(
+            substituted.union(terms.where("next_state IS NULL"))
+            .groupBy("state", "next_state")
+            .agg(F.sum("weight").alias("weight"))
         )
-    return values.drop("step")
+    return terms.where("next_state IS NULL").selectExpr("state", "weight AS value")

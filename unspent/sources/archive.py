@@ -11,6 +11,9 @@ from unspent.session import concurrently
 # Spark numbers output files with five digits; more files than this would sort out of order.
 _MOST_ORDERED_FILES = 100_000
 
+# Readers drop U+FEFF at the start of a file, so a line that begins with it follows an empty one.
+_GUARDED_LINE = r"IF(startswith(line, '\uFEFF'), concat('\n', line), line)"
+
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Read ``<folder>/csv_lines.parquet``."""
@@ -32,6 +35,6 @@ def restore_files(
         lines = archive.where(F.col("dataset") == dataset)
         if keep_order:
             lines = lines.repartitionByRange(files, "line_id").sortWithinPartitions("line_id")
-        lines.select("line").write.text(f"{folder}/{dataset}")
+        lines.selectExpr(_GUARDED_LINE).write.text(f"{folder}/{dataset}")
 
     concurrently(spark, *[partial(restore, dataset) for dataset in datasets])
