@@ -5,13 +5,14 @@ from itertools import accumulate, groupby
 from random import Random
 
 import pandas as pd
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of
 from unspent.operators.date_ranges import RangeJoin
-from unspent.operators.lookup import broadcast_if_small, look_up
+from unspent.operators.lookup import broadcast_if_small, look_up, narrow_to
 from unspent.operators.markov import discounted_values
 from unspent.operators.ordered import fold_days, following, previous, scan_in_order, total_before
 from unspent.operators.series import fill_days, fill_months
@@ -144,14 +145,36 @@ def test_gaps_in_series_are_filled_with_zeros(frame):
     assert [(on.day, n) for on, n in rows_of(days)] == [(31, 0), (1, 7), (2, 0)]
 
 
-@pytest.mark.parametrize("solve_directly_up_to", [3, 2], ids=["directly", "by iteration"])
-def test_discounted_values_solve_their_equation(frame, solve_directly_up_to):
+def test_discounted_values_solve_their_equation(frame):
     rewards = frame([(1, 10.0), (2, 19.0), (3, 5.0)], "state bigint, reward double")
     transitions = frame(
         [(1, 2, 0.5), (1, 9, 0.25), (1, None, 0.25), (2, 2, 1.0)],
         "state bigint, next_state bigint, probability double",
     )
 
-    values = discounted_values(rewards, transitions, 0.05, solve_directly_up_to)
+    values = discounted_values(rewards, transitions, 0.05)
 
     assert_same_rows(values.collect(), [(1, 10.5), (2, 20.0), (3, 5.0)])
+
+
+@pytest.mark.parametrize("states", [7, 400])
+def test_a_chain_that_nobody_leaves_is_solved_at_any_size(frame, states):
+    moves = [(n, (n + step) % states, 0.5) for n in range(states) for step in (1, 41)]
+    system = np.eye(states)
+    for state, next_state, probability in moves:
+        system[state, next_state] -= 0.99 * probability
+
+    values = discounted_values(
+        frame([(n, float(n)) for n in range(states)], "state bigint, reward double"),
+        frame(moves, "state bigint, next_state bigint, probability double"),
+        0.99,
+    )
+
+    assert_same_rows(values.collect(), enumerate(np.linalg.solve(system, np.arange(states))))
+
+
+@pytest.mark.parametrize(("most_words", "most_rows"), [(1 << 22, 10), (1, 400)])
+def test_narrowing_keeps_every_match_however_small_the_bitmap(spark, most_words, most_rows):
+    kept = {n for (n,) in narrow_to(spark.range(2000), spark.range(10), most_words).collect()}
+
+    assert set(range(10)) <= kept and len(kept) <= most_rows

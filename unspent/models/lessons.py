@@ -12,7 +12,8 @@ _IN_STRETCH = RangeJoin("student_id", "booking_date", "first_date", "last_date")
 
 def lesson_fact(lessons: DataFrame, cycles: DataFrame) -> DataFrame:
     """One row per lesson, valued at the price of the latest payment whose cycle covers it."""
-    return _IN_STRETCH.look_up(lessons, _covered_stretches(cycles), block_days=7).select(
+    stretches = _covered_stretches(cycles)
+    return _IN_STRETCH.look_up(lessons, stretches, block_days=7, spread_by="lesson_id").select(
         "lesson_id",
         "student_id",
         "booking_date",

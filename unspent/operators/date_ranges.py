@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unspent.operators.lookup import salt_busy_keys
+
 # With blocks of eight ranges, one point in eight is shuffled a second time for the block before.
 _RANGES_PER_BLOCK = 8
 
@@ -29,7 +31,7 @@ class RangeJoin:
         """Each distinct row of ``ranges`` that holds points, with measures over those points.
 
         A range belongs to the block it starts in, so all its points meet in one task and are
-        aggregated without another shuffle. Reduce the points to a few per key and day first.
+        aggregated without another shuffle. Both sides must have few distinct rows per key and day.
         A range of more than ``longest_days`` fails the job.
         """
         block_days = _RANGES_PER_BLOCK * longest_days
@@ -39,28 +41,41 @@ class RangeJoin:
             f" {_block(self.first, block_days)})"
         )
         reached = _blocks(f"date_sub({self.day}, {longest_days - 1})", self.day, block_days)
+        # A set per block drops repeats before the shuffle, and that shuffle then serves the join.
+        details = F.struct(*(name for name in ranges.columns if name != self.key))
+        distinct = (
+            ranges.groupBy(self.key, own_block.alias("_block"))
+            .agg(F.collect_set(details).alias("_ranges"))
+            .select(self.key, "_block", F.inline("_ranges"))
+        )
         # Both sides grow with the data, and a broadcast would cost the aggregate a shuffle.
         return (
             points.withColumn("_block", reached)
             .hint("merge")
-            .join(ranges.distinct().withColumn("_block", own_block), [self.key, "_block"])
+            .join(distinct, [self.key, "_block"])
             .where(self._contains)
             .groupBy(*ranges.columns, "_block")
             .agg(*measures)
             .drop("_block")
         )
 
-    def look_up(self, points: DataFrame, ranges: DataFrame, *, block_days: int) -> DataFrame:
+    def look_up(
+        self, points: DataFrame, ranges: DataFrame, *, block_days: int, spread_by: str | None = None
+    ) -> DataFrame:
         """Every point with the range it falls in, or nulls. A key's ranges must not overlap.
 
-        A range is copied to each block it touches. Short blocks spread a busy key's points widely.
+        A range is copied to each block it touches. If a key can have any number of points on a day,
+        name a column to spread them by.
         """
-        pieces = ranges.withColumnRenamed(self.key, "_key").withColumn(
+        matches = f"{self.key} = _key AND {_block(self.day, block_days)} = _block"
+        if spread_by:
+            points, ranges = salt_busy_keys(points, ranges, self.key, spread_by)
+            matches += " AND _salt = _copy"
+        pieces = ranges.withColumnsRenamed({self.key: "_key", "_salt": "_copy"}).withColumn(
             "_block", _blocks(self.first, self.last, block_days)
         )
-        same_block = f"{self.key} = _key AND {_block(self.day, block_days)} = _block"
-        matches = F.expr(f"{same_block} AND {self._contains}")
-        return points.join(pieces, matches, "left").drop("_key", "_block")
+        found = points.join(pieces, F.expr(f"{matches} AND {self._contains}"), "left")
+        return found.drop("_key", "_block", "_salt", "_copy")
 
     @property
     def _contains(self) -> str:

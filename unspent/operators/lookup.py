@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from unspent.sources.scratch import materialise
 
+_BUSY_KEYS = 1000
+
 
 def look_up(rows: DataFrame, dimension: DataFrame, key: str, salt: Sequence[str]) -> DataFrame:
     """Left-join a dimension that has one row per ``key``, spreading each key by ``salt``.
@@ -29,3 +31,43 @@ def broadcast_if_small(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
     if head.num_rows > most_rows:
         return materialise(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame, most_words: int = 1 << 22) -> DataFrame:
+    """Drop, as they are read, nearly all rows whose values in the columns of ``keys`` are not there.
+
+    The keys are hashed into a bitmap of at most ``most_words`` 64-bit words, which is broadcast. No
+    matching row is lost, and all rows of one key share their fate. Other keys pass by chance, the
+    more often the fuller the bitmap is.
+    """
+    slot = f"pmod(xxhash64({', '.join(keys.columns)}), {64 * most_words}L)"
+    word, bit = f"shiftright({slot}, 6)", f"shiftleft(1L, int({slot} % 64))"
+    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_marked = F.expr(f"{word} = _word AND (_bits & {bit}) != 0")
+    return rows.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
+def salt_busy_keys(
+    rows: DataFrame, other: DataFrame, key: str, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both sides of a join, such that no key fills more than a partition's share.
+
+    A sketch over all ``rows`` finds the busiest keys. Their rows are dealt out by ``spread_by``, and
+    their rows in ``other`` are copied to each salt. All other keys have the single salt 0.
+    """
+    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    busy = broadcast_if_small(
+        rows.selectExpr(f"approx_top_k({key}, {_BUSY_KEYS}) AS top", "count(*) AS total")
+        .selectExpr("inline(top)", "total")
+        .selectExpr(f"item AS {key}", f"ceil(count / total * {partitions}) AS _salts")
+        .where("_salts > 1")
+    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.join(busy, key, "left").fillna(1, ["_salts"])
+        return counted.withColumn("_salt", F.expr(salt)).drop("_salts")
+
+    return (
+        salted(rows, f"pmod(xxhash64({spread_by}), _salts)"),
+        salted(other, "explode(sequence(0, _salts - 1))"),
+    )

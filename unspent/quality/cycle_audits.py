@@ -7,6 +7,7 @@ from unspent.functions.breakage import HAS_HOURS
 from unspent.functions.numbers import from_hundredths, to_hundredths, two_places
 from unspent.models.cycles import along_payments
 from unspent.operators.date_ranges import RangeJoin
+from unspent.operators.lookup import salt_busy_keys
 from unspent.operators.ordered import all_rows, earlier_rows, previous
 from unspent.settings import Settings
 from unspent.sources.scratch import materialise
@@ -42,6 +43,16 @@ def overbooked_payments(used_cycles: DataFrame, lessons: DataFrame) -> DataFrame
     )
 
 
+def lessons_on_days(lessons: DataFrame, days: DataFrame) -> DataFrame:
+    """The lessons on some dates of some students, with the ``hundredths`` of their copies summed."""
+    lessons, wanted = salt_busy_keys(lessons, days.distinct(), "student_id", spread_by="lesson_id")
+    return (
+        lessons.join(wanted, wanted.columns, "left_semi")
+        .groupBy(*days.columns, "booking_ts", "lesson_id")
+        .agg(F.sum(to_hundredths("hours_booked")).alias("hundredths"))
+    )
+
+
 def _crossing_lessons(limits: DataFrame, lessons: DataFrame) -> DataFrame:
     """Add the lesson with which a student's hours on a date first exceed ``room_that_day``.
 
@@ -49,11 +60,9 @@ def _crossing_lessons(limits: DataFrame, lessons: DataFrame) -> DataFrame:
     its lessons and only one student's single minute is ever sorted in one task.
     """
     day, lesson = ["student_id", "booking_date"], ["booking_ts", "lesson_id"]
-    candidates = materialise(
-        lessons.groupBy(*day, *lesson)
-        .agg(F.sum(to_hundredths("hours_booked")).alias("hundredths"))
-        .join(limits, day, "left_semi")
-    ).withColumn("minute", F.expr("hour(booking_ts) * 60 + minute(booking_ts)"))
+    candidates = materialise(lessons_on_days(lessons, limits.select(*day))).withColumn(
+        "minute", F.expr("hour(booking_ts) * 60 + minute(booking_ts)")
+    )
     at_midnight = limits.withColumn("room", F.col("room_that_day"))
     in_minute = _first_to_exceed(at_midnight, candidates, day, ["minute"])
     return _first_to_exceed(in_minute, candidates, [*day, "minute"], lesson)

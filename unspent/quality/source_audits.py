@@ -1,4 +1,4 @@
-"""Audits of what the source delivers: rejected rows, repeated ids and unknown students."""
+"""Audits of what the source delivers: its columns, rejected rows, repeated ids and unknown students."""
 
 from functools import reduce
 
@@ -7,6 +7,37 @@ from pyspark.sql import functions as F
 
 from unspent.functions.numbers import total
 from unspent.models.staging import DELIVERY_COLUMNS, REQUIREMENTS
+from unspent.operators.lookup import broadcast_if_small
+
+
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """Each column's nulls, distinct values, range and most frequent value, ties going to the least.
+
+    One pass counts the values of all columns, each in its own type. They become text only at the end.
+    """
+    names = rows.columns
+    values = rows.groupingSets([[name] for name in names], *names).count()
+
+    def as_text(value: str, kind: str) -> str:
+        text = f"CAST({value} AS STRING)"
+        if kind != "timestamp_ntz":
+            return text
+        return f"split_part({text}, '.', 1) || '.' || rpad(split_part({text}, '.', 2), 6, '0')"
+
+    def profile(name: str, kind: str) -> str:
+        filled = f"FILTER (WHERE {name} IS NOT NULL)"
+        row_count = f"coalesce(sum(count), 0) DIV {len(names)}"
+        top = f"(min(struct(-count AS rank, {name} AS value)) {filled})"
+        return f"""struct(
+            '{name}' AS column_name, {row_count} AS row_count,
+            {row_count} - coalesce(sum(count) {filled}, 0) AS null_count,
+            count({name}) AS distinct_count,
+            {as_text(f"min({name})", kind)} AS min_value,
+            {as_text(f"max({name})", kind)} AS max_value,
+            {as_text(f"{top}.value", kind)} AS top_value, coalesce(-{top}.rank, 0) AS top_count)"""
+
+    profiles = ", ".join(profile(*column) for column in rows.dtypes)
+    return values.selectExpr(f"inline(array({profiles}))")
 
 
 def staging_outcomes(raw_tables: dict[str, DataFrame]) -> DataFrame:
@@ -28,9 +59,14 @@ def staging_outcomes(raw_tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def repeated_keys(staged: DataFrame, key: str) -> DataFrame:
-    """The ids on more than one staged row, telling plain copies from conflicting versions."""
+    """The ids on more than one staged row, telling plain copies from conflicting versions.
+
+    The ids alone are counted first, so that only the repeated rows are compared in full.
+    """
+    repeated = broadcast_if_small(staged.groupBy(key).count().where("count > 1").select(key))
+    repeats = staged.join(repeated, key, "left_semi")
     content = [name for name in staged.columns if name not in DELIVERY_COLUMNS]
-    versions = staged.groupBy(*content).agg(
+    versions = repeats.groupBy(*content).agg(
         F.expr("count(*) AS copies"),
         F.expr("min(load_date) AS first_loaded"),
         F.expr("max(load_date) AS last_loaded"),
@@ -44,7 +80,6 @@ def repeated_keys(staged: DataFrame, key: str) -> DataFrame:
             F.expr("max(last_loaded) AS last_loaded"),
         )
         .withColumn("is_conflict", F.expr("versions > 1"))
-        .where("copies > 1")
     )
 
 
