@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import lesson, payment, rows_of, student
+from unspent import Models
 from unspent.plans import build
 from unspent.quality import rules, schema_checks
-from unspent.quality.checks import count_failures
+from unspent.quality.checks import count_failures, failing_rows
 from unspent.settings import DEFAULTS
 
 SOUND_PAYMENT = {
@@ -49,6 +50,8 @@ def test_each_business_rule_finds_its_fault(spark, fault, broken):
 
     assert [name for (name,) in rows_of(found, "rule_name")] == broken
     assert rows_of(counted, "check_name", "failures") == [(name, 1) for name in broken]
+    listed = failing_rows(row, [rule.as_check() for rule in all_rules], "payment_id")
+    assert [name for (name,) in rows_of(listed, "check_name")] == broken
 
 
 def test_schema_checks_count_values_or_rows_and_let_nulls_pass(spark):
@@ -66,6 +69,9 @@ def test_schema_checks_count_values_or_rows_and_let_nulls_pass(spark):
     found = rows_of(count_failures(rows, checks), "check_name", "failures")
 
     assert dict(found) == {"unique": 1, "not_null": 2, "accepted_values": 2, "in_range": 3}
+    listed = rows_of(failing_rows(rows, checks, "id"), "check_name", "found_value", "tested")
+    assert len(listed) == 8
+    assert {("unique", 3, '{"id":1}'), ("accepted_values", None, '{"status":"gone"}')} < {*listed}
 
 
 def test_two_keys_cannot_share_a_pass(spark):
@@ -82,6 +88,18 @@ def test_a_repeated_snapshot_is_found_on_any_date(spark):
 
     assert count_failures(days, check).first().failures == 0
     assert count_failures(days.union(repeats), check).first().failures == 10
+    assert failing_rows(days.union(repeats).union(repeats), check, "id").count() == 20
+
+
+def test_the_failing_rows_of_each_check_are_as_many_as_it_counted(spark, awkward_dir, warehouse):
+    models, check = Models.read(spark, awkward_dir), ["model", "column_name", "check_name"]
+    build.write_marts(models, warehouse, rebuild=True)
+    warehouse.table("failing_rows").overwrite(spark.range(1))
+
+    build.list_failures(models, warehouse)
+
+    counted = rows_of(warehouse.read("check_results").where("failures > 0"), *check, "failures")
+    assert rows_of(warehouse.read("failing_rows").groupBy(*check).count()) == counted
 
 
 def test_failures_and_warnings_are_reported_apart_and_layers_check_alone(models_of, warehouse):

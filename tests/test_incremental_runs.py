@@ -7,9 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import day, lesson, payment, rows_of, student, update
-from unspent import Models
-from unspent.plans import build, maintenance, publish, repairs, tables
-from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, PAYMENT_UPDATES, update_facts
+from unspent import Models, Warehouse
+from unspent.cli import JOBS
+from unspent.plans import build, maintenance, publish, repairs, summary, tables
+from unspent.plans.facts import (
+    DAILY_FACT,
+    PAYMENT_FACT,
+    PAYMENT_UPDATES,
+    SNAPSHOT_KEY,
+    update_facts,
+)
+from unspent.plans.journal import post_revenue
+from unspent.plans.rate_memory import RateMemory
+from unspent.reports import dashboard
 from unspent.sources.table import Table
 
 
@@ -111,6 +121,122 @@ def test_a_merge_warns_when_missed_runs_leave_a_cycle_open(
     assert ("stay open" in caplog.text) == (status == "open")
 
 
+def test_a_run_of_the_snapshots_alone_does_not_silence_that_warning(models_of, warehouse, caplog):
+    models = models_of([payment(1, 7, -29)])
+    update_facts(models.on(day(-3)), warehouse)
+
+    repairs.restate_snapshots(models, warehouse)
+    update_facts(models, warehouse, [PAYMENT_FACT])
+
+    assert "stay open" in caplog.text
+
+
+def test_a_day_before_the_latest_run_is_refused_before_anything_is_written(market, warehouse):
+    update_facts(market.on(day(0)), warehouse, [PAYMENT_FACT])
+    versions = {name: warehouse.table(name).version for name in warehouse.table_names()}
+
+    for job in (build.refresh, update_facts, repairs.restate_payments):
+        with pytest.raises(ValueError, match="cannot go back"):
+            job(market.on(day(-1)), warehouse)
+
+    assert {name: warehouse.table(name).version for name in warehouse.table_names()} == versions
+
+
+def test_a_very_late_lesson_rematches_only_its_own_student(models_of, warehouse):
+    models = models_of(
+        payments=[*(payment(n, n, -301) for n in range(1, 5)), payment(5, 5, 0)],
+        lessons=[lesson(1, 1, -300, "8", loaded=0), lesson(2, 2, -300, "4")],
+    )
+    update_facts(models.on(day(-1)), warehouse, [PAYMENT_FACT])
+
+    memory = RateMemory(models, warehouse, day(-28))
+
+    assert rows_of(memory.late_cycles(), "student_id") == [(1,)]
+    assert rows_of(memory.recent_cycles(), "student_id") == [(5,)]
+    update_facts(models, warehouse, [PAYMENT_FACT])
+    newest = warehouse.read(PAYMENT_FACT).where("payment_id = 5")
+    assert rows_of(newest, "overall_avg_breakage_rate") == [(D("0.625"),)]
+
+
+def test_rows_that_land_after_the_run_of_their_day_count_once_in_the_rates(models_of, warehouse):
+    payments = [payment(1, 7, -100), payment(2, 8, 0)]
+    morning, evening = lesson(1, 7, -99, "2", loaded=-1), lesson(2, 7, -98, "4", loaded=-1)
+    update_facts(models_of(payments, [morning]).on(day(-1)), warehouse, [PAYMENT_FACT])
+
+    everything = models_of([*payments, payment(3, 9, -100, loaded=-1)], [morning, evening])
+    update_facts(everything, warehouse, [PAYMENT_FACT])
+
+    newest = warehouse.read(PAYMENT_FACT).where("payment_id = 2")
+    assert rows_of(newest, "overall_avg_breakage_rate") == [(D("0.625"),)]
+
+
+def test_daily_runs_keep_the_summary_the_checks_and_the_order_of_files(market, warehouse):
+    def assert_in_step() -> None:
+        snapshots = warehouse.read(DAILY_FACT)
+        assert rows_of(warehouse.read(summary.SUMMARY)) == rows_of(dashboard.daily_summary(snapshots))
+
+    for run in (-190, -1, 0):
+        report = build.refresh(market.on(day(run)), warehouse, stored_cycles=True)
+        assert_in_step()
+
+    # The first run had no closed cycle to estimate from, and later ones remember that finding.
+    assert "FAIL fct_breakage_daily.breakage_usd not_null: 1" in str(report)
+    for name in (PAYMENT_FACT, DAILY_FACT):
+        for file in warehouse.read(name).inputFiles():
+            rows = pq.ParquetFile(file.removeprefix("file:")).read().to_pylist()
+            order = [(row["cycle_start"], row["cycle_status"]) for row in rows]
+            assert order == sorted(order)
+
+    maintenance.expire_snapshots(market, warehouse)
+    summary.refresh_summary(market, warehouse)
+
+    assert_in_step()
+    outstanding = dashboard.outstanding_daily(warehouse.read(DAILY_FACT), market.settings)
+    assert rows_of(warehouse.read("outstanding_daily")) == rows_of(outstanding)
+    assert DAILY_FACT not in str(build.check(market, warehouse, ["marts"]))
+
+
+def test_the_journal_only_grows_and_closes_each_day_it_posts(models_of, warehouse):
+    payments = [payment(1, 7, -40), payment(2, 8, -28), payment(3, 9, -60, loaded=-1)]
+    lessons = [lesson(1, 7, -39, "2"), lesson(2, 7, -38, loaded=-3), lesson(3, 7, -37, loaded=0)]
+    columns = "payment_id", "posting_date", "entry_type", "commission_usd", "breakage_usd"
+    post_revenue(models_of(payments, lessons).on(day(-3)), warehouse)
+    first_files = set(warehouse.read("revenue_journal").inputFiles())
+
+    for _ in range(2):
+        post_revenue(models_of(payments, [*lessons, lesson(4, 7, -36, "3", loaded=-3)]), warehouse)
+
+    assert first_files < set(warehouse.read("revenue_journal").inputFiles())
+    assert rows_of(warehouse.read("revenue_journal"), *columns) == [
+        (1, day(-13), "recognition", 4, 60),
+        (1, day(-3), "adjustment", 2, -10),
+        (1, day(-2), "adjustment", 6, -30),
+        (1, day(0), "adjustment", 2, -10),
+        (2, day(-1), "recognition", 0, 80),
+        (3, day(-1), "recognition", 0, 80),
+    ]
+
+
+def test_posting_in_steps_gives_the_same_journal_as_posting_at_once(spark, awkward_dir, warehouse):
+    models, at_once = Models.read(spark, awkward_dir), Warehouse.scratch(spark)
+    post_revenue(models, at_once)
+
+    for run in (-40, -9, 0):
+        post_revenue(models.on(day(run)), warehouse)
+
+    assert rows_of(warehouse.read("revenue_journal")) == rows_of(at_once.read("revenue_journal"))
+
+
+def test_the_repair_command_reaches_back_as_far_as_snapshots_are_kept(models_of, warehouse):
+    models = models_of([payment(1, 7, -227)], [lesson(1, 7, -200, "9", loaded=0)])
+    update_facts(models.on(day(-1)), warehouse, [DAILY_FACT])
+
+    JOBS["restate-snapshots"](models, warehouse)
+
+    repaired = warehouse.read(DAILY_FACT).where("hours_booked_so_far > 0")
+    assert rows_of(repaired, "snapshot_date", "is_overbooked") == [(day(-200), True)]
+
+
 def test_a_misspelt_fact_is_refused_rather_than_skipped(market, warehouse):
     with pytest.raises(ValueError, match="fct_daily"):
         update_facts(market, warehouse, [PAYMENT_FACT, "fct_daily"])
@@ -144,7 +270,7 @@ def test_expiry_removes_old_dates_and_nothing_else(market, warehouse):
     files = set(warehouse.read(DAILY_FACT).inputFiles())
     maintenance.expire_snapshots(market, warehouse)
 
-    assert repairs.restate_retained_snapshots(market, warehouse).isEmpty()
+    assert repairs.restate_snapshots(market, warehouse).isEmpty()
     assert rows_of(warehouse.read(DAILY_FACT)) == kept
     assert set(recent_files) < files == set(warehouse.read(DAILY_FACT).inputFiles())
 
@@ -163,7 +289,7 @@ def test_restating_gives_the_hours_of_a_full_build_and_touches_nothing_else(mark
     }
     after = warehouse.read(DAILY_FACT)
     assert {row for row in before if row[:2] not in actions} < set(rows_of(after))
-    measures = "payment_id", "snapshot_date", "hours_booked_so_far", "total_revenue_usd"
+    measures = *SNAPSHOT_KEY, "hours_booked_so_far", "total_revenue_usd", "is_overbooked"
     rebuilt = market.valued_days().where("days_elapsed > 0")
     assert rows_of(after.where("days_elapsed > 0"), *measures) == rows_of(rebuilt, *measures)
     assert repairs.restate_snapshots(market, warehouse).isEmpty()

@@ -13,7 +13,10 @@ from unspent.models import facts
 from unspent.models.cycles import with_renewal, with_student
 from unspent.models.lessons import lesson_fact
 from unspent.plans.facts import fact_base
+from unspent.quality.cycle_audits import lessons_on_days
+from unspent.quality.source_audits import repeated_keys
 from unspent.reports.renewals import with_next_plan
+from unspent.reports.segments import by_attribute
 from unspent.reports.what_if import allocate_oldest_first
 from unspent.sources.scratch import materialise
 
@@ -90,6 +93,46 @@ def test_copies_of_one_lesson_are_spread_and_all_kept(spark, one_busy_day):
     assert rows.task.value_counts().max() <= 80_000 / 4
 
 
+def test_a_busy_day_of_lessons_is_spread_without_adaptive_help(spark, one_busy_day):
+    lessons = spark.range(0, 8000, numPartitions=8).selectExpr(
+        "id AS lesson_id",
+        "7L AS student_id",
+        f"DATE '{day(-30)}' AS booking_date",
+        "1.00 AS hours_booked",
+    )
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1t")
+
+    valued = lesson_fact(materialise(lessons), one_busy_day.cycles)
+    rows = valued.select("payment_id", F.spark_partition_id().alias("task")).toPandas()
+
+    assert rows.payment_id.value_counts().to_dict() == {479: 8000}
+    assert rows.task.value_counts().max() <= 8000 / 2
+
+
+def test_audits_shuffle_all_lessons_at_most_once(one_busy_day, plan_of):
+    lessons = one_busy_day.stg_lessons
+    days = materialise(lessons.select("student_id", "booking_date").limit(1))
+
+    on_days = operators(plan_of(lessons_on_days(lessons, days)))
+    repeats = operators(plan_of(repeated_keys(lessons.union(lessons.limit(1)), "lesson_id")))
+
+    assert on_days.index("Exchange") < on_days.index("HashAggregate")
+    assert repeats.index("BroadcastHashJoin") < repeats.index("HashAggregate")
+
+
+@pytest.mark.parametrize(
+    ("model", "exchanges"),
+    [
+        pytest.param(lambda m: m.used(m.profiled_cycles), 11, id="facts"),
+        pytest.param(
+            lambda m: by_attribute(m.settled(m.cycles), m.students, "persona"), 9, id="persona"
+        ),
+    ],
+)
+def test_no_shuffle_creeps_into_the_common_plans(one_busy_day, plan_of, model, exchanges):
+    assert operators(plan_of(model(one_busy_day))).count("Exchange") <= exchanges
+
+
 def test_lessons_are_pruned_and_filtered_as_they_are_read(one_busy_day, plan_of):
     used = one_busy_day.used(one_busy_day.cycles, since=day(-28))
 

@@ -1,6 +1,7 @@
 """Streaming jobs, batch by batch, with every batch replayed as after a crash."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 from uuid import uuid4
 
@@ -21,8 +22,8 @@ from unspent.streaming.batches import StreamingJob
 def crash_and_resume(job: StreamingJob) -> None:
     """Let a job die after its writes but before Spark records the batch, then start it again."""
 
-    def apply_and_die(batch, batch_id):
-        job.apply_batch(batch, batch_id)
+    def apply_and_die(rows, batch):
+        job.apply_batch(rows, batch)
         raise RuntimeError("killed for the test")
 
     with pytest.raises(StreamingQueryException, match="killed for the test"):
@@ -137,6 +138,58 @@ def test_a_late_lesson_corrects_realised_breakage(arriving, deliver, warehouse,
     assert rows_of(warehouse.read("live_realised_breakage")) == [(day(-30), 2, 80, -60)]
 
 
+def test_cycles_that_close_or_arrive_between_runs_get_their_earlier_lessons(
+    arriving, deliver, warehouse, models_of
+):
+    lessons, payments = arriving("raw_lessons"), [payment(1, 7, -26), payment(2, 8, -57)]
+
+    def restart(*added: tuple, as_of) -> StreamingJob:
+        models = models_of([*payments, *added], as_of=as_of)
+        return monitors.track_realised_breakage(lessons, models.cycles, warehouse, models.settings)
+
+    deliver(restart(as_of=TODAY), raw_lessons=[lesson(1, 7, -20, "4"), lesson(2, 9, -50, "6")])
+    assert rows_of(warehouse.read("live_realised_breakage")) == [(day(-30), 1, 80, 0)]
+
+    deliver(restart(payment(3, 9, -57), as_of=day(1)), raw_lessons=[lesson(3, 7, 1)])
+    assert rows_of(warehouse.read("live_realised_breakage")) == [
+        (day(-30), 2, 100, 0),
+        (day(1), 1, 30, 0),
+    ]
+
+
+def test_a_payment_added_between_runs_is_alerted_for_its_earlier_lessons(
+    arriving, deliver, warehouse, models_of
+):
+    lessons, known = arriving("raw_lessons"), payment(1, 7, -20, 4)
+
+    def restart(*payments: tuple) -> StreamingJob:
+        return monitors.alert_overbooking(lessons, models_of(payments).cycles, warehouse, DEFAULTS)
+
+    deliver(restart(known), raw_lessons=[lesson(1, 7, -10, "5"), lesson(2, 8, -10, "7")])
+    restart(known, payment(2, 8, -20, 6)).start().awaitTermination()
+
+    alerts = rows_of(warehouse.read("overbooking_alerts"), "payment_id", "hours_at_alert")
+    assert alerts == [(1, 5), (2, 7)]
+
+
+def test_a_fresh_checkpoint_is_refused_instead_of_losing_rows(arriving, deliver, warehouse):
+    job = ingest.ingest_lessons(arriving("raw_lessons"), warehouse)
+    deliver(job, raw_lessons=[lesson(1, 7, 0)])
+
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        replace(job, name="elsewhere").start().awaitTermination()
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse, tmp_path):
+    for number in range(3):
+        write_rows(tmp_path / f"raw_lessons.parquet/{number}", "raw_lessons", [lesson(number, 7, 0)])
+    lessons = stream_raw(spark, str(tmp_path), "raw_lessons", batch_bytes=1)
+
+    ingest.ingest_lessons(lessons, warehouse).start().awaitTermination()
+
+    assert warehouse.table("live_lessons").version == warehouse.read("live_lessons").count() == 3
+
+
 def test_usage_follows_a_payment_whose_first_version_arrives_last(arriving, deliver, warehouse):
     both = arriving("raw_payments"), arriving("raw_lessons")
     job = usage.track_cycle_usage(*both, warehouse, DEFAULTS)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from unspent.operators.merge import RepeatedKeyError, merge
 from unspent.sources.scratch import materialise, shared_folder, temporary
-from unspent.sources.table import ByDate, Table
+from unspent.sources.table import Batch, ByDate, Table
+from unspent.sources.versions import Versioned
 
 JANUARY, FEBRUARY, MARCH = (date(2026, month, 15) for month in (1, 2, 3))
 
@@ -104,21 +105,57 @@ def test_the_slower_of_two_writers_is_refused(table, reopen, rows):
 
 def test_a_replayed_batch_is_not_appended_twice(table, reopen, rows):
     for batch_id in (0, 0, 1, 1):
-        reopen().append(rows((4 + batch_id, MARCH, 0, "d")), batch_id=batch_id)
+        reopen().append(rows((4 + batch_id, MARCH, 0, "d")), batch=Batch("first", batch_id))
 
     assert reopen().read().count() == 5
 
 
+def test_batches_of_another_stream_are_refused(table, reopen, rows):
+    table.append(rows((4, MARCH, 0, "d")), batch=Batch("first", 5))
+
+    with pytest.raises(ValueError, match="another checkpoint"):
+        reopen().append(rows((5, MARCH, 0, "e")), batch=Batch("second", 0))
+
+
+def test_changes_name_only_what_a_reader_has_not_seen(table, reopen, rows):
+    table.append(rows((4, JANUARY, 0, "d"), (5, MARCH, 0, "e")), notes={"seen": 1})
+    merge(table, rows((2, FEBRUARY, 21, "b")), ["id"])
+
+    rewritten, extended, new_rows = reopen().changes_since(1)
+
+    assert (rewritten, extended) == ({"2026-02-01"}, {"2026-01-01", "2026-03-01"})
+    assert rows_of(new_rows, "id") == [(2,), (3,), (4,), (5,)]
+    assert reopen().notes == {"seen": 1}
+
+
+@pytest.mark.parametrize(("size", "folds_all"), [(100_000, False), (200, True)])
+def test_upserts_write_their_own_rows_and_are_folded_now_and_then(spark, tmp_path, size, folds_all):
+    versioned = Versioned("id", ("edit",))
+    table, written = Table(spark, str(tmp_path), versioned.layout), []
+    versioned.upsert(table, spark.range(0, size, numPartitions=1).withColumn("edit", F.lit(0)))
+    first_files = set(table.read().inputFiles())
+
+    for edit in range(1, 16):
+        edits = spark.range(0, size, size // 100, numPartitions=1).withColumn("edit", F.lit(edit))
+        versioned.upsert(table, edits, audit=lambda rows: written.append(rows.count()))
+
+    assert written == [100] * 15
+    assert first_files.isdisjoint(table.read().inputFiles()) == folds_all
+    assert table.read().count() == (size if folds_all else size + 100)
+    current = versioned.current(table.read()).groupBy("edit").count()
+    assert rows_of(current) == [(0, size - 100), (15, 100)]
+
+
 def test_compaction_gathers_only_scattered_partitions_and_remembers_batches(table, reopen, rows):
     for batch_id in range(3):
-        table.append(rows((4 + batch_id, MARCH, 0, "d")), batch_id=batch_id)
+        table.append(rows((4 + batch_id, MARCH, 0, "d")), batch=Batch("first", batch_id))
     before, older_files = rows_of(table.read()), table.read_between(JANUARY, FEBRUARY).inputFiles()
 
     table.compact(most_writes=2)
 
     assert rows_of(reopen().read()) == before
     assert len(set(reopen().read().inputFiles()) - set(older_files)) == 1
-    assert reopen().has_batch(2)
+    assert reopen().has_batch(Batch("first", 2))
 
 
 def test_other_columns_need_a_full_overwrite(table):

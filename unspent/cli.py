@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unspent import queries
 from unspent.models.graph import Models
-from unspent.plans import build, load, maintenance, publish, repairs, tables
+from unspent.plans import build, journal, load, maintenance, publish, repairs, summary, tables
 from unspent.plans.checks import CheckReport
 from unspent.session import start_session
 from unspent.settings import DEFAULTS, Settings
@@ -24,14 +24,16 @@ from unspent.streaming.jobs import Streams
 JOBS: dict[str, Callable[[Models, Warehouse], object]] = {
     "publish-dashboard": publish.publish_dashboard,
     "expire-snapshots": maintenance.expire_snapshots,
-    "restate-snapshots": repairs.restate_retained_snapshots,
+    "restate-snapshots": repairs.restate_snapshots,
     "restate-payments": repairs.restate_payments,
     "rebuild-clustered": maintenance.rebuild_clustered,
     "rebuild-as-reported": repairs.rebuild_as_reported,
     "quarantine-rejects": load.quarantine_rejects,
     "write-student-history": tables.write_student_history,
     "write-lesson-fact": tables.write_lesson_fact,
-    "write-daily-summary": tables.write_daily_summary,
+    "refresh-summary": summary.refresh_summary,
+    "post-revenue": journal.post_revenue,
+    "list-failures": build.list_failures,
     "merge-payment-cycles": tables.merge_payment_cycles,
     "merge-payment-attributes": tables.merge_payment_attributes,
     "merge-changed-students": tables.merge_changed_students,
@@ -75,7 +77,7 @@ def _check(spark: SparkSession, args: Namespace) -> CheckReport:
 
 def _refresh(spark: SparkSession, args: Namespace) -> CheckReport:
     """Do the daily run for the as-of date."""
-    return build.refresh(*_open(spark, args))
+    return build.refresh(*_open(spark, args), stored_cycles=args.stored_cycles)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -85,13 +87,13 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Append CSV files to the warehouse's raw tables as they arrive, each once."""
-    job = ingest.land_csv(csv.stream_lines(spark, args.csv), Warehouse(spark, args.warehouse))
-    job.start(args.every).awaitTermination()
+    lines = csv.stream_lines(spark, args.csv, args.batch_bytes)
+    ingest.land_csv(lines, Warehouse(spark, args.warehouse)).start(args.every).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the Parquet files that arrive in the raw folders."""
-    streams = Streams(args.raw, Warehouse(spark, args.warehouse), _settings(args))
+    streams = Streams(args.raw, Warehouse(spark, args.warehouse), _settings(args), args.batch_bytes)
     STREAMS[args.stream](streams).start(args.every).awaitTermination()
 
 
@@ -150,6 +152,7 @@ def _parser() -> ArgumentParser:
     any_raw = _option("--raw", help=_OPTIONAL_RAW_HELP)
     layered = _option("--layers", nargs="+", choices=build.LAYERS, default=build.ALL_LAYERS)
     live = _option("--every", help="keep running, with a batch every e.g. '5 minutes'")
+    live.add_argument("--batch-bytes", type=int, help="about how much input one batch may take")
     output = _option("--output", help="write all rows to this new folder instead of showing some")
 
     parser = ArgumentParser(prog="unspent", description="Breakage analytics on Spark.")
@@ -170,7 +173,9 @@ def _parser() -> ArgumentParser:
     source.add_argument("--csv", help="a folder of CSV exports to load first")
     source.add_argument("--raw", help=_OPTIONAL_RAW_HELP)
     command(_check, stored, any_raw, layered, settings)
-    command(_refresh, stored, any_raw, settings)
+    command(_refresh, stored, any_raw, settings).add_argument(
+        "--stored-cycles", action="store_true", help="keep the cycles as a table that feeds the facts"
+    )
     _choose(command(_run, stored, any_raw, settings), "job", JOBS)
     command(_land, stored, live).add_argument("--csv", required=True, help="the landing folder")
     _choose(command(_stream, stored, raw, live, settings), "stream", STREAMS)

@@ -13,6 +13,7 @@ from unspent.functions.dates import on_or_after
 from unspent.models import facts, rates, staging, usage
 from unspent.models.cycles import PAYMENT_CYCLE_COLUMNS, cycle_dates, with_history
 from unspent.models.students import lifecycle, student_dimension
+from unspent.operators.lookup import narrow_to
 from unspent.settings import DEFAULTS, Settings
 from unspent.sources.raw import read_raw
 from unspent.sources.scratch import materialise
@@ -42,6 +43,13 @@ class Models:
             replace(self.settings, as_of=run_date),
         )
 
+    def of_students(self, rows: DataFrame) -> "Models":
+        """The models narrowed, before any shuffle, to the students in some rows and a few others.
+
+        A student who is in them has their whole history there.
+        """
+        return _SomeStudents(self, rows.select("student_id"))
+
     @cached_property
     def stg_students(self) -> DataFrame:
         """Usable student rows, repeats included."""
@@ -97,19 +105,30 @@ class Models:
         """The published columns of :attr:`profiled_cycles`, which both facts are built on."""
         return self.profiled_cycles.selectExpr(*PAYMENT_CYCLE_COLUMNS)
 
-    def used(self, cycles: DataFrame, since: date = date.min) -> DataFrame:
+    def profiled_since(self, since: date) -> DataFrame:
+        """The :attr:`profiled_cycles` from a date on. Only their students' histories are numbered."""
+        if since == date.min:
+            return self.profiled_cycles
+        active = self.of_students(self.stg_payments.where(on_or_after("payment_date", since)))
+        return active.profiled_cycles.where(on_or_after("cycle_start", since))
+
+    def used(self, cycles: DataFrame, since: date = date.min, **delivered_before: date) -> DataFrame:
         """Add usage to some of these models' cycles.
 
         With ``since``, only cycles that start on or after it are kept, and earlier lessons are
-        dropped as they are read.
+        dropped as they are read. Each further argument adds a column of its name, with the
+        hundredths of an hour that were delivered before its date.
         """
+        flags = [(F.col("load_date") < day).alias(name) for name, day in delivered_before.items()]
+        sums = [F.expr(f"sum(IF({name}, hundredths, 0)) AS {name}") for name in delivered_before]
+        days = usage.lesson_days(self.stg_lessons, *flags)
         # Repeated payments can only add unused dates, so matching need not wait for their removal.
-        windows, days = cycle_dates(self.stg_payments, self.settings), self.lesson_days
+        windows = cycle_dates(self.stg_payments, self.settings)
         if since > date.min:
             recent = on_or_after("cycle_start", since)
             cycles, windows = cycles.where(recent), windows.where(recent)
             days = days.where(on_or_after("booking_date", since))
-        booked = usage.cycle_usage(windows, days, self.settings)
+        booked = usage.cycle_usage(windows, days, self.settings, *sums)
         return usage.with_usage(cycles, booked, self.settings)
 
     def settled(self, cycles: DataFrame, since: date = date.min) -> DataFrame:
@@ -135,3 +154,15 @@ class Models:
         used = materialise(self.used(self.cycles).selectExpr(*facts.FORMULA_INPUTS, *also))
         used = used.withColumns(booking_state())
         return rates.with_rates(used, rates.rate_totals(used), self.settings)
+
+
+class _SomeStudents(Models):
+    def __init__(self, everyone: Models, ids: DataFrame) -> None:
+        super().__init__(lambda table: narrow_to(everyone.raw(table), ids), everyone.settings)
+        self._everyone, self._ids = everyone, ids
+
+    @cached_property
+    def payments(self) -> DataFrame:
+        # Another version of their payment may name another student, and be the one that counts.
+        versions = narrow_to(self._everyone.stg_payments, self.stg_payments.select("payment_id"))
+        return narrow_to(staging.unique_payments(versions), self._ids)

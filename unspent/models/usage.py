@@ -55,7 +55,7 @@ def or_nothing_booked(running: str, settings: Settings) -> Column:
     return F.expr(f"coalesce({running}, array_repeat(0L, {settings.cycle_days}))")
 
 
-def cycle_usage(cycles: DataFrame, days: DataFrame, settings: Settings) -> DataFrame:
+def cycle_usage(cycles: DataFrame, days: DataFrame, settings: Settings, *more: Column) -> DataFrame:
     """The measures that :func:`with_usage` needs. Spark computes only those a query uses."""
     return over_cycle(
         cycles,
@@ -65,6 +65,7 @@ def cycle_usage(cycles: DataFrame, days: DataFrame, settings: Settings) -> DataF
         F.expr("sum(lessons) AS lessons_count"),
         F.expr("max(booking_date) AS last_booking_date"),
         running_hundredths(settings).alias("hundredths_by_day"),
+        *more,
         per=STUDENT_HOUR,
     )
 

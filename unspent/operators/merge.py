@@ -42,7 +42,7 @@ def merge(
     update: Collection[str] | None = None,
     *,
     matches_since: date | None = None,
-    batch_id: int | None = None,
+    **options,
 ) -> None:
     """Apply :func:`upsert` to a table in one commit, creating the table if need be.
 
@@ -51,11 +51,11 @@ def merge(
 
     Args:
         matches_since: The caller's guarantee that no stored row dated earlier can match.
-        batch_id: The micro-batch that the commit is recorded under.
+        options: Those of :meth:`Table.replace`.
     """
     touched = _matched_partitions(table, source, list(keys), matches_since)
     merged = upsert(table.read(touched), source, keys, update) if touched else source
-    table.replace(touched, merged, batch_id=batch_id)
+    table.replace(touched, merged, **options)
 
 
 def _matched_partitions(

@@ -3,15 +3,22 @@
 from collections.abc import Collection
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unspent.functions.numbers import total, two_places
 from unspent.models.graph import Models
 from unspent.plans.checks import Checker, CheckReport
-from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, update_facts
+from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, refuse_earlier_run, update_facts
 from unspent.plans.load import load_csv
-from unspent.plans.tables import VIEWS, create_view, write_student_dimension
+from unspent.plans.rate_memory import forget_rates
+from unspent.plans.summary import SUMMARY, update_summary
+from unspent.plans.tables import (
+    VIEWS,
+    create_view,
+    update_facts_from_stored_cycles,
+    write_student_dimension,
+)
 from unspent.session import concurrently
 from unspent.settings import DEFAULTS, Settings
 from unspent.sources.csv import DATASETS
@@ -34,6 +41,7 @@ def build_from_csv(
 ) -> CheckReport:
     """Load the three CSV datasets into raw tables, then :func:`build` from those."""
     warehouse = Warehouse(spark, warehouse_folder)
+    forget_rates(warehouse)
     loads = [partial(load_csv, warehouse, csv_folder, name, settings.as_of) for name in DATASETS]
     concurrently(spark, *loads)
     return build(Models(warehouse.read, settings), warehouse, layers)
@@ -58,15 +66,30 @@ def check(
     return Checker(models, warehouse).run(_models_of(layers))
 
 
-def refresh(models: Models, warehouse: Warehouse) -> CheckReport:
-    """The daily run: replace the dimension, continue both facts, check, and log the totals.
+def list_failures(models: Models, warehouse: Warehouse) -> None:
+    """Run all checks, and replace ``failing_rows`` with the rows behind every failure."""
+    Checker(models, warehouse).store_failing_rows(check(models, warehouse))
 
-    Only rows delivered by the as-of date are seen, so a missed day can be run later with the same
-    result. Every step commits at once and can be repeated: after a stop, just run it again.
+
+def refresh(models: Models, warehouse: Warehouse, *, stored_cycles: bool = False) -> CheckReport:
+    """The daily run: replace the dimension, continue the facts and their summary, check, and log.
+
+    Only rows delivered by the as-of date are seen. Days must be run in order, and one before the
+    latest run is refused. Every step commits at once and can be repeated: after a stop, run it again.
+
+    Args:
+        stored_cycles: Keep the cycles as a table, and feed both facts from it.
     """
     today = models.settings.as_of
     models = models.on(today)
-    write_marts(models, warehouse, rebuild=False)
+    refuse_earlier_run(warehouse.table(PAYMENT_FACT), models.settings)
+    update = update_facts_from_stored_cycles if stored_cycles else update_facts
+    concurrently(
+        warehouse.spark,
+        partial(write_student_dimension, models, warehouse),
+        partial(update, models, warehouse),
+    )
+    update_summary(warehouse)
 
     log = warehouse.table("run_log")
     totals = _mart_totals(warehouse).select(F.lit(today).alias("run_date"), "*")
@@ -104,12 +127,15 @@ def _models_of(layers: Collection[str]) -> list[str]:
 
 
 def _mart_totals(warehouse: Warehouse) -> DataFrame:
-    def totals(name: str) -> DataFrame:
-        hours = two_places("NULL") if name == "dim_students" else total("hours_booked_so_far")
-        return warehouse.read(name).agg(
+    def totals(name: str, source: str, rows: str, hours: Column) -> DataFrame:
+        return warehouse.read(source).agg(
             F.lit(name).alias("table_name"),
-            F.expr("count(*) AS row_count"),
+            F.expr(f"coalesce(sum({rows}), 0) AS row_count"),
             hours.alias("booked_hours"),
         )
 
-    return reduce(DataFrame.union, map(totals, LAYERS["marts"]))
+    return (
+        totals("dim_students", "dim_students", "1", two_places("NULL"))
+        .union(totals(PAYMENT_FACT, PAYMENT_FACT, "1", total("hours_booked_so_far")))
+        .union(totals(DAILY_FACT, SUMMARY, "payments", total("hours_booked")))
+    )

@@ -2,6 +2,7 @@
 
 Results go to ``check_results``, the payments that break a rule to ``rule_violations``, and the
 compared totals to ``reconciliations``. Checking again on the same day replaces that day's rows.
+The daily fact is checked week by week, and ``snapshot_checks`` remembers the weeks that stay the same.
 """
 
 from collections.abc import Collection, Iterable
@@ -12,11 +13,20 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from unspent.models.graph import Models
-from unspent.plans.facts import PAYMENT_FACT
+from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT
+from unspent.plans.summary import SNAPSHOT_VERSION
 from unspent.plans.tables import VIEWS
 from unspent.quality import rules
-from unspent.quality.checks import RECONCILIATION, RULE, SCHEMA, count_failures
-from unspent.quality.schema_checks import SCHEMA_CHECKS
+from unspent.quality.checks import (
+    RECONCILIATION,
+    RULE,
+    SCHEMA,
+    Check,
+    as_amount,
+    count_failures,
+    failing_rows,
+)
+from unspent.quality.schema_checks import SCHEMA_CHECKS, row_id_of
 from unspent.sources.warehouse import Warehouse
 
 _STATUS = "IF(failures = 0, 'pass', IF(severity = 'warn', 'warn', 'fail')) AS status"
@@ -59,13 +69,10 @@ class Checker:
         self, names: Collection[str], kinds: Collection[str] = (SCHEMA, RULE, RECONCILIATION)
     ) -> CheckReport:
         """Run and store the checks of some kinds on the named models."""
-        all_rules = rules.business_rules(self.models.settings)
         results = []
         for name in names:
-            checks = [*SCHEMA_CHECKS[name], *(rule.as_check() for rule in all_rules.get(name, []))]
-            if wanted := [check for check in checks if check.kind in kinds]:
-                counted = count_failures(self._rows(name), wanted)
-                results.append(counted.selectExpr(f"'{name}' AS model", "*"))
+            if wanted := [check for check in self._checks(name) if check.kind in kinds]:
+                results.append(self._count(name, wanted).selectExpr(f"'{name}' AS model", "*"))
         if RECONCILIATION in kinds and PAYMENT_FACT in names:
             results.append(self._reconcile())
         if not results:
@@ -78,6 +85,64 @@ class Checker:
             self._store_violations(rule_results)
         return CheckReport(sorted(stored, key=str))
 
+    def store_failing_rows(self, report: CheckReport) -> None:
+        """Replace ``failing_rows`` with what is behind a report of all checks.
+
+        Only the checks that found something are run again.
+        """
+        findings = *report.failures, *report.warnings
+        failed = {(row.model, row.column_name or "", row.check_name) for row in findings}
+        today = self.models.settings.as_of
+        compared = self.warehouse.table("reconciliations").read_between(today, today)
+        found = [
+            compared.where("status = 'fail'").selectExpr(
+                f"'{PAYMENT_FACT}' AS model",
+                "CAST(NULL AS STRING) AS column_name",
+                "check_name",
+                "'error' AS severity",
+                "CAST(NULL AS BIGINT) AS row_id",
+                "CAST(NULL AS DATE) AS snapshot_date",
+                f"{as_amount('fact_total')} AS found_value",
+                f"{as_amount('staged_total')} AS limit_value",
+                "to_json(struct(fact_total, staged_total)) AS tested",
+            )
+        ]
+        for name in sorted({model for model, _, _ in failed}):
+            checks = [c for c in self._checks(name) if (name, c.column_name, c.check_name) in failed]
+            if checks:
+                rows = failing_rows(self._rows(name), checks, row_id_of(name))
+                found.append(rows.withColumn("model", F.lit(name)))
+        rows = _union(found).withColumn("run_date", F.lit(today))
+        self.warehouse.table("failing_rows").overwrite(rows)
+
+    def _checks(self, name: str) -> list[Check]:
+        own_rules = rules.business_rules(self.models.settings).get(name, [])
+        return [*SCHEMA_CHECKS[name], *(rule.as_check() for rule in own_rules)]
+
+    def _count(self, name: str, checks: list[Check]) -> DataFrame:
+        """Count a model's failures. Of the daily fact, only weeks that have changed are read."""
+        if name != DAILY_FACT:
+            return count_failures(self._rows(name), checks)
+        snapshots, weeks = self.warehouse.table(name), self.warehouse.table("snapshot_checks")
+        definitions = [check.failures for check in checks]
+        is_known = weeks.notes.get("checks") == definitions
+        changes = snapshots.changes_since(weeks.notes[SNAPSHOT_VERSION] if is_known else 0)
+        changed = changes.rewritten | changes.extended
+        if changed or not is_known:
+            week = F.expr(f"CAST({snapshots.layout.partition} AS STRING)")
+            rows = snapshots.read(changed.intersection(snapshots.partitions))
+            counted = count_failures(rows.withColumn("week", week), checks, by=["week"])
+            if is_known:
+                counted = counted.unionByName(weeks.read().where(~F.col("week").isin(*changed)))
+            notes = {SNAPSHOT_VERSION: snapshots.version, "checks": definitions}
+            weeks.overwrite(counted, notes=notes)
+        without_rows = count_failures(snapshots.read([]), checks)
+        return (
+            without_rows.unionByName(weeks.read().drop("week"))
+            .groupBy(*without_rows.drop("failures").columns)
+            .agg(F.sum("failures").alias("failures"))
+        )
+
     def _store_violations(self, results: list[Row]) -> None:
         """List the payments behind the results of rules. Only models with any are read again."""
         all_rules = rules.business_rules(self.models.settings)

@@ -7,7 +7,7 @@ its stored rows are never revised. Either step can be repeated, or stopped and s
 
 import logging
 from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date, timedelta
 from functools import partial
 
@@ -18,6 +18,7 @@ from unspent.functions.dates import on_or_after
 from unspent.models import facts, rates
 from unspent.models.graph import Models
 from unspent.operators.merge import merge
+from unspent.plans.rate_memory import RateMemory
 from unspent.session import concurrently
 from unspent.settings import Settings
 from unspent.sources.scratch import temporary
@@ -28,6 +29,10 @@ PAYMENT_FACT = "fct_payments"
 DAILY_FACT = "fct_breakage_daily"
 SNAPSHOT_KEY = ("payment_id", "snapshot_date")
 
+# The note in which the daily fact records the first date that has survived every expiry.
+EXPIRED_BEFORE = "expired_before"
+NONE_EXPIRED = {EXPIRED_BEFORE: str(date.min)}
+
 # What a merge updates in a stored row. Everything else stays as it was inserted: the student's
 # segment and lifecycle, the historical rates and the overbooked flag.
 SNAPSHOT_UPDATES = """
@@ -44,8 +49,6 @@ PAYMENT_UPDATES = [
     "last_booking_date",
 ]
 
-_RATE_TOTALS = "rate_totals"
-
 # Their snapshots take about a gigabyte of memory if a task has to sort them into partitions.
 _CYCLES_PER_TASK = 100_000
 
@@ -74,7 +77,9 @@ def update_facts(
     if PAYMENT_FACT in names:
         table = warehouse.table(PAYMENT_FACT)
         since = settings.lookback_start if table.exists and not rebuild else date.min
-        _warn_if_runs_were_missed(warehouse, settings, since)
+        if since > date.min:
+            refuse_earlier_run(table, settings)
+            _warn_if_runs_were_missed(table, settings)
         starts.append(since)
         writers.append(partial(_store_payments, table, settings, since, payment_updates))
     if DAILY_FACT in names:
@@ -92,48 +97,57 @@ def update_facts(
 def fact_base(
     models: Models, warehouse: Warehouse, since: date = date.min, *, by_day: bool
 ) -> Iterator[DataFrame]:
-    """The payment cycles from ``since`` on, or from earlier, with student, usage and rates.
+    """The payment cycles from ``since`` on, with student, usage and rates.
 
-    Rates cover all closed cycles, but the table ``rate_totals`` remembers those that no delivery
-    has touched since the last run. So the lessons a run has to match depend on how late rows
-    arrive, not on how much history there is.
+    If no rate totals are remembered from an earlier run, it holds all cycles.
 
     Args:
         by_day: Include the day-by-day usage that snapshots need.
     """
-    settings = models.settings
-    totals = warehouse.table(_RATE_TOTALS)
-    if since > date.min:
-        since = min(since, _first_outdated_start(models, totals))
-    used = models.used(models.profiled_cycles, since).drop("payment_ts", "source_line")
-    with temporary(used if by_day else used.drop("hundredths_by_day")) as cycles:
-        current = rates.rate_totals(cycles)
-        if since > date.min:
-            remembered = totals.read().where(~F.expr(on_or_after("cycle_start", since)))
-            current = current.unionByName(remembered.drop("run_date"))
+    spark, memory = warehouse.spark, RateMemory(models, warehouse, since)
+    unused = ["payment_ts", "source_line", *([] if by_day else ["hundredths_by_day"])]
+    with ExitStack() as stack:
+        recent = temporary(memory.recent_cycles().drop(*unused))
+        cycles, late = concurrently(spark, partial(stack.enter_context, recent), memory.late_cycles)
         rated, _ = concurrently(
-            warehouse.spark,
-            partial(rates.with_rates, cycles, current, settings),
-            partial(totals.overwrite, current.withColumn("run_date", F.lit(settings.as_of))),
+            spark,
+            partial(rates.with_rates, cycles, memory.current(cycles, late), models.settings),
+            partial(memory.remember, cycles, late),
         )
         yield rated
 
 
+def refuse_earlier_run(table: Table, settings: Settings) -> None:
+    """Raise if a table of payments was written as of a later date, which a merge would undo."""
+    if settings.as_of < (written := table.noted_date("as_of")):
+        raise ValueError(
+            f"{table.path} is as of {written} and cannot go back to {settings.as_of};"
+            " restate its payments to make up for a missed day, or rebuild it"
+        )
+
+
 def with_run_dates(rows: DataFrame, settings: Settings) -> DataFrame:
     """Add the runs that inserted and last wrote a row, as they are for a new one."""
     return rows.withColumns(dict.fromkeys(["first_run", "last_run"], F.lit(settings.as_of)))
 
 
+def run_notes(settings: Settings) -> dict[str, str]:
+    """What a run that brings all open cycles up to date records with a table of payments."""
+    return dict.fromkeys(["as_of", "last_run"], str(settings.as_of))
+
+
 def merge_payments(
     table: Table, rows: DataFrame, settings: Settings, since: date, update: Collection[str]
 ) -> None:
     """Merge the rows of payments dated from ``since`` on. ``date.min`` replaces the table."""
     rows = with_run_dates(rows, settings)
+    notes = run_notes(settings)
     if since == date.min:
-        table.overwrite(rows)
+        table.overwrite(rows, notes=notes)
     else:
+        refuse_earlier_run(table, settings)
         recent = rows.where(on_or_after("cycle_start", since))
-        merge(table, recent, ["payment_id"], [*update, "last_run"])
+        merge(table, recent, ["payment_id"], [*update, "last_run"], notes=notes)
 
 
 def by_start_date(base: DataFrame) -> DataFrame:
@@ -147,13 +161,9 @@ def by_start_date(base: DataFrame) -> DataFrame:
     return base.repartitionByRange(waves * cores, "cycle_start", "payment_id")
 
 
-def _warn_if_runs_were_missed(warehouse: Warehouse, settings: Settings, since: date) -> None:
-    # Each run replaces the rate totals with one partition that is named after its date.
-    runs = warehouse.table(_RATE_TOTALS).partitions
-    if not runs:
-        return
-    last_run = date.fromisoformat(runs[-1])
-    if settings.first_start_covering(last_run + timedelta(days=1)) < since:
+def _warn_if_runs_were_missed(table: Table, settings: Settings) -> None:
+    last_run = table.noted_date("last_run")
+    if settings.first_start_covering(last_run + timedelta(days=1)) < settings.lookback_start:
         _log.warning(
             "The look-back misses cycles that were still open in the run of %s."
             " They stay open in %s until its payments are restated.",
@@ -171,27 +181,7 @@ def _store_payments(
 def _store_snapshots(table: Table, settings: Settings, first_day: date, base: DataFrame) -> None:
     if first_day == date.min:
         days = facts.cycle_days(by_start_date(base), settings)
-        table.overwrite(facts.daily_fact(days, settings), clustered=True)
+        table.overwrite(facts.daily_fact(days, settings), clustered=True, notes=NONE_EXPIRED)
     elif first_day <= settings.as_of:
         rows = facts.daily_fact(facts.cycle_days(base, settings, first_day), settings)
         merge(table, rows, SNAPSHOT_KEY, SNAPSHOT_UPDATES, matches_since=first_day)
-
-
-def _first_outdated_start(models: Models, totals: Table) -> date:
-    """The earliest cycle start whose remembered totals can no longer be trusted."""
-    settings = models.settings
-    stored = totals.read().first() if totals.exists else None
-    if (
-        stored is None
-        or stored.run_date > settings.as_of
-        or (stored.cycle_end - stored.cycle_start).days != settings.last_day
-    ):
-        return date.min
-    payments = models.stg_payments.selectExpr("load_date", "payment_date AS start")
-    lessons = models.stg_lessons.selectExpr(
-        "load_date", f"date_sub(booking_date, {settings.last_day}) AS start"
-    )
-    # More rows may have landed on the day of the last run after it had finished.
-    delivered = payments.union(lessons).where(F.col("load_date") >= stored.run_date)
-    earliest = f"greatest(least(min(start), DATE '{date.max}'), DATE '{date.min}')"
-    return delivered.selectExpr(earliest).first()[0]

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from unspent.models import facts
 from unspent.models.graph import Models
-from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, fact_base, with_run_dates
+from unspent.plans.facts import (
+    DAILY_FACT,
+    EXPIRED_BEFORE,
+    PAYMENT_FACT,
+    fact_base,
+    run_notes,
+    with_run_dates,
+)
 from unspent.sources.table import Table
-from unspent.sources.warehouse import Warehouse
-
-_CLUSTER_BY = ("cycle_start", "cycle_status", "payment_id")
+from unspent.sources.warehouse import CLUSTER_BY, Warehouse
 
 
 def expire_snapshots(models: Models, warehouse: Warehouse) -> None:
@@ -27,21 +32,21 @@ def expire_snapshots(models: Models, warehouse: Warehouse) -> None:
     expired = table.partitions_between(date.min, last_expired)
     straddling = set(expired).intersection(table.partitions_between(first_kept, first_kept))
     kept = table.read(straddling).where(F.col("snapshot_date") >= first_kept)
-    table.replace(expired, kept, clustered=True)
+    table.replace(expired, kept, clustered=True, notes={EXPIRED_BEFORE: str(first_kept)})
 
 
 def rebuild_clustered(models: Models, warehouse: Warehouse) -> None:
     """Rebuild the payment fact with the layout of :func:`write_clustered`."""
     with fact_base(models, warehouse, by_day=False) as base:
         rows = with_run_dates(facts.payment_fact(base, models.settings), models.settings)
-        write_clustered(warehouse.table(PAYMENT_FACT), rows)
+        write_clustered(warehouse.table(PAYMENT_FACT), rows, notes=run_notes(models.settings))
 
 
-def write_clustered(table: Table, payments: DataFrame) -> None:
+def write_clustered(table: Table, payments: DataFrame, **options) -> None:
     """Replace a table of payments so that each file holds a narrow range of starts and statuses.
 
-    Readers then skip most files and row groups by their Parquet statistics. Passing the table's own
-    rows restores the layout after merges. Nothing is committed if a payment was lost or doubled.
+    Every write sorts its own files; this one also keeps their ranges apart, so that readers skip
+    whole files. Nothing is committed if a payment was lost or doubled.
     """
 
     def fingerprint(rows: DataFrame) -> Row:
@@ -51,5 +56,5 @@ def write_clustered(table: Table, payments: DataFrame) -> None:
         if fingerprint(written) != fingerprint(payments):
             raise RuntimeError(f"clustering {table.path} lost or doubled payments")
 
-    arranged = payments.repartitionByRange(*_CLUSTER_BY)
-    table.overwrite(arranged, clustered=True, sort_by=_CLUSTER_BY, audit=confirm)
+    arranged = payments.repartitionByRange(*CLUSTER_BY, "payment_id")
+    table.overwrite(arranged, clustered=True, audit=confirm, **options)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from unspent.models.graph import Models
 from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT
+from unspent.plans.summary import SUMMARY, update_summary
 from unspent.reports.dashboard import all_datasets
 from unspent.session import concurrently
 from unspent.sources.warehouse import Warehouse
@@ -20,7 +21,8 @@ from unspent.sources.warehouse import Warehouse
 def publish_dashboard(models: Models, warehouse: Warehouse) -> None:
     """Compute every dashboard dataset from the stored facts and release them together."""
     settings = models.settings
-    datasets = all_datasets(warehouse.read(PAYMENT_FACT), warehouse.read(DAILY_FACT), settings)
+    update_summary(warehouse)
+    datasets = all_datasets(*map(warehouse.read, (PAYMENT_FACT, DAILY_FACT, SUMMARY)), settings)
     release = f"{settings.as_of}-{uuid4().hex}"
     folder = _release(warehouse, release)
     writes = [partial(folder.table(name).overwrite, rows) for name, rows in datasets.items()]

@@ -4,21 +4,19 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from unspent.models.cycles import PAYMENT_CYCLE_COLUMNS
+from unspent.functions.dates import on_or_after
 from unspent.models.graph import Models
 from unspent.models.lessons import lesson_fact
 from unspent.models.staging import DELIVERY_COLUMNS
+from unspent.models.stored_cycles import STORED_CYCLE_COLUMNS, StoredCycleModels
 from unspent.models.students import attribute_history, current_attributes
-from unspent.operators.merge import merge
-from unspent.plans.facts import merge_payments
-from unspent.reports.dashboard import daily_summary
-from unspent.settings import Settings
+from unspent.operators.lookup import narrow_to
+from unspent.plans.facts import merge_payments, refuse_earlier_run, run_notes, update_facts
 from unspent.sources.raw import STUDENT_ATTRIBUTES
 from unspent.sources.scratch import temporary
 from unspent.sources.table import Table
-from unspent.sources.warehouse import Warehouse
+from unspent.sources.warehouse import VERSIONED, Warehouse
 
 VIEWS = ("stg_students", "stg_payments", "stg_lessons", "payment_cycles")
 
@@ -46,15 +44,15 @@ def write_lesson_fact(models: Models, warehouse: Warehouse) -> None:
     warehouse.table("fct_lessons").overwrite(lesson_fact(models.stg_lessons, models.cycles))
 
 
-def write_daily_summary(models: Models, warehouse: Warehouse) -> None:
-    """Replace ``agg_breakage_daily``. Snapshots are summed as they are generated, not stored."""
-    warehouse.table("agg_breakage_daily").overwrite(daily_summary(models.valued_days()))
-
-
 def merge_payment_cycles(models: Models, warehouse: Warehouse) -> None:
     """Keep ``payment_cycles`` as a table. Recent rows are replaced, numbered over all history."""
-    table = warehouse.table("payment_cycles")
-    _merge_recent(table, models.payment_cycles, models.settings, PAYMENT_CYCLE_COLUMNS)
+    _merge_recent(models, warehouse.table("payment_cycles"), STORED_CYCLE_COLUMNS)
+
+
+def update_facts_from_stored_cycles(models: Models, warehouse: Warehouse) -> None:
+    """Merge the table ``payment_cycles``, and bring both facts up to date from it."""
+    merge_payment_cycles(models, warehouse)
+    update_facts(StoredCycleModels(models, warehouse.read("payment_cycles")), warehouse)
 
 
 def merge_payment_attributes(models: Models, warehouse: Warehouse) -> None:
@@ -62,7 +60,7 @@ def merge_payment_attributes(models: Models, warehouse: Warehouse) -> None:
 
     ``fct_payments`` freezes the same columns; this table has them without matching any lessons.
     """
-    rows = models.profiled_cycles.select(
+    columns = [
         "payment_id",
         "student_id",
         "cycle_start",
@@ -72,39 +70,58 @@ def merge_payment_attributes(models: Models, warehouse: Warehouse) -> None:
         *STUDENT_ATTRIBUTES,
         "total_payments",
         "lifecycle_stage",
-    )
-    _merge_recent(warehouse.table("payment_attributes"), rows, models.settings, ["cycle_status"])
+    ]
+    _merge_recent(models, warehouse.table("payment_attributes"), columns, update=["cycle_status"])
 
 
 def merge_changed_students(models: Models, warehouse: Warehouse) -> None:
-    """Keep ``dim_students_current``, writing only the students that are new or really changed."""
-    table = warehouse.table("dim_students_current")
-    today = f"DATE '{models.settings.as_of}'"
-    students = current_attributes(models.students, models.stg_student_updates).selectExpr(
-        "*", f"{today} AS first_run", f"{today} AS changed_run"
-    )
-    if not table.exists:
-        table.overwrite(students.withColumn("rewrites", F.lit(0)))
-        return
+    """Keep ``dim_students_current``, writing only the students that are new or really changed.
+
+    Only students with a delivery since the last run are looked at.
+    """
+    name, settings = "dim_students_current", models.settings
+    table, versioned = warehouse.table(name), VERSIONED[name]
+    refuse_earlier_run(table, settings)
+    today = f"DATE '{settings.as_of}'"
     attributes = f"struct({', '.join(STUDENT_ATTRIBUTES)})"
-    stored = table.read().selectExpr("student_id", "rewrites", f"{attributes} AS stored")
-    changed = (
-        students.join(stored, "student_id", "left")
-        .where(f"stored IS DISTINCT FROM {attributes}")
-        .withColumn("rewrites", F.expr("coalesce(rewrites + 1, 0)"))
-        .drop("stored")
+    if table.exists:
+        delivered = (
+            models.raw("raw_students")
+            .unionByName(models.raw("raw_student_updates"), allowMissingColumns=True)
+            .where(on_or_after("load_date", table.noted_date("last_run")))
+            .select("student_id")
+        )
+        models = models.of_students(delivered)
+        stored = versioned.current(narrow_to(table.read(), delivered)).selectExpr(
+            "student_id", "first_run", "rewrites", f"{attributes} AS stored"
+        )
+        changed = (
+            current_attributes(models.students, models.stg_student_updates)
+            .join(stored, "student_id", "left")
+            .where(f"stored IS DISTINCT FROM {attributes}")
+        )
+    else:
+        changed = current_attributes(models.students, models.stg_student_updates).selectExpr(
+            "*", "NULL AS first_run", "CAST(NULL AS INT) AS rewrites"
+        )
+    rows = changed.selectExpr(
+        "student_id",
+        *STUDENT_ATTRIBUTES,
+        f"coalesce(first_run, {today}) AS first_run",
+        f"{today} AS changed_run",
+        "coalesce(rewrites + 1, 0) AS rewrites",
     )
-    with temporary(changed) as rows:
-        merge(table, rows, ["student_id"], [*STUDENT_ATTRIBUTES, "changed_run", "rewrites"])
+    versioned.upsert(table, rows, notes=run_notes(settings))
 
 
 def _merge_recent(
-    table: Table, cycles: DataFrame, settings: Settings, update: Collection[str]
+    models: Models, table: Table, columns: Collection[str], update: Collection[str] | None = None
 ) -> None:
     """Store all cycles on a first run; after that, merge those of the look-back window."""
+    settings, update = models.settings, update or columns
     if not table.exists:
-        merge_payments(table, cycles, settings, date.min, update)
+        merge_payments(table, models.profiled_cycles.select(*columns), settings, date.min, update)
         return
     since = settings.lookback_start
-    with temporary(cycles.where(F.col("cycle_start") >= since)) as recent:
+    with temporary(models.profiled_since(since).select(*columns)) as recent:
         merge_payments(table, recent, settings, since, update)

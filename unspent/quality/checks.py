@@ -1,6 +1,8 @@
-"""Counting what fails a model's checks. All of them share one pass over its rows."""
+"""Counting and listing what fails a model's checks. All of them share one pass over its rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ class Check:
         failures: A SQL aggregate that counts the failures within a group of rows.
         groups: The SQL expressions that rows must be grouped by; one check per model may set them.
         severity: ``error``, or ``warn`` if failures do not fail a run.
+        fails_when: The SQL condition that a failing row meets; empty for a check on repeated keys.
+        tested: The columns whose values explain a failure.
+        found: SQL for the amount that is wrong, if there is one.
+        limit: SQL for the amount that it is held against.
     """
 
     column_name: str
@@ -28,14 +34,27 @@ class Check:
     groups: tuple[str, ...] = ()
     kind: str = SCHEMA
     severity: str = "error"
+    fails_when: str = ""
+    tested: tuple[str, ...] = ()
+    found: str = "NULL"
+    limit: str = "NULL"
 
+    @classmethod
+    def of_rows(cls, column_name: str, check_name: str, fails_when: str, **details) -> "Check":
+        """A check that each row passes or fails on its own."""
+        failures = f"count_if({fails_when})"
+        return cls(column_name, check_name, failures, fails_when=fails_when, **details)
 
-def count_failures(rows: DataFrame, checks: list[Check]) -> DataFrame:
-    """One row that describes each check and gives its ``failures``, also without any rows."""
+
+def count_failures(rows: DataFrame, checks: list[Check], by: Sequence[str] = ()) -> DataFrame:
+    """One row that describes each check and gives its ``failures``, also without any rows.
+
+    With ``by``, there is such a row for each value of those columns.
+    """
     if sum(bool(check.groups) for check in checks) > 1:
         raise ValueError("only one check of a model can group its rows")
     groups = [F.expr(group) for check in checks for group in check.groups]
-    per_group = rows.groupBy(*groups).agg(
+    per_group = rows.groupBy(*by, *groups).agg(
         *[F.expr(f"{check.failures} AS failures_{n}") for n, check in enumerate(checks)]
     )
     results = (
@@ -44,5 +63,37 @@ def count_failures(rows: DataFrame, checks: list[Check]) -> DataFrame:
         f" coalesce(sum(failures_{n}), 0) AS failures)"
         for n, check in enumerate(checks)
     )
-    listed = per_group.selectExpr(f"inline(array({', '.join(results)}))")
+    summed = per_group.groupBy(*by).agg(F.expr(f"array({', '.join(results)}) AS results"))
+    listed = summed.selectExpr(*by, "inline(results)")
     return listed.withColumn("column_name", F.expr("nullif(column_name, '')"))
+
+
+def failing_rows(rows: DataFrame, checks: list[Check], row_id: str) -> DataFrame:
+    """One row for each failure that :func:`count_failures` counts, with the values tested as JSON."""
+    day = "snapshot_date" if "snapshot_date" in rows.columns else "CAST(NULL AS DATE)"
+
+    def describe(check: Check) -> str:
+        found = check.found if check.fails_when else "count"
+        return f"""struct(
+            nullif('{check.column_name}', '') AS column_name, '{check.check_name}' AS check_name,
+            '{check.severity}' AS severity, {row_id} AS row_id, {day} AS snapshot_date,
+            {as_amount(found)} AS found_value, {as_amount(check.limit)} AS limit_value,
+            to_json(struct({", ".join(check.tested)}), map('ignoreNullFields', 'false')) AS tested)"""
+
+    def repeats(check: Check) -> DataFrame:
+        # A single key fails once however often it repeats; a key and date, once per surplus row.
+        failures = "int(count - 1)" if len(check.tested) > 1 else "1"
+        counted = rows.dropna(subset=check.tested).groupBy(*check.tested).count().where("count > 1")
+        return counted.selectExpr(f"inline(array_repeat({describe(check)}, {failures}))")
+
+    found = [repeats(check) for check in checks if not check.fails_when]
+    if on_rows := [check for check in checks if check.fails_when]:
+        verdicts = ", ".join(f"IF({c.fails_when}, {describe(c)}, NULL)" for c in on_rows)
+        failing = rows.where(" OR ".join(f"({check.fails_when})" for check in on_rows))
+        found.append(failing.selectExpr(f"inline(array_compact(array({verdicts})))"))
+    return reduce(DataFrame.union, found)
+
+
+def as_amount(value: str) -> str:
+    """SQL for a tested value as a number; null if it is none, such as a date or a word."""
+    return f"try_cast(CAST({value} AS STRING) AS DECIMAL(24, 4))"

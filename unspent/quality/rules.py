@@ -1,5 +1,6 @@
 """Business rules on single payments, and reconciliation of totals between layers."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,42 +14,66 @@ from unspent.settings import Settings
 
 @dataclass(frozen=True)
 class Rule:
-    """A SQL condition that no payment should meet. Severity ``warn`` does not fail a run."""
+    """That no payment, among those that meet ``where``, has ``found`` in a relation to ``limit``.
+
+    All parts are SQL. Severity ``warn`` does not fail a run.
+    """
 
     name: str
-    broken_when: str
+    found: str
+    relation: str
+    limit: str
+    where: str = "true"
     severity: str = "error"
 
+    @property
+    def broken_when(self) -> str:
+        """The condition that a payment which breaks the rule meets."""
+        return f"{self.where} AND {self.found} {self.relation} {self.limit}"
+
     def as_check(self) -> Check:
-        """The check that counts the payments which break the rule."""
-        failures = f"count_if({self.broken_when})"
-        return Check("", self.name, failures, kind=RULE, severity=self.severity)
+        """The check that counts and lists the payments which break the rule."""
+        columns = re.findall(r"\b[a-z]+_\w+", self.broken_when)
+        return Check.of_rows(
+            "",
+            self.name,
+            self.broken_when,
+            kind=RULE,
+            severity=self.severity,
+            tested=tuple(dict.fromkeys(columns)),
+            found=self.found,
+            limit=self.limit,
+        )
 
 
 def business_rules(settings: Settings) -> dict[str, list[Rule]]:
     """The rules by the model they apply to."""
-    wrong_length = f"datediff(cycle_end, cycle_start) != {settings.last_day}"
+    length, last_day = "datediff(cycle_end, cycle_start)", str(settings.last_day)
     return {
         "payment_cycles": [
-            Rule("cycle_length", wrong_length),
-            Rule("cycle_ends_after_start", "cycle_end < cycle_start"),
+            Rule("cycle_length", length, "!=", last_day),
+            Rule("cycle_ends_after_start", length, "<", "0"),
         ],
         "fct_payments": [
-            Rule("fact_cycle_length", wrong_length),
-            Rule("closed_has_actual_breakage", f"{IS_CLOSED} AND actual_breakage_hours IS NULL"),
+            Rule("fact_cycle_length", length, "!=", last_day),
+            Rule("closed_has_actual_breakage", "actual_breakage_hours", "IS", "NULL", IS_CLOSED),
             Rule(
                 "hours_add_up_to_plan",
-                f"{IS_CLOSED} AND hours_booked_so_far <= hours_purchased"
-                " AND hours_booked_so_far + actual_breakage_hours != hours_purchased",
+                "hours_booked_so_far + actual_breakage_hours",
+                "!=",
+                "hours_purchased",
+                where=f"{IS_CLOSED} AND hours_booked_so_far <= hours_purchased",
             ),
-            Rule("breakage_not_exceed_plan", "breakage_hours > hours_purchased"),
+            Rule("breakage_not_exceed_plan", "breakage_hours", ">", "hours_purchased"),
             # Commission and breakage are rounded separately, which can add a cent.
             Rule(
                 "total_revenue_not_exceed_plan",
-                "commission_usd + breakage_usd > total_plan_value_usd + 0.01",
+                "commission_usd + breakage_usd",
+                "- 0.01 >",
+                "total_plan_value_usd",
             ),
             # The booking system does not enforce the plan's limit, so this is expected to occur.
-            Rule("no_overbooking", "hours_booked_so_far > hours_purchased", severity="warn"),
+            Rule("no_overbooking", "hours_booked_so_far", ">", "hours_purchased", severity="warn"),
         ],
     }
 

@@ -19,7 +19,7 @@ ESTIMATION_METHODS = (
 
 def holds(column: str, name: str, condition: str) -> Check:
     """Counts the rows for which ``<column> <condition>`` is false. Nulls pass."""
-    return Check(column, name, f"count_if(NOT ({column} {condition}))")
+    return Check.of_rows(column, name, f"NOT ({column} {condition})", tested=(column,), found=column)
 
 
 def not_null(*columns: str) -> list[Check]:
@@ -34,7 +34,7 @@ def accepted_values(column: str, values: Iterable[int | str]) -> Check:
 
 def unique(column: str) -> Check:
     """Counts the values found on more than one row."""
-    return Check(column, "unique", f"IF(count({column}) > 1, 1, 0)", groups=(column,))
+    return Check(column, "unique", f"IF(count({column}) > 1, 1, 0)", (column,), tested=(column,))
 
 
 def unique_per_day(key: str, day: str) -> Check:
@@ -45,7 +45,13 @@ def unique_per_day(key: str, day: str) -> Check:
     """
     dates = f"bit_or(shiftleft(1L, unix_date({day}) & 63))"
     repeats = f"count({day}) - bit_count({dates})"
-    return Check(f"{key},{day}", "unique", repeats, (key, f"shiftright(unix_date({day}), 6)"))
+    groups = key, f"shiftright(unix_date({day}), 6)"
+    return Check(f"{key},{day}", "unique", repeats, groups, tested=(key, day))
+
+
+def row_id_of(model: str) -> str:
+    """The column that names a model's rows."""
+    return next(check.tested[0] for check in SCHEMA_CHECKS[model] if check.check_name == "unique")
 
 
 SCHEMA_CHECKS = {

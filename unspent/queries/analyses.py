@@ -208,3 +208,11 @@ def audit_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     models = Models.read(spark, data_dir, settings)
     sample = approximate.stratified_sample(models.cycles)
     return approximate.audit_sheet(sample, models.stg_lessons, settings)
+
+
+def breakage_drivers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How much of the variation in breakage each trait of a plan or a student explains."""
+    models = Models.read(spark, data_dir, settings)
+    return segments.breakage_drivers(models.used(models.profiled_cycles))

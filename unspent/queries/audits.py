@@ -64,6 +64,28 @@ def checks_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     )
 
 
+def checks_failing_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build every model and list the rows behind each failed check, with the offending values."""
+    models, warehouse = Models.read(spark, data_dir, settings), Warehouse.scratch(spark)
+    build.write_marts(models, warehouse, rebuild=True)
+    build.list_failures(models, warehouse)
+    return warehouse.read("failing_rows").drop("tested", "run_date")
+
+
+def profile_raw_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Every column of the raw students, payments and lessons: nulls, range and commonest value."""
+    models = Models.read(spark, data_dir, settings)
+    profiles = (
+        source_audits.profile_columns(models.raw(table)).selectExpr(f"'{table}' AS table_name", "*")
+        for table in ("raw_students", "raw_payments", "raw_lessons")
+    )
+    return reduce(DataFrame.union, profiles)
+
+
 def staging_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quarantine the rows that staging drops, and account for every delivered row."""
     return quarantine_rejects(Models.read(spark, data_dir, settings), Warehouse.scratch(spark))

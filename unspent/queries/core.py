@@ -10,6 +10,7 @@ from unspent.models import facts, rates
 from unspent.models.graph import Models
 from unspent.plans import tables
 from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, update_facts
+from unspent.plans.summary import write_summary_from_raw
 from unspent.settings import DEFAULTS, Settings
 from unspent.sources.warehouse import Warehouse
 
@@ -178,7 +179,7 @@ def agg_breakage_daily(
 ) -> DataFrame:
     """Write and return the daily snapshots summed by date, status and plan size."""
     warehouse = Warehouse.scratch(spark)
-    tables.write_daily_summary(Models.read(spark, data_dir, settings), warehouse)
+    write_summary_from_raw(Models.read(spark, data_dir, settings), warehouse)
     return warehouse.read("agg_breakage_daily")
 
 

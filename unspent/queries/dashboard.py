@@ -4,11 +4,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from unspent.models.cycles import with_history, with_student
+from unspent.models.cycles import with_history
 from unspent.models.graph import Models
 from unspent.plans.build import write_marts
 from unspent.plans.publish import publish_dashboard, read_dashboard
-from unspent.reports import dashboard
+from unspent.reports import dashboard, segments
 from unspent.settings import DEFAULTS, Settings
 from unspent.sources.warehouse import Warehouse
 
@@ -69,8 +69,7 @@ def report_by_persona(
 ) -> DataFrame:
     """The breakage rate of each persona."""
     models = Models.read(spark, data_dir, settings)
-    cycles = with_student(models.cycles, models.students)
-    return dashboard.by_segment(models.settled(cycles), "persona")
+    return segments.by_attribute(models.settled(models.cycles), models.students, "persona")
 
 
 def dashboard_refresh(

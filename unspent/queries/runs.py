@@ -3,18 +3,21 @@
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from unspent.functions.numbers import total
+from unspent.functions.breakage import IS_CLOSED
+from unspent.functions.numbers import total, two_places
 from unspent.models.graph import Models
 from unspent.plans import maintenance, repairs, tables
 from unspent.plans.build import refresh
 from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, update_facts
+from unspent.plans.journal import post_revenue
+from unspent.plans.summary import SUMMARY, refresh_summary
 from unspent.settings import DEFAULTS, Settings
-from unspent.sources.warehouse import Warehouse
+from unspent.sources.warehouse import CLUSTER_BY, Warehouse
 
 # Schedules, as days before the as-of date.
 THREE_DAYS = (2, 1, 0)
@@ -71,6 +74,44 @@ def fct_breakage_daily_append(
     )
 
 
+def facts_from_stored_cycles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The stored cycles and the facts fed from them after three daily runs, by start and status."""
+    models = Models.read(spark, data_dir, settings)
+    warehouse = run_schedule(tables.update_facts_from_stored_cycles, spark, models, THREE_DAYS)
+
+    def totals(name: str) -> DataFrame:
+        hours = breakage = two_places("NULL")
+        if name != "payment_cycles":
+            hours = total("hours_booked_so_far")
+            breakage = F.when(F.expr(IS_CLOSED), total("actual_breakage_usd"))
+        return (
+            warehouse.read(name)
+            .groupBy(F.lit(name).alias("table_name"), *CLUSTER_BY)
+            .agg(
+                F.expr("count(*) AS row_count"),
+                hours.alias("booked_hours"),
+                breakage.alias("actual_breakage_usd"),
+            )
+        )
+
+    return reduce(DataFrame.union, map(totals, ("payment_cycles", PAYMENT_FACT, DAILY_FACT)))
+
+
+def summary_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stored daily summary after three runs, the last of which catches up on a missed day."""
+    models = Models.read(spark, data_dir, settings)
+    return run_schedule(refresh_summary, spark, models, ONE_DAY_MISSED).read(SUMMARY)
+
+
+def revenue_journal(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Post the revenue of closed cycles, with corrections for late lessons, and list the entries."""
+    warehouse = Warehouse.scratch(spark)
+    post_revenue(Models.read(spark, data_dir, settings), warehouse)
+    return warehouse.read("revenue_journal").drop("student_id")
+
+
 def attributes_at_insert(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,7 +1,3 @@
-WITH runs AS (
-    SELECT as_of, as_of AS loaded_by, 28 AS cycle_days
-    FROM unnest([DATE '2026-04-14', DATE '2026-04-15', DATE '2026-04-17']) AS dates(as_of)
-),
-$models, $appended_snapshots
+WITH $one_day_missed, $models, $appended_snapshots
 SELECT payment_id, snapshot_date, as_of AS run_date, so_far AS hours_booked_so_far, breakage_hours
 FROM appended

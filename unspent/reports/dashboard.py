@@ -12,7 +12,7 @@ from unspent.functions.numbers import mean, percent, total
 from unspent.operators.series import along_calendar, fill_days
 from unspent.settings import Settings
 
-LAST_CYCLE_BUCKET = 4
+CYCLE_BUCKET = "least(cycle_number, 4) AS cycle_bucket"
 
 
 def headline(payments: DataFrame) -> DataFrame:
@@ -45,11 +45,16 @@ def realised_daily(payments: DataFrame, settings: Settings) -> DataFrame:
 
 def outstanding_daily(snapshots: DataFrame, settings: Settings) -> DataFrame:
     """The open cycles on each reported date and the breakage then estimated for them."""
+    return outstanding_from_summary(snapshots.withColumn("payments", F.lit(1)), settings)
+
+
+def outstanding_from_summary(summary: DataFrame, settings: Settings) -> DataFrame:
+    """:func:`outstanding_daily` from the rows of :func:`daily_summary`."""
     per_date = (
-        snapshots.where(IS_OPEN)
+        summary.where(IS_OPEN)
         .where(F.col("snapshot_date") >= settings.report_start)
         .groupBy("snapshot_date")
-        .agg(F.expr("count(*) AS open_cycles"), total("breakage_usd").alias("estimated_usd"))
+        .agg(F.expr("sum(payments) AS open_cycles"), total("breakage_usd").alias("estimated_usd"))
     )
     return fill_days(per_date, "snapshot_date", settings.report_start, settings.as_of)
 
@@ -92,17 +97,17 @@ def by_segment(payments: DataFrame, segment: Column | str) -> DataFrame:
 
 def by_cycle_number(payments: DataFrame) -> DataFrame:
     """:func:`by_segment` for a student's first, second, third and all later cycles."""
-    return by_segment(payments, F.expr(f"least(cycle_number, {LAST_CYCLE_BUCKET}) AS cycle_bucket"))
+    return by_segment(payments, F.expr(CYCLE_BUCKET))
 
 
 def all_datasets(
-    payments: DataFrame, snapshots: DataFrame, settings: Settings
+    payments: DataFrame, snapshots: DataFrame, summary: DataFrame, settings: Settings
 ) -> dict[str, DataFrame]:
     """Everything the dashboard shows, by name."""
     return {
         "headline": headline(payments),
         "realised_daily": realised_daily(payments, settings),
-        "outstanding_daily": outstanding_daily(snapshots, settings),
+        "outstanding_daily": outstanding_from_summary(summary, settings),
         "convergence": convergence(snapshots),
         "by_plan": by_plan(payments),
         "by_student_type": by_segment(payments, "student_type"),

@@ -1,13 +1,17 @@
 """Schedules for finance: what has been earned, what is outstanding, and why it moved."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from unspent.functions.breakage import HAS_HOURS, IS_CLOSED, IS_OPEN, unbooked_usd
+from unspent.functions.breakage import HAS_HOURS, IS_CLOSED, IS_OPEN, commission_usd, unbooked_usd
 from unspent.functions.numbers import total, two_places
+from unspent.models.cycles import STUDENT_HOUR
+from unspent.models.usage import lesson_days, over_cycle
 from unspent.operators.series import along_calendar, fill_days, fill_months
 from unspent.settings import Settings
 
+WORTH_POSTING = "entry_type = 'recognition' OR commission_usd != 0 OR breakage_usd != 0"
+
 
 def recognised_revenue(payments: DataFrame) -> DataFrame:
     """Revenue by the month in which cycles close, with a running total. Estimates never count."""
@@ -21,6 +25,50 @@ def recognised_revenue(payments: DataFrame) -> DataFrame:
     )
 
 
+def journal_entries(cycles: DataFrame, lessons: DataFrame, settings: Settings) -> DataFrame:
+    """Each closed cycle's revenue as it was first known, and every change that late lessons made.
+
+    The ``recognition`` is dated when the cycle has closed and its payment has been delivered. Each
+    later delivery date that changes commission or breakage gives an ``adjustment`` by the change.
+    """
+    closed = cycles.where(IS_CLOSED)
+    booked = over_cycle(
+        closed,
+        lesson_days(lessons, "load_date"),
+        settings,
+        F.expr("sum(IF(load_date <= cycle_end, hundredths, 0)) AS on_time"),
+        F.expr("array_agg(IF(load_date > cycle_end, struct(load_date, hundredths), NULL)) AS late"),
+        per=STUDENT_HOUR,
+    )
+    first_known = "greatest(cycle_end, load_date)"
+    later_dates = f"array_distinct(filter(late.load_date, day -> day > {first_known}))"
+    postings = (
+        closed.join(booked, STUDENT_HOUR, "left")
+        .withColumn("late", F.expr("coalesce(late, array())"))
+        .withColumn("posting_date", F.expr(f"explode(array_append({later_dates}, {first_known}))"))
+    )
+
+    def amounts(day: str) -> tuple[Column, Column]:
+        add = f"(known, lesson) -> known + IF(lesson.load_date <= {day}, lesson.hundredths, 0)"
+        hundredths = f"aggregate(late, coalesce(on_time, 0), {add})"
+        return commission_usd(settings, hundredths), unbooked_usd(f"{hundredths} * 0.01")
+
+    is_first = F.expr(f"posting_date = {first_known}")
+    commission, breakage = (
+        (now - F.when(is_first, 0).otherwise(before)).cast("decimal(18,2)")
+        for now, before in zip(amounts("posting_date"), amounts("date_sub(posting_date, 1)"))
+    )
+    return postings.select(
+        "payment_id",
+        "posting_date",
+        F.col("cycle_end").alias("close_date"),
+        F.when(is_first, "recognition").otherwise("adjustment").alias("entry_type"),
+        commission.alias("commission_usd"),
+        breakage.alias("breakage_usd"),
+        "student_id",
+    ).where(WORTH_POSTING)
+
+
 def open_value_rollforward(cycles: DataFrame, settings: Settings) -> DataFrame:
     """The prepaid value of open cycles by month: opening, plus sold, minus closed, is closing."""
     movements = cycles.selectExpr(

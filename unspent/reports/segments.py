@@ -3,11 +3,62 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from unspent.functions.numbers import total
+from unspent.functions.breakage import HAS_HOURS, IS_CLOSED
+from unspent.functions.numbers import percent, total
 from unspent.models.staging import latest_updates
 from unspent.operators.ordered import previous, scan_in_order
 from unspent.operators.ranking import first_per_group
+from unspent.reports.dashboard import CYCLE_BUCKET
 from unspent.sources.raw import STUDENT_ATTRIBUTES
+from unspent.sources.scratch import materialise
+
+
+def by_attribute(settled: DataFrame, students: DataFrame, attribute: str) -> DataFrame:
+    """Breakage as a share of plan value for each value of one attribute, over closed cycles."""
+    return (
+        _per_student(settled)
+        .join(students, "student_id", "left")
+        .groupBy(attribute)
+        .agg(
+            F.sum("closed_cycles").alias("closed_cycles"),
+            total("breakage_usd").alias("breakage_usd"),
+            total("plan_value_usd").alias("plan_value_usd"),
+        )
+        .withColumn("breakage_rate_pct", percent("breakage_usd", "plan_value_usd"))
+    )
+
+
+def breakage_drivers(used_cycles: DataFrame) -> DataFrame:
+    """For each way to segment closed cycles, the share of the variance in breakage rate it explains.
+
+    Needs numbered cycles with their students. The share is null if all rates are equal. Null is a
+    segment like any other.
+    """
+    dimensions = ["hours_purchased", "student_type", "cycle_bucket", *STUDENT_ATTRIBUTES]
+    statistics = ["count", "avg", "var_pop", "min", "max"]
+    cycles = used_cycles.where(f"{IS_CLOSED} AND {HAS_HOURS}").selectExpr("*", CYCLE_BUCKET)
+    segments = materialise(
+        cycles.selectExpr(
+            "greatest(100D * hours_purchased - hundredths, 0) / (100D * hours_purchased) AS rate",
+            *(f"CAST({name} AS STRING) AS {name}" for name in dimensions),
+        )
+        .unpivot("rate", dimensions, "dimension", "segment")
+        .groupBy("dimension", "segment")
+        .agg(*(F.expr(f"{name}(rate) AS {name}") for name in statistics))
+    )
+    overall = segments.selectExpr("try_divide(sum(count * avg), sum(count))").scalar()
+    return (
+        segments.withColumn("deviation", F.col("avg") - overall)
+        .groupBy("dimension")
+        .agg(
+            F.expr("sum(count) AS cycles"),
+            F.expr("count(*) AS segments"),
+            F.expr("IF(count(*) = 1, 0, sum(count * deviation * deviation)) AS explained"),
+            F.expr("IF(min(min) = max(max), NULL, sum(count * var_pop)) AS unexplained"),
+        )
+        .withColumn("explained_share", F.expr("try_divide(explained, explained + unexplained)"))
+        .drop("explained", "unexplained")
+    )
 
 
 def segment_cube(settled: DataFrame, students: DataFrame) -> DataFrame:
@@ -17,15 +68,9 @@ def segment_cube(settled: DataFrame, students: DataFrame) -> DataFrame:
     A student belongs to one finest segment, so student counts add up like the other measures and
     only the finest segments, not the cycles, are multiplied by the cube.
     """
-    per_student = settled.groupBy("student_id").agg(
-        F.expr("count(*) AS closed_cycles"),
-        F.expr("1 AS students"),
-        total("breakage_usd").alias("breakage_usd"),
-        total("total_plan_value_usd").alias("plan_value_usd"),
-    )
     sums = [F.sum(name).alias(name) for name in ("closed_cycles", "students")]
     sums += [total(name).alias(name) for name in ("breakage_usd", "plan_value_usd")]
-    profiled = per_student.join(students, "student_id", "left")
+    profiled = _per_student(settled).join(students, "student_id", "left")
     finest = profiled.groupBy(*STUDENT_ATTRIBUTES).agg(*sums)
     return (
         finest.cube(*STUDENT_ATTRIBUTES)
@@ -70,3 +115,12 @@ def by_segment_when_paid(settled: DataFrame, students: DataFrame, updates: DataF
             F.expr("sum(IF(when_paid <=> today, 0, closed_cycles)) AS moved_cycles"),
         )
     )
+
+
+def _per_student(settled: DataFrame) -> DataFrame:
+    return settled.groupBy("student_id").agg(
+        F.expr("count(*) AS closed_cycles"),
+        F.expr("1 AS students"),
+        total("breakage_usd").alias("breakage_usd"),
+        total("total_plan_value_usd").alias("plan_value_usd"),
+    )

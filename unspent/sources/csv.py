@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from unspent.sources.raw import COLUMNS
+from unspent.sources.raw import COLUMNS, stream_reader
 
 DATASETS = ("students", "payments", "lessons")
 
@@ -32,9 +32,10 @@ def read_lines(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     return _lines(spark.read, folder, dataset)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """Like :func:`read_lines`, for the files of all datasets as they land in a folder."""
-    return reduce(DataFrame.union, (_lines(spark.readStream, folder, name) for name in DATASETS))
+    datasets = (_lines(stream_reader(spark, batch_bytes), folder, name) for name in DATASETS)
+    return reduce(DataFrame.union, datasets)
 
 
 def parse_lines(lines: DataFrame, dataset: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The raw tables as the source delivers them: typed, but without enforced keys or ranges."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 STUDENT_ATTRIBUTES = ("country_code", "acquisition_channel", "persona", "first_subject")
 
@@ -44,6 +45,14 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(f"{folder}/{table}.parquet")
 
 
-def stream_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def stream_raw(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None
+) -> DataFrame:
     """Follow the files that arrive in the folder ``<folder>/<table>.parquet``."""
-    return spark.readStream.schema(schema_of(table)).parquet(f"{folder}/{table}.parquet")
+    reader = stream_reader(spark, batch_bytes)
+    return reader.schema(schema_of(table)).parquet(f"{folder}/{table}.parquet")
+
+
+def stream_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    """A reader that works a backlog off in micro-batches of about ``batch_bytes``, if given."""
+    return spark.readStream.options(**({"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}))

@@ -7,9 +7,10 @@ replaces. So every write goes to a new folder under ``data``, and a small number
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date, timedelta
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +27,14 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ByDate:
-    """One partition per ``day``, ``week`` or ``month`` of a date column that is never null."""
+    """One partition per ``day``, ``week`` or ``month`` of a date column that is never null.
+
+    Every write sorts its files by ``sort_by``, so that readers can skip most row groups.
+    """
 
     column: str
     period: str
+    sort_by: tuple[str, ...] = ()
 
     @property
     def partition(self) -> str:
@@ -47,17 +52,35 @@ class ByValue:
     """One partition per value of an integer SQL expression; by default a single one."""
 
     partition: str = "0"
+    sort_by: tuple[str, ...] = ()
 
 
 UNPARTITIONED = ByValue()
 
 
+class Batch(NamedTuple):
+    """A micro-batch. Its ``number`` only has meaning within the checkpoint of one ``stream``."""
+
+    stream: str
+    number: int
+
+
+class Changes(NamedTuple):
+    """The partitions that lost rows, those that only gained some, and the rows not seen before."""
+
+    rewritten: set[str]
+    extended: set[str]
+    new_rows: DataFrame
+
+
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     schema: dict | None = None
     writes_by_partition: dict[str, list[str]] = field(default_factory=dict)
     last_batch_id: int = -1
+    stream: str | None = None
+    notes: dict[str, object] = field(default_factory=dict)
 
     @classmethod
     def latest(cls, table: Folder) -> "_Commit":
@@ -66,10 +89,17 @@ class _Commit:
                 return cls(**json.loads(table.read_text(f"commits/{group}/{names[-1]}")))
         return cls()
 
+    @classmethod
+    def at(cls, table: Folder, version: int) -> "_Commit":
+        return cls(**json.loads(table.read_text(cls._name(version)))) if version else cls()
+
     def save(self, table: Folder) -> None:
+        table.create(self._name(self.version), json.dumps(asdict(self)).encode())
+
+    @staticmethod
+    def _name(version: int) -> str:
         # Grouped by thousands, so that opening a table stays quick after years of micro-batches.
-        group, number = divmod(self.version, 1000)
-        table.create(f"commits/{group:09}/{number:03}.json", json.dumps(asdict(self)).encode())
+        return "commits/{:09}/{:03}.json".format(*divmod(version, 1000))
 
 
 class Table:
@@ -94,6 +124,25 @@ class Table:
         """Whether anything was ever committed, even no rows."""
         return self._commit.version > 0
 
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._commit.version
+
+    @property
+    def notes(self) -> Mapping[str, object]:
+        """What writers have recorded along with their rows, such as the date of their run."""
+        return self._commit.notes
+
+    def noted_date(self, name: str) -> date:
+        """A date among the :attr:`notes`, or ``date.min``."""
+        return date.fromisoformat(self.notes.get(name, date.min.isoformat()))
+
+    @property
+    def last_batch_number(self) -> int:
+        """The number of the last micro-batch that was committed, or -1."""
+        return self._commit.last_batch_id
+
     @property
     def partitions(self) -> list[str]:
         """The names of the partitions that hold rows, in order."""
@@ -111,16 +160,38 @@ class Table:
         wanted = {name for (name,) in names.selectExpr("CAST(name AS STRING)").collect()}
         return [name for name in self.partitions if name in wanted]
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a micro-batch was already committed, so that its replay must be skipped."""
-        return batch_id <= self._commit.last_batch_id
+    def has_batch(self, batch: Batch) -> bool:
+        """Whether a micro-batch was already committed, so that its replay must be skipped.
+
+        A stream with another checkpoint is refused: nothing tells which of its rows are new.
+        """
+        if self._commit.stream not in (None, batch.stream):
+            raise ValueError(
+                f"{self.path} was written by a stream with another checkpoint;"
+                " restore that checkpoint, or start again in a new warehouse"
+            )
+        return batch.number <= self._commit.last_batch_id
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        folders = self._folders(self.partitions if partitions is None else partitions)
-        return self.spark.read.schema(StructType.fromJson(self._commit.schema)).parquet(*folders)
+        names = self.partitions if partitions is None else partitions
+        return self._read_folders(self._folders(names))
+
+    def changes_since(self, version: int) -> Changes:
+        """What has happened after a version. All rows of a rewritten partition count as new."""
+        old = _Commit.at(self._folder, version).writes_by_partition
+        new = self._commit.writes_by_partition
+        rewritten = {name for name in old if not set(old[name]) <= set(new.get(name, []))}
+        unseen = [
+            (write, name)
+            for name in new
+            for write in new[name]
+            if name in rewritten or write not in old.get(name, [])
+        ]
+        rows = self._read_folders([self._folder_of(*entry) for entry in unseen])
+        return Changes(rewritten, {name for _, name in unseen} - rewritten, rows)
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The rows of a :class:`ByDate` table within a date range; other partitions stay closed."""
@@ -147,19 +218,19 @@ class Table:
         rows: DataFrame,
         *,
         clustered: bool = False,
-        sort_by: Sequence[str] = (),
-        batch_id: int | None = None,
+        batch: Batch | None = None,
+        notes: Mapping[str, object] | None = None,
         audit: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Drop some partitions and add rows, to any partition, in one commit.
 
         Args:
             clustered: Each task already holds few partitions, so the rows need no shuffle.
-            sort_by: The order of the rows within each file.
-            batch_id: The micro-batch to record. One that is already recorded is not written again.
+            batch: The micro-batch to record. One that is already recorded is not written again.
+            notes: JSON values to record. They stay until a later write gives new ones.
             audit: Sees the written rows before the commit, and can stop it by raising.
         """
-        if batch_id is not None and self.has_batch(batch_id):
+        if batch and self.has_batch(batch):
             return
         dropped = set(partitions)
         writes = {p: w for p, w in self._commit.writes_by_partition.items() if p not in dropped}
@@ -167,7 +238,7 @@ class Table:
             raise ValueError(f"the columns of {self.path} can only change in a full overwrite")
 
         write = uuid4().hex
-        written = self._write_files(rows, write, clustered, sort_by)
+        written = self._write_files(rows, write, clustered)
         if audit:
             folders = [self._folder_of(write, partition) for partition in written]
             audit(self.spark.read.schema(rows.schema).parquet(*folders))
@@ -176,7 +247,9 @@ class Table:
             version=self._commit.version + 1,
             schema=rows.schema.jsonValue(),
             writes_by_partition=writes | {p: [*writes.get(p, []), write] for p in written},
-            last_batch_id=self._commit.last_batch_id if batch_id is None else batch_id,
+            last_batch_id=batch.number if batch else self._commit.last_batch_id,
+            stream=batch.stream if batch else self._commit.stream,
+            notes={**self._commit.notes, **(notes or {})},
         )
         commit.save(self._folder)
         self._commit = commit
@@ -197,15 +270,16 @@ class Table:
         }
         return sorted(stored - set(self._folders(self.partitions)))
 
-    def _write_files(
-        self, rows: DataFrame, write: str, clustered: bool, sort_by: Sequence[str]
-    ) -> list[str]:
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(self._commit.schema)).parquet(*folders)
+
+    def _write_files(self, rows: DataFrame, write: str, clustered: bool) -> list[str]:
         rows = rows.withColumn(_PARTITION, F.expr(self.layout.partition))
         if not clustered and self.layout != UNPARTITIONED:
             # Unlike repartition, this splits a large partition over as many tasks as it needs.
             rows = rows.hint("rebalance", _PARTITION)
-        if sort_by:
-            rows = rows.sortWithinPartitions(_PARTITION, *sort_by)
+        if self.layout.sort_by:
+            rows = rows.sortWithinPartitions(_PARTITION, *self.layout.sort_by)
         rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/data/{write}")
         return self._partitions_of(write)
 

@@ -6,37 +6,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from unspent.sources.files import Folder
 from unspent.sources.scratch import new_folder
-from unspent.sources.table import UNPARTITIONED, ByDate, ByValue, Table
+from unspent.sources.table import UNPARTITIONED, ByDate, Table
+from unspent.sources.versions import Versioned
+
+CLUSTER_BY = ("cycle_start", "cycle_status")
+
+VERSIONED = {
+    "dim_students_current": Versioned("student_id", ("rewrites",)),
+    "live_students": Versioned("student_id", ("updated_ts", "update_id")),
+    "live_cycle_usage": Versioned("payment_id", ("batch_id",), sort_by=("cycle_start",)),
+}
 
 _BY_CYCLE_START = ByDate("cycle_start", "month")
 _BY_BOOKING_DATE = ByDate("booking_date", "month")
 _BY_LOAD_DATE = ByDate("load_date", "month")
 _BY_RUN = ByDate("run_date", "day")
-_BY_STUDENT = ByValue("pmod(xxhash64(student_id), 16)")
 
 # Tables that are not listed are only ever appended to or replaced whole.
 _LAYOUTS = {
     "raw_students": _BY_LOAD_DATE,
     "raw_payments": _BY_LOAD_DATE,
     "raw_lessons": _BY_LOAD_DATE,
-    "fct_payments": _BY_CYCLE_START,
-    "fct_breakage_daily": ByDate("snapshot_date", "week"),
+    "fct_payments": ByDate("cycle_start", "month", CLUSTER_BY),
+    "fct_breakage_daily": ByDate("snapshot_date", "week", CLUSTER_BY),
+    "revenue_journal": ByDate("posting_date", "month"),
     "fct_lessons": _BY_BOOKING_DATE,
     "payment_cycles": _BY_CYCLE_START,
     "payment_attributes": _BY_CYCLE_START,
-    "dim_students_current": _BY_STUDENT,
-    "rate_totals": _BY_RUN,
     "check_results": _BY_RUN,
     "rule_violations": _BY_RUN,
     "reconciliations": _BY_RUN,
     "run_log": _BY_RUN,
     "live_lessons": _BY_BOOKING_DATE,
-    "live_students": _BY_STUDENT,
-    "live_cycle_usage": _BY_CYCLE_START,
     "live_cycle_usage_ledger": _BY_BOOKING_DATE,
     "overbooking_alerts": _BY_CYCLE_START,
-    "overbooking_alerts_ledger": _BY_CYCLE_START,
-    "live_realised_breakage_ledger": _BY_CYCLE_START,
+    "overbooking_alerts_ledger": _BY_BOOKING_DATE,
+    "live_realised_breakage_ledger": _BY_BOOKING_DATE,
+    **{name: versioned.layout for name, versioned in VERSIONED.items()},
 }
 
 
@@ -58,7 +64,8 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
-        return self.table(name).read()
+        rows = self.table(name).read()
+        return VERSIONED[name].current(rows) if name in VERSIONED else rows
 
     def table_names(self) -> list[str]:
         """The names of the tables that exist."""

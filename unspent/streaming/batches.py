@@ -1,5 +1,6 @@
 """What the streaming jobs have in common."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from unspent.sources.table import Table
+from unspent.sources.files import Folder
+from unspent.sources.table import Batch, Table
 from unspent.sources.warehouse import Warehouse
 
 
@@ -19,7 +21,7 @@ class StreamingJob:
     name: str
     warehouse: Warehouse
     rows: DataFrame
-    apply_batch: Callable[[DataFrame, int], None]
+    apply_batch: Callable[[DataFrame, Batch], None]
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume where the job last stopped.
@@ -28,10 +30,17 @@ class StreamingJob:
             every: An interval such as ``"5 minutes"``. Without it the job ends once it has
                 processed everything that had arrived.
         """
+        checkpoint = f"{self.warehouse.path}/_progress/{self.name}"
+
+        def apply(rows: DataFrame, number: int) -> None:
+            # Spark gives each new checkpoint an id of its own.
+            metadata = json.loads(Folder(self.warehouse.spark, checkpoint).read_text("metadata"))
+            self.apply_batch(rows, Batch(metadata["id"], number))
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.rows.writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", f"{self.warehouse.path}/_progress/{self.name}")
+            self.rows.writeStream.foreachBatch(apply)
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
@@ -43,9 +52,9 @@ def date_span(rows: DataFrame, day: str) -> tuple[date, date]:
     return first or date.max, last or date.min
 
 
-def add_to_totals(table: Table, changes: DataFrame, keys: list[str], batch_id: int) -> None:
+def add_to_totals(table: Table, changes: DataFrame, keys: list[str], batch: Batch) -> None:
     """Add a batch's amounts to a small table of totals."""
     if table.exists:
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in changes.drop(*keys).dtypes]
         changes = table.read().unionByName(changes).groupBy(*keys).agg(*sums)
-    table.overwrite(changes, batch_id=batch_id)
+    table.overwrite(changes, batch=batch)

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.models.staging import latest_updates, stage_lessons, stage_student_updates
+from unspent.operators.lookup import narrow_to
 from unspent.session import concurrently
 from unspent.sources import csv
 from unspent.sources.raw import COLUMNS
 from unspent.sources.scratch import temporary
-from unspent.sources.warehouse import Warehouse
+from unspent.sources.table import Batch
+from unspent.sources.warehouse import VERSIONED, Warehouse
 from unspent.streaming.batches import StreamingJob
 
 _OUTCOMES = ("loaded", "malformed", "skipped")
@@ -27,8 +29,8 @@ def land_csv(lines: DataFrame, warehouse: Warehouse, load_date: date | None = No
     delivered = F.lit(load_date) if load_date else F.current_date()
     counts = [F.expr(f"count_if(outcome = '{name}') AS {name}_lines") for name in _OUTCOMES]
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        datasets = (csv.parse_lines(batch.where(f"dataset = '{d}'"), d) for d in csv.DATASETS)
+    def apply_batch(arrived: DataFrame, batch: Batch) -> None:
+        datasets = (csv.parse_lines(arrived.where(f"dataset = '{d}'"), d) for d in csv.DATASETS)
         combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), datasets)
         with temporary(combined) as parsed:
             outputs = {"load_log": parsed.groupBy("dataset", "source_line.file_name").agg(*counts)}
@@ -36,7 +38,7 @@ def land_csv(lines: DataFrame, warehouse: Warehouse, load_date: date | None = No
                 outputs[f"raw_{dataset}"] = csv.loaded_rows(parsed, dataset, delivered)
                 outputs[f"malformed_{dataset}"] = csv.malformed_lines(parsed, dataset)
             appends = [
-                partial(warehouse.table(name).append, rows, clustered=True, batch_id=batch_id)
+                partial(warehouse.table(name).append, rows, clustered=True, batch=batch)
                 for name, rows in outputs.items()
             ]
             concurrently(warehouse.spark, *appends)
@@ -53,16 +55,18 @@ def load_log(warehouse: Warehouse) -> DataFrame:
 def ingest_lessons(raw_lessons: DataFrame, warehouse: Warehouse) -> StreamingJob:
     """Append each distinct usable lesson to ``live_lessons`` once, however late a copy comes.
 
-    A copy has the date of its original, so only the stored months of a batch's dates are searched.
+    A copy has the date of its original, so only the stored months of a batch's dates are searched,
+    and of those only the rows with one of its ids are shuffled.
     """
     content = list(COLUMNS["raw_lessons"])
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(arrived: DataFrame, batch: Batch) -> None:
         table = warehouse.table("live_lessons")
-        new = batch.distinct()
-        if months := table.partitions_for(batch):
-            new = new.join(table.read(months), content, "left_anti")
-        table.append(new, batch_id=batch_id)
+        new = arrived.distinct()
+        if months := table.partitions_for(arrived):
+            stored = narrow_to(table.read(months), arrived.select("lesson_id"))
+            new = new.join(stored, content, "left_anti")
+        table.append(new, batch=batch)
 
     lessons = stage_lessons(raw_lessons).select(*content, "booking_date")
     return StreamingJob("ingest_lessons", warehouse, lessons, apply_batch)
@@ -71,14 +75,12 @@ def ingest_lessons(raw_lessons: DataFrame, warehouse: Warehouse) -> StreamingJob
 def upsert_students(raw_updates: DataFrame, warehouse: Warehouse) -> StreamingJob:
     """Keep each student's latest edit in ``live_students``; an older one never replaces it.
 
-    A batch's edits compete with the stored rows of their partitions, and the others stay closed.
+    A batch appends its edits without reading the table, whose readers take each student's latest.
     """
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(arrived: DataFrame, batch: Batch) -> None:
         table = warehouse.table("live_students")
-        touched = table.partitions_for(batch)
-        edits = batch.unionByName(table.read(touched)) if touched else batch
-        table.replace(touched, latest_updates(edits), batch_id=batch_id)
+        VERSIONED["live_students"].upsert(table, latest_updates(arrived), batch=batch)
 
     updates = stage_student_updates(raw_updates)
     return StreamingJob("upsert_students", warehouse, updates, apply_batch)

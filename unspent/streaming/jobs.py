@@ -20,6 +20,7 @@ class Streams:
     raw_folder: str
     warehouse: Warehouse
     settings: Settings = DEFAULTS
+    batch_bytes: int | None = None
 
     def lessons(self) -> StreamingJob:
         """Keep ``live_lessons``: every usable lesson, once."""
@@ -54,4 +55,4 @@ class Streams:
         return Models.read(self.warehouse.spark, self.raw_folder, self.settings)
 
     def _arriving(self, table: str) -> DataFrame:
-        return stream_raw(self.warehouse.spark, self.raw_folder, table)
+        return stream_raw(self.warehouse.spark, self.raw_folder, table, self.batch_bytes)

@@ -1,46 +1,59 @@
-"""Streams that hold arriving lessons against a fixed table of plans: alerts and realised breakage.
+"""Streams that hold arriving lessons against a table of plans: alerts and realised breakage.
 
-Each batch posts its hours per cycle to a ledger. A cycle's totals with and without the batch are
-read from there, so a batch that is replayed comes to the same result.
+The plans are fixed while a job runs, but payments are added and cycles close between its runs. So
+the job's table records a digest of the plans of each start date. When the job is made again, it
+first works the dates whose plans have changed out afresh from its ledger of lessons.
 """
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.breakage import HAS_HOURS, IS_CLOSED, unbooked_usd
-from unspent.functions.dates import within
 from unspent.functions.numbers import from_hundredths, total
-from unspent.models.cycles import STUDENT_DAY
-from unspent.models.staging import stage_lessons
-from unspent.models.usage import lesson_days, over_cycle
+from unspent.models.cycles import STUDENT_DAY, STUDENT_HOUR
+from unspent.models.staging import PAYMENT_CONTENT, stage_lessons
+from unspent.models.usage import over_cycle
 from unspent.settings import Settings
-from unspent.sources.table import Table
+from unspent.sources.table import Batch, Table
 from unspent.sources.warehouse import Warehouse
-from unspent.streaming.batches import StreamingJob, add_to_totals, date_span
+from unspent.streaming.batches import StreamingJob, add_to_totals
+from unspent.streaming.ledger import Ledger, Posted
+
+_HOURS = ("hours_before", "hours_after", "on_time_before", "on_time_after")
 
 
 def alert_overbooking(
     raw_lessons: DataFrame, cycles: DataFrame, warehouse: Warehouse, settings: Settings
 ) -> StreamingJob:
-    """Append to ``overbooking_alerts`` in the batch that takes a plan over its hours.
-
-    Booked hours only grow, so exactly one batch does that.
+    """Append to ``overbooking_alerts``, once per plan, as soon as it is known to be over its hours.
 
     Args:
-        cycles: A fixed table with one row per payment.
+        cycles: One row per payment.
     """
-    watched = cycles.where(HAS_HOURS)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger = warehouse.table("overbooking_alerts_ledger")
-        alerts = (
-            _post_hours(ledger, watched, batch, batch_id, settings)
-            .where("hours_before <= hours_purchased AND hours_after > hours_purchased")
-            .withColumnRenamed("hours_after", "hours_at_alert")
-            .select("payment_id", *STUDENT_DAY, "hours_purchased", "hours_at_alert")
-        )
-        warehouse.table("overbooking_alerts").append(alerts, batch_id=batch_id)
+    name, watched = "overbooking_alerts", cycles.where(HAS_HOURS)
 
+    def raise_alerts(table: Table, booked: DataFrame, first: date, last: date, **options) -> None:
+        alerts = booked.where("hours_after > hours_purchased").selectExpr(
+            "payment_id", *STUDENT_DAY, "hours_purchased", "hours_after AS hours_at_alert"
+        )
+        if table.partitions:
+            alerts = alerts.join(table.read_between(first, last), "payment_id", "left_anti")
+        table.append(alerts, **options)
+
+    def apply_batch(lessons: DataFrame, batch: Batch) -> None:
+        ledger = Ledger(warehouse.table(f"{name}_ledger"), settings)
+        posted = ledger.post(lessons, batch)
+        booked = _booked_by(batch, posted, watched, ledger)
+        raise_alerts(warehouse.table(name), booked, posted.first, posted.last, batch=batch)
+
+    table = warehouse.table(name)
+    starts, notes = _changed_starts(table, watched)
+    if starts or not table.exists:
+        ledger = Ledger(warehouse.table(f"{name}_ledger"), settings)
+        booked = _booked_so_far(table, starts, watched, ledger)
+        raise_alerts(table, booked, date.min, date.max, notes=notes)
     return StreamingJob("alert_overbooking", warehouse, stage_lessons(raw_lessons), apply_batch)
 
 
@@ -49,67 +62,83 @@ def track_realised_breakage(
 ) -> StreamingJob:
     """Keep the breakage of closed cycles per close date in ``live_realised_breakage``.
 
-    The table starts with every plan wholly unused, and each batch subtracts what its lessons use.
-    ``late_correction_usd`` is the part of that due to lessons delivered after the cycle closed.
+    Each batch subtracts what its lessons use. ``late_correction_usd`` is the part of that due to
+    lessons delivered after the cycle closed.
 
     Args:
-        cycles: A fixed table with one row per payment.
+        cycles: One row per payment.
     """
-    closed = cycles.where(IS_CLOSED)
+    name, closed = "live_realised_breakage", cycles.where(IS_CLOSED)
 
-    def per_close_date(rows: DataFrame, cycle: int, realised: Column, on_time: Column) -> DataFrame:
+    def per_close_date(booked: DataFrame, *, as_change: bool) -> DataFrame:
+        amounts = {
+            hours: unbooked_usd(f"{hours}_after") - int(as_change) * unbooked_usd(f"{hours}_before")
+            for hours in ("hours", "on_time")
+        }
         return (
-            rows.withColumns({"realised": realised, "on_time": on_time})
+            booked.withColumns({"realised": amounts["hours"], "if_on_time": amounts["on_time"]})
             .groupBy(F.col("cycle_end").alias("close_date"))
             .agg(
-                F.expr(f"sum({cycle}) AS closed_cycles"),
+                F.expr(f"count_if({not as_change}) AS closed_cycles"),
                 total("realised").alias("realised_usd"),
-                total("realised - on_time").alias("late_correction_usd"),
+                total("realised - if_on_time").alias("late_correction_usd"),
             )
         )
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger = warehouse.table("live_realised_breakage_ledger")
-        changes = per_close_date(
-            _post_hours(ledger, closed, batch, batch_id, settings),
-            cycle=0,
-            realised=unbooked_usd("hours_after") - unbooked_usd("hours_before"),
-            on_time=unbooked_usd("on_time_after") - unbooked_usd("on_time_before"),
-        )
-        add_to_totals(warehouse.table("live_realised_breakage"), changes, ["close_date"], batch_id)
-
-    table = warehouse.table("live_realised_breakage")
-    if not table.exists:
-        unused = unbooked_usd("0")
-        table.overwrite(per_close_date(closed, cycle=1, realised=unused, on_time=unused))
+    def apply_batch(lessons: DataFrame, batch: Batch) -> None:
+        ledger = Ledger(warehouse.table(f"{name}_ledger"), settings)
+        booked = _booked_by(batch, ledger.post(lessons, batch), closed, ledger)
+        changes = per_close_date(booked, as_change=True)
+        add_to_totals(warehouse.table(name), changes, ["close_date"], batch)
+
+    table = warehouse.table(name)
+    starts, notes = _changed_starts(table, closed)
+    if starts or not table.exists:
+        ledger = Ledger(warehouse.table(f"{name}_ledger"), settings)
+        rows = per_close_date(_booked_so_far(table, starts, closed, ledger), as_change=False)
+        if table.exists:
+            start = f"date_sub(close_date, {settings.last_day})"
+            rows = rows.union(table.read().where(_is_among(start, notes["plans"].keys() - starts)))
+        table.overwrite(rows, notes=notes)
     return StreamingJob("track_realised", warehouse, stage_lessons(raw_lessons), apply_batch)
 
 
-def _post_hours(
-    ledger: Table, cycles: DataFrame, lessons: DataFrame, batch_id: int, settings: Settings
-) -> DataFrame:
-    """Add a batch's hours to a ledger; return the cycles it books into, with their totals.
+def _changed_starts(table: Table, cycles: DataFrame) -> tuple[set[str], dict]:
+    """The start dates whose plans differ from those a table has seen, and the note to record."""
+    digest = F.bit_xor(F.xxhash64("payment_id", "cycle_end", *PAYMENT_CONTENT))
+    now = dict(cycles.groupBy(F.col("cycle_start").cast("string")).agg(digest).collect())
+    return {start for start, _ in now.items() ^ table.notes.get("plans", {}).items()}, {"plans": now}
 
-    ``hours_before`` and ``hours_after`` are without and with the batch. ``on_time_before`` and
-    ``on_time_after`` count only the lessons delivered by the end of the cycle.
-    """
-    first, last = date_span(lessons, "booking_date")
-    first = settings.first_start_covering(first)
-    nearby = cycles.where(within("cycle_start", first, last))
-    entries = over_cycle(
-        nearby,
-        lesson_days(lessons, "load_date"),
-        settings,
-        F.expr("sum(hundredths) AS hours"),
-        F.expr("sum(IF(load_date <= cycle_end, hundredths, 0)) AS on_time"),
-        F.expr(f"{batch_id}L AS batch_id"),
-    )
-    ledger.append(entries, batch_id=batch_id)
-
-    totals = [
-        from_hundredths(f"sum(IF(batch_id <= {through}, {measure}, 0))").alias(f"{measure}_{when}")
-        for measure in ("hours", "on_time")
-        for when, through in (("before", batch_id - 1), ("after", batch_id))
+
+def _booked_so_far(table: Table, starts: set[str], cycles: DataFrame, ledger: Ledger) -> DataFrame:
+    """The cycles of some start dates, with their hours as of the last batch that a table has."""
+    cycles = cycles.where(_is_among("cycle_start", starts))
+    if not starts or not ledger.table.exists:
+        return cycles.withColumns(dict.fromkeys(_HOURS, from_hundredths("0")))
+    days = ledger.days_of(cycles, date.fromisoformat(min(starts)), date.fromisoformat(max(starts)))
+    return _with_hours(cycles, days, table.last_batch_number, ledger.settings)
+
+
+def _booked_by(batch: Batch, posted: Posted, cycles: DataFrame, ledger: Ledger) -> DataFrame:
+    """The cycles that a batch books into, with their hours."""
+    days = ledger.days_of(posted.days, posted.first, posted.last)
+    booked = _with_hours(posted.nearby(cycles), days, batch.number, ledger.settings)
+    return booked.where("hours_after > hours_before")
+
+
+def _with_hours(cycles: DataFrame, days: DataFrame, number: int, settings: Settings) -> DataFrame:
+    """Add the hours ``before`` and ``after`` a batch: all, and those delivered by the cycle's end."""
+    counted = [
+        f"batch_id <= {through} AND {delivered}"
+        for delivered in ("true", "load_date <= cycle_end")
+        for through in (number - 1, number)
     ]
-    booked = ledger.read_between(first, last).groupBy(*STUDENT_DAY).agg(*totals)
-    return nearby.join(booked.where("hours_after > hours_before"), STUDENT_DAY)
+    sums = [F.expr(f"sum(IF({rows}, hundredths, 0)) AS {to}") for rows, to in zip(counted, _HOURS)]
+    booked = over_cycle(cycles, days, settings, *sums, per=STUDENT_HOUR)
+    hours = {name: from_hundredths(f"coalesce({name}, 0)") for name in _HOURS}
+    return cycles.join(booked, STUDENT_HOUR, "left").withColumns(hours)
+
+
+def _is_among(day: str, dates: set[str]) -> str:
+    listed = ", ".join(f"DATE '{one}'" for one in dates)
+    return f"{day} IN ({listed})" if dates else "false"

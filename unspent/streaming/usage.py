@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from unspent.functions.numbers import from_hundredths
 from unspent.models.cycles import STUDENT_DAY, cycle_dates
 from unspent.models.staging import PAYMENT_CONTENT, stage_lessons, stage_payments, unique_payments
-from unspent.models.usage import cycle_usage, lesson_days, over_cycle, with_usage
-from unspent.operators.merge import merge
+from unspent.models.usage import cycle_usage, lesson_days, with_usage
+from unspent.operators.lookup import narrow_to
 from unspent.settings import Settings
 from unspent.sources.scratch import temporary
-from unspent.sources.table import Table
-from unspent.sources.warehouse import Warehouse
+from unspent.sources.table import Batch
+from unspent.sources.warehouse import VERSIONED, Warehouse
 from unspent.streaming.batches import StreamingJob, add_to_totals, date_span
+from unspent.streaming.ledger import Ledger
 
 _PAYMENT = ["payment_id", *PAYMENT_CONTENT, "load_date"]
 _USAGE = ["cycle_start", "cycle_end", "hours_booked_so_far", "lessons_count", "hours_remaining"]
@@ -30,10 +31,10 @@ def count_bookings(
         students: A fixed table with one row per student.
     """
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(arrived: DataFrame, batch: Batch) -> None:
         table = warehouse.table("live_daily_bookings")
         totals = (
-            lesson_days(batch, F.expr("load_date > booking_date AS is_late"))
+            lesson_days(arrived, F.expr("load_date > booking_date AS is_late"))
             .join(students, "student_id", "left")
             .groupBy("booking_date", "country_code")
             .agg(
@@ -42,7 +43,7 @@ def count_bookings(
                 F.expr("sum(IF(is_late, lessons, 0)) AS late_lessons"),
             )
         )
-        add_to_totals(table, totals, ["booking_date", "country_code"], batch_id)
+        add_to_totals(table, totals, ["booking_date", "country_code"], batch)
 
     return StreamingJob("count_bookings", warehouse, stage_lessons(raw_lessons), apply_batch)
 
@@ -56,44 +57,24 @@ def track_cycle_usage(
     their payment. A batch recomputes only the payments it delivers and the cycles it books into.
     """
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(arrived: DataFrame, batch: Batch) -> None:
         table = warehouse.table("live_cycle_usage")
-        ledger = warehouse.table("live_cycle_usage_ledger")
-        lessons = batch.where("lesson_id IS NOT NULL")
-        entries = lesson_days(lessons).withColumn("batch_id", F.expr(f"{batch_id}L"))
-        ledger.append(entries, batch_id=batch_id)
+        ledger = Ledger(warehouse.table("live_cycle_usage_ledger"), settings)
+        posted = ledger.post(arrived.where("lesson_id IS NOT NULL"), batch)
 
-        versions = batch.where("payment_id IS NOT NULL").select(*_PAYMENT)
+        versions = arrived.where("payment_id IS NOT NULL").select(*_PAYMENT)
         if table.exists:
-            resent = table.read().join(versions.select("payment_id").distinct(), "payment_id")
-            booked_into = _booked_into(table, ledger, lessons, batch_id, settings)
-            versions = versions.unionByName(resent.unionByName(booked_into).select(*_PAYMENT))
+            booked_into = ledger.booked_into(table.read(), posted)
+            ids = versions.select("payment_id").union(booked_into.select("payment_id"))
+            stored = narrow_to(table.read(), ids).select(*_PAYMENT)
+            versions = versions.unionByName(stored)
 
-        with (
-            temporary(cycle_dates(unique_payments(versions), settings)) as changed,
-            temporary(_with_ledger_usage(changed, ledger, settings)) as rows,
-        ):
-            merge(table, rows, ["payment_id"], batch_id=batch_id)
+        with temporary(cycle_dates(unique_payments(versions), settings)) as changed:
+            days = ledger.days_of(changed, *date_span(changed, "cycle_start"))
+            used = with_usage(changed, cycle_usage(changed, days, settings), settings)
+            rows = used.selectExpr(*_PAYMENT, *_USAGE, f"{batch.number}L AS batch_id")
+            VERSIONED["live_cycle_usage"].upsert(table, rows, batch=batch)
 
     payments = stage_payments(raw_payments)
     both = payments.unionByName(stage_lessons(raw_lessons), allowMissingColumns=True)
     return StreamingJob("track_cycle_usage", warehouse, both, apply_batch)
-
-
-def _booked_into(
-    cycles: Table, ledger: Table, lessons: DataFrame, batch_id: int, settings: Settings
-) -> DataFrame:
-    """The stored cycles that contain one of a batch's lessons."""
-    first, last = date_span(lessons, "booking_date")
-    nearby = cycles.read_between(settings.first_start_covering(first), last)
-    new_days = ledger.read_between(first, last).where(f"batch_id = {batch_id}")
-    hit = over_cycle(nearby, new_days, settings, F.count("*"))
-    return nearby.join(hit, STUDENT_DAY, "left_semi")
-
-
-def _with_ledger_usage(cycles: DataFrame, ledger: Table, settings: Settings) -> DataFrame:
-    """The rows to store for some cycles, from all the lessons seen so far."""
-    first, last = date_span(cycles, "cycle_start")
-    days = ledger.read_between(first, settings.end_of_cycle(last))
-    used = with_usage(cycles, cycle_usage(cycles, days, settings), settings)
-    return used.select(*_PAYMENT, *_USAGE)
