@@ -172,8 +172,8 @@ def test_rows_that_land_after_the_run_of_their_day_count_once_in_the_rates(model
 
 def test_daily_runs_keep_the_summary_the_checks_and_the_order_of_files(market, warehouse):
     def assert_in_step() -> None:
-        snapshots = warehouse.read(DAILY_FACT)
-        assert rows_of(warehouse.read(summary.SUMMARY)) == rows_of(dashboard.daily_summary(snapshots))
+        summed = dashboard.daily_summary(warehouse.read(DAILY_FACT))
+        assert rows_of(warehouse.read(summary.SUMMARY)) == rows_of(summed)
 
     for run in (-190, -1, 0):
         report = build.refresh(market.on(day(run)), warehouse, stored_cycles=True)

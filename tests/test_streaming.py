@@ -181,8 +181,8 @@ def test_a_fresh_checkpoint_is_refused_instead_of_losing_rows(arriving, deliver,
 
 
 def test_a_backlog_is_worked_off_in_bounded_batches(spark, warehouse, tmp_path):
-    for number in range(3):
-        write_rows(tmp_path / f"raw_lessons.parquet/{number}", "raw_lessons", [lesson(number, 7, 0)])
+    for n in range(3):
+        write_rows(tmp_path / f"raw_lessons.parquet/{n}", "raw_lessons", [lesson(n, 7, 0)])
     lessons = stream_raw(spark, str(tmp_path), "raw_lessons", batch_bytes=1)
 
     ingest.ingest_lessons(lessons, warehouse).start().awaitTermination()

@@ -128,7 +128,7 @@ def test_lookback_coverage(ask):
 
 
 def test_breakage_drivers(ask):
-    # Rates of 0 and 0.5 on 4 hours and twice 1 on 8: 0.5625 of a spread of 0.6875 lies between them.
+    # Rates of 0 and 0.5 on 4 hours and twice 1 on 8: the sizes explain 0.5625 of 0.6875.
     found = ask(
         "breakage_drivers",
         raw_payments=[payment(n, n, -100, hours) for n, hours in enumerate((4, 4, 8, 8))],
@@ -181,11 +181,12 @@ def test_rejected_rows_are_stored_whole_with_their_reason(models_of, warehouse):
 
 def test_each_booking_pattern_is_stored_with_its_size_and_means(ask, warehouse, monkeypatch):
     monkeypatch.setattr(Warehouse, "scratch", lambda spark: warehouse)
+    lessons = [lesson(1, 1, -99), lesson(2, 2, -99, "3"), lesson(3, 2, -92), lesson(4, 3, -74)]
 
     ask(
         "learned_burn_patterns",
         raw_payments=[payment(n, n, -100) for n in (1, 2, 3)],
-        raw_lessons=[lesson(1, 1, -99), lesson(2, 2, -99, "3"), lesson(3, 2, -92), lesson(4, 3, -74)],
+        raw_lessons=lessons,
     )
 
     patterns = rows_of(warehouse.read("burn_patterns"))

@@ -174,7 +174,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--raw", help=_OPTIONAL_RAW_HELP)
     command(_check, stored, any_raw, layered, settings)
     command(_refresh, stored, any_raw, settings).add_argument(
-        "--stored-cycles", action="store_true", help="keep the cycles as a table that feeds the facts"
+        "--stored-cycles", action="store_true", help="feed the facts from a table of cycles"
     )
     _choose(command(_run, stored, any_raw, settings), "job", JOBS)
     command(_land, stored, live).add_argument("--csv", required=True, help="the landing folder")

@@ -106,13 +106,15 @@ class Models:
         return self.profiled_cycles.selectExpr(*PAYMENT_CYCLE_COLUMNS)
 
     def profiled_since(self, since: date) -> DataFrame:
-        """The :attr:`profiled_cycles` from a date on. Only their students' histories are numbered."""
+        """The :attr:`profiled_cycles` from a date on. Only their students are numbered."""
         if since == date.min:
             return self.profiled_cycles
         active = self.of_students(self.stg_payments.where(on_or_after("payment_date", since)))
         return active.profiled_cycles.where(on_or_after("cycle_start", since))
 
-    def used(self, cycles: DataFrame, since: date = date.min, **delivered_before: date) -> DataFrame:
+    def used(
+        self, cycles: DataFrame, since: date = date.min, **delivered_before: date
+    ) -> DataFrame:
         """Add usage to some of these models' cycles.
 
         With ``since``, only cycles that start on or after it are kept, and earlier lessons are

@@ -34,7 +34,7 @@ def broadcast_if_small(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame, most_words: int = 1 << 22) -> DataFrame:
-    """Drop, as they are read, nearly all rows whose values in the columns of ``keys`` are not there.
+    """Drop, as they are read, nearly all rows that have no match in ``keys``.
 
     The keys are hashed into a bitmap of at most ``most_words`` 64-bit words, which is broadcast. No
     matching row is lost, and all rows of one key share their fate. Other keys pass by chance, the
@@ -52,8 +52,8 @@ def salt_busy_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides of a join, such that no key fills more than a partition's share.
 
-    A sketch over all ``rows`` finds the busiest keys. Their rows are dealt out by ``spread_by``, and
-    their rows in ``other`` are copied to each salt. All other keys have the single salt 0.
+    A sketch over all ``rows`` finds the busiest keys. Their rows are dealt out by ``spread_by``,
+    and their rows in ``other`` are copied to each salt. All other keys have the single salt 0.
     """
     partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
     busy = broadcast_if_small(

@@ -75,7 +75,7 @@ def refresh(models: Models, warehouse: Warehouse, *, stored_cycles: bool = False
     """The daily run: replace the dimension, continue the facts and their summary, check, and log.
 
     Only rows delivered by the as-of date are seen. Days must be run in order, and one before the
-    latest run is refused. Every step commits at once and can be repeated: after a stop, run it again.
+    latest run is refused. Every step commits at once and can be repeated after a stop.
 
     Args:
         stored_cycles: Keep the cycles as a table, and feed both facts from it.

@@ -2,7 +2,7 @@
 
 Results go to ``check_results``, the payments that break a rule to ``rule_violations``, and the
 compared totals to ``reconciliations``. Checking again on the same day replaces that day's rows.
-The daily fact is checked week by week, and ``snapshot_checks`` remembers the weeks that stay the same.
+The daily fact is checked week by week, and ``snapshot_checks`` remembers the unchanged weeks.
 """
 
 from collections.abc import Collection, Iterable
@@ -108,8 +108,8 @@ class Checker:
             )
         ]
         for name in sorted({model for model, _, _ in failed}):
-            checks = [c for c in self._checks(name) if (name, c.column_name, c.check_name) in failed]
-            if checks:
+            own = self._checks(name)
+            if checks := [c for c in own if (name, c.column_name, c.check_name) in failed]:
                 rows = failing_rows(self._rows(name), checks, row_id_of(name))
                 found.append(rows.withColumn("model", F.lit(name)))
         rows = _union(found).withColumn("run_date", F.lit(today))

@@ -32,7 +32,7 @@ def _entries(models: Models) -> DataFrame:
 
 
 def _not_yet_posted(models: Models, table: Table) -> DataFrame:
-    """What is due, less what is posted, for the students with a delivery or a newly closed cycle."""
+    """What is due, less what is posted, for students with a delivery or a newly closed cycle."""
     settings, posted_through = models.settings, table.noted_date("posted_through")
     is_new = on_or_after("load_date", posted_through)
     closing = (settings.first_start_covering(day) for day in (posted_through, settings.as_of))

@@ -36,7 +36,8 @@ class RateMemory:
         self._models, self._today = models, models.settings.as_of
         self._table = warehouse.table(_TABLE)
         self._last_run = self._table.noted_date("delivered_before")
-        same_cycles = self._table.notes.get("cycle_days") == models.settings.cycle_days
+        self._cycles = f"{models.settings.cycle_days} days, from {type(models).__name__}"
+        same_cycles = self._table.notes.get("cycles") == self._cycles
         self.since = since if same_cycles and self._last_run <= self._today else date.min
         self._remembered = self._table.read() if self.since > date.min else None
 
@@ -77,7 +78,7 @@ class RateMemory:
             .groupBy(*_GRAIN)
             .agg(F.sum("cycles").alias("cycles"), total("unused_hours").alias("unused_hours"))
         )
-        notes = {"delivered_before": str(self._today), "cycle_days": self._models.settings.cycle_days}
+        notes = {"delivered_before": str(self._today), "cycles": self._cycles}
         self._table.overwrite(totals, notes=notes)
 
     def _with_older(
@@ -96,7 +97,7 @@ class RateMemory:
 def forget_rates(warehouse: Warehouse) -> None:
     """Make the next run match all lessons again, as it must once the raw tables are replaced."""
     if (table := warehouse.table(_TABLE)).exists:
-        table.overwrite(table.read([]), notes={"cycle_days": None})
+        table.overwrite(table.read([]), notes={"cycles": None})
 
 
 def _totals(cycles: DataFrame, booked: str, delivered_before: date = date.max) -> DataFrame:

@@ -13,6 +13,8 @@ SUMMARY = "agg_breakage_daily"
 # The note in which a table records the version of the daily fact that it was derived from.
 SNAPSHOT_VERSION = "snapshot_version"
 
+_GRAIN = ("snapshot_date", "cycle_status", "hours_purchased")
+
 
 def update_summary(warehouse: Warehouse) -> None:
     """Bring the summary in step with the stored snapshots, whichever jobs have changed them.
@@ -27,11 +29,11 @@ def update_summary(warehouse: Warehouse) -> None:
     rows = daily_summary(changes.new_rows)
     if summed_version:
         week = F.expr(f"CAST({snapshots.layout.partition} AS STRING)")
-        amounts = ("hours_booked", "breakage_usd", "plan_value_usd")
+        sums = [total(name).alias(name) for name in rows.drop(*_GRAIN, "payments").columns]
         rows = (
             rows.unionByName(summary.read().where(~week.isin(*changes.rewritten)))
-            .groupBy("snapshot_date", "cycle_status", "hours_purchased")
-            .agg(F.expr("sum(payments) AS payments"), *(total(name).alias(name) for name in amounts))
+            .groupBy(*_GRAIN)
+            .agg(F.expr("sum(payments) AS payments"), *sums)
         )
     summary.overwrite(rows, notes={SNAPSHOT_VERSION: snapshots.version})
 
@@ -45,6 +47,6 @@ def refresh_summary(models: Models, warehouse: Warehouse) -> None:
 
 
 def write_summary_from_raw(models: Models, warehouse: Warehouse) -> None:
-    """Replace the summary in a warehouse without snapshots. They are summed as they are generated."""
+    """Replace the summary without storing any snapshots: they are summed as they are made."""
     rows = daily_summary(models.valued_days())
     warehouse.table(SUMMARY).overwrite(rows, notes={SNAPSHOT_VERSION: 0})

@@ -69,22 +69,24 @@ def count_failures(rows: DataFrame, checks: list[Check], by: Sequence[str] = ())
 
 
 def failing_rows(rows: DataFrame, checks: list[Check], row_id: str) -> DataFrame:
-    """One row for each failure that :func:`count_failures` counts, with the values tested as JSON."""
+    """One row per failure that :func:`count_failures` counts, with the values tested as JSON."""
     day = "snapshot_date" if "snapshot_date" in rows.columns else "CAST(NULL AS DATE)"
 
     def describe(check: Check) -> str:
         found = check.found if check.fails_when else "count"
+        tested = ", ".join(check.tested)
         return f"""struct(
             nullif('{check.column_name}', '') AS column_name, '{check.check_name}' AS check_name,
             '{check.severity}' AS severity, {row_id} AS row_id, {day} AS snapshot_date,
             {as_amount(found)} AS found_value, {as_amount(check.limit)} AS limit_value,
-            to_json(struct({", ".join(check.tested)}), map('ignoreNullFields', 'false')) AS tested)"""
+            to_json(struct({tested}), map('ignoreNullFields', 'false')) AS tested)"""
 
     def repeats(check: Check) -> DataFrame:
         # A single key fails once however often it repeats; a key and date, once per surplus row.
         failures = "int(count - 1)" if len(check.tested) > 1 else "1"
-        counted = rows.dropna(subset=check.tested).groupBy(*check.tested).count().where("count > 1")
-        return counted.selectExpr(f"inline(array_repeat({describe(check)}, {failures}))")
+        counted = rows.dropna(subset=check.tested).groupBy(*check.tested).count()
+        listed = f"inline(array_repeat({describe(check)}, {failures}))"
+        return counted.where("count > 1").selectExpr(listed)
 
     found = [repeats(check) for check in checks if not check.fails_when]
     if on_rows := [check for check in checks if check.fails_when]:

@@ -44,7 +44,7 @@ def overbooked_payments(used_cycles: DataFrame, lessons: DataFrame) -> DataFrame
 
 
 def lessons_on_days(lessons: DataFrame, days: DataFrame) -> DataFrame:
-    """The lessons on some dates of some students, with the ``hundredths`` of their copies summed."""
+    """The lessons on some dates of some students, with the ``hundredths`` of copies summed."""
     lessons, wanted = salt_busy_keys(lessons, days.distinct(), "student_id", spread_by="lesson_id")
     return (
         lessons.join(wanted, wanted.columns, "left_semi")

@@ -19,7 +19,8 @@ ESTIMATION_METHODS = (
 
 def holds(column: str, name: str, condition: str) -> Check:
     """Counts the rows for which ``<column> <condition>`` is false. Nulls pass."""
-    return Check.of_rows(column, name, f"NOT ({column} {condition})", tested=(column,), found=column)
+    fails_when = f"NOT ({column} {condition})"
+    return Check.of_rows(column, name, fails_when, tested=(column,), found=column)
 
 
 def not_null(*columns: str) -> list[Check]:

@@ -1,4 +1,4 @@
-"""Audits of what the source delivers: its columns, rejected rows, repeated ids and unknown students."""
+"""Audits of the source: its columns, rejected rows, repeated ids and unknown students."""
 
 from functools import reduce
 
@@ -13,7 +13,7 @@ from unspent.operators.lookup import broadcast_if_small
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Each column's nulls, distinct values, range and most frequent value, ties going to the least.
 
-    One pass counts the values of all columns, each in its own type. They become text only at the end.
+    One pass counts the values of all columns, each in its own type. Only the results become text.
     """
     names = rows.columns
     values = rows.groupingSets([[name] for name in names], *names).count()

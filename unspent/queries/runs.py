@@ -106,7 +106,7 @@ def summary_refresh(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def revenue_journal(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Post the revenue of closed cycles, with corrections for late lessons, and list the entries."""
+    """Post the revenue of closed cycles, with corrections for late lessons, and list it."""
     warehouse = Warehouse.scratch(spark)
     post_revenue(Models.read(spark, data_dir, settings), warehouse)
     return warehouse.read("revenue_journal").drop("student_id")

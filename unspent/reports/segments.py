@@ -29,7 +29,7 @@ def by_attribute(settled: DataFrame, students: DataFrame, attribute: str) -> Dat
 
 
 def breakage_drivers(used_cycles: DataFrame) -> DataFrame:
-    """For each way to segment closed cycles, the share of the variance in breakage rate it explains.
+    """For each way to segment closed cycles, how much variance in breakage rate it explains.
 
     Needs numbered cycles with their students. The share is null if all rates are equal. Null is a
     segment like any other.

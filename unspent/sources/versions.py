@@ -20,7 +20,7 @@ _FOLDED_PER_RECENT = 4
 
 @dataclass(frozen=True)
 class Versioned:
-    """Of the rows with one ``key``, the one that is greatest in the columns ``newest_by`` counts."""
+    """Of the rows with one ``key``, the greatest in the columns ``newest_by`` counts."""
 
     key: str
     newest_by: tuple[str, ...]
@@ -43,7 +43,8 @@ class Versioned:
         if table.version % _FOLD_EVERY == 0 and _RECENT in table.partitions:
             folded, recent = (table.read([name]).count() for name in (_FOLDED, _RECENT))
             tiers = [_FOLDED, _RECENT] if recent * _FOLDED_PER_RECENT >= folded else [_RECENT]
-            table.replace(tiers, _in_tier(self.current(table.read(tiers)), tiers[0]), clustered=True)
+            newest = self.current(table.read(tiers))
+            table.replace(tiers, _in_tier(newest, tiers[0]), clustered=True)
 
 
 def _in_tier(rows: DataFrame, tier: str) -> DataFrame:

@@ -107,7 +107,8 @@ def _changed_starts(table: Table, cycles: DataFrame) -> tuple[set[str], dict]:
     """The start dates whose plans differ from those a table has seen, and the note to record."""
     digest = F.bit_xor(F.xxhash64("payment_id", "cycle_end", *PAYMENT_CONTENT))
     now = dict(cycles.groupBy(F.col("cycle_start").cast("string")).agg(digest).collect())
-    return {start for start, _ in now.items() ^ table.notes.get("plans", {}).items()}, {"plans": now}
+    differences = now.items() ^ table.notes.get("plans", {}).items()
+    return {start for start, _ in differences}, {"plans": now}
 
 
 def _booked_so_far(table: Table, starts: set[str], cycles: DataFrame, ledger: Ledger) -> DataFrame:
@@ -127,7 +128,7 @@ def _booked_by(batch: Batch, posted: Posted, cycles: DataFrame, ledger: Ledger)
 
 
 def _with_hours(cycles: DataFrame, days: DataFrame, number: int, settings: Settings) -> DataFrame:
-    """Add the hours ``before`` and ``after`` a batch: all, and those delivered by the cycle's end."""
+    """Add the hours ``before`` and ``after`` a batch: all, and those delivered on time."""
     counted = [
         f"batch_id <= {through} AND {delivered}"
         for delivered in ("true", "load_date <= cycle_end")
