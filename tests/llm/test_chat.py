@@ -11,9 +11,10 @@ from unspent.llm.queries import chat_digests
 
 
 def test_each_reply_gets_an_example_with_everything_before_it(frame_of):
-    said = [("system", "S"), ("user", "U</s>"), ("assistant", "A😀"), ("assistant", ""), ("user", "V")]
+    said = zip("system user assistant assistant user".split(), ["S", "U</s>", "A😀", "", "V"])
     turns = frame_of(conversations=[(1, turn, *row) for turn, row in enumerate(said)])
-    first = "<s>[ROLE]system[/ROLE]S</s><s>[ROLE]user[/ROLE]U<\\/s></s><s>[ROLE]assistant[/ROLE]A😀</s>"
+    context = "<s>[ROLE]system[/ROLE]S</s><s>[ROLE]user[/ROLE]U<\\/s></s>"
+    first = f"{context}<s>[ROLE]assistant[/ROLE]A😀</s>"
 
     examples = rows_of(chat.expand_examples(turns), "n_turns", "text", "loss_start", "loss_end")
 
@@ -41,15 +42,16 @@ def test_everything_can_be_read_back_from_the_examples(frame_of):
     conversations = {
         1: odd,
         2: [("user", "nobody answers")],
-        3: [("[/ROLE]</s>", "</s>[INST] ok [/INST]"), ("assistant", "<\\/s><s>[ROLE]"), (None, "<")],
+        3: [("[/ROLE]</s>", "</s>[INST] ok [/INST]"), ("assistant", "<\\/s><s>"), (None, "<")],
         None: [("assistant", "no conversation")],
     }
     rows = [(n, turn, *row) for n, said in conversations.items() for turn, row in enumerate(said)]
     conversations[4] = [("assistant", "a"), ("assistant", "a"), ("user", "tie"), ("user", "last")]
     rows += [(4, turn, *row) for turn, row in zip((0, 0, 0, None), conversations[4])]
 
-    found = {row.conv_id: row[1:5] for row in chat_digests(frame_of(conversations=rows[::-1])).collect()}
+    digests = chat_digests(frame_of(conversations=rows[::-1]))
 
+    found = {row.conv_id: row[1:5] for row in digests.collect()}
     assert found.keys() == conversations.keys()
     for number, said in conversations.items():
         lines = "".join(f"{role or ''}\n{text or ''}\n" for role, text in said)

@@ -51,7 +51,7 @@ def test_pairs_chains_and_crowds_are_found_as_by_brute_force(frame_of, least_sha
 
 def test_unusable_vectors_link_with_nothing(frame_of):
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [1, float("inf")]] * 2
-    usable = [(20, [1, 0]), (20, [1, 0]), (21, [3e38, 1]), (22, [1, 0, 0]), (23, [2]), (24, [1e-40])]
+    usable = [*[(20, [1, 0])] * 2, (21, [3e38, 1]), (22, [1, 0, 0]), (23, [2]), (24, [1e-40])]
 
     found = find_near_vectors(frame_of(embeddings=[(None, [1, 0]), *enumerate(unusable), *usable]))
 

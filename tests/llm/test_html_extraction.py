@@ -14,6 +14,8 @@ from unspent.llm.dom import parse
 from unspent.llm.html_extraction import extract_main_text
 from unspent.llm.wrapper import Wrapper
 
+MARKUP = [*"<p> </p> <div> </div> <li> <td> <a> <svg> < > ' &".split(), " x "]
+
 
 def extract(*pages: str) -> list[str]:
     trees = [parse(page) for page in pages]
@@ -73,14 +75,14 @@ def test_copies_and_versions_of_one_article_are_not_taken_for_template(container
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p>a&nbsp;&amp;amp; &#233;&#x1F600;\n\t <b>b</b>old &lt;p&gt;", "a &amp; é😀 bold <p>"),
+        ("<p>a&nbsp;&amp;amp; &#233;&#x1F600;\n\t <b>b</b>y &lt;p&gt;", "a &amp; é😀 by <p>"),
         ("<script>'</p><p>x'</script><style>p{}</style><!-- <p>y --><p title='>'>1 < 2", "1 < 2"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e</article>", "a\nb\nc\nd\ne"),
         ("<article><header><h1>T</h1>By me</header><p>a<aside>b</aside></article>", "T\na"),
         ("<main><article><p>ab</article><div id=comments><article><p>long talk</div></main>", "ab"),
         ("<p>a<span class=ad>b</span><button>c</button><i hidden>d</i> e<form>f</form>", "a e"),
         ("<form><div class='has-sidebar'><h1>T</h1><p>a<nav>b</nav></div></form>", "T\na"),
-        ("<header><h1>Site</h1></header><div class='cookie-notice'>a</div><p>b <a>link</a>", "b link"),
+        ("<header><h1>S</h1></header><div class='cookie-notice'>a</div><p>b <a>cde</a>", "b cde"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>x</div>" * 5000, "\n".join("x" * 5000)),
         (f"<p>&#{'9' * 5000}; cut <a href='", "� cut"),
@@ -92,9 +94,7 @@ def test_a_page_on_its_own(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(
-    ["<p>", "</p>", "<div>", "</div>", "<li>", "<td>", "<a>", "<svg>", "<", ">", "'", "&", " x "]
-)).map("".join), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(MARKUP)).map("".join), max_size=4))
 def test_any_markup_gives_trimmed_blocks(pages):
     for text in extract(*pages):
         assert all(line and line == " ".join(line.split()) for line in text.splitlines())

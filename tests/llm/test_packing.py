@@ -70,11 +70,13 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(
     expected = []
     for number, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        pieces = {start: ids[start : start + 2048] for start in range(0, len(ids), 2048)}
-        expected += [(number, at, len(p), zlib.crc32(pack_ids(p)), len(ids)) for at, p in pieces.items()]
+        for start in range(0, len(ids), 2048):
+            piece = ids[start : start + 2048]
+            expected.append((number, start, len(piece), zlib.crc32(pack_ids(piece)), len(ids)))
 
-    found = queries.packed_pieces(spark, folder_of(documents=rows)).sort("sequence_id", "offset").collect()
+    placed = queries.packed_pieces(spark, folder_of(documents=rows))
 
+    found = placed.sort("sequence_id", "offset").collect()
     assert sorted(row[:5] for row in found) == sorted(expected)
     sequences = [list(group) for _, group in groupby(found, lambda row: row.sequence_id)]
     for pieces in sequences:

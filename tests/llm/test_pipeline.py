@@ -24,7 +24,8 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, frame_
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialise(stage(spark, docs, labels))
         assert kept.dtypes == docs.dtypes
-        removed.append([n for (n,) in rows_of(docs.select("doc_id").exceptAll(kept.select("doc_id")))])
+        gone = docs.select("doc_id").exceptAll(kept.select("doc_id"))
+        removed.append([number for (number,) in rows_of(gone)])
         docs = kept
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, labels)
 

@@ -55,7 +55,8 @@ def test_held_out_documents_are_classified_well_without_their_labels(spark, samp
 
 
 def test_lines_are_told_apart_and_count_by_their_length(frame_of):
-    train = [(n, "\n".join(prose(n + k, 30) if n % 2 else junk(n + k) for k in (0, 99))) for n in range(40)]
+    good = [(n, f"{prose(n, 30)}\n{prose(n + 99, 30)}") for n in range(1, 40, 2)]
+    train = [*good, *((n, f"{junk(n)}\n{junk(n + 99)}") for n in range(0, 40, 2))]
     labels = [*((n, n % 2) for n in range(40)), (1, None), (None, 0), (3, 7), (99, 1)]
     model = QualityModel.fit(frame_of(documents=train), frame_of(labels=labels))
     lines = [*(prose(n, 30) for n in range(4)), *(junk(n) for n in range(4))]

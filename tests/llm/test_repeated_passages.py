@@ -14,9 +14,7 @@ from tests.support import rows_of
 from unspent.llm import bwt, queries
 from unspent.llm.repeated_passages import remove_repeats
 
-SHORT_TEXTS = st.lists(
-    st.lists(st.sampled_from(b"ab\x00\xff"), min_size=1, max_size=40).map(bytes), min_size=1, max_size=6
-)
+SHORT_TEXT = st.lists(st.sampled_from(b"ab\x00\xff"), min_size=1, max_size=40).map(bytes)
 
 
 def brute_force(rows: list[tuple], length: int = 100) -> list[tuple]:
@@ -36,7 +34,7 @@ def brute_force(rows: list[tuple], length: int = 100) -> list[tuple]:
 
 
 @settings(deadline=None, database=None)
-@given(SHORT_TEXTS, st.sampled_from([1, 3, 6, 12]))
+@given(st.lists(SHORT_TEXT, min_size=1, max_size=6), st.sampled_from([1, 3, 6, 12]))
 def test_merged_transforms_order_all_rotations_and_know_their_common_prefixes(texts, depth):
     shards = [bwt.transform(np.frombuffer(text, np.uint8), depth) for text in texts]
     rows = [(t * (depth + 1))[at : at + depth] for t, s in zip(texts, shards) for at in s.starts]
@@ -69,7 +67,8 @@ def test_awkward_repeats_match_brute_force(frame_of, length, crowd):
         *(f"{prose(n, n)} {passage} {prose(-n - 99, 9)}" for n in range(10, 160)),
         *[passage] * 20,
         *(passage[:60], passage[60:120]),
-        *(long, long[3000:9000] + "é" + long[9000:30_000], "è" + passage + "é", "é" + passage + "è"),
+        *(long, long[3000:9000] + "é" + long[9000:30_000]),
+        *("è" + passage + "é", "é" + passage + "è"),
         *("a" * size for size in (99, 100, 101, 5000, 9000)),
     ]
     rows = list(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))

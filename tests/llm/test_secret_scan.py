@@ -13,8 +13,9 @@ from tests.support import assert_same_rows, rows_of
 from unspent.llm import queries, sql
 from unspent.llm.secret_scan import BASE58, BASE62, redact_secrets, scan
 
+NAMES = "password|passwd|secret|token|api_?key"
 PLAIN_RULES = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 8),
+    "assign": (rf"""(?ai)(?:{NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 8),
     "access": ("(AKIA[A-Z0-9]+)", 16),
     "hex": ("([0-9a-f]+)", 32),
 }

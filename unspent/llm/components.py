@@ -21,8 +21,8 @@ def connected_components(
     """Each ``node`` with its ``component``, the smallest id it can reach, unless that is itself.
 
     ``links`` has the ids ``node`` and ``other``. The graph is contracted until the links that are
-    left fit in a task: a coin makes half the nodes hubs, and every other node merges into a hub next
-    to it. That removes a quarter of the linked nodes or more, on average, whatever the graph's shape.
+    left fit in a task: a coin makes half the nodes hubs, and every other node merges into a hub
+    next to it. On average that removes a quarter of the nodes or more, whatever the graph's shape.
     """
     ship_package(links.sparkSession)
     links = materialise(links.select("node", "other").where("node != other"))

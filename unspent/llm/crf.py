@@ -2,8 +2,8 @@
 
 An item is described by features that each take one of :data:`LEVELS` ordered levels. The log-odds
 of its label is a sum of weights for its own levels and for those of the items before and after it.
-At the end of a chain an item stands in for its missing neighbour, so that short chains are judged as
-firmly as long ones. Neighbours with different labels pay a learned cost.
+At the end of a chain an item stands in for its missing neighbour, so that short chains are judged
+as firmly as long ones. Neighbours with different labels pay a learned cost.
 """
 
 from collections import deque
@@ -16,7 +16,7 @@ LEVELS = 12
 
 
 class Chains:
-    """Chains laid end to end: ``levels`` has a row per item, and ``lengths`` one entry per chain."""
+    """Chains laid end to end: ``levels`` has a row per item, ``lengths`` an entry per chain."""
 
     def __init__(self, levels: np.ndarray, lengths: np.ndarray) -> None:
         items = np.arange(len(levels))

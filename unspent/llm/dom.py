@@ -70,7 +70,7 @@ class Block(NamedTuple):
 
 
 class Label(NamedTuple):
-    """What elements must share to be aligned: the tag, and the words of their class, id and role."""
+    """What elements must share to be aligned: the tag, and the words of class, id and role."""
 
     tag: str
     names: frozenset[str] = frozenset()

@@ -46,7 +46,7 @@ class Graph:
     def search(
         self, queries: np.ndarray, beam: int
     ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each batch of queries: where it starts, the nearest nodes found, and their cosines."""
+        """For each batch of queries: where it starts, the nearest nodes found, their cosines."""
         for start in range(0, len(queries), _BATCH):
             batch = queries[start : start + _BATCH]
             yield start, *self._search_layer(batch, self._descend(batch, 0), 0, beam)

@@ -66,9 +66,8 @@ class QualityModel:
             .withColumn("levels", map_column(F.col("text"), lambda: _stretches, "array<binary>"))
             .select("doc_id", "quality", F.posexplode_outer("levels").alias("stretch", "levels"))
         )
-        sample = (
-            described.orderBy(F.xxhash64("doc_id", "stretch"), "levels").limit(sample_size).collect()
-        )
+        shuffled = described.orderBy(F.xxhash64("doc_id", "stretch"), "levels")
+        sample = shuffled.limit(sample_size).collect()
 
         stretches = [row.levels or b"" for row in sample]
         lengths = np.array([len(levels) // _FEATURES for levels in stretches], np.int64)
@@ -101,10 +100,9 @@ class QualityModel:
         return self.crf.marginals(Chains(lines.levels, lines.per_text))
 
 
-def is_held_out(doc_id: Column | str = "doc_id") -> Column:
+def is_held_out() -> Column:
     """Marks the fifth of the documents whose labels are kept back for measuring accuracy."""
-    doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id
-    return F.crc32(doc_id.cast("string")) % 5 == 0
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
 class _Lines:
@@ -140,7 +138,7 @@ def _features(line: bytes, repeated: bool) -> tuple[float, ...]:
 
 
 def _stretches(texts: pa.Array) -> pa.Array:
-    """The feature levels of each text's lines, cut into chains that are short enough to train on."""
+    """The feature levels of each text's lines, cut into chains short enough to train on."""
     lines, size = _Lines(texts), _TRAINING_CHAIN_LINES
     stretches = [
         [levels[start : start + size].tobytes() for start in range(0, len(levels), size)]

@@ -18,7 +18,7 @@ from typing import NamedTuple
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from unspent.llm.tasks import map_column, or_empty
 
@@ -31,7 +31,8 @@ BECH32 = "qpzry9x8gf2tvdw0s3jn54khce6mua7l"
 # The generator of the Bech32 checksum (BIP 173).
 _BECH32_GENERATOR = (0x3B6A57B2, 0x26508E6D, 0x1EA119FA, 0x3D4233DD, 0x2A1462B3)
 
-_HEX_RUN = "0" * 32
+_HEX_DIGITS = 32
+_HEX_RUN = " " + "0" * _HEX_DIGITS
 _SHAPE = bytes(ord("0") if chr(byte) in "0123456789abcdef" else ord(" ") for byte in range(256))
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -79,7 +80,7 @@ RULES = (
         lambda match: len(match[2]) >= 8,
     ),
     Rule("access", ("akia",), r"AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 16),
-    Rule("hex", (_HEX_RUN,), r"[0-9a-f]+", lambda match: len(match[0]) >= len(_HEX_RUN)),
+    Rule("hex", (_HEX_RUN,), r"[0-9a-f]+", lambda match: len(match[0]) >= _HEX_DIGITS),
     Rule(
         "github",
         ("ghp_", "gho_", "ghu_", "ghs_", "ghr_"),
@@ -109,13 +110,13 @@ def find_secrets(text: Column | str) -> Column:
     """The secrets in a text, as an array of ``kind``, ``start`` and ``end``; none in null.
 
     They are ordered by start, then as in :data:`RULES`. Matches of one kind are leftmost and do not
-    overlap, and a match that fails its rule's test is dropped; spans of different kinds may overlap.
+    overlap, and one that fails its rule's test is dropped. Different kinds may overlap.
     """
 
     def find(texts: pa.Array) -> pa.Array:
         return pa.array([scan(text) for text in texts.to_pylist()], _SPANS)
 
-    return map_column(or_empty(text), lambda: find, "array<struct<kind:string,start:long,end:long>>")
+    return map_column(or_empty(text), lambda: find, from_arrow_type(_SPANS))
 
 
 def redact_secrets(text: Column | str, placeholder: str = PLACEHOLDER) -> Column:
@@ -132,7 +133,7 @@ def redact_secrets(text: Column | str, placeholder: str = PLACEHOLDER) -> Column
     def redact_all(texts: pa.Array) -> pa.Array:
         return pa.array([text and redact(text) for text in texts.to_pylist()], pa.string())
 
-    return map_column(F.col(text) if isinstance(text, str) else text, lambda: redact_all, "string")
+    return map_column(text, lambda: redact_all, "string")
 
 
 def scan(text: str) -> list[Span]:
@@ -151,7 +152,8 @@ def scan(text: str) -> list[Span]:
 
 def _keyword_hits(data: bytes) -> Iterator[tuple[int, int]]:
     """Where keywords start, each with the number of its rule."""
-    for view in (data.lower(), data.translate(_SHAPE)):
+    # The shape is shifted by one, so that the gap before a run lies where the run starts.
+    for view in (data.lower(), b" " + data.translate(_SHAPE)):
         for last, (length, number) in _automaton().iter(view.decode()):
             yield last + 1 - length, number
 

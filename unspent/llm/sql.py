@@ -19,7 +19,8 @@ cut AS (
     SELECT doc_id, rules.*, regexp_split_to_array(plain, pattern) AS gaps,
            regexp_extract_all(plain, pattern) AS matches,
            regexp_extract_all(plain, pattern, secret_group) AS secrets
-    FROM rules, (SELECT doc_id, regexp_replace(text, '[^\x00-\x7F]', '?', 'g') AS plain FROM documents)
+    FROM rules,
+         (SELECT doc_id, regexp_replace(text, '[^\x00-\x7F]', '?', 'g') AS plain FROM documents)
 ),
 spans AS (
     SELECT doc_id, place, kind,

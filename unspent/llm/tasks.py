@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from unspent.sources.files import Folder
 from unspent.sources.scratch import shared_folder
@@ -71,7 +72,9 @@ def sizes_of(values: pa.Array) -> np.ndarray:
 
 
 def map_column(
-    column: Column, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str
+    column: Column | str,
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
+    result_type: DataType | str,
 ) -> Column:
     """Apply a function to small slices of a column of texts or lists.
 

@@ -80,7 +80,8 @@ class Wrapper:
         self._slot_of: dict[Node, Slot] = {}
         seen = set()
         for page in pages:
-            content = tuple(block.text for node in _outside_furniture(page) for block in node.blocks)
+            nodes = _outside_furniture(page)
+            content = tuple(block.text for node in nodes for block in node.blocks)
             self._merge(page, self.root, match_trees(page, self.root)[1], content not in seen)
             seen.add(content)
         _weigh(self.root)
@@ -117,7 +118,7 @@ class Wrapper:
             self._merge(child, partner, below, is_evidence)
 
     def _region(self, node: Node) -> Node:
-        """Descend to the article: the deepest container that holds the bulk of the varying prose."""
+        """Descend to the article: the deepest container with the bulk of the varying prose."""
         while node.label.tag != "article":
             filled = [child for child in node.children if self._slot_of[child].prose]
             if not filled:
@@ -163,12 +164,13 @@ class Wrapper:
 
 
 def _weigh(slot: Slot) -> set[str]:
-    """Settle which slots are excluded and how much varying prose each holds; return the tags kept."""
+    """Settle which slots are excluded and each one's varying prose; return the tags kept."""
     tags = {slot.label.tag}.union(*map(_weigh, slot.children))
     # A page-wide form, or a wrapper with a class such as "has-sidebar", is not itself furniture.
+    tag, names, is_furniture = slot.label
     wraps_page = "main" in tags or {"h1", "article"} <= tags
-    wraps_page |= {"h1", "p"} <= tags and (slot.label.tag == "form" or "sidebar" in slot.label.names)
-    slot.is_excluded = slot.label.is_furniture and not (wraps_page and slot.label.tag in CONTAINERS)
+    wraps_page |= {"h1", "p"} <= tags and (tag == "form" or "sidebar" in names)
+    slot.is_excluded = is_furniture and not (wraps_page and tag in CONTAINERS)
     if slot.is_excluded:
         return set()
     own = sum(len(text) * n for text, n in slot.pages_by_text.items() if not slot.is_template(text))
