@@ -105,10 +105,10 @@ def _step_back(transforms: Sequence[np.ndarray], steps: int) -> tuple[np.ndarray
     return np.concatenate(all_preceding), np.concatenate(all_rows)
 
 
-def repeated_windows(
+def classify_windows(
     text: np.ndarray, ends: np.ndarray, length: int, shard_bytes: int = SHARD_BYTES
-) -> np.ndarray:
-    """Mark where a string of ``length`` bytes starts that also starts earlier.
+) -> tuple[np.ndarray, np.ndarray]:
+    """Mark where a string of ``length`` bytes starts that also starts earlier, and where a new one.
 
     ``text`` is passages laid end to end, ``ends`` says where each stops, and strings never cross
     from one into the next. Shards are cut between passages.
@@ -123,8 +123,9 @@ def repeated_windows(
     starts, interval = starts[interleave], np.cumsum(common < length)
     whole = np.flatnonzero(fits[starts])
     earliest = np.minimum.reduceat(starts[whole], np.flatnonzero(_starts_run(interval[whole])))
-    fits[earliest] = False
-    return fits
+    new = np.zeros(len(text), bool)
+    new[earliest] = True
+    return fits & ~new, new
 
 
 def _starts_run(values: np.ndarray) -> np.ndarray:

@@ -1,18 +1,17 @@
 """Facts about groups of rows, when one group may hold a large share of all rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.operators.lookup import look_up
 
 
-def salt(rows: DataFrame, column: str) -> Column:
-    """Spreads the values of an id column evenly over as many salts as a shuffle has partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(column), F.lit(partitions))
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_group(members: DataFrame, groups: DataFrame, key: str, member_id: str) -> DataFrame:
     """Give each member the columns of its group's row, without gathering a group in one task."""
-    salted = members.withColumn("salt", salt(members, member_id))
-    return look_up(salted, groups, key, ["salt"]).drop("salt")
+    salt = F.pmod(F.xxhash64(member_id), F.lit(shuffle_partitions(members)))
+    return look_up(members.withColumn("salt", salt), groups, key, ["salt"]).drop("salt")

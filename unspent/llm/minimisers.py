@@ -19,7 +19,7 @@ _BYTES_PER_BATCH = 1 << 20
 _MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
-def minimiser_runs(texts: DataFrame, window: int, substring: int) -> DataFrame:
+def minimiser_runs(texts: DataFrame, window: int, substring: int, seed: int = 0) -> DataFrame:
     """Cut the windows of each text into runs with one key.
 
     ``texts`` has ``doc_id``, ``start`` and the bytes ``data``.
@@ -36,21 +36,21 @@ def minimiser_runs(texts: DataFrame, window: int, substring: int) -> DataFrame:
             for large in cuts(sizes_of(batch["data"]), _BYTES_PER_BATCH):
                 rows = batch[large]
                 parts = cuts(sizes_of(rows["data"]), _BYTES_AT_ONCE)
-                yield pa.concat_batches([_runs(rows[part], window, substring) for part in parts])
+                yield pa.concat_batches([_runs(rows[at], window, substring, seed) for at in parts])
 
     return texts.select("doc_id", "start", "data").mapInArrow(
         find, "doc_id long, start long, key long, first int, windows int, recurs boolean"
     )
 
 
-def _runs(texts: pa.RecordBatch, window: int, substring: int) -> pa.RecordBatch:
+def _runs(texts: pa.RecordBatch, window: int, substring: int, seed: int) -> pa.RecordBatch:
     sizes = sizes_of(texts["data"])
     ends = np.cumsum(sizes)
     starts, window_ends = ends - sizes, np.maximum(ends - window + 1, ends - sizes)
 
     data = b"".join([*texts["data"].to_pylist(), bytes(window)])
     words = np.ndarray(len(data) - _WORD_BYTES + 1, "<u8", data, strides=1)
-    hashes = _widen(_mix(words * _MULTIPLIERS[0]), _WORD_BYTES, substring, _combine)
+    hashes = _widen(_combine(words, np.uint64(seed)), _WORD_BYTES, substring, _combine)
     keys = _widen(hashes, 1, window - substring + 1, np.minimum)
 
     begins = np.ones(len(keys), bool)
@@ -84,10 +84,6 @@ def _widen(values: np.ndarray, width: int, wanted: int, combine: Callable) -> np
 def _combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     combined = left * _MULTIPLIERS[0]
     combined += right
-    return _mix(combined)
-
-
-def _mix(values: np.ndarray) -> np.ndarray:
-    values ^= values >> np.uint64(32)
-    values *= _MULTIPLIERS[1]
-    return values
+    combined ^= combined >> np.uint64(32)
+    combined *= _MULTIPLIERS[1]
+    return combined

@@ -6,8 +6,9 @@ first deals the text into *routes* of bounded size, such that equal windows alwa
 1. Equal windows have the same minimiser. Windows whose minimiser occurs once cannot repeat.
 2. The others go to the route of one of the texts that have their minimiser. A copied stretch
    therefore travels as one passage, and meets its original.
-3. A minimiser with very many occurrences would swamp a route. Of its passages, identical ones are
-   reduced to the first. The rest are dealt again, now by the hash of each whole window.
+3. A minimiser with many occurrences gets a route of its own, and one with very many is split over
+   several. A window that comes first in such a part may still repeat one in another. Those few
+   are dealt again, now by the hash of the whole window, until no route has to be split.
 
 Within a route, :mod:`unspent.llm.bwt` transforms shards of the passages, merges the transforms, and
 reads the repeated windows off the intervals with a common prefix of 100 bytes. The minimisers only
@@ -16,23 +17,27 @@ choose where a window goes, so a collision between them costs time and changes n
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from unspent.llm.bwt import repeated_windows
-from unspent.llm.groups import with_group
+from unspent.llm.bwt import classify_windows
+from unspent.llm.groups import shuffle_partitions
 from unspent.llm.minimisers import minimiser_runs
-from unspent.llm.tasks import or_empty, releasing_shuffles, ship_package, sizes_of
+from unspent.llm.tasks import or_empty, releasing_shuffles, ship_package
 from unspent.sources.scratch import materialise, temporary
 
 LENGTH = 100
 
 _WINDOWS_PER_TEXT = 4096
 _BYTES_PER_MERGE = 1 << 18
+# Passages of a single minimiser are short, so a route of its own takes this many crowds of them.
+_CROWDS_PER_ROUTE = 8
 _TEXT = ["doc_id", "start"]
+_VERDICT = pa.struct({**dict.fromkeys([*_TEXT, "end"], pa.int64()), "data": pa.binary()})
 
 
 def remove_repeats(
@@ -49,7 +54,7 @@ def remove_repeats(
         docs: Has ``doc_id`` and ``text``.
         length: At least 8.
         minimiser_bytes: The length of the substrings that route windows. Any gives the same result.
-        crowd: The most occurrences of a minimiser in one route. Any gives the same result.
+        crowd: The most occurrences of a minimiser in a text's route. Any gives the same result.
 
     Returns:
         ``doc_id``; ``n_bytes``; ``spans``, the maximal removed runs as ``start`` and ``end``; and
@@ -58,15 +63,13 @@ def remove_repeats(
     ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("data"))
     with releasing_shuffles(docs.sparkSession):
-        texts, routed, repeats = _overlapping_parts(rows, length), [], []
-        for substring in (min(minimiser_bytes, length), length):
-            passages = _route(texts, length, substring, crowd)
-            routed.append(passages.where("NOT is_crowded"))
-            crowded = _mark_copies(passages.where("is_crowded"))
-            end = F.col("start") + F.octet_length("data")
-            repeats.append(crowded.where("is_copy").select(*_TEXT, end.alias("end")))
-            texts = crowded.where("NOT is_copy")
-        repeats.append(_merge_routes([*routed, texts], length))
+        texts, repeats = _overlapping_parts(rows, length), []
+        while not repeats or not texts.isEmpty():
+            substring = length if repeats else min(minimiser_bytes, length)
+            runs = minimiser_runs(texts, length, substring, seed=len(repeats))
+            verdicts = _merge_routes(_route(texts, runs, length, crowd), length)
+            repeats.append(verdicts.where("data IS NULL").drop("data"))
+            texts = verdicts.where("data IS NOT NULL").drop("end")
         spans = materialise(_maximal_spans(reduce(DataFrame.unionByName, repeats)))
 
     return (
@@ -94,94 +97,98 @@ def _overlapping_parts(docs: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _route(texts: DataFrame, length: int, substring: int, crowd: int) -> DataFrame:
-    """The passages of texts that may repeat, each with its ``route`` and whether that is crowded."""
+def _route(texts: DataFrame, runs: DataFrame, length: int, crowd: int) -> DataFrame:
+    """The passages of texts that may repeat, each with its ``route`` and whether that ``is_split``."""
     occurrences = F.sum(1 + F.col("recurs").cast("int"))
-    route = F.when(occurrences > crowd, F.col("key")).otherwise(F.min(F.xxhash64(*_TEXT)))
+    home = F.when(occurrences > crowd, F.col("key")).otherwise(F.min(F.xxhash64(*_TEXT)))
+    parts = F.ceil(occurrences / (crowd * _CROWDS_PER_ROUTE))
+    route = F.xxhash64("home", F.pmod(F.xxhash64(*_TEXT), "parts"))
     in_order = Window.partitionBy(*_TEXT, "route").orderBy("first")
     # Runs that follow each other without a gap have skipped equally many windows.
     skipped = F.col("first") + F.col("windows") - F.sum("windows").over(in_order)
 
-    with temporary(minimiser_runs(texts, length, substring)) as runs:
+    with temporary(runs) as stored:
         shared = materialise(
-            runs.groupBy("key")
-            .agg(route.alias("route"), occurrences.alias("occurrences"))
+            stored.groupBy("key")
+            .agg(home.alias("home"), parts.alias("parts"), occurrences.alias("occurrences"))
             .where("occurrences > 1")
-            .select("key", "route", (F.col("occurrences") > crowd).alias("is_crowded"))
         )
         ranges = materialise(
-            runs.join(shared.hint("shuffle_hash"), "key")
-            .select(*_TEXT, "route", "is_crowded", "first", "windows")
+            stored.join(shared.hint("shuffle_hash"), "key")
+            .select(*_TEXT, route.alias("route"), F.expr("parts > 1 AS is_split"), "first", "windows")
             .repartition(*_TEXT)
             .distinct()
             .withColumn("skipped", skipped)
-            .groupBy(*_TEXT, "route", "is_crowded", "skipped")
+            .groupBy(*_TEXT, "route", "is_split", "skipped")
             .agg(F.min("first").alias("first"), F.sum("windows").alias("windows"))
         )
-    return materialise(
-        texts.join(ranges.hint("shuffle_hash"), _TEXT).select(
-            "doc_id",
-            (F.col("start") + F.col("first")).alias("start"),
-            F.substr("data", F.col("first") + 1, F.col("windows") + length - 1).alias("data"),
-            "route",
-            "is_crowded",
-        )
-    )
-
-
-def _mark_copies(passages: DataFrame) -> DataFrame:
-    """Add ``is_copy``: whether an identical passage starts earlier."""
-    hashed = passages.withColumn("digest", F.unhex(F.sha2("data", 256)))
-    firsts = hashed.groupBy("digest").agg(F.min(F.struct(*_TEXT)).alias("earliest"))
-    return materialise(
-        with_group(hashed, firsts, "digest", "doc_id").select(
-            *_TEXT, "data", (F.struct(*_TEXT) != F.col("earliest")).alias("is_copy")
-        )
+    return texts.join(ranges.hint("shuffle_hash"), _TEXT).select(
+        "doc_id",
+        (F.col("start") + F.col("first")).alias("start"),
+        F.substr("data", F.col("first") + 1, F.col("windows") + length - 1).alias("data"),
+        "is_split",
+        "route",
     )
 
 
-def _merge_routes(routed: list[DataFrame], length: int) -> DataFrame:
-    """The byte ranges of the repeated windows in passages. Those without a route go by content."""
-    by_content = F.xxhash64(F.substring("data", 1, length))
-    passages = (
-        rows.select(*_TEXT, "data", "route" if "route" in rows.columns else by_content.alias("route"))
-        for rows in routed
-    )
+def _merge_routes(passages: DataFrame, length: int) -> DataFrame:
+    """Byte ranges: without ``data`` those that repeat, and with it those that are still open."""
     # Merging is far more work than its bytes suggest, so Spark must not coalesce the partitions.
-    partitions = int(routed[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        reduce(DataFrame.unionByName, passages)
-        .repartition(partitions, "route")
+    return materialise(
+        passages.repartition(shuffle_partitions(passages), "route")
         .sortWithinPartitions("route")
-        .mapInArrow(partial(_find_repeats, length=length), "doc_id long, start long, end long")
+        .mapInArrow(partial(_judge, length=length), "doc_id long, start long, end long, data binary")
     )
 
 
-def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for passages in _whole_routes(batches):
-        doc_ids, starts, texts = zip(*sorted(passages))
-        sizes = np.fromiter(map(len, texts), np.int64)
-        ends = np.cumsum(sizes)
-        repeated = repeated_windows(np.frombuffer(b"".join(texts), np.uint8), ends, length)
-
-        first, beyond = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
-        passage = np.searchsorted(ends, first, side="right")
-        shift = (np.array(starts) - (ends - sizes))[passage]
-        columns = [np.array(doc_ids)[passage], first + shift, beyond + shift + length - 1]
-        yield pa.record_batch(columns, ["doc_id", "start", "end"])
-
-
-def _whole_routes(batches: Iterator[pa.RecordBatch]) -> Iterator[set[tuple[int, int, bytes]]]:
+class _Passage(NamedTuple):
+    doc_id: int
+    start: int
+    data: bytes
+    is_split: bool
+    route: int
+
+
+def _judge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for gathered in _whole_routes(batches, length):
+        # A passage that equals an earlier one would add only repeats to the merge.
+        firsts = {passage.data: passage for passage in sorted(gathered, reverse=True)}
+        passages = sorted(firsts.values())
+        verdicts = [(p.doc_id, p.start, p.start + len(p.data), None) for p in gathered - {*passages}]
+
+        ends = np.cumsum([len(passage.data) for passage in passages])
+        text = np.frombuffer(b"".join(passage.data for passage in passages), np.uint8)
+        repeated, new = classify_windows(text, ends, length)
+        for passage, start, end in _ranges(repeated, passages, ends, length):
+            verdicts.append((passage.doc_id, passage.start + start, passage.start + end, None))
+        new &= np.repeat([passage.is_split for passage in passages], np.diff(ends, prepend=0))
+        for passage, start, end in _ranges(new, passages, ends, length):
+            data = passage.data[start:end]
+            verdicts.append((passage.doc_id, passage.start + start, passage.start + end, data))
+        yield pa.RecordBatch.from_struct_array(pa.array(verdicts, _VERDICT))
+
+
+def _ranges(
+    windows: np.ndarray, passages: list[_Passage], ends: np.ndarray, length: int
+) -> Iterator[tuple[_Passage, int, int]]:
+    """For each run of marked windows, its passage and the bytes of that which it covers."""
+    edges = np.flatnonzero(np.diff(windows, prepend=False, append=False)).reshape(-1, 2)
+    numbers = np.searchsorted(ends, edges[:, 0], side="right")
+    starts, stops = (edges - np.append(0, ends)[numbers, None] + [0, length - 1]).T.tolist()
+    return zip([passages[number] for number in numbers], starts, stops)
+
+
+def _whole_routes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[set[_Passage]]:
     """Gather passages, which come sorted by route, into sets that are worth one merge."""
     passages, size, last_route = set(), 0, None
     for batch in batches:
-        batch = batch.filter(sizes_of(batch["data"]) > 0)
-        for doc_id, start, data, route in zip(*(column.to_pylist() for column in batch.columns)):
-            if size >= _BYTES_PER_MERGE and route != last_route:
+        for passage in map(_Passage, *(column.to_pylist() for column in batch.columns)):
+            if size >= _BYTES_PER_MERGE and passage.route != last_route:
                 yield passages
                 passages, size = set(), 0
-            passages.add((doc_id, start, data))
-            size, last_route = size + len(data), route
+            if len(passage.data) >= length:
+                passages.add(passage)
+                size, last_route = size + len(passage.data), passage.route
     if passages:
         yield passages
 
