@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from unspent.llm.bwt import classify_windows
 from unspent.llm.groups import shuffle_partitions
@@ -46,9 +47,9 @@ def remove_repeats(
     """Remove each byte that lies in a string of ``length`` bytes which also starts earlier.
 
     Earlier means in a document with a smaller id, or before it in the same document. Texts are read
-    as UTF-8, null as empty. Strings never cross documents, may overlap, and are judged on the input.
-    Every row gives one row. A row without an id takes no part and stays whole; rows that repeat an
-    id are meant to repeat its text too, and count as one document.
+    as UTF-8, null as empty. Strings never cross documents, may overlap, and are judged on the
+    input. Every row gives one row. A row without an id takes no part and stays whole; rows that
+    repeat an id are meant to repeat its text too, and count as one document.
 
     Args:
         docs: Has ``doc_id`` and ``text``.
@@ -98,7 +99,7 @@ def _overlapping_parts(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _route(texts: DataFrame, runs: DataFrame, length: int, crowd: int) -> DataFrame:
-    """The passages of texts that may repeat, each with its ``route`` and whether that ``is_split``."""
+    """The passages of texts that may repeat, with their ``route`` and whether it ``is_split``."""
     occurrences = F.sum(1 + F.col("recurs").cast("int"))
     home = F.when(occurrences > crowd, F.col("key")).otherwise(F.min(F.xxhash64(*_TEXT)))
     parts = F.ceil(occurrences / (crowd * _CROWDS_PER_ROUTE))
@@ -115,7 +116,8 @@ def _route(texts: DataFrame, runs: DataFrame, length: int, crowd: int) -> DataFr
         )
         ranges = materialise(
             stored.join(shared.hint("shuffle_hash"), "key")
-            .select(*_TEXT, route.alias("route"), F.expr("parts > 1 AS is_split"), "first", "windows")
+            .withColumns({"route": route, "is_split": F.col("parts") > 1})
+            .select(*_TEXT, "route", "is_split", "first", "windows")
             .repartition(*_TEXT)
             .distinct()
             .withColumn("skipped", skipped)
@@ -137,7 +139,7 @@ def _merge_routes(passages: DataFrame, length: int) -> DataFrame:
     return materialise(
         passages.repartition(shuffle_partitions(passages), "route")
         .sortWithinPartitions("route")
-        .mapInArrow(partial(_judge, length=length), "doc_id long, start long, end long, data binary")
+        .mapInArrow(partial(_judge, length=length), from_arrow_type(_VERDICT))
     )
 
 
@@ -148,23 +150,25 @@ class _Passage(NamedTuple):
     is_split: bool
     route: int
 
+    def verdict(self, start: int, end: int, still_open: bytes | None = None) -> tuple:
+        return self.doc_id, self.start + start, self.start + end, still_open
+
 
 def _judge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for gathered in _whole_routes(batches, length):
         # A passage that equals an earlier one would add only repeats to the merge.
         firsts = {passage.data: passage for passage in sorted(gathered, reverse=True)}
         passages = sorted(firsts.values())
-        verdicts = [(p.doc_id, p.start, p.start + len(p.data), None) for p in gathered - {*passages}]
+        verdicts = [copy.verdict(0, len(copy.data)) for copy in gathered.difference(passages)]
 
         ends = np.cumsum([len(passage.data) for passage in passages])
         text = np.frombuffer(b"".join(passage.data for passage in passages), np.uint8)
         repeated, new = classify_windows(text, ends, length)
         for passage, start, end in _ranges(repeated, passages, ends, length):
-            verdicts.append((passage.doc_id, passage.start + start, passage.start + end, None))
+            verdicts.append(passage.verdict(start, end))
         new &= np.repeat([passage.is_split for passage in passages], np.diff(ends, prepend=0))
         for passage, start, end in _ranges(new, passages, ends, length):
-            data = passage.data[start:end]
-            verdicts.append((passage.doc_id, passage.start + start, passage.start + end, data))
+            verdicts.append(passage.verdict(start, end, passage.data[start:end]))
         yield pa.RecordBatch.from_struct_array(pa.array(verdicts, _VERDICT))
 
 
