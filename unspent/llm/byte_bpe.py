@@ -52,18 +52,29 @@ class ByteBpe:
     def encode(self, text: Column | str) -> Column:
         """The ids of a text. Each match of the split pattern is encoded on its own."""
         ranks, pattern = self._ranks, self._pattern
-
-        def prepare() -> Callable[[pa.Array], pa.Array]:
-            encoder = Encoder(ranks.value, pattern)
-            return lambda texts: as_lists([encoder.encode(text) for text in texts.to_pylist()])
-
-        return map_column(or_empty(text), prepare, "array<int>")
+        text = or_empty(text)
+        return map_column(text, lambda: Encoder(ranks.value, pattern).encode_all, "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for. An id outside the vocabulary stands for none."""
         ranks = self._ranks
         return map_column(ids, lambda: Decoder(ranks.value).decode, "binary")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """The ``ids`` of a text and the bytes ``decoded`` from them, in one Python worker."""
+        ranks, pattern = self._ranks, self._pattern
+
+        def prepare() -> Callable[[pa.Array], pa.Array]:
+            encoder, decoder = Encoder(ranks.value, pattern), Decoder(ranks.value)
+
+            def there_and_back(texts: pa.Array) -> pa.Array:
+                ids = encoder.encode_all(texts)
+                return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+            return there_and_back
+
+        return map_column(or_empty(text), prepare, "struct<ids:array<int>,decoded:binary>")
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a rank file: on each line a token in base 64 and its rank, which is also its id."""
@@ -87,13 +98,18 @@ class _Memo(dict):
 
 
 class Encoder:
-    """The encoder of one task, which remembers recent words and halves of words."""
+    """The encoder of one task, which remembers recent words, halves and windows."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = ranks
         self._split = regex.compile(pattern).findall
         self._pieces = _Memo(self._encode_piece, _CACHED_PIECES)
         self._halves = _Memo(self.reduce, _CACHED_PIECES // 4)
+        self._windows = _Memo(self._merge, _CACHED_PIECES // 4)
+
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        return as_lists([self.encode(text) for text in texts.to_pylist()])
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
@@ -112,7 +128,7 @@ class Encoder:
             return left or right
         start, end = len(left) - 1, 1
         while True:
-            window = self._merge(b"".join(left[start:] + right[:end]))
+            window = self._windows[b"".join(left[start:] + right[:end])]
             left_stable = start == 0 or window[0] == left[start]
             right_stable = end == len(right) or window[-1] == right[end - 1]
             if left_stable and right_stable:

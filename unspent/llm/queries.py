@@ -91,12 +91,12 @@ def bpe_round_trip(
     """Encode every document with byte-level BPE, and decode the ids again."""
     bpe = ByteBpe(spark, read_ranks(tokenizer_path(RANK_FILE, tokenizer_dir)))
     docs = read_table(spark, data_dir, "documents")
-    ids = F.col("ids")
-    return docs.select("doc_id", bpe.encode("text").alias("ids")).select(
+    ids = F.col("trip.ids")
+    return docs.select("doc_id", bpe.round_trip("text").alias("trip")).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
