@@ -8,18 +8,18 @@ in double precision, and leaves the task only as link counts and a spanning fore
 As every shard meets every other, the work grows with the number of vectors times that of shards.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from unspent.llm.components import connected_components, union
-from unspent.llm.groups import with_group
+from unspent.llm.groups import shuffle_partitions, with_group
 from unspent.llm.hnsw import DEGREE, Graph, layer_sizes
 from unspent.llm.tasks import ship_package
 from unspent.operators.lookup import broadcast_if_small
@@ -131,19 +131,19 @@ def _query_shards(index: DataFrame, search: Search) -> DataFrame:
     meetings = index.withColumn("met", met).withColumns(
         {"low": F.least("shard", "met"), "high": F.greatest("shard", "met")}
     )
-    link = partial(_link_shards, search=search)
-    return _per_group(
-        meetings,
-        ["length", "low", "high"],
-        lambda rows: link(rows),
-        "node long, other long, links long",
-    )
+    keys, schema = ["length", "low", "high"], "node long, other long, links long"
+    return _per_group(meetings, keys, lambda rows: _link_shards(rows, search), schema)
 
 
-def _per_group(rows: DataFrame, keys: list[str], function, schema) -> DataFrame:
+def _per_group(
+    rows: DataFrame,
+    keys: list[str],
+    function: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
     # The groups are far more work than their bytes suggest, so Spark must not merge partitions.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys).applyInArrow(function, schema)
+    spread = rows.repartition(shuffle_partitions(rows), *keys)
+    return spread.groupBy(*keys).applyInArrow(function, schema)
 
 
 def _in_graph_order(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:

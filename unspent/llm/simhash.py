@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from unspent.llm.components import LINKS, connected_components, thin_links
-from unspent.llm.groups import with_group
+from unspent.llm.groups import shuffle_partitions, with_group
 from unspent.llm.tasks import cuts, map_column, or_empty, ship_package, sizes_of
 from unspent.operators.lookup import broadcast_if_small
 from unspent.sources.scratch import materialise
@@ -78,7 +78,8 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     def of_text(data: bytes) -> bytes:
         words = data.lower().split()
         shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-        hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+        joined = map(b" ".join, shingles)
+        hashes = np.fromiter(map(xxh64_intdigest, joined, repeat(HASH_SEED)), "<u8")
         ones = np.zeros(64, np.int64)
         for start in range(0, len(hashes), _HASHES_AT_ONCE):
             bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
@@ -115,8 +116,10 @@ def link_fingerprints(
         .agg(F.collect_list(F.struct("node", "fingerprint")).alias("residents"))
     )
     steps = distinct.sparkSession.createDataFrame(_steps_to_anchors(max_distance))
+    # Spark would size the tasks by the fingerprints, which are a hundredth of their visits.
     visits = (
-        halves.join(F.broadcast(steps), ["side", "syndrome"])
+        _halves(distinct.repartition(shuffle_partitions(distinct), "fingerprint"))
+        .join(F.broadcast(steps), ["side", "syndrome"])
         .withColumn("anchor", F.col("half").bitwiseXOR(F.col("step")))
         .where("anchor <= home")
         .join(crowded, "anchor", "left")
