@@ -59,5 +59,14 @@ def test_everything_can_be_read_back_from_the_examples(frame_of):
         assert found[number] == (len(said), digest(lines), len(loss), digest(loss))
 
 
+def test_a_long_conversation_is_shared_among_tasks_without_changing_it(frame_of):
+    rows = [(None, turn, ("user", "assistant")[turn % 2], f"Turn {turn}") for turn in range(200)]
+    turns = frame_of(conversations=[*rows, (1, 0, "assistant", "short")])
+
+    shared = rows_of(chat.expand_examples(turns, bytes_per_task=20_000))
+
+    assert len(shared) == 101 and shared == rows_of(chat.expand_examples(turns))
+
+
 def test_no_turns_give_no_examples(frame_of):
     assert chat_digests(frame_of(conversations=[])).collect() == []

@@ -89,7 +89,7 @@ def test_every_id_lies_in_one_piece_and_sequences_are_nearly_full(
 def test_sequences_hold_the_ids_of_repeated_and_unnamed_rows_with_padding(frame_of, tokenizer):
     docs = frame_of(documents=[(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "a " * 6)])
     abc, a = tokenizer.encode("a b c").ids, tokenizer.encode("a").ids
-    pieces = packing.place_pieces(queries.document_pieces(docs), window=8)
+    pieces = packing.pack(queries.tokenise(docs), window=8)
 
     sequences = packing.build_sequences(pieces, window=8, pad_id=9)
 
@@ -98,5 +98,16 @@ def test_sequences_hold_the_ids_of_repeated_and_unnamed_rows_with_padding(frame_
         (8, [*abc, 1, *abc, 1], [0, 4]),
         (4, [*abc, 1], [0]),
     ]
-    with pytest.raises(ValueError, match="between 1 and 4"):
-        packing.place_pieces(pieces, window=4)
+
+
+def test_documents_of_just_over_half_a_window_are_cut_rather_than_padded(spark):
+    documents = {number: list(range(number, number + 1100)) for number in range(100)}
+    table = pa.table({"doc_id": list(documents), "ids": [*map(pack_ids, documents.values())]})
+
+    pieces = packing.pack(spark.createDataFrame(table)).sort("doc_id", "start").collect()
+
+    for number, own in groupby(pieces, lambda piece: piece.doc_id):
+        assert unpack_ids(b"".join(piece.ids for piece in own)) == documents.pop(number)
+    places = {(p.sequence_id, p.offset + n) for p in pieces for n in range(p.length)}
+    assert not documents and len(places) == 110_000
+    assert max(places)[0] < 55 and max(offset for _, offset in places) < 2048

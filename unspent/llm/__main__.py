@@ -31,8 +31,7 @@ def _encode(table: Tables) -> DataFrame:
 
 
 def _pack(table: Tables) -> DataFrame:
-    pieces = queries.document_pieces(table("documents"))
-    return packing.build_sequences(packing.place_pieces(pieces))
+    return packing.build_sequences(packing.pack(queries.tokenise(table("documents"))))
 
 
 def _redact(table: Tables) -> DataFrame:

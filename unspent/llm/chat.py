@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unspent.llm.tasks import or_empty
+from unspent.operators.lookup import broadcast_if_small
 
 TURN_START, ROLE_END, TURN_END = "<s>[ROLE]", "[/ROLE]", "</s>"
 
 # The template's own markers, and the instruction markers that tokenizers commonly reserve.
 CONTROL_STRINGS = ("<s>", "</s>", "[ROLE]", "[/ROLE]", "[INST]", "[/INST]")
 
+_SHARE = ("conv_id", "share", "shares")
+
 
 def _control_pattern(backslash: str) -> str:
     """Matches a control string's first character, as group 1, and ``backslash`` after it."""
@@ -36,7 +39,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _control_pattern(r"\\"), "$1")
 
 
-def expand_examples(turns: DataFrame, *, keep_unanswered: bool = False) -> DataFrame:
+def expand_examples(
+    turns: DataFrame, *, keep_unanswered: bool = False, bytes_per_task: int = 1 << 28
+) -> DataFrame:
     """One training example per assistant turn.
 
     Null roles and texts count as empty. Turns are ordered by ``turn``, nulls last, and ties by role
@@ -47,6 +52,8 @@ def expand_examples(turns: DataFrame, *, keep_unanswered: bool = False) -> DataF
         turns: Has ``conv_id``, ``turn``, ``role`` and ``text``.
         keep_unanswered: Also give a conversation that does not end with a reply one last example
             with nothing trainable, so that no turn is missing from the output.
+        bytes_per_task: Examples grow with the square of a conversation's length. Those of a long
+            one are shared among tasks that each make about this much.
 
     Returns:
         ``conv_id``; ``n_turns``, the turns in the example; ``is_last``, whether they are all of
@@ -55,27 +62,29 @@ def expand_examples(turns: DataFrame, *, keep_unanswered: bool = False) -> DataF
     """
     rows = turns.select(
         "conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
-    ).withColumn("body", escape(F.col("text")))
+    )
+    rows = _shared_out(rows, bytes_per_task).withColumn("body", escape(F.col("text")))
     rendered = F.concat(
         F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END), "body", F.lit(TURN_END)
     )
     so_far = (
-        Window.partitionBy("conv_id")
+        Window.partitionBy(*_SHARE)
         .orderBy(F.asc_nulls_last("turn"), "role", "text")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     placed = rows.withColumn("rendered", rendered).select(
-        "conv_id",
+        *_SHARE,
         "rendered",
         F.count("*").over(so_far).alias("n_turns"),
         F.sum(F.length("rendered")).over(so_far).alias("end"),
         F.when(F.col("role") == "assistant", F.length("body")).alias("reply_chars"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("n_turns", "rendered")))
-    transcripts = placed.groupBy("conv_id").agg(
+    is_own = F.pmod(F.xxhash64("n_turns"), "shares") == F.col("share")
+    transcripts = placed.groupBy(*_SHARE).agg(
         F.array_join(in_order["rendered"], "").alias("transcript"),
         F.count("*").alias("all_turns"),
-        F.collect_list(F.struct("n_turns", "end", "reply_chars")).alias("stops"),
+        F.collect_list(F.when(is_own, F.struct("n_turns", "end", "reply_chars"))).alias("stops"),
     )
 
     is_last = F.col("n_turns") == F.col("all_turns")
@@ -94,6 +103,22 @@ def expand_examples(turns: DataFrame, *, keep_unanswered: bool = False) -> DataF
     )
 
 
+def _shared_out(turns: DataFrame, bytes_per_task: int) -> DataFrame:
+    """A copy of each turn for each ``share`` of its conversation's examples; most have just one."""
+    turn_bytes = F.octet_length("text") + len(TURN_START + ROLE_END + TURN_END)
+    example_bytes = F.sum(turn_bytes) / 2 * F.count("*") / 2
+    long_ones = broadcast_if_small(
+        turns.groupBy(F.xxhash64("conv_id").alias("key"))
+        .agg(F.ceil(example_bytes / bytes_per_task).alias("shares"))
+        .where("shares > 1")
+    )
+    return (
+        turns.join(long_ones, F.xxhash64("conv_id") == F.col("key"), "left")
+        .fillna(1, ["shares"])
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    )
+
+
 def trainable_text() -> Column:
     """The text under the loss mask of an example, as the assistant said it."""
     start, end = F.col("loss_start"), F.col("loss_end")

@@ -5,24 +5,27 @@ many pieces there are of each length, and that histogram has at most one entry p
 window, however large the corpus. From it the driver plans *patterns*: multisets of lengths that
 fill a window as closely as possible, each with the number of times it is used. Spark then numbers
 the pieces of each length and so gives each its place.
+
+Rests stay whole where they can. Only lengths that find no partners, as when most documents fill
+just over half a window, are cut again.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import accumulate
+from math import ceil
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from unspent.llm.groups import shuffle_partitions
 from unspent.llm.token_ids import ID_BYTES, pack_ids
 from unspent.sources.scratch import materialise
 
 WINDOW = 2048
 
-# The pieces of one length are numbered in this many independent runs.
-_RUNS = 256
-
 
 class Pattern(NamedTuple):
     """The lengths of the pieces in a sequence, and how many sequences are filled that way."""
@@ -31,55 +34,78 @@ class Pattern(NamedTuple):
     times: int
 
 
-def cut_pieces(tokenised: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Cut the packed ``ids`` of each ``doc_id`` into pieces of ``window`` tokens and a rest.
+def pack(
+    tokenised: DataFrame,
+    window: int = WINDOW,
+    *,
+    most_padding: float = 0.01,
+    payload: Callable[[Column], Column] = lambda ids: ids,
+) -> DataFrame:
+    """Cut documents into pieces, and give each piece its place in a sequence of ``window`` tokens.
 
-    A row whose ids are null or empty has no piece.
+    Every row is packed, also a repeated one or one without an id; one whose ids are null or empty
+    has no piece. The places do not depend on how the input is partitioned.
+
+    Args:
+        tokenised: Has ``doc_id`` and the packed ``ids``.
+        most_padding: Rests are cut again if more padding than this share of the tokens is needed,
+            which costs a second pass over ``tokenised``.
+        payload: What to carry of a piece's ids, if not the ids themselves.
 
     Returns:
-        ``doc_id``, ``start`` (the ids before the piece), ``length``, ``doc_tokens`` and ``ids``.
+        ``doc_id``, ``start`` (the ids before the piece), ``length``, ``ids``, ``doc_tokens``,
+        ``sequence_id`` (counted from 0) and the ``offset`` in that sequence.
     """
+    # The pieces of one length are numbered in independent runs, so that no task gets them all.
+    run = F.pmod(F.xxhash64("doc_id", "start"), F.lit(shuffle_partitions(tokenised)))
+
+    def store(pieces: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+        ids = F.substr("ids", F.col("start") * ID_BYTES + 1, F.col("length") * ID_BYTES)
+        stored = materialise(pieces.withColumns({"ids": payload(ids), "run": run}))
+        return stored, dict(stored.groupBy("length").count().collect())
+
+    whole = _windows_and_rests(tokenised, window)
+    pieces, histogram = store(whole)
+    cuts = plan_cuts(histogram, window, most_padding)
+    if any(len(parts) > 1 for parts in cuts.values()):
+        pieces, histogram = store(_cut_again(whole, cuts))
+    return _place(pieces, plan_patterns(histogram, window))
+
+
+def _windows_and_rests(tokenised: DataFrame, window: int) -> DataFrame:
+    """A row per piece, each still with all the ids of its document."""
     tokens = (F.octet_length("ids") / ID_BYTES).cast("long")
     starts = F.when(tokens > 0, F.sequence(F.lit(0), tokens - 1, F.lit(window)))
+    length = F.least(tokens - F.col("start"), F.lit(window))
     pieces = tokenised.select("doc_id", "ids", F.explode(starts).alias("start"))
-    return pieces.select(
-        "doc_id",
-        "start",
-        F.least(tokens - F.col("start"), F.lit(window)).alias("length"),
-        tokens.alias("doc_tokens"),
-        F.substr("ids", F.col("start") * ID_BYTES + 1, F.lit(window * ID_BYTES)).alias("ids"),
+    return pieces.withColumns({"length": length, "doc_tokens": tokens})
+
+
+def _cut_again(pieces: DataFrame, cuts: Mapping[int, list[int]]) -> DataFrame:
+    rows = [
+        {"length": length, "skipped": skipped, "part": part}
+        for length, parts in cuts.items()
+        for skipped, part in zip(accumulate(parts, initial=0), parts)
+    ]
+    parts = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+    return pieces.join(F.broadcast(parts), "length").selectExpr(
+        "doc_id", "ids", "start + skipped AS start", "part AS length", "doc_tokens"
     )
 
 
-def place_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Give each piece a ``sequence_id``, counted from 0, and its ``offset`` in that sequence.
-
-    ``pieces`` has ``doc_id``, ``start`` and ``length``. Its other columns are carried along, except
-    that the two new ones replace any of their name. Every row is placed, also a repeated one or
-    one without an id, and the places do not depend on how the input is partitioned.
-    """
-    payload = pieces.drop("sequence_id", "offset")
-    run = F.pmod(F.xxhash64("doc_id", "start"), F.lit(_RUNS))
-    stored = materialise(payload.select("length", run.alias("run"), F.struct("*").alias("piece")))
-
-    run_sizes = materialise(stored.groupBy("length", "run").count())
-    histogram = dict(run_sizes.groupBy("length").sum("count").limit(window + 1).collect())
-    if not all(length in range(1, window + 1) for length in histogram):
-        raise ValueError(f"every piece must have between 1 and {window} tokens")
-
+def _place(pieces: DataFrame, patterns: Iterator[Pattern]) -> DataFrame:
     earlier_runs = F.sum("count").over(Window.partitionBy("length").orderBy("run")) - F.col("count")
-    in_run = Window.partitionBy("length", "run").orderBy("piece.doc_id", "piece.start")
-    numbered = stored.join(
-        run_sizes.select("length", "run", earlier_runs.alias("earlier")), ["length", "run"]
-    ).withColumn("number", F.col("earlier") + F.row_number().over(in_run) - 1)
-
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_patterns(histogram, window)))
+    runs = pieces.groupBy("length", "run").count().withColumn("earlier", earlier_runs)
+    in_run = Window.partitionBy("length", "run").orderBy("doc_id", "start")
+    slots = pieces.sparkSession.createDataFrame(_slots(patterns))
     return (
-        numbered.join(F.broadcast(slots), "length")
+        pieces.join(runs, ["length", "run"])
+        .withColumn("number", F.col("earlier") + F.row_number().over(in_run) - 1)
+        .join(F.broadcast(slots), "length")
         .withColumn("nth", F.col("number") - F.col("first_number"))
         .where("nth >= 0 AND nth < per_sequence * times")
         .selectExpr(
-            "piece.*",
+            *("doc_id", "start", "length", "ids", "doc_tokens"),
             "first_sequence + nth div per_sequence AS sequence_id",
             "first_offset + nth % per_sequence * length AS offset",
         )
@@ -107,6 +133,37 @@ def build_sequences(placed: DataFrame, window: int = WINDOW, pad_id: int = 0) ->
     )
 
 
+def plan_cuts(
+    histogram: Mapping[int, int], window: int, most_padding: float
+) -> dict[int, list[int]]:
+    """The parts that the pieces of each length must be cut into to be packed with little padding.
+
+    A length in a loose pattern loses its greatest power of two, and those fill any window well.
+    """
+    tokens = sum(length * count for length, count in histogram.items())
+    cuts = {length: [length] for length in histogram}
+    while True:
+        counts = Counter()
+        for length, parts in cuts.items():
+            for part in parts:
+                counts[part] += histogram[length]
+        patterns = list(plan_patterns(counts, window))
+        loose = {
+            length
+            for lengths, _ in patterns
+            if sum(lengths) * (1 + most_padding) < window
+            for length in lengths
+            if length.bit_count() > 1
+        }
+        sequences = sum(times for _, times in patterns)
+        if not loose or sequences <= ceil(tokens * (1 + most_padding) / window):
+            return cuts
+        for parts in cuts.values():
+            if parts[-1] in loose:
+                power = 1 << parts[-1].bit_length() - 1
+                parts[-1:] = power, parts[-1] - power
+
+
 def plan_patterns(histogram: Mapping[int, int], window: int) -> Iterator[Pattern]:
     """Patterns that together use up a histogram of piece lengths.
 
@@ -159,7 +216,8 @@ def _slots(patterns: Iterator[Pattern]) -> pa.Table:
     for lengths, times in patterns:
         offset = 0
         for length, count in Counter(lengths).items():
-            rows.append(dict(zip(names, (length, numbered[length], count, times, sequence, offset))))
+            slot = length, numbered[length], count, times, sequence, offset
+            rows.append(dict(zip(names, slot)))
             numbered[length] += count * times
             offset += count * length
         sequence += times

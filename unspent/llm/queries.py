@@ -40,26 +40,24 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then read their turns and trainable text back from the examples."""
-    examples = chat.expand_examples(turns, keep_unanswered=True).select(
+    said = F.when(F.col("is_last"), chat.read_turns("text"))
+    lines = F.transform("said", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    examples = chat.expand_examples(turns, keep_unanswered=True).withColumn("said", said)
+    read_back = examples.select(
         "conv_id",
-        F.length("text").alias("chars"),
+        F.array_size("said").cast("long").alias("n_said"),
+        F.sha2(F.array_join(lines, ""), 256).alias("digest"),
         F.struct("n_turns", chat.trainable_text().alias("text")).alias("target"),
-        F.when(F.col("is_last"), chat.read_turns("text")).alias("turns"),
+        F.length("text").alias("chars"),
     )
-    conversations = examples.groupBy("conv_id").agg(
-        F.flatten(F.collect_list("turns")).alias("turns"),
-        F.array_join(F.sort_array(F.collect_list("target"))["text"], "").alias("loss"),
+    loss = F.array_join(F.sort_array(F.collect_list("target"))["text"], "")
+    return read_back.groupBy("conv_id").agg(
+        F.max("n_said").alias("n_turns"),
+        F.max("digest").alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return conversations.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,18 +112,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenise documents and cut them into pieces that fit a sequence."""
+def tokenise(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed ``ids`` of each document, ending with the id that separates documents."""
     ids = token_ids("text", tokenizer_path(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
-    return packing.cut_pieces(docs.select("doc_id", ids.alias("ids")))
+    return docs.select("doc_id", ids.alias("ids"))
 
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = document_pieces(docs, tokenizer_dir).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return packing.place_pieces(pieces)
+    pieces = packing.pack(tokenise(docs, tokenizer_dir), payload=F.crc32)
+    return pieces.withColumnRenamed("ids", "ids_crc32")
 
 
 def packed_pieces(
@@ -139,8 +135,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets in every document: counts by kind, and where they lie."""
 
     def listed(spans: Column) -> Column:
-        described = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
-        return F.array_join(described, ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span.kind.isin(*kinds))
