@@ -2,7 +2,8 @@
 
 import os
 from collections.abc import Callable
-from itertools import batched, pairwise
+from functools import lru_cache
+from itertools import batched, filterfalse, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +16,13 @@ from unspent.llm.tasks import map_column, or_empty
 from unspent.llm.token_ids import ID_BYTES, pack_ids
 
 _CACHED_WORDS = 700_000
-_WORDS_PER_CALL = 512
-_SPACING_PROBE = " One  two,\nthree\t4\x0b5\x0c6\r\n"
+_CACHED_CHARS = 40
+_WORDS_PER_CALL = 2048
+_WORDS_PER_TEXT = 64
+_TRAILING_MARKS = '!"#$%&)*,.:;?'
+# Punctuation that ends a word after a Latin-1 letter, which no normalisation can alter.
+_BEFORE_MARKS = f"([A-Za-zÀ-ÖØ-öø-ÿ])([{_TRAILING_MARKS}]+)$"
+_PROBE = " One  two,\nthree\t4\x0b5\x0c6\r\n" + " ".join(f"a{mark}" for mark in _TRAILING_MARKS)
 
 
 def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
@@ -27,24 +33,29 @@ def token_ids(text: Column | str, tokenizer_file: str, end_id: int) -> Column:
     definition = SparkSession.active().sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core.
-        encoder, end = WordCache(Tokenizer.from_buffer(definition.value)), pack_ids([end_id])
+        encoder, end = _cache_of_worker(definition.value), pack_ids([end_id])
         return lambda texts: pa.array([ids + end for ids in encoder.encode(texts)], pa.binary())
 
     return map_column(or_empty(text), prepare, "binary")
 
 
 class WordCache:
-    """Encodes texts word by word if the tokenizer drops white space, and else as a whole."""
+    """Encodes texts word by word where a probe shows that this gives the same ids, else whole.
+
+    That holds for tokenizers that drop white space, split letters from punctuation, and mark the
+    token that ends a word.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._known: dict[str, bytes] = {}
-        self._by_words = self._encode_words(pa.array([_SPACING_PROBE])) == [
-            self._encode_whole(_SPACING_PROBE)
-        ]
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        self._by_words = self._encode_words(pa.array([_PROBE])) == [self._encode_whole(_PROBE)]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
@@ -56,19 +67,50 @@ class WordCache:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _encode_words(self, texts: pa.Array) -> list[bytes]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        def of_words(words: pa.Array) -> pa.Array:
+            parted = pc.replace_substring_regex(words, _BEFORE_MARKS, r"\1 \2")
+            return _through_distinct_words(parted, self._look_up)
+
+        return _through_distinct_words(texts, of_words).to_pylist()
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        parts = distinct.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, parts), object, len(parts))
+        missing = np.flatnonzero(np.equal(found, None))
+        learned = self._learn(parts[missing].tolist())
+        found[missing] = np.fromiter(map(learned.get, parts[missing]), object, len(missing))
         if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        for new in batched([word for word in distinct if word not in self._known], _WORDS_PER_CALL):
-            self._learn(new)
-
-        ids = pa.array([self._known[word] for word in distinct], pa.binary()).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
-
-    def _learn(self, words: tuple[str, ...]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = pack_ids(encoding.ids)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_BYTES
-        self._known.update(zip(words, (packed[a:b] for a, b in pairwise(bounds.tolist()))))
+            # The words that were met first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), _CACHED_WORDS * 2 // 3))
+        self._known |= {part: ids for part, ids in learned.items() if len(part) <= _CACHED_CHARS}
+        return pa.array(found, pa.binary())
+
+    def _learn(self, parts: list[str]) -> dict[str, bytes]:
+        """Encode runs of letters many to a text, which halves their cost, and the rest singly."""
+        learned, others = {}, list(filterfalse(str.isalpha, parts))
+        for words in batched(filter(str.isalpha, parts), _WORDS_PER_CALL):
+            texts = [" ".join(some) for some in batched(words, _WORDS_PER_TEXT)]
+            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            packed = b"".join(pack_ids(encoding.ids) for encoding in encodings)
+            ends = (1 + np.flatnonzero(self._ends_word[np.frombuffer(packed, "<u4")])) * ID_BYTES
+            if len(ends) == len(words):
+                ids = [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
+                learned.update(zip(words, ids))
+            else:
+                others += words
+        return learned | {part: self._encode_whole(part) for part in others}
+
+
+@lru_cache(maxsize=1)
+def _cache_of_worker(definition: bytes) -> WordCache:
+    """One cache for all the tasks that a Python worker runs in turn."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core.
+    return WordCache(Tokenizer.from_buffer(definition))
+
+
+def _through_distinct_words(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Split texts at white space, encode each distinct word once, and put the results together."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.values.dictionary_encode()
+    ids = encode(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
