@@ -55,6 +55,14 @@ def test_joins_are_right_for_any_order_of_merges(tokens, text):
     assert unpack_ids(Encoder(ranks).encode(text)) == library(ranks).encode_ordinary(text)
 
 
+@pytest.mark.parametrize("unit", ["a", "=", " ", "0", "ha ", "xyz", "é"])
+def test_a_long_run_is_encoded_like_the_library_does(encoders, unit):
+    own, theirs = encoders
+    text = " " + unit * 50_001
+
+    assert unpack_ids(own.encode(text)) == theirs.encode_ordinary(text)
+
+
 def test_a_change_at_the_seam_can_run_through_a_whole_half():
     letters = b"abcdefghijklmnopq"
     encoder = Encoder(SINGLE_BYTES | {letters[at : at + 2]: 256 + at for at in range(16)})

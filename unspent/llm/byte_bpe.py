@@ -2,7 +2,7 @@
 
 Encoded byte strings form a monoid: the empty sequence is its identity, and :meth:`Encoder.join`
 gives the encoding of two strings put together. So the halves of a string are encoded on their own
-and joined on the way up, and a run of a million letters costs no more per byte than a word.
+and joined on the way up, which mostly touches just the tokens at the seam.
 
 Why a join may stop early: a token sequence is the BPE encoding of its bytes exactly if each two
 neighbours are the encoding of theirs, because the first merge across a boundary would also happen
@@ -12,6 +12,7 @@ pair of neighbours lies within the window or within one half, and so is known to
 
 import base64
 from collections.abc import Callable, Mapping
+from heapq import heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,7 +31,6 @@ _LEAF_BYTES = 4
 _LEAF_TOKENS = 1024
 _CACHED_PIECES = 400_000
 _CACHED_PIECE_BYTES = 48
-_NO_RANK = 1 << 62
 
 Tokens = tuple[bytes, ...]
 
@@ -119,7 +119,8 @@ class Encoder:
         """The tokens of a byte string: those of its halves, joined."""
         if len(data) <= _LEAF_BYTES:
             return self._merge(data)
-        middle = len(data) // 2
+        # At a power of two, the seams in a long run of one byte fall between its tokens.
+        middle = 1 << (len(data) - 1).bit_length() - 1
         return self.join(self._halves[data[:middle]], self._halves[data[middle:]])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
@@ -145,18 +146,24 @@ class Encoder:
 
     def _merge(self, data: bytes) -> Tokens:
         """Plain BPE for leaves and windows: merge the pair of lowest rank, the leftmost first."""
-        rank_of = self._ranks.get
-        parts = [data[at : at + 1] for at in range(len(data))]
-        ranks = [rank_of(first + second, _NO_RANK) for first, second in pairwise(parts)]
-        while ranks and (lowest := min(ranks)) != _NO_RANK:
-            at = ranks.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], _NO_RANK)
-            if at < len(ranks):
-                ranks[at] = rank_of(parts[at] + parts[at + 1], _NO_RANK)
-        return tuple(parts)
+        # A part reaches from its start to ``ends[start]``, which is 0 once it has been merged away.
+        size = len(data)
+        ends, previous, queue = list(range(1, size + 1)), list(range(-1, size)), []
+
+        def offer(start: int) -> None:
+            if start >= 0 and (middle := ends[start]) < size:
+                if (rank := self._ranks.get(data[start : ends[middle]])) is not None:
+                    heappush(queue, (rank, start, middle, ends[middle]))
+
+        for start in range(size):
+            offer(start)
+        while queue:
+            _, start, middle, end = heappop(queue)
+            if ends[start] == middle and ends[middle] == end:
+                ends[start], ends[middle], previous[end] = end, 0, start
+                offer(previous[start])
+                offer(start)
+        return tuple([data[start:end] for start, end in enumerate(ends) if end])
 
 
 class Decoder:
