@@ -147,7 +147,7 @@ class _Builder:
             return
         if tag in _BREAKS:
             return self.end_block()
-        label, is_hidden = _describe(tag, attributes)
+        label, is_hidden = _describe(tag, _naming_attributes(attributes) if attributes else ())
         if tag in _BLOCKS:
             self.end_block()
             while (above := self._open[-1].node.label.tag) == "p" or above in _ENDS.get(tag, ()):
@@ -184,12 +184,18 @@ def _child(parent: Node, label: Label) -> Node:
     return parent.children[-1]
 
 
+def _naming_attributes(attributes: str) -> tuple[tuple[str, str], ...]:
+    """An element's class, id and role, and ``hidden`` if that or its style hides it."""
+    values = dict(_ATTRIBUTE.findall(attributes.lower()))
+    if "display:none" in values.get("style", "").replace(" ", ""):
+        values["hidden"] = ""
+    return tuple(item for item in values.items() if item[0] in ("class", "id", "role", "hidden"))
+
+
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[Label, bool]:
+def _describe(tag: str, attributes: tuple[tuple[str, str], ...]) -> tuple[Label, bool]:
     """An element's label, and whether it is hidden."""
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = frozenset(re.findall("[a-z]+", named))
+    values = dict(attributes)
+    names = frozenset(re.findall("[a-z]+", " ".join(values.values())))
     is_named_furniture = tag not in ("main", "h1") and not names.isdisjoint(FURNITURE_WORDS)
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return Label(tag, names, tag in FURNITURE_TAGS or is_named_furniture), is_hidden
+    return Label(tag, names, tag in FURNITURE_TAGS or is_named_furniture), "hidden" in values

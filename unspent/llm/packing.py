@@ -2,7 +2,7 @@
 
 A document is cut into full windows and one shorter rest. All that the packing needs to know is how
 many pieces there are of each length, and that histogram has at most one entry per token of a
-window, however large the corpus. From it the driver plans *patterns*: multisets of lengths that
+window, however large the corpus. From it come *patterns*: multisets of lengths that
 fill a window as closely as possible, each with the number of times it is used. Spark then numbers
 the pieces of each length and so gives each its place.
 

@@ -104,7 +104,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether its label was held out."""
+    """Every document's quality score and decision, and whether its label was held out."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_quality_model(docs, read_table(spark, data_dir, "labels"))
     return docs.select(

@@ -38,7 +38,7 @@ _BYTES_PER_MERGE = 1 << 18
 # Passages of a single minimiser are short, so a route of its own takes this many crowds of them.
 _CROWDS_PER_ROUTE = 8
 _TEXT = ["doc_id", "start"]
-_VERDICT = pa.struct({**dict.fromkeys([*_TEXT, "end"], pa.int64()), "data": pa.binary()})
+_FINDING = pa.struct({**dict.fromkeys([*_TEXT, "end"], pa.int64()), "data": pa.binary()})
 
 
 def remove_repeats(
@@ -68,9 +68,9 @@ def remove_repeats(
         while not repeats or not texts.isEmpty():
             substring = length if repeats else min(minimiser_bytes, length)
             runs = minimiser_runs(texts, length, substring, seed=len(repeats))
-            verdicts = _merge_routes(_route(texts, runs, length, crowd), length)
-            repeats.append(verdicts.where("data IS NULL").drop("data"))
-            texts = verdicts.where("data IS NOT NULL").drop("end")
+            findings = _merge_routes(_route(texts, runs, length, crowd), length)
+            repeats.append(findings.where("data IS NULL").drop("data"))
+            texts = findings.where("data IS NOT NULL").drop("end")
         spans = materialise(_maximal_spans(reduce(DataFrame.unionByName, repeats)))
 
     return (
@@ -139,7 +139,7 @@ def _merge_routes(passages: DataFrame, length: int) -> DataFrame:
     return materialise(
         passages.repartition(shuffle_partitions(passages), "route")
         .sortWithinPartitions("route")
-        .mapInArrow(partial(_judge, length=length), from_arrow_type(_VERDICT))
+        .mapInArrow(partial(_find_repeats, length=length), from_arrow_type(_FINDING))
     )
 
 
@@ -150,26 +150,26 @@ class _Passage(NamedTuple):
     is_split: bool
     route: int
 
-    def verdict(self, start: int, end: int, still_open: bytes | None = None) -> tuple:
+    def finding(self, start: int, end: int, still_open: bytes | None = None) -> tuple:
         return self.doc_id, self.start + start, self.start + end, still_open
 
 
-def _judge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for gathered in _whole_routes(batches, length):
         # A passage that equals an earlier one would add only repeats to the merge.
         firsts = {passage.data: passage for passage in sorted(gathered, reverse=True)}
         passages = sorted(firsts.values())
-        verdicts = [copy.verdict(0, len(copy.data)) for copy in gathered.difference(passages)]
+        findings = [copy.finding(0, len(copy.data)) for copy in gathered.difference(passages)]
 
         ends = np.cumsum([len(passage.data) for passage in passages])
         text = np.frombuffer(b"".join(passage.data for passage in passages), np.uint8)
         repeated, new = classify_windows(text, ends, length)
         for passage, start, end in _ranges(repeated, passages, ends, length):
-            verdicts.append(passage.verdict(start, end))
+            findings.append(passage.finding(start, end))
         new &= np.repeat([passage.is_split for passage in passages], np.diff(ends, prepend=0))
         for passage, start, end in _ranges(new, passages, ends, length):
-            verdicts.append(passage.verdict(start, end, passage.data[start:end]))
-        yield pa.RecordBatch.from_struct_array(pa.array(verdicts, _VERDICT))
+            findings.append(passage.finding(start, end, passage.data[start:end]))
+        yield pa.RecordBatch.from_struct_array(pa.array(findings, _FINDING))
 
 
 def _ranges(
