@@ -12,7 +12,7 @@ def discounted_values(rewards: DataFrame, transitions: DataFrame, discount: floa
     """Solve ``value = reward + discount * sum(probability * value of next_state)``.
 
     The equation is substituted into itself, which doubles the number of steps it covers, until the
-    steps beyond carry no weight. A discount of 0.99 needs twelve rounds at most.
+    steps beyond carry no weight. A discount of 0.99 needs twelve doublings at most.
 
     Args:
         rewards: ``state`` (bigint) and ``reward``, one row per state.
