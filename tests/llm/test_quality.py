@@ -4,12 +4,13 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, prose, read_rows
 from tests.support import rows_of
 from unspent.llm import queries
 from unspent.llm.crf import LEVELS, Chains, Crf
-from unspent.llm.quality import QualityModel
+from unspent.llm.quality import THRESHOLD, QualityModel
 
 
 def junk(seed: int) -> str:
@@ -54,6 +55,16 @@ def test_held_out_documents_are_classified_well_without_their_labels(spark, samp
     assert rows_of(queries.quality_scores(spark, flipped)) == scores
 
 
+def test_one_stray_line_does_not_condemn_a_good_document(spark, sample_dir):
+    docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    model = queries.fit_quality_model(docs, labels)
+    good = docs.join(labels, "doc_id").where("quality = 1 AND length(text) > 600")
+
+    scores = good.select(model.score(F.concat("text", F.lit("\nHome | About | Contact | Login"))))
+
+    assert np.mean([score >= THRESHOLD for (score,) in scores.collect()]) >= 0.99
+
+
 def test_lines_are_told_apart_and_count_by_their_length(frame_of):
     good = [(n, f"{prose(n, 30)}\n{prose(n + 99, 30)}") for n in range(1, 40, 2)]
     train = [*good, *((n, f"{junk(n)}\n{junk(n + 99)}") for n in range(0, 40, 2))]

@@ -22,6 +22,7 @@ THRESHOLD = 0.3
 
 _FEATURES = 11
 _TRAINING_CHAIN_LINES = 64
+_PENALTY = 0.05
 
 _SENTENCE_MARKS = ".,;:!?'\"()-"
 _CLASSES = {
@@ -41,7 +42,11 @@ class QualityModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, sample_size: int = 10_000) -> "QualityModel":
-        """Learn from labelled documents, whose lines each take the label of their document.
+        """Learn from labelled documents.
+
+        A line takes the label of its document, except that a line which looks good on its own is
+        good in a bad document too. Otherwise the field would learn that labels never change, and
+        one stray line could condemn a whole document.
 
         Labels other than 0 and 1 are ignored, and a document with both counts as 0. Without any
         labels, every line gets the probability 0.5.
@@ -73,7 +78,9 @@ class QualityModel:
         lengths = np.array([len(levels) // _FEATURES for levels in stretches], np.int64)
         levels = np.frombuffer(b"".join(stretches), np.uint8).reshape(-1, _FEATURES)
         line_labels = np.repeat([float(row.quality) for row in sample], lengths)
-        return cls(Crf.fit(Chains(levels, lengths), line_labels))
+        alone = Chains(levels, np.ones(len(levels), np.int64))
+        line_labels[Crf.fit(alone, line_labels).marginals(alone) > 0.5] = 1
+        return cls(Crf.fit(Chains(levels, lengths), line_labels, _PENALTY))
 
     def score(self, text: Column | str) -> Column:
         """The expected share of good text, from 0 to 1. Null and blank texts score 0."""
