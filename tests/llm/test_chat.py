@@ -63,9 +63,11 @@ def test_a_long_conversation_is_shared_among_tasks_without_changing_it(frame_of)
     rows = [(None, turn, ("user", "assistant")[turn % 2], f"Turn {turn}") for turn in range(200)]
     turns = frame_of(conversations=[*rows, (1, 0, "assistant", "short")])
 
-    shared = rows_of(chat.expand_examples(turns, bytes_per_task=20_000))
+    whole, shared = chat.expand_examples(turns), chat.expand_examples(turns, bytes_per_task=20_000)
 
-    assert len(shared) == 101 and shared == rows_of(chat.expand_examples(turns))
+    assert rows_of(shared.groupBy("shares").count()) == [(1, 1), (14, 100)]
+    assert rows_of(shared.drop("share", "shares")) == rows_of(whole.drop("share", "shares"))
+    assert rows_of(chat_digests(turns, bytes_per_task=20_000)) == rows_of(chat_digests(turns))
 
 
 def test_no_turns_give_no_examples(frame_of):

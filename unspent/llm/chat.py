@@ -56,7 +56,8 @@ def expand_examples(
             one are shared among tasks that each make about this much.
 
     Returns:
-        ``conv_id``; ``n_turns``, the turns in the example; ``is_last``, whether they are all of
+        ``conv_id``, and which ``share`` of its ``shares`` an example is in, by which the rows are
+        partitioned; ``n_turns``, the turns in the example; ``is_last``, whether they are all of
         them; ``text``; and the loss mask as ``loss_start`` and ``loss_end``, in code points from 0
         with the end excluded.
     """
@@ -90,10 +91,10 @@ def expand_examples(
     is_last = F.col("n_turns") == F.col("all_turns")
     loss_end = F.col("end") - len(TURN_END)
     return (
-        transcripts.select("conv_id", "transcript", "all_turns", F.inline("stops"))
+        transcripts.select(*_SHARE, "transcript", "all_turns", F.inline("stops"))
         .where(F.col("reply_chars").isNotNull() | (is_last & F.lit(keep_unanswered)))
         .select(
-            "conv_id",
+            *_SHARE,
             "n_turns",
             is_last.alias("is_last"),
             F.left("transcript", "end").alias("text"),

@@ -38,24 +38,35 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(docs, carry={"text_sha256": F.sha2(or_empty("text"), 256)})
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, **options) -> DataFrame:
     """Format conversations, then read their turns and trainable text back from the examples."""
     said = F.when(F.col("is_last"), chat.read_turns("text"))
     lines = F.transform("said", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    examples = chat.expand_examples(turns, keep_unanswered=True).withColumn("said", said)
-    read_back = examples.select(
-        "conv_id",
+    examples = chat.expand_examples(turns, keep_unanswered=True, **options)
+    read_back = examples.withColumn("said", said).select(
+        *("conv_id", "share", "shares"),
         F.array_size("said").cast("long").alias("n_said"),
         F.sha2(F.array_join(lines, ""), 256).alias("digest"),
         F.struct("n_turns", chat.trainable_text().alias("text")).alias("target"),
         F.length("text").alias("chars"),
     )
-    loss = F.array_join(F.sort_array(F.collect_list("target"))["text"], "")
-    return read_back.groupBy("conv_id").agg(
+    shares = read_back.groupBy("conv_id", "share", "shares").agg(
+        *(F.max(name).alias(name) for name in ("n_said", "digest")),
+        F.collect_list("target").alias("targets"),
+        F.sum("chars").alias("chars"),
+    )
+
+    def loss(targets: Column | str) -> Column:
+        return F.array_join(F.sort_array(targets)["text"], "")
+
+    # Only the replies of a conversation that was shared out have to be shuffled again.
+    of_whole = F.max(F.when(F.col("shares") == 1, F.sha2(loss("targets"), 256)))
+    gathered = F.flatten(F.collect_list(F.when(F.col("shares") > 1, F.col("targets"))))
+    return shares.groupBy("conv_id").agg(
         F.max("n_said").alias("n_turns"),
         F.max("digest").alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        F.sum(F.length(loss("targets"))).alias("loss_chars"),
+        F.coalesce(of_whole, F.sha2(loss(gathered), 256)).alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),
     )
 
