@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.numbers import from_hundredths
-from unspent.models.cycles import STUDENT_DAY, cycle_dates
+from unspent.models.cycles import cycle_dates
 from unspent.models.staging import PAYMENT_CONTENT, stage_lessons, stage_payments, unique_payments
 from unspent.models.usage import cycle_usage, lesson_days, with_usage
 from unspent.operators.lookup import narrow_to
