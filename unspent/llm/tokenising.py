@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched, filterfalse, islice, pairwise
+from itertools import batched, filterfalse, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,8 +15,9 @@ from tokenizers import Tokenizer
 from unspent.llm.tasks import map_column, or_empty
 from unspent.llm.token_ids import ID_BYTES, pack_ids
 
-_CACHED_WORDS = 700_000
-_CACHED_CHARS = 40
+# The cache is an Arrow table, which holds a word in a fifth of the memory that a dictionary takes.
+_KNOWN = pa.schema({"part": pa.string(), "ids": pa.binary()})
+_CACHE_BYTES = 28 << 20
 _WORDS_PER_CALL = 2048
 _WORDS_PER_TEXT = 64
 _TRAILING_MARKS = '!"#$%&)*,.:;?'
@@ -50,7 +51,7 @@ class WordCache:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._known = _KNOWN.empty_table()
         vocabulary = tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
@@ -74,16 +75,18 @@ class WordCache:
         return _through_distinct_words(texts, of_words).to_pylist()
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        parts = distinct.to_numpy(zero_copy_only=False)
-        found = np.fromiter(map(self._known.get, parts), object, len(parts))
-        missing = np.flatnonzero(np.equal(found, None))
-        learned = self._learn(parts[missing].tolist())
-        found[missing] = np.fromiter(map(learned.get, parts[missing]), object, len(missing))
-        if len(self._known) > _CACHED_WORDS:
+        known = self._known.filter(pc.is_in(self._known["part"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["part"])))
+        ids = self._learn(new.to_numpy(zero_copy_only=False).tolist())
+        learned = pa.table([list(ids), list(ids.values())], schema=_KNOWN)
+
+        if ids:
+            self._known = pa.concat_tables([self._known, learned])
+        while self._known.nbytes > _CACHE_BYTES:
             # The words that were met first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS * 2 // 3))
-        self._known |= {part: ids for part, ids in learned.items() if len(part) <= _CACHED_CHARS}
-        return pa.array(found, pa.binary())
+            self._known = self._known.slice(0, len(self._known) * 2 // 3).combine_chunks()
+        found = pa.concat_tables([known, learned])
+        return found["ids"].take(pc.index_in(distinct, found["part"])).combine_chunks()
 
     def _learn(self, parts: list[str]) -> dict[str, bytes]:
         """Encode runs of letters many to a text, which halves their cost, and the rest singly."""
