@@ -12,6 +12,7 @@ pair of neighbours lies within the window or within one half, and so is known to
 
 import base64
 from collections.abc import Callable, Mapping
+from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -19,6 +20,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 
 from unspent.llm.tasks import map_column, or_empty
@@ -29,7 +31,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 _LEAF_BYTES = 4
 _LEAF_TOKENS = 1024
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 450_000
 _CACHED_PIECE_BYTES = 48
 
 Tokens = tuple[bytes, ...]
@@ -53,7 +55,7 @@ class ByteBpe:
         """The ids of a text. Each match of the split pattern is encoded on its own."""
         ranks, pattern = self._ranks, self._pattern
         text = or_empty(text)
-        return map_column(text, lambda: Encoder(ranks.value, pattern).encode_all, "array<int>")
+        return map_column(text, lambda: _encoder_of_worker(ranks, pattern).encode_all, "array<int>")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ids stand for. An id outside the vocabulary stands for none."""
@@ -65,7 +67,7 @@ class ByteBpe:
         ranks, pattern = self._ranks, self._pattern
 
         def prepare() -> Callable[[pa.Array], pa.Array]:
-            encoder, decoder = Encoder(ranks.value, pattern), Decoder(ranks.value)
+            encoder, decoder = _encoder_of_worker(ranks, pattern), Decoder(ranks.value)
 
             def there_and_back(texts: pa.Array) -> pa.Array:
                 ids = encoder.encode_all(texts)
@@ -83,7 +85,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class _Memo(dict):
-    """The results of a function for short keys. It starts afresh when it is full."""
+    """The results of a function for short keys. When full it keeps the early, frequent ones."""
 
     def __init__(self, function: Callable, size: int) -> None:
         self._function, self._size = function, size
@@ -92,20 +94,21 @@ class _Memo(dict):
         value = self._function(key)
         if len(key) <= _CACHED_PIECE_BYTES:
             if len(self) >= self._size:
-                self.clear()
+                for _ in range(self._size // 3):
+                    self.popitem()
             self[key] = value
         return value
 
 
 class Encoder:
-    """The encoder of one task, which remembers recent words, halves and windows."""
+    """Encodes texts, and remembers words, halves and windows."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = ranks
         self._split = regex.compile(pattern).findall
         self._pieces = _Memo(self._encode_piece, _CACHED_PIECES)
-        self._halves = _Memo(self.reduce, _CACHED_PIECES // 4)
-        self._windows = _Memo(self._merge, _CACHED_PIECES // 4)
+        self._halves = _Memo(self.reduce, _CACHED_PIECES // 2)
+        self._windows = _Memo(self._merge, _CACHED_PIECES // 2)
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -119,8 +122,10 @@ class Encoder:
         """The tokens of a byte string: those of its halves, joined."""
         if len(data) <= _LEAF_BYTES:
             return self._merge(data)
-        # At a power of two, the seams in a long run of one byte fall between its tokens.
-        middle = 1 << (len(data) - 1).bit_length() - 1
+        middle = len(data) // 2
+        if len(data) > _CACHED_PIECE_BYTES:
+            # At a power of two, the seams in a long run of one byte fall between its tokens.
+            middle = 1 << (len(data) - 1).bit_length() - 1
         return self.join(self._halves[data[:middle]], self._halves[data[middle:]])
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
@@ -166,6 +171,12 @@ class Encoder:
         return tuple([data[start:end] for start, end in enumerate(ends) if end])
 
 
+@lru_cache(maxsize=1)
+def _encoder_of_worker(ranks: Broadcast, pattern: str) -> Encoder:
+    """One encoder for all the tasks that a Python worker runs in turn."""
+    return Encoder(ranks.value, pattern)
+
+
 class Decoder:
     """The decoder of one task: leaves are looked up in bulk, then concatenated up the tree."""
 
