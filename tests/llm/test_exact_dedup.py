@@ -1,11 +1,12 @@
 """Exact duplicates."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, run_sql
 from tests.support import assert_same_rows, rows_of
 from unspent.llm import queries, sql
-from unspent.llm.exact_dedup import find_copies
+from unspent.llm.exact_dedup import find_copies, refine
 
 LONG = "x" * 300_000
 
@@ -37,3 +38,11 @@ def test_repeated_rows_and_rows_without_an_id(frame_of):
         (1, 1, 3, True),
         (1, 1, 3, True),
     ]
+
+
+def test_unique_rows_do_not_fill_the_bitmap(spark):
+    rows = spark.range(6400).union(spark.range(5, 6)).withColumn("survives", F.lit(True))
+
+    survivors = refine(rows, F.col("id"), bitmap_words=1).where("survives")
+
+    assert rows_of(survivors, "id") == [(5,), *((n,) for n in range(5, 6400, 64))]

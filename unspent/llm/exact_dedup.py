@@ -47,8 +47,8 @@ def find_copies(
         or_empty("text").alias("text"),
         F.lit(True).alias("survives"),
     )
-    rows = _refine(rows, length, bitmap_words)
-    rows = _refine(rows, prefix, bitmap_words)
+    rows = refine(rows, length, bitmap_words)
+    rows = refine(rows, prefix, bitmap_words)
     digest = F.when(F.col("survives"), F.unhex(F.sha2("text", 256)))
     hashed = materialise(rows.select("doc", digest.alias("digest")))
     hashed = hashed.withColumn("doc_id", F.col("doc.doc_id"))
@@ -69,18 +69,19 @@ def find_copies(
     )
 
 
-def _refine(rows: DataFrame, key: Column, bitmap_words: int) -> DataFrame:
+def refine(rows: DataFrame, key: Column, bitmap_words: int) -> DataFrame:
     """Clear ``survives`` for the rows that share their integer key with no other survivor.
 
-    Keys are folded into the slots of a bitmap. Equal keys share a slot, so no duplicate is lost.
+    Only the shared keys are folded into the slots of a bitmap, so it fills with the number of
+    groups, however many rows are unique. Equal keys share a slot, so no duplicate is lost.
     """
-    slot = F.when(F.col("survives"), F.pmod(key.cast("long"), F.lit(64 * bitmap_words)))
-    rows = rows.withColumn("slot", slot)
-    word, bit = F.shiftright("slot", 6), F.expr("shiftleft(1L, int(slot % 64))")
+    rows = rows.withColumn("key", F.when(F.col("survives"), key.cast("long")))
+    slot = f"pmod(key, {64 * bitmap_words}L)"
+    word, bit = F.expr(f"shiftright({slot}, 6)"), F.expr(f"shiftleft(1L, int({slot} % 64))")
 
-    shared = rows.where("survives").groupBy("slot").count().where(F.col("count") > 1)
+    shared = rows.where("survives").groupBy("key").count().where(F.col("count") > 1)
     bitmap = materialise(shared.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
 
     marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
     survives = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
-    return marked.select("doc", "text", survives.alias("survives"))
+    return marked.withColumn("survives", survives).drop("key", "word", "bits")
