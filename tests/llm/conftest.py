@@ -10,8 +10,8 @@ from tests.llm.support import write_corpus
 
 # Names that the operators use for their own columns.
 CLASHING = """
-    anchor cohort component count data digest end fingerprint host ids kept key length levels node
-    quality route salt shard slot spans start word
+    anchor bits block cohort component count data digest end fingerprint host ids kept key length
+    levels node quality round route salt shard slot spans start word
 """.split()
 
 

@@ -19,8 +19,10 @@ def turned(vectors: np.ndarray, cosine: float, rng: np.random.Generator) -> np.n
     return cosine * vectors + (1 - cosine**2) ** 0.5 * aside
 
 
-@pytest.mark.parametrize("least_shards", [1, 4])
-def test_pairs_chains_and_crowds_are_found_as_by_brute_force(frame_of, least_shards):
+@pytest.mark.parametrize(
+    "sharding", [{"least_shards": 1}, {}, {"shard_values": 13_000, "rounds_at_once": 3}]
+)
+def test_pairs_chains_and_crowds_are_found_as_by_brute_force(frame_of, sharding):
     rng = np.random.default_rng(0)
     apart = unit(rng.standard_normal((1500, 32)))
     chain = [apart[0]]
@@ -43,7 +45,7 @@ def test_pairs_chains_and_crowds_are_found_as_by_brute_force(frame_of, least_sha
     groups = smallest_reachable(ids, ((ids[a], ids[b]) for a, b in zip(*np.nonzero(linked))))
 
     embeddings = frame_of(embeddings=zip(ids, vectors.tolist()))
-    found = rows_of(find_near_vectors(embeddings, least_shards=least_shards))
+    found = rows_of(find_near_vectors(embeddings, **sharding))
 
     links = linked.sum(axis=1) - 1
     assert found == sorted((n, count, groups[n], n == groups[n]) for n, count in zip(ids, links))

@@ -6,6 +6,7 @@ its recall against brute force and widens the beam until the audit passes. What
 in double precision, and leaves the task only as link counts and a spanning forest.
 
 As every shard meets every other, the work grows with the number of vectors times that of shards.
+The shuffle files do not: shards meet in the rounds of a tournament, a few rounds at a time.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,13 +22,14 @@ from pyspark.sql.types import StructType
 from unspent.llm.components import connected_components, union
 from unspent.llm.groups import shuffle_partitions, with_group
 from unspent.llm.hnsw import DEGREE, Graph, layer_sizes
-from unspent.llm.tasks import ship_package
+from unspent.llm.tasks import releasing_shuffles, ship_package
 from unspent.operators.lookup import broadcast_if_small
-from unspent.sources.scratch import materialise
+from unspent.sources.scratch import materialise, new_folder
 
 # Graphs are searched in single precision, so candidates may fall short of the threshold by this.
 _ROUNDING = 1e-4
 _COSINES_AT_ONCE = 1 << 20
+_FOUND = "node long, other long, links long"
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,7 @@ def find_near_vectors(
     *,
     shard_values: int = 1 << 22,
     least_shards: int = 4,
+    rounds_at_once: int = 2,
 ) -> DataFrame:
     """Link vectors by cosine and group them.
 
@@ -67,22 +70,25 @@ def find_near_vectors(
         embeddings: Has ``vec_id`` and ``embedding``.
         shard_values: The numbers in a shard, on average at most, which bounds a task's memory.
         least_shards: The fewest shards, so that a small table still uses several cores.
+        rounds_at_once: How many shards each shard meets in one job, and so how many copies of the
+            index are on the executors' disks at a time. Any gives the same result.
 
     Returns:
         ``vec_id``, ``n_links``, ``component_id`` (the smallest id in the group) and ``kept``.
     """
     ship_package(embeddings.sparkSession)
     rows = _usable_vectors(embeddings)
-    distinct = materialise(
-        rows.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(
-            F.min("vec_id").alias("node"),
-            F.count("*").alias("copies"),
-            F.any_value("vector").alias("vector"),
+    with releasing_shuffles(embeddings.sparkSession):
+        distinct = materialise(
+            rows.where("digest IS NOT NULL")
+            .groupBy("digest")
+            .agg(
+                F.min("vec_id").alias("node"),
+                F.count("*").alias("copies"),
+                F.any_value("vector").alias("vector"),
+            )
         )
-    )
-    found = materialise(_query_shards(_index(distinct, shard_values, least_shards), search))
+        found = _query_shards(_index(distinct, shard_values, least_shards), search, rounds_at_once)
 
     classes = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -125,14 +131,30 @@ def _index(distinct: DataFrame, shard_values: int, least_shards: int) -> DataFra
     return materialise(_per_group(dealt, ["length", "shard"], _build_graph, schema))
 
 
-def _query_shards(index: DataFrame, search: Search) -> DataFrame:
+def _query_shards(index: DataFrame, search: Search, rounds_at_once: int) -> DataFrame:
     """Per pair of shards, each linked ``node`` with its ``links`` and the ``other`` it hangs on."""
-    met = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-    meetings = index.withColumn("met", met).withColumns(
-        {"low": F.least("shard", "met"), "high": F.greatest("shard", "met")}
+    spark, keys = index.sparkSession, ["length", "low", "high"]
+    folder = new_folder(spark, "links")
+    for first in range(0, index.agg(F.max("shards")).first()[0] or 1, rounds_at_once):
+        meetings = _meetings(index, first, first + rounds_at_once - 1)
+        found = _per_group(meetings, keys, lambda rows: _link_shards(rows, search), _FOUND)
+        found.write.parquet(folder, mode="append")
+    return spark.read.schema(_FOUND).parquet(folder)
+
+
+def _meetings(index: DataFrame, first_round: int, last_round: int) -> DataFrame:
+    """A copy of the index per round, with the ``low`` and ``high`` shard of each row's meeting.
+
+    Two shards meet in the round that their numbers add up to, modulo the number of shards. So a
+    shard has one partner in every round, and is its own partner in one of them.
+    """
+    met = F.pmod(F.col("round") - F.col("shard"), "shards")
+    return (
+        index.withColumn("round", F.explode(F.sequence(F.lit(first_round), F.lit(last_round))))
+        .where("round < shards")
+        .withColumns({"low": F.least("shard", met), "high": F.greatest("shard", met)})
+        .drop("round", "shards")
     )
-    keys, schema = ["length", "low", "high"], "node long, other long, links long"
-    return _per_group(meetings, keys, lambda rows: _link_shards(rows, search), schema)
 
 
 def _per_group(
