@@ -1,9 +1,10 @@
-"""Facts about groups of rows, when one group may hold a large share of all rows."""
+"""Bringing decisions about groups back to their rows, when one group may hold most of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unspent.operators.lookup import look_up
+from unspent.sources.scratch import materialise
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -15,3 +16,19 @@ def with_group(members: DataFrame, groups: DataFrame, key: str, member_id: str)
     """Give each member the columns of its group's row, without gathering a group in one task."""
     salt = F.pmod(F.xxhash64(member_id), F.lit(shuffle_partitions(members)))
     return look_up(members.withColumn("salt", salt), groups, key, ["salt"]).drop("salt")
+
+
+def without_ids(
+    rows: DataFrame, dropped: DataFrame, key: str, most_words: int = 1 << 21
+) -> DataFrame:
+    """The rows whose integer ``key`` is not in ``dropped``. A row without a key always stays.
+
+    The dropped keys become an exact bitmap, with a 64-bit word for each block of 64 keys that has
+    any. Up to ``most_words`` it is broadcast, and the rows stay where they are. Beyond that they
+    are shuffled by block.
+    """
+    block, bit = F.shiftright(F.col(key).cast("long"), 6), F.expr(f"shiftleft(1L, int({key} & 63))")
+    bitmap = materialise(dropped.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits")))
+    bitmap = bitmap.hint("broadcast" if bitmap.count() <= most_words else "shuffle_hash")
+    is_dropped = (block == bitmap["block"]) & (bitmap["bits"].bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_dropped, "left_anti")
