@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from unspent.llm.exact_dedup import find_copies
+from unspent.llm.groups import without_ids
 from unspent.llm.quality import THRESHOLD
 from unspent.llm.queries import fit_quality_model, packing_layout, read_table
 from unspent.llm.secret_scan import redact_secrets
@@ -29,14 +30,23 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts keep the one with the largest id, and of a repeated row one copy."""
-    copies = find_copies(docs).where("NOT kept")
-    return _without(docs, copies).dropDuplicates(["doc_id", "text"])
+    """Of identical texts keep the one with the largest id, and of a repeated row one copy.
+
+    Null counts as empty. Rows that share an id go together, and a text without an id stays.
+    """
+    copies = materialise(find_copies(docs).where("group_size > 1"))
+    kept = without_ids(docs, copies.where("NOT kept"), "doc_id")
+    # No id tells the copies of a repeated row apart, so only they make it necessary to move texts.
+    repeated = copies.groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints keep the document with the smallest id."""
-    return _without(docs, find_near_copies(docs).where("doc_id != component_id"))
+    """Of each group of linked SimHash fingerprints keep the document with the smallest id.
+
+    Null and blank texts form one group. Rows that share an id go together, and one without stays.
+    """
+    return without_ids(docs, find_near_copies(docs).where("doc_id != component_id"), "doc_id")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,9 +78,3 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialise(stage(spark, docs, sf_dir))
     return docs
-
-
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose id is not among the dropped. A row without an id always stays."""
-    ids = dropped.select("doc_id").hint("shuffle_hash")
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
