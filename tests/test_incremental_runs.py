@@ -295,6 +295,31 @@ def test_restating_gives_the_hours_of_a_full_build_and_touches_nothing_else(mark
     assert repairs.restate_snapshots(market, warehouse).isEmpty()
 
 
+def test_repairs_made_in_several_merges_are_committed_together(market, warehouse, monkeypatch):
+    update_facts(market.on(day(-1)), warehouse, [DAILY_FACT])
+    before = rows_of(warehouse.read(DAILY_FACT))
+    merge, seen_meanwhile = repairs.merge, []
+
+    def merge_and_look(*arguments, **options):
+        merge(*arguments, **options)
+        seen_meanwhile.append(rows_of(warehouse.read(DAILY_FACT)))
+
+    monkeypatch.setattr(repairs, "_REPAIRS_PER_MERGE", 18)
+    monkeypatch.setattr(repairs, "merge", merge_and_look)
+    split_size = warehouse.spark.conf.get("spark.sql.files.maxPartitionBytes")
+    repairs.restate_snapshots(market, warehouse)
+
+    assert seen_meanwhile == [before, before]
+    assert warehouse.table(DAILY_FACT).version == 2
+    hours = warehouse.read(DAILY_FACT).groupBy("payment_id", "hours_booked_so_far").count()
+    assert rows_of(hours.where("payment_id > 1")) == [
+        *[(2, 0, 10), (2, 4, 18)],
+        *[(3, 0, 1), (3, 2, 1), (3, 9, 4)],
+        (4, 0, 1),
+    ]
+    assert warehouse.spark.conf.get("spark.sql.files.maxPartitionBytes") == split_size
+
+
 def test_restating_payments_heals_usage_and_flags_but_not_the_student(market, warehouse):
     for run in (-1, 0):
         update_facts(market.on(day(run)), warehouse, [PAYMENT_FACT])

@@ -185,6 +185,32 @@ def test_a_merge_can_move_a_row_to_another_partition(table, rows, update):
     assert table.partitions == ["2026-02-01", "2026-03-01"]
 
 
+def test_a_sparse_merge_leaves_the_rows_of_a_file_together(spark, reopen, rows):
+    stored = spark.range(0, 3000, numPartitions=3).selectExpr(
+        "int(id) AS id", f"DATE '{MARCH}' AS day", "0 AS amount", "'old' AS note"
+    )
+    reopen().overwrite(stored, clustered=True)
+    changes = rows((5, MARCH, 1, "new"), (3000, MARCH, 2, "new"))
+
+    merge(reopen(), changes, ["id"], ["amount"], sparse=True)
+
+    merged = reopen().read()
+    assert rows_of(merged.where("amount > 0")) == [(5, MARCH, 1, "old"), (3000, MARCH, 2, "new")]
+    assert rows_of(merged.where("amount = 0")) == rows_of(stored.where("id != 5"))
+    files = merged.select("amount", F.expr("id DIV 1000"), "_metadata.file_path").distinct()
+    copied = [file for amount, _, file in rows_of(files) if amount == 0]
+    assert len(copied) == 3
+    assert not any(amount and file in copied for amount, _, file in rows_of(files))
+
+
+def test_writes_that_share_a_commit_are_dropped_together(table, reopen, rows):
+    with pytest.raises(ValueError, match="columns"), table.one_commit():
+        table.append(rows((4, MARCH, 40, "d")))
+        table.append(table.read().drop("note"))
+
+    assert table.read().count() == reopen().read().count() == 3
+
+
 def test_a_merge_refuses_a_repeated_key(table, reopen, rows):
     with pytest.raises(RepeatedKeyError, match="'id': 7"):
         merge(table, rows((7, MARCH, 1, "a"), (7, JANUARY, 2, "b"), (1, MARCH, 3, "c")), ["id"])
