@@ -12,7 +12,7 @@ from unspent import Models
 from unspent.models import facts
 from unspent.models.cycles import with_renewal, with_student
 from unspent.models.lessons import lesson_fact
-from unspent.plans.facts import fact_base
+from unspent.plans.facts import DAILY_FACT, fact_base, update_facts
 from unspent.quality.cycle_audits import lessons_on_days
 from unspent.quality.source_audits import repeated_keys
 from unspent.reports.renewals import with_next_plan
@@ -162,3 +162,16 @@ def test_snapshots_are_made_without_a_shuffle_or_join(one_busy_day, warehouse, p
         plan = plan_of(facts.daily_fact(facts.cycle_days(base, settings), settings))
 
     assert set(operators(plan)) == {"Scan", "ColumnarToRow", "Filter", "Generate", "Project"}
+
+
+@pytest.mark.parametrize("cycle_days", [28, 90])
+def test_a_task_writes_a_bounded_number_of_snapshots(models_of, warehouse, monkeypatch, cycle_days):
+    monkeypatch.setattr("unspent.plans.facts._SNAPSHOTS_PER_TASK", 500)
+    models = models_of([payment(n, n, -100) for n in range(200)], cycle_days=cycle_days)
+
+    update_facts(models, warehouse, [DAILY_FACT])
+
+    files = warehouse.read(DAILY_FACT).select("_metadata.file_name").toPandas().file_name
+    assert len(files) == 200 * cycle_days
+    assert files.str.split("-").str[1].value_counts().max() <= 500 + cycle_days
+    assert files.str.endswith(".zstd.parquet").all()
