@@ -18,6 +18,7 @@ from unspent.quality.source_audits import repeated_keys
 from unspent.reports.renewals import with_next_plan
 from unspent.reports.segments import by_attribute
 from unspent.reports.what_if import allocate_oldest_first
+from unspent.sources.archive import restore_files
 from unspent.sources.scratch import materialise
 
 _AS_ON_LARGE_DATA = {
@@ -175,3 +176,15 @@ def test_a_task_writes_a_bounded_number_of_snapshots(models_of, warehouse, monke
     assert len(files) == 200 * cycle_days
     assert files.str.split("-").str[1].value_counts().max() <= 500 + cycle_days
     assert files.str.endswith(".zstd.parquet").all()
+
+
+def test_a_longer_archive_is_restored_to_more_files_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("unspent.sources.archive._LINES_PER_FILE", 10)
+    size = 30 * spark.sparkContext.defaultParallelism
+    archive = spark.range(size).selectExpr("-id AS line_id", "'a' AS dataset", "string(id) AS line")
+
+    restore_files(archive, str(tmp_path), ["a"], keep_order=True)
+
+    files = [path.read_text().split() for path in sorted(tmp_path.glob("a/part-*"))]
+    assert max(map(len, files)) <= 10
+    assert [int(line) for lines in files for line in lines] == list(reversed(range(size)))

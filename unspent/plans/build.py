@@ -19,7 +19,7 @@ from unspent.plans.tables import (
     update_facts_from_stored_cycles,
     write_student_dimension,
 )
-from unspent.session import concurrently
+from unspent.session import concurrently, small_splits
 from unspent.settings import DEFAULTS, Settings
 from unspent.sources.csv import DATASETS
 from unspent.sources.warehouse import Warehouse
@@ -43,7 +43,8 @@ def build_from_csv(
     warehouse = Warehouse(spark, warehouse_folder)
     forget_rates(warehouse)
     loads = [partial(load_csv, warehouse, csv_folder, name, settings.as_of) for name in DATASETS]
-    concurrently(spark, *loads)
+    with small_splits(spark, "16m"):
+        concurrently(spark, *loads)
     return build(Models(warehouse.read, settings), warehouse, layers)
 
 

@@ -31,7 +31,7 @@ def start_session(config: Mapping[str, str] | None = None) -> SparkSession:
 def small_splits(spark: SparkSession, size: str = "8m") -> Iterator[None]:
     """Within a ``with`` block, give each task of the session at most ``size`` of its input files.
 
-    Snapshots take some thirty times as much room in a sort as in their files, so a task that
+    Wide rows can take thirty times as much room in a sort as in their files, so a task that
     sorted a split of the usual size would spill it.
     """
     name = "spark.sql.files.maxPartitionBytes"

@@ -11,6 +11,9 @@ from unspent.session import concurrently
 # Spark numbers output files with five digits; more files than this would sort out of order.
 _MOST_ORDERED_FILES = 100_000
 
+# One task sorts the lines of a file.
+_LINES_PER_FILE = 1_000_000
+
 # Readers drop U+FEFF at the start of a file, so a line that begins with it follows an empty one.
 _GUARDED_LINE = r"IF(startswith(line, '\uFEFF'), concat('\n', line), line)"
 
@@ -29,11 +32,12 @@ def restore_files(
     With ``keep_order`` the files, taken by name, hold the lines in the order of delivery.
     """
     spark = archive.sparkSession
-    files = min(spark.sparkContext.defaultParallelism, _MOST_ORDERED_FILES)
+    cores = spark.sparkContext.defaultParallelism
 
     def restore(dataset: str) -> None:
         lines = archive.where(F.col("dataset") == dataset)
         if keep_order:
+            files = min(max(cores, 1 + lines.count() // _LINES_PER_FILE), _MOST_ORDERED_FILES)
             lines = lines.repartitionByRange(files, "line_id").sortWithinPartitions("line_id")
         lines.selectExpr(_GUARDED_LINE).write.text(f"{folder}/{dataset}")
 
