@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import day, lesson, payment, student
@@ -12,7 +12,7 @@ from unspent import Models
 from unspent.models import facts
 from unspent.models.cycles import with_renewal, with_student
 from unspent.models.lessons import lesson_fact
-from unspent.plans.facts import DAILY_FACT, fact_base, update_facts
+from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, fact_base, update_facts
 from unspent.quality.cycle_audits import lessons_on_days
 from unspent.quality.source_audits import repeated_keys
 from unspent.reports.renewals import with_next_plan
@@ -58,6 +58,19 @@ def one_busy_day(models_of) -> Models:
     )
 
 
+@pytest.fixture
+def write_plans(monkeypatch, plan_of) -> dict[str, str]:
+    """The plan of everything that is written during a test, by its folder."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, folder: str, **options) -> None:
+        plans[folder] = plan_of(writer._df)
+        write(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
 def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -188,3 +201,13 @@ def test_a_longer_archive_is_restored_to_more_files_in_order(spark, tmp_path, mo
     files = [path.read_text().split() for path in sorted(tmp_path.glob("a/part-*"))]
     assert max(map(len, files)) <= 10
     assert [int(line) for lines in files for line in lines] == list(reversed(range(size)))
+
+
+@pytest.mark.parametrize("fact", [PAYMENT_FACT, DAILY_FACT])
+def test_a_full_build_shuffles_no_derived_column(one_busy_day, warehouse, write_plans, fact):
+    update_facts(one_busy_day, warehouse, [fact])
+
+    (plan,) = (plan for folder, plan in write_plans.items() if f"/{fact}/" in folder)
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*", plan)
+    assert "payment_id" in shuffled
+    assert not re.search("breakage_usd|cycle_end|cycle_status|plan_value|hours_remaining", shuffled)

@@ -5,7 +5,7 @@ payment, and joined back on both. A shared account with a huge number of payment
 over thousands of tasks instead of landing in one, and all such joins share a single shuffle.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from unspent.operators.lookup import look_up
@@ -30,17 +30,21 @@ def cycle_dates(payments: DataFrame, settings: Settings) -> DataFrame:
     A cycle counts as closed on its last day. A payment dated after the as-of date is open and has
     negative ``days_elapsed``.
     """
+    added = cycle_progress(settings) | {"payment_hour": F.expr("hour(payment_ts)")}
+    return payments.withColumnRenamed("payment_date", "cycle_start").withColumns(added)
+
+
+def cycle_progress(settings: Settings) -> dict[str, Column]:
+    """The columns of :func:`cycle_dates` that follow from ``cycle_start`` alone."""
     last_day = settings.last_day
     age = f"datediff(DATE '{settings.as_of}', cycle_start)"
-    return payments.withColumnRenamed("payment_date", "cycle_start").selectExpr(
-        "*",
-        f"date_add(cycle_start, {last_day}) AS cycle_end",
-        f"IF({age} >= {last_day}, 'closed', 'open') AS cycle_status",
-        f"least({age}, {last_day}) AS days_elapsed",
-        f"greatest({last_day} - {age}, 0) AS days_remaining",
-        "trunc(cycle_start, 'month') AS payment_cohort",
-        "hour(payment_ts) AS payment_hour",
-    )
+    return {
+        "cycle_end": F.expr(f"date_add(cycle_start, {last_day})"),
+        "cycle_status": F.expr(f"IF({age} >= {last_day}, 'closed', 'open')"),
+        "days_elapsed": F.expr(f"least({age}, {last_day})"),
+        "days_remaining": F.expr(f"greatest({last_day} - {age}, 0)"),
+        "payment_cohort": F.expr("trunc(cycle_start, 'month')"),
+    }
 
 
 def with_student(cycles: DataFrame, students: DataFrame) -> DataFrame:

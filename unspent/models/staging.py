@@ -3,7 +3,7 @@
 Staged rows keep their delivery columns, which decide between rows that repeat an id.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unspent.functions.numbers import two_places
@@ -105,17 +105,17 @@ def latest_updates(staged: DataFrame) -> DataFrame:
     return first_per_group(staged, ["student_id"], [F.desc("updated_ts"), F.desc("update_id")])
 
 
+def plan_value() -> dict[str, Column]:
+    """What a payment's whole plan costs."""
+    return {"total_plan_value_usd": two_places("hours_purchased * price_per_hour_usd")}
+
+
 def _usable(raw: DataFrame, table: str) -> DataFrame:
     return raw.where(" AND ".join(REQUIREMENTS[table].values()))
 
 
 def _with_date_and_value(payments: DataFrame) -> DataFrame:
-    return payments.withColumns(
-        {
-            "payment_date": F.expr("date(payment_ts)"),
-            "total_plan_value_usd": two_places("hours_purchased * price_per_hour_usd"),
-        }
-    )
+    return payments.withColumns({"payment_date": F.expr("date(payment_ts)")} | plan_value())
 
 
 def _delivery(rows: DataFrame) -> list[str]:

@@ -11,12 +11,15 @@ from contextlib import ExitStack, contextmanager
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from unspent.functions.breakage import booking_state
 from unspent.functions.dates import on_or_after
 from unspent.models import facts, rates
+from unspent.models.cycles import cycle_progress
 from unspent.models.graph import Models
+from unspent.models.staging import plan_value
 from unspent.operators.merge import merge
 from unspent.plans.rate_memory import RateMemory
 from unspent.session import concurrently
@@ -113,9 +116,12 @@ def fact_base(
     """
     spark, memory = warehouse.spark, RateMemory(models, warehouse, since)
     unused = ["payment_ts", "source_line", *([] if by_day else ["hundredths_by_day"])]
+    derived = _derived(models.settings)
+    recent = memory.recent_cycles(as_reported=as_reported).drop(*unused, *derived)
     with ExitStack() as stack:
-        recent = temporary(memory.recent_cycles(as_reported=as_reported).drop(*unused))
-        cycles, late = concurrently(spark, partial(stack.enter_context, recent), memory.late_cycles)
+        write_recent = partial(stack.enter_context, temporary(recent, compression="zstd"))
+        cycles, late = concurrently(spark, write_recent, memory.late_cycles)
+        cycles = cycles.withColumns(derived)
         rated, _ = concurrently(
             spark,
             partial(rates.with_rates, cycles, memory.current(cycles, late), models.settings),
@@ -144,30 +150,49 @@ def run_notes(settings: Settings) -> dict[str, str]:
 
 
 def merge_payments(
-    table: Table, rows: DataFrame, settings: Settings, since: date, update: Collection[str]
+    table: Table,
+    rows: DataFrame,
+    settings: Settings,
+    since: date,
+    update: Collection[str],
+    *,
+    clustered: bool = False,
 ) -> None:
-    """Merge the rows of payments dated from ``since`` on. ``date.min`` replaces the table."""
+    """Merge the rows of payments dated from ``since`` on. ``date.min`` replaces the table.
+
+    Rows that are ``clustered`` by date replace it without a shuffle.
+    """
     rows = with_run_dates(rows, settings)
     notes = run_notes(settings)
     if since == date.min:
-        table.overwrite(rows, notes=notes)
+        table.overwrite(rows, clustered=clustered, notes=notes)
     else:
         refuse_earlier_run(table, settings)
         recent = rows.where(on_or_after("cycle_start", since))
         merge(table, recent, ["payment_id"], [*update, "last_run"], notes=notes)
 
 
-def by_start_date(base: DataFrame, settings: Settings) -> DataFrame:
-    """Spread cycles evenly in order of date, so that the snapshots made from them need no shuffle.
+def by_start_date(base: DataFrame, settings: Settings, *, by_day: bool = True) -> DataFrame:
+    """Spread cycles evenly in order of date, so that a fact made from them needs no shuffle.
 
     The number of tasks is given because Spark would choose it by the size of the cycles, which is
     a small fraction of what they expand to. Like plans are put side by side, where their equal
     amounts compress well.
+
+    Args:
+        by_day: The fact has a row for each day of a cycle, instead of a single one.
     """
     cores = base.sparkSession.sparkContext.defaultParallelism
-    waves = 1 + base.count() * settings.cycle_days // (cores * _SNAPSHOTS_PER_TASK)
+    rows = base.count() * (settings.cycle_days if by_day else 1)
+    waves = 1 + rows // (cores * _SNAPSHOTS_PER_TASK)
     order = "cycle_start", "hours_purchased", "price_per_hour_usd", "payment_id"
-    return base.repartitionByRange(waves * cores, *order).sortWithinPartitions(*order)
+    spread = base.repartitionByRange(waves * cores, *order).sortWithinPartitions(*order)
+    return spread.withColumns(_derived(settings))
+
+
+def _derived(settings: Settings) -> dict[str, Column]:
+    """What follows from a cycle's other columns, and so can stay out of shuffles and files."""
+    return cycle_progress(settings) | plan_value() | booking_state()
 
 
 def _warn_if_runs_were_missed(table: Table, settings: Settings) -> None:
@@ -184,7 +209,10 @@ def _warn_if_runs_were_missed(table: Table, settings: Settings) -> None:
 def _store_payments(
     table: Table, settings: Settings, since: date, update: Collection[str], base: DataFrame
 ) -> None:
-    merge_payments(table, facts.payment_fact(base, settings), settings, since, update)
+    if is_full := since == date.min:
+        base = by_start_date(base, settings, by_day=False)
+    rows = facts.payment_fact(base, settings)
+    merge_payments(table, rows, settings, since, update, clustered=is_full)
 
 
 def _store_snapshots(table: Table, settings: Settings, first_day: date, base: DataFrame) -> None:

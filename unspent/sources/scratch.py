@@ -38,15 +38,18 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialise`, for rows that are not needed after the ``with`` block."""
+def temporary(rows: DataFrame, **options: str) -> Iterator[DataFrame]:
+    """Like :func:`materialise`, for rows that are not needed after the ``with`` block.
+
+    Takes the options of Spark's Parquet writer.
+    """
     spark = rows.sparkSession
     with TemporaryFolder(spark, shared_folder(spark)) as folder:
-        yield _write_and_read(rows, folder)
+        yield _write_and_read(rows, folder, **options)
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write_and_read(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
