@@ -12,7 +12,9 @@ from unspent import Models
 from unspent.models import facts
 from unspent.models.cycles import with_renewal, with_student
 from unspent.models.lessons import lesson_fact
+from unspent.plans import build
 from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, fact_base, update_facts
+from unspent.plans.tables import write_student_dimension
 from unspent.quality.cycle_audits import lessons_on_days
 from unspent.quality.source_audits import repeated_keys
 from unspent.reports.renewals import with_next_plan
@@ -71,6 +73,19 @@ def write_plans(monkeypatch, plan_of) -> dict[str, str]:
     return plans
 
 
+@pytest.fixture
+def long_history(spark, models_of, monkeypatch) -> tuple[Models, int]:
+    """A market that needs more tasks than the session would make, and their number."""
+    monkeypatch.setattr("unspent.plans.sizing._LESSONS_PER_TASK", 10)
+    tasks = max(spark.sparkContext.defaultParallelism, 8) + 3
+    lessons = [lesson(n // 2, 7, -35) for n in range(10 * (tasks - 1))]
+    return models_of([payment(1, 7, -40)], lessons, [student(7)]), tasks
+
+
+def shuffle_widths(plan: str) -> set[int]:
+    return set(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan)))
+
+
 def operators(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
@@ -211,3 +226,19 @@ def test_a_full_build_shuffles_no_derived_column(one_busy_day, warehouse, write_
     (shuffled,) = re.findall(r"\) Exchange\nInput.*", plan)
     assert "payment_id" in shuffled
     assert not re.search("breakage_usd|cycle_end|cycle_status|plan_value|hours_remaining", shuffled)
+
+
+def test_more_history_is_matched_and_listed_in_more_tasks(
+    spark, long_history, warehouse, write_plans
+):
+    models, tasks = long_history
+    usual = spark.conf.getAll
+
+    write_student_dimension(models, warehouse)
+    update_facts(models, warehouse)
+    build.list_failures(models, warehouse)
+
+    matched, *_, listed = (plan for plan in write_plans.values() if "raw_lessons" in plan)
+    assert shuffle_widths(matched) == shuffle_widths(listed) == {tasks}
+    assert warehouse.read("failing_rows").where("model = 'stg_lessons'").count() == 5 * (tasks - 1)
+    assert spark.conf.getAll == usual

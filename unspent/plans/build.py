@@ -12,6 +12,7 @@ from unspent.plans.checks import Checker, CheckReport
 from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, refuse_earlier_run, update_facts
 from unspent.plans.load import load_csv
 from unspent.plans.rate_memory import forget_rates
+from unspent.plans.sizing import sized_for_history
 from unspent.plans.summary import SUMMARY, update_summary
 from unspent.plans.tables import (
     VIEWS,
@@ -69,7 +70,9 @@ def check(
 
 def list_failures(models: Models, warehouse: Warehouse) -> None:
     """Run all checks, and replace ``failing_rows`` with the rows behind every failure."""
-    Checker(models, warehouse).store_failing_rows(check(models, warehouse))
+    report = check(models, warehouse)
+    with sized_for_history(models):
+        Checker(models, warehouse).store_failing_rows(report)
 
 
 def refresh(models: Models, warehouse: Warehouse, *, stored_cycles: bool = False) -> CheckReport:

@@ -7,7 +7,7 @@ its stored rows are never revised. Either step can be repeated, or stopped and s
 
 import logging
 from collections.abc import Collection, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from datetime import date, timedelta
 from functools import partial
 
@@ -22,6 +22,7 @@ from unspent.models.graph import Models
 from unspent.models.staging import plan_value
 from unspent.operators.merge import merge
 from unspent.plans.rate_memory import RateMemory
+from unspent.plans.sizing import sized_for_history
 from unspent.session import concurrently
 from unspent.settings import Settings
 from unspent.sources.scratch import temporary
@@ -120,7 +121,8 @@ def fact_base(
     recent = memory.recent_cycles(as_reported=as_reported).drop(*unused, *derived)
     with ExitStack() as stack:
         write_recent = partial(stack.enter_context, temporary(recent, compression="zstd"))
-        cycles, late = concurrently(spark, write_recent, memory.late_cycles)
+        with sized_for_history(models) if memory.since == date.min else nullcontext():
+            cycles, late = concurrently(spark, write_recent, memory.late_cycles)
         cycles = cycles.withColumns(derived)
         rated, _ = concurrently(
             spark,

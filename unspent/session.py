@@ -43,6 +43,34 @@ def small_splits(spark: SparkSession, size: str = "8m") -> Iterator[None]:
         spark.conf.set(name, usual)
 
 
+@contextmanager
+def in_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Within a ``with`` block, spread the session's scans and shuffles over at least ``tasks``.
+
+    Spark sizes tasks by their compressed bytes, and makes no more of a shuffle than is configured.
+    So the rows in a task would grow with the input, until its sorts and aggregates spill.
+    """
+    config = {}
+    if tasks > spark.sparkContext.defaultParallelism:
+        partitions = "spark.sql.shuffle.partitions"
+        config = {
+            partitions: max(tasks, int(spark.conf.get(partitions))),
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.files.minPartitionNum": tasks,
+        }
+    usual = {name: spark.conf.get(name, None) for name in config}
+    try:
+        for name, value in config.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order.
 
