@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -242,3 +244,14 @@ def test_more_history_is_matched_and_listed_in_more_tasks(
     assert shuffle_widths(matched) == shuffle_widths(listed) == {tasks}
     assert warehouse.read("failing_rows").where("model = 'stg_lessons'").count() == 5 * (tasks - 1)
     assert spark.conf.getAll == usual
+
+
+def test_snapshots_keep_dictionaries_for_columns_with_few_values(one_busy_day, warehouse):
+    update_facts(one_busy_day, warehouse, [DAILY_FACT])
+
+    files = Path(warehouse.table(DAILY_FACT).path).rglob("*.parquet")
+    groups = [pq.read_metadata(file).row_group(0) for file in files]
+    chunks = [group.column(n) for group in groups for n in range(group.num_columns)]
+    coded = {chunk.path_in_schema for chunk in chunks if chunk.has_dictionary_page}
+    assert {"persona", "cycle_status"} <= coded
+    assert not coded & {"payment_id", "student_id", "breakage_usd", "total_revenue_usd"}

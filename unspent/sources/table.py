@@ -30,12 +30,14 @@ _log = logging.getLogger(__name__)
 class ByDate:
     """One partition per ``day``, ``week`` or ``month`` of a date column that is never null.
 
-    Every write sorts its files by ``sort_by``, so that readers can skip most row groups.
+    Every write sorts its files by ``sort_by``, so that readers can skip most row groups. The
+    ``plain`` columns get no Parquet dictionary: with many values, its codes hardly compress.
     """
 
     column: str
     period: str
     sort_by: tuple[str, ...] = ()
+    plain: tuple[str, ...] = ()
 
     @property
     def partition(self) -> str:
@@ -54,6 +56,7 @@ class ByValue:
 
     partition: str = "0"
     sort_by: tuple[str, ...] = ()
+    plain: tuple[str, ...] = ()
 
 
 UNPARTITIONED = ByValue()
@@ -298,7 +301,9 @@ class Table:
             rows = rows.hint("rebalance", _PARTITION)
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(_PARTITION, *self.layout.sort_by)
-        rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/data/{write}", compression="zstd")
+        encodings = {f"parquet.enable.dictionary#{name}": False for name in self.layout.plain}
+        writer = rows.write.options(**encodings).partitionBy(_PARTITION)
+        writer.parquet(f"{self.path}/data/{write}", compression="zstd")
         return self._partitions_of(write)
 
     def _partitions_of(self, write: str) -> list[str]:

@@ -22,13 +22,24 @@ _BY_BOOKING_DATE = ByDate("booking_date", "month")
 _BY_LOAD_DATE = ByDate("load_date", "month")
 _BY_RUN = ByDate("run_date", "day")
 
+_IDS_AND_DOLLARS = (
+    "payment_id",
+    "student_id",
+    "price_per_hour_usd",
+    "total_plan_value_usd",
+    "breakage_usd",
+    "estimated_breakage_usd",
+    "commission_usd",
+    "total_revenue_usd",
+)
+
 # Tables that are not listed are only ever appended to or replaced whole.
 _LAYOUTS = {
     "raw_students": _BY_LOAD_DATE,
     "raw_payments": _BY_LOAD_DATE,
     "raw_lessons": _BY_LOAD_DATE,
     "fct_payments": ByDate("cycle_start", "month", CLUSTER_BY),
-    "fct_breakage_daily": ByDate("snapshot_date", "week", CLUSTER_BY),
+    "fct_breakage_daily": ByDate("snapshot_date", "week", CLUSTER_BY, _IDS_AND_DOLLARS),
     "revenue_journal": ByDate("posting_date", "month"),
     "fct_lessons": _BY_BOOKING_DATE,
     "payment_cycles": _BY_CYCLE_START,
