@@ -255,3 +255,12 @@ def test_snapshots_keep_dictionaries_for_columns_with_few_values(one_busy_day, w
     coded = {chunk.path_in_schema for chunk in chunks if chunk.has_dictionary_page}
     assert {"persona", "cycle_status"} <= coded
     assert not coded & {"payment_id", "student_id", "breakage_usd", "total_revenue_usd"}
+
+
+def test_more_lessons_are_checked_in_more_tasks(long_history, warehouse, write_plans):
+    models, tasks = long_history
+
+    report = build.check(models, warehouse, ["staging"])
+
+    assert [shuffle_widths(plan) for plan in write_plans.values()] == [{tasks}]
+    assert [row.failures for row in report.failures] == [5 * (tasks - 1)]

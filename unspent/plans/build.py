@@ -1,6 +1,7 @@
 """The full build, and the daily run that continues it."""
 
 from collections.abc import Collection
+from contextlib import nullcontext
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,7 +66,8 @@ def check(
     models: Models, warehouse: Warehouse, layers: Collection[str] = ALL_LAYERS
 ) -> CheckReport:
     """Run and store the checks of some layers without building anything."""
-    return Checker(models, warehouse).run(_models_of(layers))
+    with sized_for_history(models) if "staging" in layers else nullcontext():
+        return Checker(models, warehouse).run(_models_of(layers))
 
 
 def list_failures(models: Models, warehouse: Warehouse) -> None:
