@@ -14,7 +14,7 @@ from unspent import Models
 from unspent.models import facts
 from unspent.models.cycles import with_renewal, with_student
 from unspent.models.lessons import lesson_fact
-from unspent.plans import build
+from unspent.plans import build, maintenance
 from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, fact_base, update_facts
 from unspent.plans.tables import write_student_dimension
 from unspent.quality.cycle_audits import lessons_on_days
@@ -264,3 +264,21 @@ def test_more_lessons_are_checked_in_more_tasks(long_history, warehouse, write_p
 
     assert [shuffle_widths(plan) for plan in write_plans.values()] == [{tasks}]
     assert [row.failures for row in report.failures] == [5 * (tasks - 1)]
+
+
+def test_an_expiry_sorts_the_kept_snapshots_in_small_splits(
+    spark, models_of, warehouse, monkeypatch
+):
+    models = models_of([payment(1, 7, -100)])
+    update_facts(models, warehouse, [DAILY_FACT])
+    splits, write = [], DataFrameWriter.parquet
+
+    def record(*arguments, **options) -> None:
+        splits.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    maintenance.expire_snapshots(models, warehouse)
+
+    assert splits == ["8m"]
+    assert warehouse.read(DAILY_FACT).count() == 18

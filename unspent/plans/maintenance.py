@@ -15,6 +15,7 @@ from unspent.plans.facts import (
     run_notes,
     with_run_dates,
 )
+from unspent.session import small_splits
 from unspent.sources.table import Table
 from unspent.sources.warehouse import CLUSTER_BY, Warehouse
 
@@ -32,7 +33,8 @@ def expire_snapshots(models: Models, warehouse: Warehouse) -> None:
     expired = table.partitions_between(date.min, last_expired)
     straddling = set(expired).intersection(table.partitions_between(first_kept, first_kept))
     kept = table.read(straddling).where(F.col("snapshot_date") >= first_kept)
-    table.replace(expired, kept, clustered=True, notes={EXPIRED_BEFORE: str(first_kept)})
+    with small_splits(warehouse.spark):
+        table.replace(expired, kept, clustered=True, notes={EXPIRED_BEFORE: str(first_kept)})
 
 
 def rebuild_clustered(models: Models, warehouse: Warehouse) -> None:
