@@ -282,3 +282,14 @@ def test_an_expiry_sorts_the_kept_snapshots_in_small_splits(
 
     assert splits == ["8m"]
     assert warehouse.read(DAILY_FACT).count() == 18
+
+
+def test_old_cycles_are_counted_but_not_joined_to_their_student(models_of, plan_of):
+    models = models_of([payment(n, 7, -30 * n) for n in range(5)], students=[student(7)])
+
+    recent = models.profiled_since(day(-28))
+
+    steps = re.split(r"\n(?=\(\d+\) )", plan_of(recent))
+    counted = next(n for n, step in enumerate(steps) if re.search(r"Window\n.*\n.*_earlier", step))
+    assert re.search(rf"Filter\n.*\n.*cycle_start#\d+ >= {day(-28)}", steps[counted + 1])
+    assert recent.select("payment_id", "cycle_number", "total_payments").collect() == [(0, 5, 5)]

@@ -5,9 +5,12 @@ payment, and joined back on both. A shared account with a huge number of payment
 over thousands of tasks instead of landing in one, and all such joins share a single shuffle.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from unspent.functions.dates import on_or_after
 from unspent.operators.lookup import look_up
 from unspent.operators.ordered import Scan, all_rows, earlier_rows, scan_in_order
 from unspent.settings import Settings
@@ -52,11 +55,14 @@ def with_student(cycles: DataFrame, students: DataFrame) -> DataFrame:
     return look_up(cycles, students, "student_id", salt=["cycle_start", "payment_hour"])
 
 
-def with_history(cycles: DataFrame, students: DataFrame | None = None) -> DataFrame:
+def with_history(
+    cycles: DataFrame, students: DataFrame | None = None, since: date = date.min
+) -> DataFrame:
     """Add each payment's place among its student's and, if given, the columns of the student.
 
     These are ``cycle_number``, ``student_type``, ``first_payment_date`` and ``total_payments``.
     All payments on a student's first payment date are ``new``. Unknown students get nulls.
+    Cycles that start before ``since`` are counted, and then dropped ahead of both joins.
     """
     by_hour = Window.partitionBy("student_id").orderBy("cycle_start", "payment_hour")
     per_hour = cycles.groupBy(*STUDENT_HOUR).count()
@@ -66,6 +72,9 @@ def with_history(cycles: DataFrame, students: DataFrame | None = None) -> DataFr
         F.sum("count").over(all_rows(by_hour)).alias("total_payments"),
         F.min("cycle_start").over(all_rows(by_hour)).alias("first_payment_date"),
     )
+    if since > date.min:
+        recent = on_or_after("cycle_start", since)
+        cycles, hours = cycles.where(recent), hours.where(recent)
     if students is not None:
         hours = hours.join(students, "student_id", "left")
     place_in_hour = F.row_number().over(Window.partitionBy(*STUDENT_HOUR).orderBy(*PAYMENT_ORDER))

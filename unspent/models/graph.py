@@ -98,7 +98,7 @@ class Models:
     @cached_property
     def profiled_cycles(self) -> DataFrame:
         """The cycles, numbered and with all that :attr:`dim_students` says of their student."""
-        return with_history(self.cycles, self.students.drop("join_ts")).withColumns(lifecycle())
+        return self._profiled(date.min)
 
     @cached_property
     def payment_cycles(self) -> DataFrame:
@@ -110,7 +110,7 @@ class Models:
         if since == date.min:
             return self.profiled_cycles
         active = self.of_students(self.stg_payments.where(on_or_after("payment_date", since)))
-        return active.profiled_cycles.where(on_or_after("cycle_start", since))
+        return active._profiled(since)
 
     def used(
         self,
@@ -159,6 +159,10 @@ class Models:
         cycles = self._rated_cycles(f"IF({has_days}, hundredths_by_day, NULL) AS hundredths_by_day")
         return facts.value_days(facts.cycle_days(cycles, self.settings, since), self.settings)
 
+    def _profiled(self, since: date) -> DataFrame:
+        students = self.students.drop("join_ts")
+        return with_history(self.cycles, students, since).withColumns(lifecycle())
+
     def _rated_cycles(self, *also: str) -> DataFrame:
         """What the formulas need. Rates come from the same rows, so these are written out once."""
         used = materialise(self.used(self.cycles).selectExpr(*facts.FORMULA_INPUTS, *also))
