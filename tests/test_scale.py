@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import day, lesson, payment, student
+from tests.support import day, lesson, payment, student, write_tables
 from unspent import Models
 from unspent.models import facts
 from unspent.models.cycles import with_renewal, with_student
@@ -19,6 +19,7 @@ from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, fact_base, update_fact
 from unspent.plans.tables import write_student_dimension
 from unspent.quality.cycle_audits import lessons_on_days
 from unspent.quality.source_audits import repeated_keys
+from unspent.queries import audits
 from unspent.reports.renewals import with_next_plan
 from unspent.reports.segments import by_attribute
 from unspent.reports.what_if import allocate_oldest_first
@@ -84,6 +85,20 @@ def long_history(spark, models_of, monkeypatch) -> tuple[Models, int]:
     return models_of([payment(1, 7, -40)], lessons, [student(7)]), tasks
 
 
+@pytest.fixture
+def many_snapshots(spark, tmp_path_factory, monkeypatch) -> tuple[str, int]:
+    """Raw tables whose snapshots need more tasks than the session would make, and their number."""
+    monkeypatch.setattr("unspent.plans.sizing._GROUPED_SNAPSHOTS_PER_TASK", 28)
+    tasks = max(spark.sparkContext.defaultParallelism, 8) + 3
+    folder = write_tables(
+        tmp_path_factory.mktemp("raw"),
+        raw_payments=[payment(0, 7, 1), *[payment(n, 7, -40) for n in range(1, tasks)]],
+        raw_lessons=[lesson(1, 7, -35)],
+        raw_students=[student(7)],
+    )
+    return folder, tasks
+
+
 def shuffle_widths(plan: str) -> set[int]:
     return set(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", plan)))
 
@@ -293,3 +308,15 @@ def test_old_cycles_are_counted_but_not_joined_to_their_student(models_of, plan_
     counted = next(n for n, step in enumerate(steps) if re.search(r"Window\n.*\n.*_earlier", step))
     assert re.search(rf"Filter\n.*\n.*cycle_start#\d+ >= {day(-28)}", steps[counted + 1])
     assert recent.select("payment_id", "cycle_number", "total_payments").collect() == [(0, 5, 5)]
+
+
+def test_more_snapshots_are_checked_in_more_tasks(spark, many_snapshots, write_plans):
+    folder, tasks = many_snapshots
+    usual = spark.conf.getAll
+
+    results = audits.checks_marts(spark, folder)
+
+    (plan,) = (plan for path, plan in write_plans.items() if "/snapshot_checks/" in path)
+    assert shuffle_widths(plan) == {tasks}
+    assert [row.failures for row in results.collect()] == [0] * 20
+    assert spark.conf.getAll == usual

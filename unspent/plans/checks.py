@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from unspent.models.graph import Models
 from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT
+from unspent.plans.sizing import sized_for_snapshots
 from unspent.plans.summary import SNAPSHOT_VERSION
 from unspent.plans.tables import VIEWS
 from unspent.quality import rules
@@ -135,7 +136,8 @@ class Checker:
             if is_known:
                 counted = counted.unionByName(weeks.read().where(~F.col("week").isin(*changed)))
             notes = {SNAPSHOT_VERSION: snapshots.version, "checks": definitions}
-            weeks.overwrite(counted, notes=notes)
+            with sized_for_snapshots(rows):
+                weeks.overwrite(counted, notes=notes)
         without_rows = count_failures(snapshots.read([]), checks)
         return (
             without_rows.unionByName(weeks.read().drop("week"))

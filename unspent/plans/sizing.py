@@ -1,7 +1,9 @@
-"""As many tasks as the raw tables need, for the steps that go through all of their history."""
+"""As many tasks as the tables need, for the steps that go through all of their history."""
 
 from contextlib import AbstractContextManager
 
+from pyspark.sql import DataFrame
+
 from unspent.models.graph import Models
 from unspent.session import in_tasks
 
@@ -11,9 +13,17 @@ _LESSONS_PER_TASK = 2_000_000
 # A payment with its student and usage takes the room of several lessons.
 _LESSONS_PER_PAYMENT = 4
 
+# Grouped by payment and week, this many take about a hundred megabytes.
+_GROUPED_SNAPSHOTS_PER_TASK = 4_000_000
+
 
 def sized_for_history(models: Models) -> AbstractContextManager[None]:
     """Within a ``with`` block, give a task no more lessons and payments than stay in memory."""
     lessons, payments = models.raw("raw_lessons"), models.raw("raw_payments")
     size = lessons.count() + _LESSONS_PER_PAYMENT * payments.count()
     return in_tasks(lessons.sparkSession, 1 + size // _LESSONS_PER_TASK)
+
+
+def sized_for_snapshots(snapshots: DataFrame) -> AbstractContextManager[None]:
+    """Within a ``with`` block, let a task group no more stored snapshots than stay in memory."""
+    return in_tasks(snapshots.sparkSession, 1 + snapshots.count() // _GROUPED_SNAPSHOTS_PER_TASK)
