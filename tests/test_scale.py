@@ -320,3 +320,12 @@ def test_more_snapshots_are_checked_in_more_tasks(spark, many_snapshots, write_p
     assert shuffle_widths(plan) == {tasks}
     assert [row.failures for row in results.collect()] == [0] * 20
     assert spark.conf.getAll == usual
+
+
+def test_more_snapshots_are_compared_in_more_tasks(spark, many_snapshots, write_plans):
+    folder, tasks = many_snapshots
+
+    found = audits.fact_snapshot_agreement(spark, folder)
+
+    assert [shuffle_widths(plan) for plan in write_plans.values() if "max_by" in plan] == [{tasks}]
+    assert found.select("payment_id", "reason").collect() == [(0, "no_snapshot")]

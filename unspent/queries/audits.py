@@ -9,10 +9,12 @@ from unspent.plans import build
 from unspent.plans.checks import Checker
 from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, update_facts
 from unspent.plans.load import quarantine_rejects
+from unspent.plans.sizing import sized_for_snapshots
 from unspent.quality import cycle_audits, fact_audits, source_audits
 from unspent.quality.checks import RECONCILIATION, RULE, SCHEMA
 from unspent.queries.runs import THREE_DAYS, run_schedule
 from unspent.settings import DEFAULTS, Settings
+from unspent.sources.scratch import materialise
 from unspent.sources.warehouse import Warehouse
 
 
@@ -141,7 +143,9 @@ def fact_snapshot_agreement(
     """Build both facts and list the payments on whose hours they disagree."""
     warehouse = Warehouse.scratch(spark)
     update_facts(Models.read(spark, data_dir, settings), warehouse)
-    return fact_audits.disagreements(warehouse.read(PAYMENT_FACT), warehouse.read(DAILY_FACT))
+    snapshots = warehouse.read(DAILY_FACT)
+    with sized_for_snapshots(snapshots):
+        return materialise(fact_audits.disagreements(warehouse.read(PAYMENT_FACT), snapshots))
 
 
 def stale_rows_after_outage(
