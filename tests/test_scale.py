@@ -329,3 +329,17 @@ def test_more_snapshots_are_compared_in_more_tasks(spark, many_snapshots, write_
 
     assert [shuffle_widths(plan) for plan in write_plans.values() if "max_by" in plan] == [{tasks}]
     assert found.select("payment_id", "reason").collect() == [(0, "no_snapshot")]
+
+
+def test_more_cycles_are_read_back_in_more_tasks(spark, models_of, warehouse, monkeypatch):
+    monkeypatch.setattr("unspent.plans.sizing._LESSONS_PER_TASK", 80)
+    size = 80 * max(spark.sparkContext.defaultParallelism, 8)
+    models = models_of([payment(n, n, -40) for n in range(size)])
+    usual = spark.conf.getAll
+
+    with fact_base(models, warehouse, by_day=True) as base:
+        tasks = base.select(F.spark_partition_id().alias("task")).toPandas().task
+
+    assert len(tasks) == size
+    assert tasks.value_counts().max() <= 60
+    assert spark.conf.getAll == usual

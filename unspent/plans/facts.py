@@ -7,7 +7,7 @@ its stored rows are never revised. Either step can be repeated, or stopped and s
 
 import logging
 from collections.abc import Collection, Iterator
-from contextlib import ExitStack, contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager
 from datetime import date, timedelta
 from functools import partial
 
@@ -109,7 +109,8 @@ def fact_base(
 ) -> Iterator[DataFrame]:
     """The payment cycles from ``since`` on, with student, usage and rates.
 
-    If no rate totals are remembered from an earlier run, it holds all cycles.
+    If no rate totals are remembered from an earlier run, it holds all cycles. The tasks that read
+    them within the ``with`` block are then sized by their number, not by their compressed bytes.
 
     Args:
         by_day: Include the day-by-day usage that snapshots need.
@@ -120,9 +121,10 @@ def fact_base(
     derived = _derived(models.settings)
     recent = memory.recent_cycles(as_reported=as_reported).drop(*unused, *derived)
     with ExitStack() as stack:
+        if memory.since == date.min:
+            stack.enter_context(sized_for_history(models))
         write_recent = partial(stack.enter_context, temporary(recent, compression="zstd"))
-        with sized_for_history(models) if memory.since == date.min else nullcontext():
-            cycles, late = concurrently(spark, write_recent, memory.late_cycles)
+        cycles, late = concurrently(spark, write_recent, memory.late_cycles)
         cycles = cycles.withColumns(derived)
         rated, _ = concurrently(
             spark,
