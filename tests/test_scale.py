@@ -343,3 +343,17 @@ def test_more_cycles_are_read_back_in_more_tasks(spark, models_of, warehouse, mo
     assert len(tasks) == size
     assert tasks.value_counts().max() <= 60
     assert spark.conf.getAll == usual
+
+
+def test_the_dimension_gets_more_tasks_whatever_the_facts_do(
+    spark, long_history, warehouse, write_plans, monkeypatch
+):
+    models, tasks = long_history
+    usual = spark.conf.getAll
+    monkeypatch.setattr(build, "update_facts", lambda *_, **__: None)
+
+    build.write_marts(models, warehouse, rebuild=False)
+
+    assert [shuffle_widths(plan) for plan in write_plans.values()] == [{tasks}]
+    assert warehouse.read("dim_students").select("student_id").collect() == [(7,)]
+    assert spark.conf.getAll == usual

@@ -109,11 +109,12 @@ def refresh(models: Models, warehouse: Warehouse, *, stored_cycles: bool = False
 
 def write_marts(models: Models, warehouse: Warehouse, *, rebuild: bool) -> None:
     """Replace the dimension, and rebuild or continue both facts."""
-    concurrently(
-        warehouse.spark,
-        partial(write_student_dimension, models, warehouse),
-        partial(update_facts, models, warehouse, rebuild=rebuild),
-    )
+    with sized_for_history(models):
+        concurrently(
+            warehouse.spark,
+            partial(write_student_dimension, models, warehouse),
+            partial(update_facts, models, warehouse, rebuild=rebuild),
+        )
 
 
 def row_counts(models: Models, warehouse: Warehouse) -> DataFrame:
