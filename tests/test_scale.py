@@ -357,3 +357,18 @@ def test_the_dimension_gets_more_tasks_whatever_the_facts_do(
     assert [shuffle_widths(plan) for plan in write_plans.values()] == [{tasks}]
     assert warehouse.read("dim_students").select("student_id").collect() == [(7,)]
     assert spark.conf.getAll == usual
+
+
+@pytest.mark.parametrize(("days", "shuffles"), [(3, 0), (4, 1)])
+def test_only_a_long_catch_up_shuffles_its_snapshots(
+    models_of, warehouse, write_plans, days, shuffles
+):
+    models = models_of([payment(n, n, -10) for n in range(5)])
+    update_facts(models.on(day(-days)), warehouse, [DAILY_FACT])
+
+    update_facts(models.on(day(0)), warehouse, [DAILY_FACT])
+
+    _, appended = (plan for folder, plan in write_plans.items() if f"/{DAILY_FACT}/" in folder)
+    assert operators(appended).count("Exchange") == shuffles
+    stored = warehouse.read(DAILY_FACT).select("payment_id", "snapshot_date").collect()
+    assert sorted(stored) == [(n, day(offset)) for n in range(5) for offset in range(-10, 1)]

@@ -23,7 +23,7 @@ from unspent.models.staging import plan_value
 from unspent.operators.merge import merge
 from unspent.plans.rate_memory import RateMemory
 from unspent.plans.sizing import sized_for_history
-from unspent.session import concurrently
+from unspent.session import concurrently, small_splits
 from unspent.settings import Settings
 from unspent.sources.scratch import temporary
 from unspent.sources.table import Table
@@ -57,6 +57,9 @@ PAYMENT_UPDATES = [
 # spilling them would write several times the size of the table.
 _SNAPSHOTS_PER_TASK = 500_000
 
+# Over this many days, a 4 MB split of cycles expands to about a task's share of snapshots.
+_DAYS_WITHOUT_SHUFFLE = 3
+
 _log = logging.getLogger(__name__)
 
 
@@ -225,4 +228,7 @@ def _store_snapshots(table: Table, settings: Settings, first_day: date, base: Da
         table.overwrite(facts.daily_fact(days, settings), clustered=True, notes=NONE_EXPIRED)
     elif first_day <= settings.as_of:
         rows = facts.daily_fact(facts.cycle_days(base, settings, first_day), settings)
-        merge(table, rows, SNAPSHOT_KEY, SNAPSHOT_UPDATES, matches_since=first_day)
+        are_few = (settings.as_of - first_day).days < _DAYS_WITHOUT_SHUFFLE
+        options = {"matches_since": first_day, "clustered": are_few}
+        with small_splits(table.spark, "4m"):
+            merge(table, rows, SNAPSHOT_KEY, SNAPSHOT_UPDATES, **options)
