@@ -16,6 +16,7 @@ from unspent.models.cycles import with_renewal, with_student
 from unspent.models.lessons import lesson_fact
 from unspent.plans import build, maintenance
 from unspent.plans.facts import DAILY_FACT, PAYMENT_FACT, fact_base, update_facts
+from unspent.plans.summary import SUMMARY, refresh_summary
 from unspent.plans.tables import write_student_dimension
 from unspent.quality.cycle_audits import lessons_on_days
 from unspent.quality.source_audits import repeated_keys
@@ -372,3 +373,17 @@ def test_only_a_long_catch_up_shuffles_its_snapshots(
     assert operators(appended).count("Exchange") == shuffles
     stored = warehouse.read(DAILY_FACT).select("payment_id", "snapshot_date").collect()
     assert sorted(stored) == [(n, day(offset)) for n in range(5) for offset in range(-10, 1)]
+
+
+def test_a_summary_refresh_shuffles_sums_but_no_snapshots(models_of, warehouse, write_plans):
+    models = models_of([payment(n, n, -10) for n in range(5)])
+    refresh_summary(models.on(day(-2)), warehouse)
+    write_plans.clear()
+
+    refresh_summary(models.on(day(0)), warehouse)
+
+    shuffled = re.findall(r"\) Exchange\nInput.*snapshot_date.*", "".join(write_plans.values()))
+    assert shuffled
+    assert not any("payment_id" in columns for columns in shuffled)
+    summed = warehouse.read(SUMMARY).select("snapshot_date", "payments").collect()
+    assert sorted(summed) == [(day(offset), 5) for offset in range(-10, 1)]
