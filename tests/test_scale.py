@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import day, lesson, payment, student, write_tables
+from tests.support import day, lesson, payment, rows_of, student, write_tables
 from unspent import Models
 from unspent.models import facts
 from unspent.models.cycles import with_renewal, with_student
@@ -26,6 +26,7 @@ from unspent.reports.segments import by_attribute
 from unspent.reports.what_if import allocate_oldest_first
 from unspent.sources.archive import restore_files
 from unspent.sources.scratch import materialise
+from unspent.sources.table import ByDate, Table
 
 _AS_ON_LARGE_DATA = {
     "spark.sql.files.minPartitionNum": "8",
@@ -387,3 +388,52 @@ def test_a_summary_refresh_shuffles_sums_but_no_snapshots(models_of, warehouse,
     assert not any("payment_id" in columns for columns in shuffled)
     summed = warehouse.read(SUMMARY).select("snapshot_date", "payments").collect()
     assert sorted(summed) == [(day(offset), 5) for offset in range(-10, 1)]
+
+
+def test_a_daily_run_matches_more_history_in_more_tasks(
+    spark, long_history, warehouse, write_plans
+):
+    models, tasks = long_history
+    refresh_summary(models.on(day(-30)), warehouse)
+    write_plans.clear()
+    usual = spark.conf.getAll
+
+    refresh_summary(models.on(day(-29)), warehouse)
+
+    matched = [plan for plan in write_plans.values() if "raw_lessons" in plan]
+    assert [shuffle_widths(plan) for plan in matched] == [{tasks}]
+    assert rows_of(warehouse.read(SUMMARY), "snapshot_date", "hours_booked") == [
+        (day(offset), 10 * (tasks - 1) if offset >= -35 else 0) for offset in range(-40, -28)
+    ]
+    assert spark.conf.getAll == usual
+
+
+def test_snapshots_alone_carry_nothing_for_the_payment_fact(one_busy_day, warehouse, write_plans):
+    update_facts(one_busy_day, warehouse)
+    built_with_both = rows_of(warehouse.read(DAILY_FACT).drop("updated_at"))
+    write_plans.clear()
+
+    update_facts(one_busy_day, warehouse, [DAILY_FACT], rebuild=True)
+
+    (matched,) = (plan for plan in write_plans.values() if "raw_lessons" in plan)
+    assert not re.search("lessons#|last_booking_date|total_payments", matched)
+    assert rows_of(warehouse.read(DAILY_FACT).drop("updated_at")) == built_with_both
+
+
+def test_snapshots_whose_amounts_recur_far_apart_are_stored_in_less_room(spark, warehouse):
+    rows = spark.range(0, 100_000, numPartitions=1).selectExpr(
+        f"DATE '{day(0)}' AS snapshot_date",
+        f"DATE '{day(0)}' AS cycle_start",
+        "'open' AS cycle_status",
+        "CAST(pmod(hash(id % 20000), 50000) / 100 AS DECIMAL(18, 2)) AS breakage_usd",
+    )
+    snapshots = warehouse.table(DAILY_FACT)
+    layout = ByDate("snapshot_date", "week", snapshots.layout.sort_by, snapshots.layout.plain)
+    other = Table(spark, f"{warehouse.path}/other", layout)
+
+    def stored_bytes(table: Table) -> int:
+        table.overwrite(rows, clustered=True)
+        return sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet"))
+
+    assert stored_bytes(snapshots) < stored_bytes(other) / 2
+    assert snapshots.read().toArrow().equals(other.read().toArrow())

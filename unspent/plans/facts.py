@@ -53,6 +53,13 @@ PAYMENT_UPDATES = [
     "last_booking_date",
 ]
 
+# What a cycle carries that no snapshot holds or is computed from.
+_NOT_IN_SNAPSHOTS = [
+    *(name for name in facts.PAYMENT_FACT_COLUMNS if name not in facts.DAILY_FACT_COLUMNS),
+    "first_payment_date",
+    "payment_hour",
+]
+
 # A task sorts its snapshots into partitions. This many take about 200 MB and so stay in memory;
 # spilling them would write several times the size of the table.
 _SNAPSHOTS_PER_TASK = 500_000
@@ -97,7 +104,8 @@ def update_facts(
         starts.append(settings.first_start_covering(first_day))
         writers.append(partial(_store_snapshots, table, settings, first_day))
 
-    with fact_base(models, warehouse, min(starts), by_day=DAILY_FACT in names) as base:
+    needs = {"by_day": DAILY_FACT in names, "by_payment": PAYMENT_FACT in names}
+    with fact_base(models, warehouse, min(starts), **needs) as base:
         concurrently(warehouse.spark, *[partial(write, base) for write in writers])
 
 
@@ -108,24 +116,27 @@ def fact_base(
     since: date = date.min,
     *,
     by_day: bool,
+    by_payment: bool = True,
     as_reported: bool = False,
 ) -> Iterator[DataFrame]:
     """The payment cycles from ``since`` on, with student, usage and rates.
 
-    If no rate totals are remembered from an earlier run, it holds all cycles. The tasks that read
-    them within the ``with`` block are then sized by their number, not by their compressed bytes.
+    If no rate totals are remembered from an earlier run, it holds all cycles. Even recent ones are
+    numbered from their students' whole history, so the tasks that make them, and that read them
+    within the ``with`` block, are always sized by that history.
 
     Args:
         by_day: Include the day-by-day usage that snapshots need.
-        as_reported: In that usage, count no lesson before the day it was delivered.
+        by_payment: Include the columns that only the payment fact needs.
+        as_reported: In the day-by-day usage, count no lesson before the day it was delivered.
     """
     spark, memory = warehouse.spark, RateMemory(models, warehouse, since)
     unused = ["payment_ts", "source_line", *([] if by_day else ["hundredths_by_day"])]
+    unused += [] if by_payment else _NOT_IN_SNAPSHOTS
     derived = _derived(models.settings)
     recent = memory.recent_cycles(as_reported=as_reported).drop(*unused, *derived)
     with ExitStack() as stack:
-        if memory.since == date.min:
-            stack.enter_context(sized_for_history(models))
+        stack.enter_context(sized_for_history(models, narrowed=memory.since > date.min))
         write_recent = partial(stack.enter_context, temporary(recent, compression="zstd"))
         cycles, late = concurrently(spark, write_recent, memory.late_cycles)
         cycles = cycles.withColumns(derived)

@@ -17,11 +17,15 @@ _LESSONS_PER_PAYMENT = 4
 _GROUPED_SNAPSHOTS_PER_TASK = 4_000_000
 
 
-def sized_for_history(models: Models) -> AbstractContextManager[None]:
-    """Within a ``with`` block, give a task no more lessons and payments than stay in memory."""
+def sized_for_history(models: Models, *, narrowed: bool = False) -> AbstractContextManager[None]:
+    """Within a ``with`` block, give a task no more lessons and payments than stay in memory.
+
+    Args:
+        narrowed: Only the history of some students gets past the scans, as in a daily run.
+    """
     lessons, payments = models.raw("raw_lessons"), models.raw("raw_payments")
     size = lessons.count() + _LESSONS_PER_PAYMENT * payments.count()
-    return in_tasks(lessons.sparkSession, 1 + size // _LESSONS_PER_TASK)
+    return in_tasks(lessons.sparkSession, 1 + size // _LESSONS_PER_TASK, narrowed=narrowed)
 
 
 def sized_for_snapshots(snapshots: DataFrame) -> AbstractContextManager[None]:

@@ -34,41 +34,34 @@ def small_splits(spark: SparkSession, size: str = "8m") -> Iterator[None]:
     Wide rows can take thirty times as much room in a sort as in their files, so a task that
     sorted a split of the usual size would spill it.
     """
-    name = "spark.sql.files.maxPartitionBytes"
-    usual = spark.conf.get(name)
-    spark.conf.set(name, size)
-    try:
+    with _configured(spark, {"spark.sql.files.maxPartitionBytes": size}):
         yield
-    finally:
-        spark.conf.set(name, usual)
 
 
 @contextmanager
-def in_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+def in_tasks(spark: SparkSession, tasks: int, *, narrowed: bool = False) -> Iterator[None]:
     """Within a ``with`` block, spread the session's scans and shuffles over at least ``tasks``.
 
     Spark sizes tasks by their compressed bytes, and makes no more of a shuffle than is configured.
     So the rows in a task would grow with the input, until its sorts and aggregates spill.
+
+    Args:
+        narrowed: An unknown share of the rows is dropped as they are read. So small partitions of
+            a shuffle are still merged, but only to a size that can be sorted in memory.
     """
     config = {}
     if tasks > spark.sparkContext.defaultParallelism:
         partitions = "spark.sql.shuffle.partitions"
         config = {
             partitions: max(tasks, int(spark.conf.get(partitions))),
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
             "spark.sql.files.minPartitionNum": tasks,
         }
-    usual = {name: spark.conf.get(name, None) for name in config}
-    try:
-        for name, value in config.items():
-            spark.conf.set(name, value)
+        if narrowed:
+            config["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
+        else:
+            config["spark.sql.adaptive.coalescePartitions.enabled"] = False
+    with _configured(spark, config):
         yield
-    finally:
-        for name, value in usual.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -79,3 +72,18 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def _configured(spark: SparkSession, config: Mapping[str, object]) -> Iterator[None]:
+    usual = {name: spark.conf.get(name, None) for name in config}
+    try:
+        for name, value in config.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

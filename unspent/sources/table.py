@@ -23,6 +23,9 @@ from unspent.sources.files import Folder
 
 _PARTITION = "part"
 
+# Longer pages and a deeper search let the compressor find repeats that lie further apart.
+_FOR_REPEATS = {"parquet.page.row.count.limit": 200_000, "parquet.compression.codec.zstd.level": 9}
+
 _log = logging.getLogger(__name__)
 
 
@@ -32,12 +35,14 @@ class ByDate:
 
     Every write sorts its files by ``sort_by``, so that readers can skip most row groups. The
     ``plain`` columns get no Parquet dictionary: with many values, its codes hardly compress.
+    A ``repetitive`` table, in which whole series of values recur, is compressed harder.
     """
 
     column: str
     period: str
     sort_by: tuple[str, ...] = ()
     plain: tuple[str, ...] = ()
+    repetitive: bool = False
 
     @property
     def partition(self) -> str:
@@ -57,6 +62,7 @@ class ByValue:
     partition: str = "0"
     sort_by: tuple[str, ...] = ()
     plain: tuple[str, ...] = ()
+    repetitive: bool = False
 
 
 UNPARTITIONED = ByValue()
@@ -302,7 +308,8 @@ class Table:
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(_PARTITION, *self.layout.sort_by)
         encodings = {f"parquet.enable.dictionary#{name}": False for name in self.layout.plain}
-        writer = rows.write.options(**encodings).partitionBy(_PARTITION)
+        packing = _FOR_REPEATS if self.layout.repetitive else {}
+        writer = rows.write.options(**encodings, **packing).partitionBy(_PARTITION)
         writer.parquet(f"{self.path}/data/{write}", compression="zstd")
         return self._partitions_of(write)
 

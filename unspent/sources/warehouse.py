@@ -39,7 +39,9 @@ _LAYOUTS = {
     "raw_payments": _BY_LOAD_DATE,
     "raw_lessons": _BY_LOAD_DATE,
     "fct_payments": ByDate("cycle_start", "month", CLUSTER_BY),
-    "fct_breakage_daily": ByDate("snapshot_date", "week", CLUSTER_BY, _IDS_AND_DOLLARS),
+    "fct_breakage_daily": ByDate(
+        "snapshot_date", "week", CLUSTER_BY, _IDS_AND_DOLLARS, repetitive=True
+    ),
     "revenue_journal": ByDate("posting_date", "month"),
     "fct_lessons": _BY_BOOKING_DATE,
     "payment_cycles": _BY_CYCLE_START,
